@@ -90,7 +90,7 @@ def with_prompt(customers: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFr
     )
     pieces = []
     for text, column, _, _ in Formatter().parse(template):
-        pieces += [F.lit(text), F.col(column)] if column else [F.lit(text)]
+        pieces += [F.lit(text), F.coalesce(column, F.lit("unknown"))] if column else [F.lit(text)]
     return described.withColumn("prompt", F.concat(*pieces))
 
 

@@ -23,11 +23,19 @@ def dependencies(name: str) -> list[str]:
     return list(dict.fromkeys(_walk(name)))
 
 
-@cache
+def defined_names() -> list[str]:
+    """The results that have a definition: queries, and the steps that they share."""
+    return sorted(_files())
+
+
 def sql_text(name: str) -> str:
     """The statement as it stands in its file."""
-    [path] = Path(__file__).parent.glob(f"*/{name}.sql")
-    return path.read_text(encoding="utf-8")
+    return _files()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
 def _walk(name: str) -> Iterator[str]:

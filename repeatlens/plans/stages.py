@@ -10,7 +10,7 @@ from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL
 from repeatlens.models.scoring import with_probability
 from repeatlens.models.training import Training, train_classifier, train_regressor
-from repeatlens.operators import explanations, features, orders, profiling, targeting
+from repeatlens.operators import cleaning, explanations, features, orders, profiling, targeting
 from repeatlens.operators.messaging import TextWriter, with_email
 from repeatlens.plans.loading import load_master
 from repeatlens.schemas import CUSTOMER, RAW_TABLES
@@ -35,7 +35,9 @@ def write_master(workspace: Workspace, tables: Mapping[str, DataFrame], file_for
     """Clean and join the raw tables into ``master_orders``, and report the repeated rows that were dropped."""
     tallies = {name: Observation() for name in orders.DEDUPLICATED_TABLES}
     master = workspace.write("master_orders", orders.master_orders(tables, tallies=tallies), file_format)
-    workspace.report("master_orders", repeats_dropped={name: tally.get.get("n_dropped") for name, tally in tallies.items()})
+    compared = {**tables, "raw_orders": cleaning.dated_orders(tables["raw_orders"])}
+    dropped = {name: cleaning.repeats_dropped(compared[name], tally) for name, tally in tallies.items()}
+    workspace.report("master_orders", repeats_dropped=dropped)
     return master
 
 

@@ -39,10 +39,15 @@ def defined_result(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
     return connection.table(name)
 
 
+def spark_types(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """The relation's columns as ``DataFrame.dtypes`` would list them."""
+    types = (str(kind).lower() for kind in relation.types)
+    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(relation.columns, types)]
+
+
 def assert_matches_sql(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """Same column names, types and rows."""
-    types = [_SPARK_TYPES.get(kind, kind) for kind in (str(kind).lower() for kind in expected.types)]
-    assert actual.dtypes == list(zip(expected.columns, types))
+    assert actual.dtypes == spark_types(expected), f"{actual.dtypes} instead of {spark_types(expected)}"
     assert_same_rows(actual, expected.fetchall())
 
 
