@@ -1,40 +1,67 @@
-"""Fitting gradient-boosted trees with MLlib.
+"""Fitting gradient-boosted trees, with MLlib choosing the splits.
 
-Boosting scans its training table once per level of every tree, 1,200 times by default. So the inputs are binned
-first, as any tree learner would, and customers who share all their bins become one weighted row. Every customer
-still counts in every split, but the table that is scanned is bounded by the grid of bins.
+MLlib's own boosting runs a Spark job for every level of every tree, 1,200 by default, and spends its time on starting
+them. Its random forest grows many trees in the same few jobs. So each step here grows a forest on the current
+residuals and then boosts through that forest's trees one by one to set their leaves (see ``leaf_values``). A tree's
+splits are thus chosen on residuals a few trees old, while its values take every earlier tree into account.
+
+Inputs are binned first, as any tree learner would, and customers who share all their bins become one weighted cell.
+Every customer counts in every split, yet the table that is scanned is bounded by the grid of bins.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.models.binning import frequency_edges, with_bins
 from repeatlens.models.ensemble import LEAF, MAX_DEPTH, MAX_NODES, TreeEnsemble
+from repeatlens.models.leaf_values import (
+    LOG_LOSS,
+    MAX_LEAVES_PER_SCAN,
+    SQUARED_ERROR,
+    Loss,
+    add_output,
+    fit_leaf_values,
+)
 from repeatlens.schemas import TREE_NODES, require_columns
-from repeatlens.sources import files, scratch
+from repeatlens.sources.scratch import materialize
+
+FEWEST_CELLS_PER_TASK = 4_000
+MOST_CELLS_PER_TASK = 500_000
+# A split or a leaf in MLlib's description of a tree, which lists a node, then its left side, then its right.
+_DESCRIBED_NODE = re.compile(r"If \(feature (?P<input>\d+) <= (?P<threshold>\S+)\)|Predict:")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. ``min_leaf_share`` is the least share of the training weight that a leaf may hold."""
+    """How trees are grown.
+
+    Each split considers a random ``input_share`` of the inputs, which makes the trees of one step differ. One tree
+    per step with all inputs is classic boosting. ``min_leaf_share`` keeps leaves from fitting a handful of customers.
+    """
 
     trees: int = 300
     depth: int = 4
     learning_rate: float = 0.05
-    bins: int = 64
+    l2_penalty: float = 1.0
     min_leaf_share: float = 0.001
+    bins: int = 64
+    trees_per_step: int = 30
+    input_share: float = 0.5
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (1 <= self.depth <= MAX_DEPTH and 1 <= self.trees <= MAX_NODES // 2 ** (self.depth + 1)):
-            raise ValueError(f"a model needs a tree, a depth of 1 to {MAX_DEPTH}, and at most {MAX_NODES} nodes")
+        if not 1 <= self.depth <= MAX_DEPTH:
+            raise ValueError(f"depth must lie between 1 and {MAX_DEPTH}")
+        if not 1 <= self.trees <= MAX_NODES // 2 ** (self.depth + 1) or self.trees_per_step < 1:
+            raise ValueError(f"a model and a step need at least one tree, and a model has at most {MAX_NODES} nodes")
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -48,7 +75,7 @@ def class_weight(rows: DataFrame, label: str, purpose: str = "training") -> floa
     """Negatives per positive: the weight that balances the classes. Refuses rows that lack a class."""
     negatives, positives = rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
     if not (negatives and positives):
-        raise TrainingDataError(f"the {purpose} rows need both classes of {label}: {negatives} are 0, {positives} are 1")
+        raise TrainingDataError(f"the {purpose} rows need both classes of {label}, but have {negatives} and {positives}")
     return negatives / positives
 
 
@@ -56,13 +83,20 @@ def fit_classifier(
     train: DataFrame, inputs: Sequence[str], label: str, settings: BoostingSettings = DEFAULT_SETTINGS
 ) -> TreeEnsemble:
     """Fit the log-odds of a 0/1 ``label``, with the positives weighted up to balance the classes."""
+    *_, model = grow_classifier(train, inputs, label, settings)
+    return model
+
+
+def grow_classifier(
+    train: DataFrame, inputs: Sequence[str], label: str, settings: BoostingSettings = DEFAULT_SETTINGS
+) -> Iterator[TreeEnsemble]:
+    """The model of :func:`fit_classifier` as it stands after each step. A step is taken only when it is asked for."""
     require_columns(train, [*inputs, label], "the training table")
     weight = F.when(F.col("label") == 1, class_weight(train, label)).otherwise(1.0)
     edges = frequency_edges(train, inputs, settings.bins)
     binned = with_bins(train.select(*inputs, F.col(label).alias("label")), edges)
     cells = binned.groupBy(*inputs, "label").agg((F.count("*") * weight).alias("weight"))
-    # MLlib's margin is half the log-odds.
-    return _boost(GBTClassifier(), cells, edges, settings, output_scale=2.0)
+    return _boost(cells, edges, LOG_LOSS, settings)
 
 
 def fit_log_regressor(
@@ -73,69 +107,89 @@ def fit_log_regressor(
     usable = train.where(F.col(target) >= 0).select(*inputs, F.log1p(target).alias("label"))
     edges = frequency_edges(usable, inputs, settings.bins)
     cells = with_bins(usable, edges).groupBy(*inputs).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    return _boost(GBTRegressor(lossType="squared"), cells, edges, settings, output_scale=1.0)
+    *_, model = _boost(cells, edges, SQUARED_ERROR, settings)
+    return model
 
 
-def _boost(
-    learner: GBTClassifier | GBTRegressor,
-    cells: DataFrame,
-    edges: Mapping[str, list[float]],
-    settings: BoostingSettings,
-    output_scale: float,
-) -> TreeEnsemble:
-    cells = scratch.materialize(cells)
-    n_cells = cells.count()
+def start_cells(cells: DataFrame, loss: Loss) -> tuple[DataFrame, float | None]:
+    """Spread the cells over the cluster with the best constant as their ``output``; that is None without cells."""
+    stored = materialize(cells)
+    n_cells, mean = stored.selectExpr("count(*)", "sum(weight * label) / sum(weight)").first()
     if not n_cells:
+        return stored, None
+    # The last digits of a sum depend on the order of its terms, and would be enough to break a tie between splits.
+    start = round(math.log(mean / (1 - mean)) if loss == LOG_LOSS else mean, 12)
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(min(n_cells / FEWEST_CELLS_PER_TASK, max(cores, n_cells / MOST_CELLS_PER_TASK)))
+    # A layout that follows from the cells alone gives the same model however the customers were partitioned.
+    inputs = [name for name in stored.columns if name not in ("label", "weight")]
+    layout = stored.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "label")
+    return layout.withColumn("output", F.lit(start)).checkpoint(), start
+
+
+def _boost(
+    cells: DataFrame, edges: Mapping[str, list[float]], loss: Loss, settings: BoostingSettings
+) -> Iterator[TreeEnsemble]:
+    cells, start = start_cells(cells, loss)
+    if start is None:
         raise TrainingDataError("there are no rows to train on")
-    # Thousands of short stages pay once per task and once per row of a task; a square root balances the two.
-    tasks = math.ceil(math.sqrt(n_cells) / 50)
-    layout = cells.repartition(tasks, *edges).sortWithinPartitions(*edges, "label")
-    vectors = VectorAssembler(inputCols=list(edges), outputCol="features").transform(layout)
-    learner.setParams(
+    per_step = min(settings.trees_per_step, MAX_LEAVES_PER_SCAN // 2**settings.depth)
+    steps = []
+    for first in range(0, settings.trees, per_step):
+        if steps:
+            cells = add_output(cells, steps[-1])
+        trees = _grow_forest(cells, tuple(edges), loss, range(first, min(first + per_step, settings.trees)), settings)
+        steps.append(trees.with_leaves(*fit_leaf_values(cells, trees, loss, settings.learning_rate, settings.l2_penalty)))
+        yield _over_original_values(TreeEnsemble.joined(steps, start), edges)
+
+
+def _grow_forest(
+    cells: DataFrame, inputs: tuple[str, ...], loss: Loss, tree_numbers: range, settings: BoostingSettings
+) -> TreeEnsemble:
+    """Trees without leaf values. Least squares on the Newton steps finds the splits that lower the loss most."""
+    examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cells)
+    examples = examples.selectExpr(
+        "features", f"({loss.residual}) / {loss.curvature} AS label", f"weight * {loss.curvature} AS weight"
+    )
+    forest = RandomForestRegressor(
         weightCol="weight",
-        maxIter=settings.trees,
+        numTrees=len(tree_numbers),
         maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        maxBins=max(map(len, edges.values())) + 2,
+        maxBins=2 * settings.bins + 2,
         minWeightFractionPerNode=settings.min_leaf_share,
-        seed=settings.seed,
-    )
-    fitted = learner.fit(vectors.select("features", "label", "weight").checkpoint())
-    return from_mllib(cells.sparkSession, fitted, edges, output_scale)
+        featureSubsetStrategy=str(float(settings.input_share)),
+        bootstrap=False,
+        seed=settings.seed + tree_numbers.start,
+    ).fit(examples)
 
+    # Reading the description is one call to the JVM, where walking the trees would be thousands.
+    described, nodes = _DESCRIBED_NODE.finditer(forest.toDebugString), []
 
-def from_mllib(
-    spark: SparkSession,
-    fitted: GBTClassificationModel | GBTRegressionModel,
-    edges: Mapping[str, list[float]],
-    output_scale: float,
-) -> TreeEnsemble:
-    """Restate trees fitted on bin numbers as a node table over the original values.
+    def read_node(tree_no: int, node_no: int) -> None:
+        found = next(described)
+        if found["input"] is None:
+            nodes.append((tree_no, node_no, LEAF, 0.0, -1, -1, False, 0.0, 1.0))
+            return
+        children = 2 * node_no + 1, 2 * node_no + 2
+        nodes.append((tree_no, node_no, inputs[int(found["input"])], float(found["threshold"]), *children, True, 0.0, 1.0))
+        for child in children:
+            read_node(tree_no, child)
 
-    MLlib shows the training weight of its nodes only in a saved model, so the trees are read from one.
+    for tree_no in tree_numbers:
+        read_node(tree_no, 0)
+    return TreeEnsemble.from_nodes(inputs, pd.DataFrame(nodes, columns=TREE_NODES.names))
+
+
+def _over_original_values(model: TreeEnsemble, edges: Mapping[str, list[float]]) -> TreeEnsemble:
+    """Turn thresholds between bin numbers into bin edges.
+
+    Missing values have the lowest bin and always go left; a split just above them sends every number right.
     """
-    folder = scratch.new_folder(spark, "trees")
-    fitted.save(folder)
-    files.remove_at_exit(spark, folder)
-    saved = spark.read.parquet(files.child(folder, "data")).selectExpr(
-        "treeID AS tree_no",
-        "nodeData.id AS node_no",
-        "nodeData.split.featureIndex AS input_no",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS bin_threshold",
-        "nodeData.leftChild AS left_no",
-        "nodeData.rightChild AS right_no",
-        "nodeData.prediction AS prediction",
-        "nodeData.impurityStats[0] AS cover",
-    )
-    nodes = saved.toArrow().to_pandas().assign(feature=LEAF, threshold=0.0)
-    for input_no, (name, cuts) in enumerate(edges.items()):
-        splits = nodes["input_no"] == input_no
-        # Missing values have the lowest bin and always go left; a split right above them sends every number right.
-        last_left_bins = nodes["bin_threshold"][splits].map(math.floor)
-        nodes.loc[splits, "threshold"] = [cuts[number] if number >= 0 else -math.inf for number in last_left_bins]
-        nodes.loc[splits, "feature"] = name
-    is_leaf = nodes["feature"] == LEAF
-    tree_weight = nodes["tree_no"].map(dict(enumerate(fitted.treeWeights)))
-    nodes["leaf_value"] = (output_scale * tree_weight * nodes["prediction"]).where(is_leaf, 0.0)
-    nodes["missing_left"] = ~is_leaf
-    return TreeEnsemble.from_nodes(tuple(edges), nodes[TREE_NODES.names])
+
+    def edge(feature: str, between_bins: float) -> float:
+        if feature == LEAF:
+            return 0.0
+        return edges[feature][math.floor(between_bins)] if between_bins >= 0 else -math.inf
+
+    nodes = model.nodes
+    return TreeEnsemble(model.inputs, nodes.assign(threshold=list(map(edge, nodes["feature"], nodes["threshold"]))))

@@ -1,5 +1,6 @@
 """A boosted-tree model as a table of nodes, and the arrays that find its leaves for a batch of rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -11,6 +12,8 @@ LEAF = "leaf"
 MAX_NODES = 100_000
 MAX_DEPTH = 6
 
+_PATH = np.dtype([("first_bin", int), ("last_bin", int), ("missing", bool), ("tested", bool), ("share", float)])
+
 
 @dataclass(frozen=True, eq=False)
 class Leaves:
@@ -69,6 +72,14 @@ class TreeEnsemble:
             raise ValueError(f"the model tests columns that are not among its inputs: {', '.join(sorted(unlisted))}")
         return cls(tuple(inputs), nodes.sort_values(["tree_no", "node_no"], ignore_index=True))
 
+    @classmethod
+    def joined(cls, parts: Sequence["TreeEnsemble"], start_value: float = 0.0) -> "TreeEnsemble":
+        """One model from consecutive runs of trees. The leaves of the first tree also carry ``start_value``."""
+        nodes = pd.concat([part.nodes for part in parts], ignore_index=True)
+        first_leaves = (nodes["tree_no"] == nodes["tree_no"].min()) & (nodes["feature"] == LEAF)
+        values = nodes["leaf_value"] + start_value * first_leaves
+        return cls.from_nodes(parts[0].inputs, nodes.assign(leaf_value=values))
+
     @property
     def n_trees(self) -> int:
         """How many trees the model has."""
@@ -78,6 +89,24 @@ class TreeEnsemble:
         """The model as it stood after ``count`` trees."""
         return TreeEnsemble.from_nodes(self.inputs, self.nodes[self.nodes["tree_no"] < count])
 
+    def in_runs(self, length: int) -> list["TreeEnsemble"]:
+        """The trees in consecutive runs of at most ``length``."""
+        runs = self.nodes.groupby(self.nodes["tree_no"] // length)
+        return [TreeEnsemble.from_nodes(self.inputs, nodes) for _, nodes in runs]
+
+    def with_leaves(self, values: np.ndarray, covers: np.ndarray | None = None) -> "TreeEnsemble":
+        """The same splits with new leaf values, and optionally new covers, both laid out like :attr:`leaves`."""
+        used = self.leaves.rows >= 0
+        rows, nodes = self.leaves.rows[used], self.nodes.copy()
+        nodes.loc[rows, "leaf_value"] = values[used]
+        if covers is not None:
+            cover, (left, right) = np.zeros(len(nodes)), _child_rows(nodes)
+            cover[rows] = covers[used]
+            for _ in range(MAX_DEPTH):
+                cover = np.where(nodes["feature"] == LEAF, cover, cover[left] + cover[right])
+            nodes["cover"] = cover
+        return TreeEnsemble(self.inputs, nodes)
+
     @cached_property
     def leaves(self) -> Leaves:
         """The model in the form that tasks evaluate."""
@@ -103,7 +132,10 @@ class TreeEnsemble:
         return Leaves(thresholds, reachable, rows, values, paths["tested"].copy(), paths["share"].copy())
 
 
-_PATH = np.dtype([("first_bin", int), ("last_bin", int), ("missing", bool), ("tested", bool), ("share", float)])
+def _child_rows(nodes: pd.DataFrame) -> list[np.ndarray]:
+    """For every node, the rows of its left and of its right child; -1 where there is none."""
+    address = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
+    return [address.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no")]
 
 
 def _trace_paths(nodes: pd.DataFrame, inputs: tuple[str, ...], thresholds: list[np.ndarray]) -> np.ndarray:
@@ -112,10 +144,7 @@ def _trace_paths(nodes: pd.DataFrame, inputs: tuple[str, ...], thresholds: list[
     cut = np.zeros(len(nodes), int)
     for position, cuts in enumerate(thresholds):
         cut[tests == position] = np.searchsorted(cuts, nodes["threshold"][tests == position])
-    address = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
-    left, right = (
-        address.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no")
-    )
+    left, right = _child_rows(nodes)
     if ((tests >= 0) & ((left < 0) | (right < 0))).any():
         raise ValueError("the model has a split with a missing child")
     cover, missing_left = nodes["cover"].to_numpy(), nodes["missing_left"].to_numpy()

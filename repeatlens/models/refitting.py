@@ -1,110 +1,65 @@
-"""Refreshing a value model on new customers: its splits stay and its leaf values are learned again.
+"""Refreshing a value model on new customers: its splits stay and its leaf values are learned again."""
 
-Each tree's leaves depend on all trees before it, which suggests one scan per tree. But within a run of trees, what
-an earlier tree takes out of a later leaf's residual follows from how many customers each pair of leaves shares. So
-one scan that counts those pairs settles a whole run exactly.
-"""
-
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatlens.models.binning import with_bins
-from repeatlens.models.boosting import DEFAULT_SETTINGS
-from repeatlens.models.ensemble import Leaves, TreeEnsemble
-from repeatlens.models.scoring import input_columns, row_blocks
+from repeatlens.models.boosting import DEFAULT_SETTINGS, start_cells
+from repeatlens.models.ensemble import LEAF, TreeEnsemble
+from repeatlens.models.leaf_values import MAX_LEAVES_PER_SCAN, SQUARED_ERROR, add_output, fit_leaf_values
+from repeatlens.models.scoring import input_columns
 from repeatlens.operators.bounded import small_frame
 from repeatlens.schemas import DOUBLE, INT, LONG, declare
-from repeatlens.sources.scratch import materialize
 
-# A scan returns one total per pair of leaves in its run, so this bounds its result at about 130,000 rows.
-LEAVES_PER_SCAN = 512
-ROWS_PER_PRODUCT = 2048
 LEAF_REPORT = declare(tree_no=INT, node_no=INT, n_customers=LONG, new_leaf_value=DOUBLE, start_value=DOUBLE)
 
 
 @dataclass(frozen=True, eq=False)
 class Refit:
-    """New leaf values and customer counts by tree and slot, on top of the mean target (None without customers)."""
+    """Trees that correct the mean target (None without customers), and the customers in each leaf, in node order."""
 
-    original: TreeEnsemble
     start_value: float | None
-    values: np.ndarray
+    corrections: TreeEnsemble
     counts: np.ndarray
 
     def model(self) -> TreeEnsemble:
-        """The refreshed model. Its first tree carries the start value; covers stay those of the original fit."""
-        rows = self.original.leaves.rows
-        values = self.values.copy()
-        values[0] += self.start_value or 0.0
-        nodes = self.original.nodes.copy()
-        nodes.loc[rows[rows >= 0], "leaf_value"] = values[rows >= 0]
-        return TreeEnsemble.from_nodes(self.original.inputs, nodes)
+        """The refreshed model. Its covers stay those of the original fit, as a leaf may now be empty."""
+        return TreeEnsemble.joined([self.corrections], self.start_value or 0.0)
 
     def leaf_report(self, spark: SparkSession) -> DataFrame:
         """One row per leaf, with the customers who reach it and its new value."""
-        rows = self.original.leaves.rows
-        leaves = self.original.nodes.loc[rows[rows >= 0], ["tree_no", "node_no"]].assign(
-            n_customers=self.counts[rows >= 0], new_leaf_value=self.values[rows >= 0], start_value=self.start_value
-        )
-        return small_frame(spark, leaves.itertuples(index=False), LEAF_REPORT)
+        nodes = self.corrections.nodes
+        leaves = zip(nodes[nodes["feature"] == LEAF].itertuples(), self.counts, strict=True)
+        rows = [(leaf.tree_no, leaf.node_no, int(count), leaf.leaf_value, self.start_value) for leaf, count in leaves]
+        return small_frame(spark, rows, LEAF_REPORT)
 
 
 def refit_leaves(
     features: DataFrame, model: TreeEnsemble, target: str, learning_rate: float = DEFAULT_SETTINGS.learning_rate
 ) -> Refit:
     """Boost ln(1 + ``target``) through the model's trees in order, over the rows whose target is not negative."""
-    groups = materialize(_alike_customers(features, model, target))
-    start_value = groups.selectExpr("try_divide(sum(target_sum), sum(n))").first()[0]
-    leaves = model.leaves
-    n_trees, n_slots = leaves.rows.shape
-    values, counts = np.zeros((n_trees, n_slots)), np.zeros((n_trees, n_slots), int)
-    run_length = LEAVES_PER_SCAN // n_slots
-    for first in range(0, n_trees if start_value is not None else 0, run_length):
-        run = range(first, min(first + run_length, n_trees))
-        shared, residual = _scan(groups, replace(leaves, values=values.copy()), start_value, run)
-        for offset, tree in enumerate(run):
-            own = slice(offset * n_slots, (offset + 1) * n_slots)
-            counts[tree] = shared.diagonal()[own]
-            values[tree] = learning_rate * residual[own] / np.maximum(counts[tree], 1)
-            residual -= values[tree] @ shared[own]
-    return Refit(model, start_value, values, counts)
+    cells, start_value = start_cells(_alike_customers(features, model, target), SQUARED_ERROR)
+    if start_value is None:
+        nothing = np.zeros_like(model.leaves.values)
+        return Refit(None, model.with_leaves(nothing), nothing[model.leaves.rows >= 0])
+    refitted, counts = [], []
+    for trees in model.in_runs(MAX_LEAVES_PER_SCAN // 2 // model.leaves.rows.shape[1]):
+        if refitted:
+            cells = add_output(cells, refitted[-1])
+        fit = fit_leaf_values(cells, trees, SQUARED_ERROR, learning_rate)
+        refitted.append(trees.with_leaves(fit.values))
+        counts.append(fit.weights[trees.leaves.rows >= 0])
+    return Refit(start_value, TreeEnsemble.joined(refitted), np.concatenate(counts))
 
 
 def _alike_customers(features: DataFrame, model: TreeEnsemble, target: str) -> DataFrame:
     """Merge the customers that no split tells apart. The thresholds, not the customers, bound the result's size."""
-    values = (column.alias(f"input_{number}") for number, column in enumerate(input_columns(features, model)))
-    rows = features.where(F.col(target) >= 0).select(*model.inputs, *values, F.log1p(target).alias("log_target"))
-    groups = with_bins(rows, dict(zip(model.inputs, model.leaves.thresholds))).groupBy(*model.inputs)
-    stand_ins = (F.expr(f"min(input_{number}) AS input_{number}") for number in range(len(model.inputs)))
-    totals = F.expr("double(count(*)) AS n"), F.expr("sum(log_target) AS target_sum")
-    return groups.agg(*stand_ins, *totals).drop(*model.inputs)
-
-
-def _scan(groups: DataFrame, leaves: Leaves, start_value: float, run: range) -> tuple[np.ndarray, np.ndarray]:
-    """For the leaves of a run of trees: the customers each shares with itself and later ones, and its residual sum."""
-    n_slots = leaves.rows.shape[1]
-    size = len(run) * n_slots
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, residual = np.zeros((size, size)), np.zeros(size)
-        for batch in batches:
-            for block in row_blocks(batch.columns, ROWS_PER_PRODUCT):
-                slots, n, target_sum = leaves.reached(block[:, :-2]), block[:, -2], block[:, -1]
-                member = np.eye(n_slots)[slots[:, run]].reshape(len(block), size)
-                shared += (member.T * n) @ member
-                residual += (target_sum - n * (start_value + leaves.values_of(slots).sum(axis=1))) @ member
-        leaf, other = np.nonzero(np.triu(shared))
-        yield pa.record_batch([leaf, other, shared[leaf, other], residual[leaf]], ["leaf", "other", "n", "residual"])
-
-    tallies = groups.mapInArrow(tally, declare(leaf=LONG, other=LONG, n=DOUBLE, residual=DOUBLE))
-    totals = tallies.groupBy("leaf", "other").sum("n", "residual").toArrow()
-    leaf, other, n, residuals = (column.to_numpy() for column in totals.columns)
-    shared, residual = np.zeros((size, size)), np.zeros(size)
-    shared[leaf, other] = n
-    residual[leaf[leaf == other]] = residuals[leaf == other]
-    return shared, residual
+    bins = [f"bin_of_{name}" for name in model.inputs]
+    copies = (column.alias(name) for column, name in zip(input_columns(features, model), bins))
+    rows = features.where(F.col(target) >= 0).select(*copies, *model.inputs, F.log1p(target).alias("label"))
+    groups = with_bins(rows, dict(zip(bins, model.leaves.thresholds))).groupBy(*bins)
+    stand_ins = (F.min(name).alias(name) for name in model.inputs)
+    return groups.agg(*stand_ins, F.avg("label").alias("label"), F.count("*").alias("weight")).drop(*bins)

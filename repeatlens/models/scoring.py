@@ -77,7 +77,7 @@ def evaluate(
 def input_columns(frame: DataFrame, model: TreeEnsemble) -> list[Column]:
     """The model's inputs as doubles, in the model's order."""
     require_columns(frame, model.inputs, "the table to score")
-    return [F.expr(f"double(`{name}`)") for name in model.inputs]
+    return [F.expr(f"double(`{name}`) AS `{name}`") for name in model.inputs]
 
 
 def row_blocks(columns: Sequence[pa.Array], size: int = ROWS_PER_BLOCK) -> Iterator[np.ndarray]:

@@ -1,5 +1,6 @@
 """Judging models on rows they were not fitted on: cross-validation, early stopping and loss curves."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from repeatlens.concurrency import map_together
 from repeatlens.functions.numbers import logistic, softplus
-from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings, class_weight, fit_classifier
+from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings, class_weight, fit_classifier, grow_classifier
 from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.scoring import partial_outputs, with_probability
 from repeatlens.operators.bounded import collect_bounded, small_frame
@@ -61,18 +62,18 @@ def fit_with_early_stop(
 ) -> EarlyStop:
     """Add trees until ``patience`` in a row fail to improve the validation average precision.
 
-    MLlib can neither stop on this measure nor extend a model, but a longer fit begins with the same trees. So a short
-    model is tried first, and one three times as long only while the curve is still improving.
+    Gains taper off towards the end of each step of trees. Steps are kept to half the patience, so that this is not
+    mistaken for the end of learning.
     """
     class_weight(validation, label, purpose="validation")
-    budget = min(2 * patience, settings.trees)
-    while True:
-        model = fit_classifier(train, inputs, label, replace(settings, trees=budget))
-        precisions = staged_average_precision(validation, model, label)
+    settings = replace(settings, trees_per_step=min(settings.trees_per_step, math.ceil(patience / 2)))
+    precisions = []
+    for model in grow_classifier(train, inputs, label, settings):
+        precisions += staged_average_precision(validation, model, label, range(len(precisions) + 1, model.n_trees + 1))
         best, tried = stopping_point(precisions, patience)
-        if tried - best >= patience or budget == settings.trees:
-            return EarlyStop(model.first_trees(best), validation.count(), precisions[:tried])
-        budget = min(3 * budget, settings.trees)
+        if tried - best >= patience:
+            break
+    return EarlyStop(model.first_trees(best), validation.count(), precisions[:tried])
 
 
 def stopping_point(values: Sequence[float], patience: int) -> tuple[int, int]:
@@ -86,12 +87,12 @@ def stopping_point(values: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(values)
 
 
-def staged_average_precision(rows: DataFrame, model: TreeEnsemble, label: str) -> list[float]:
-    """The average precision of the first tree, of the first two, and so on."""
-    outputs = partial_outputs(rows, model, range(1, model.n_trees + 1))
+def staged_average_precision(rows: DataFrame, model: TreeEnsemble, label: str, sizes: Sequence[int]) -> list[float]:
+    """The average precision of the model cut to each of the given numbers of trees."""
+    outputs = partial_outputs(rows, model, sizes)
     staged = rows.select(label, outputs.alias("outputs")).select(label, F.posexplode("outputs").alias("stage", "output"))
     metrics = ranking_metrics(staged.withColumn("score", logistic(F.col("output"))), label, "score", within=["stage"])
-    return [row.average_precision for row in sorted(collect_bounded(metrics, model.n_trees, "stages"))]
+    return [row.average_precision for row in sorted(collect_bounded(metrics, len(sizes), "stages"))]
 
 
 def log_loss_curve(rows: DataFrame, classifier: TreeEnsemble, label: str, step: int = CURVE_STEP) -> DataFrame:

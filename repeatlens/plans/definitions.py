@@ -5,7 +5,6 @@ they were tables. The statements favour being obviously right over being fast, a
 """
 
 import re
-from collections.abc import Iterator
 from functools import cache
 from pathlib import Path
 
@@ -14,13 +13,19 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def sql_definition(name: str) -> str:
     """One self-contained statement that computes the result called ``name``."""
-    steps = ",\n".join(f"{used} AS MATERIALIZED (\n{sql_text(used)})" for used in dependencies(name))
-    return f"WITH {steps}\nSELECT * FROM (\n{sql_text(name)})" if steps else sql_text(name)
+    return with_definitions(sql_text(name))
 
 
-def dependencies(name: str) -> list[str]:
-    """Every result that ``name`` builds on, each after those that it builds on itself."""
-    return list(dict.fromkeys(_walk(name)))
+def with_definitions(statement: str) -> str:
+    """``statement``, preceded by everything that its ``-- uses:`` line calls for."""
+    steps = ",\n".join(f"{used} AS MATERIALIZED (\n{sql_text(used)})" for used in dependencies(statement))
+    return f"WITH {steps}\nSELECT * FROM (\n{statement})" if steps else statement
+
+
+def dependencies(statement: str) -> list[str]:
+    """Every result that ``statement`` builds on, each after those that it builds on itself."""
+    direct = [name for line in _USES.findall(statement) for name in line.split(", ")]
+    return list(dict.fromkeys(step for name in direct for step in (*dependencies(sql_text(name)), name)))
 
 
 def defined_names() -> list[str]:
@@ -36,10 +41,3 @@ def sql_text(name: str) -> str:
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
-
-
-def _walk(name: str) -> Iterator[str]:
-    for line in _USES.findall(sql_text(name)):
-        for used in line.split(", "):
-            yield from _walk(used)
-            yield used

@@ -30,8 +30,8 @@ from repeatlens.schemas import CUSTOMER, PROBA
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.workspace import Workspace
 
-# Whether a model survives being saved does not depend on its length.
-STORE_CHECK_SETTINGS = replace(DEFAULT_SETTINGS, trees=20)
+# Whether a model survives being saved does not depend on its length, so one step of trees is enough.
+STORE_CHECK_SETTINGS = replace(DEFAULT_SETTINGS, trees=DEFAULT_SETTINGS.trees_per_step)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:

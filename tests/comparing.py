@@ -34,7 +34,7 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 def defined_result(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
     """The result of a SQL definition. It and the steps before it are kept for later tests."""
     connection = database(data_dir)
-    for step in (*dependencies(name), name):
+    for step in (*dependencies(sql_text(name)), name):
         connection.sql(f"CREATE TABLE IF NOT EXISTS {step} AS {sql_text(step)}")
     return connection.table(name)
 

@@ -1,6 +1,7 @@
 """Fitted models learn, and are judged only on rows they have not seen. Short models keep the tests quick."""
 
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -9,9 +10,10 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from repeatlens.functions.numbers import logistic
 from repeatlens.models import boosting, validation
 from repeatlens.models.binning import frequency_edges, with_bins
 from repeatlens.models.boosting import BoostingSettings, TrainingDataError
@@ -23,8 +25,11 @@ from repeatlens.plans.retention.queries import retention_full_run
 from repeatlens.plans.training import queries
 from repeatlens.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, database, defined_result, sample_tables
+from tests.trees import SlowModel
 
-SHORT = BoostingSettings(trees=12, learning_rate=0.2)
+SHORT = BoostingSettings(trees=12, trees_per_step=6, learning_rate=0.3)
+CLASSIC = BoostingSettings(trees=3, trees_per_step=1, depth=3, input_share=1, l2_penalty=0, min_leaf_share=0)
+INPUTS = ["a", "b", "c"]
 JOBS = (
     queries.train_repeat_model,
     queries.train_clv_model,
@@ -80,29 +85,55 @@ def assert_one_row_per_customer(rows, *columns):
     assert_same_rows(rows[expected.columns].itertuples(index=False), expected.fetchall())
 
 
-def fitted_on_every_row(learner, rows):
-    binned = with_bins(rows, frequency_edges(rows, ["a", "b", "c"], SHORT.bins))
-    vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(binned)
-    learner.setParams(maxIter=4, maxDepth=3, stepSize=0.2, maxBins=64, minWeightFractionPerNode=SHORT.min_leaf_share)
-    return learner.fit(vectors).transform(vectors)
-
-
-def test_merging_alike_rows_gives_the_classifier_that_mllib_fits_on_all_rows(planted):
-    model = boosting.fit_classifier(planted, ["a", "b", "c"], "label", replace(SHORT, trees=4, depth=3))
-    weight = boosting.class_weight(planted, "label")
-    weighted = planted.withColumn("weight", F.when(F.col("label") == 1, weight).otherwise(1.0))
-    expected = fitted_on_every_row(GBTClassifier(weightCol="weight"), weighted)
-    assert_same_rows(
-        with_probability(planted, model, "p").select("id", "p"), expected.select("id", vector_to_array("probability")[1])
-    )
-    assert model.nodes.cover[0] == pytest.approx(2 * planted.where("label = 0").count())
-
-
-def test_merging_alike_rows_gives_the_regressor_that_mllib_fits_on_all_rows(planted):
-    model = boosting.fit_log_regressor(planted, ["a", "b", "c"], "spend", replace(SHORT, trees=4, depth=3))
-    usable = planted.where("spend >= 0").withColumn("label", F.log1p("spend"))
-    expected = fitted_on_every_row(GBTRegressor(), usable)
-    assert_same_rows(usable.select("id", model_output(usable, model)), expected.select("id", "prediction"))
+def boosted_on_every_row(rows, start, mean_of):
+    """Classic Newton boosting without cells: one MLlib decision tree after another, on all rows."""
+    binned = with_bins(rows, frequency_edges(rows, INPUTS, CLASSIC.bins))
+    rows = VectorAssembler(inputCols=INPUTS, outputCol="features").transform(binned).withColumn("output", F.lit(start))
+    for _ in range(CLASSIC.trees):
+        mean, slope = mean_of(F.col("output"))
+        steps = rows.withColumns({"step": (F.col("label") - mean) / slope, "pull": F.col("weight") * slope})
+        learner = DecisionTreeRegressor(labelCol="step", weightCol="pull", maxDepth=CLASSIC.depth, maxBins=64)
+        moved = F.col("output") + CLASSIC.learning_rate * F.col("prediction")
+        rows = learner.fit(steps).transform(rows).withColumn("output", moved).drop("prediction")
+    return rows.select("id", "output")
+
+
+def test_one_tree_per_step_is_classic_boosting_of_the_weighted_log_loss(planted):
+    model = boosting.fit_classifier(planted, INPUTS, "label", CLASSIC)
+    weight = F.when(F.col("label") == 1, boosting.class_weight(planted, "label")).otherwise(1.0)
+    weighted = planted.withColumn("weight", weight)
+    expected = boosted_on_every_row(weighted, 0.0, lambda z: (logistic(z), logistic(z) * logistic(-z)))
+    assert_same_rows(planted.select("id", model_output(planted, model)), expected)
+
+
+def test_one_tree_per_step_is_classic_boosting_of_the_squared_error(planted):
+    model = boosting.fit_log_regressor(planted, INPUTS, "spend", CLASSIC)
+    usable = planted.where("spend >= 0").withColumns({"label": F.log1p("spend"), "weight": F.lit(1.0)})
+    expected = boosted_on_every_row(usable, usable.agg(F.avg("label")).first()[0], lambda z: (z, F.lit(1.0)))
+    assert_same_rows(usable.select("id", model_output(usable, model)), expected)
+
+
+def test_many_trees_per_step_rank_unseen_rows_as_well_as_mllibs_boosting(planted):
+    train, unseen = planted.where("id % 2 = 0"), planted.where("id % 2 = 1")
+    model = boosting.fit_classifier(train, INPUTS, "label", SHORT)
+    vectors = VectorAssembler(inputCols=INPUTS, outputCol="features")
+    rival = GBTClassifier(maxIter=SHORT.trees, maxDepth=SHORT.depth).fit(vectors.transform(train.fillna(-1)))
+    rival_scores = rival.transform(vectors.transform(unseen.fillna(-1))).withColumn("p", vector_to_array("probability")[1])
+    ours = ranking_metrics(with_probability(unseen, model), "label").first().roc_auc
+    assert ours > max(0.75, ranking_metrics(rival_scores, "label", "p").first().roc_auc - 0.01)
+
+
+def test_covers_are_the_training_weight_and_the_layout_does_not_matter(planted):
+    model = boosting.fit_classifier(planted, INPUTS, "label", SHORT)
+    slow, weight, reached = SlowModel(model), boosting.class_weight(planted, "label"), Counter()
+    for row in planted.groupBy(*INPUTS, "label").count().collect():
+        for leaf in slow.leaves(row):
+            reached[leaf.Index] += row["count"] * (weight if row.label else 1)
+    nodes = model.nodes
+    assert nodes.cover[nodes.feature == "leaf"].to_dict() == pytest.approx(dict(reached))
+    assert np.allclose(nodes.cover[nodes.node_no == 0], 2 * planted.where("label = 0").count())
+    again = boosting.fit_classifier(planted.repartition(7), INPUTS, "label", SHORT)
+    assert_same_rows(again.nodes.itertuples(), nodes.itertuples())
 
 
 def test_unusable_training_data_and_settings_are_refused(planted):

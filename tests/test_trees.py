@@ -8,6 +8,7 @@ from statistics import fmean
 import pytest
 
 from repeatlens.models.binning import MISSING_BIN, frequency_edges, with_bins
+from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.refitting import refit_leaves
 from repeatlens.models.scoring import model_output, partial_outputs, with_predicted_value
 from repeatlens.operators.bounded import small_frame
@@ -67,6 +68,14 @@ def test_shapley_values_equal_the_mean_gain_over_all_orderings(table, rows, dept
     assert {row.shap_value for row in found if row.feature == "unused"} == {0.0}
 
 
+def test_a_start_value_moves_the_joined_model_and_not_its_parts(rows):
+    model = random_model()
+    part = model.with_leaves(model.leaves.values, model.leaves.shares.prod(axis=2))
+    joined = TreeEnsemble.joined([part], start_value=4.0)
+    outputs = [SlowModel(each).output(rows[0]) for each in (model, part, joined)]
+    assert outputs == [outputs[0], outputs[0], outputs[0] + 4.0]
+
+
 def test_a_predicted_value_is_never_negative(table):
     gloomy = model_of(INPUTS, [(0, 0, "leaf", 0.0, -1, -1, False, -0.5, 1.0)])
     assert_same_rows(with_predicted_value(table, gloomy).select("predicted_clv").distinct(), [(0.0,)])
