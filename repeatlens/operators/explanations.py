@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from repeatlens.functions.formatting import fixed
@@ -30,15 +30,26 @@ def ranked_factors(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
-def with_churn_reason(features: DataFrame, model: TreeEnsemble, reasons: int = REASONS_PER_CUSTOMER) -> DataFrame:
-    """Add ``churn_reason``, the strongest factors as text: ``avg_freight=30.0 (-0.720); tenure_days=...``."""
+def with_churn_reason(
+    features: DataFrame, model: TreeEnsemble, reasons: int = REASONS_PER_CUSTOMER, importance: Observation | None = None
+) -> DataFrame:
+    """Add ``churn_reason``, the strongest factors as text: ``avg_freight=30.0 (-0.720); tenure_days=...``.
+
+    ``importance`` receives each input's mean absolute contribution, which saves explaining everyone a second time.
+    """
 
     def render(factor: Column) -> Column:
         value, contribution = fixed(factor["value"], 1), fixed(factor["shap_value"], 3, plus_sign=True)
         return F.concat(factor["feature"], F.lit("="), value, F.lit(" ("), contribution, F.lit(")"))
 
-    text = F.array_join(F.transform(F.slice(_factors_by_strength(model), 1, reasons), render), "; ")
-    return _with_contributions(features, model).withColumn("churn_reason", text).drop("_shap")
+    explained = _with_contributions(features, model)
+    if importance is not None:
+        means = (F.expr(f"avg(abs(_shap[{position}])) AS `{name}`") for position, name in enumerate(model.inputs))
+        explained = explained.observe(importance, *means)
+    # Spelling the factors out keeps them in generated code, which is twice as fast as ``transform``.
+    texts = (render(F.col("_factors")[position]) for position in range(min(reasons, len(model.inputs))))
+    ranked = explained.withColumn("_factors", _factors_by_strength(model))
+    return ranked.withColumn("churn_reason", F.concat_ws("; ", *texts)).drop("_shap", "_factors")
 
 
 def global_importance(features: DataFrame, model: TreeEnsemble) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from repeatlens.concurrency import map_together, run_together
 from repeatlens.operators.cleaning import dated_orders, delivered_orders, drop_duplicate_rows, impute_median
-from repeatlens.operators.skew import HotKeys, find_hot_keys, rows_for_keys, salted_left_join
-from repeatlens.schemas import CLEAN_ORDERS, MASTER_ORDERS, RAW_CUSTOMERS
+from repeatlens.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys, rows_for_keys, salted_left_join
+from repeatlens.schemas import CLEAN_ORDERS, MASTER_ORDERS, PURCHASED_AT, RAW_CUSTOMERS
 from repeatlens.sources.scratch import materialize
 
 DETAIL_TABLES = ("raw_customers", "raw_order_items", "raw_payments", "raw_reviews")
@@ -72,6 +72,15 @@ class OrderSkew:
         searches = (by_account, "customer_id"), (by_order, "order_id")
         return cls(*map_together(by_account.sparkSession, lambda search: find_hot_keys(*search), searches))
 
+    def after_joining(self, orders: DataFrame, crowded_accounts: HotKeys) -> "OrderSkew":
+        """An account with very many customer rows multiplies its orders, which makes their ids hot in turn."""
+        accounts = [account for account in crowded_accounts if account is not None]
+        if not accounts:
+            return self
+        multiplied = orders.where(F.col("customer_id").isin(accounts)).select("order_id", "customer_id").distinct()
+        found = {order: crowded_accounts[account] for order, account in multiplied.take(MAX_HOT_KEYS)}
+        return replace(self, orders={**self.orders, **found})
+
 
 @dataclass(frozen=True)
 class OrderDetails:
@@ -108,16 +117,14 @@ class OrderDetails:
             totals=rows_for_keys(self.totals, orders, "order_id"),
             reviews=rows_for_keys(self.reviews, orders, "order_id"),
         )
-        return needed.attach(orders, OrderSkew.measure(orders, orders))
+        return needed.attach(orders, OrderSkew.measure(orders, orders).after_joining(orders, self.skew.accounts))
 
     def attach(self, orders: DataFrame, skew: OrderSkew) -> DataFrame:
         """The master rows of clean orders: one per matching customer row and review row, and at least one."""
         orders = orders.select(*CLEAN_ORDERS.names)
         rows = salted_left_join(orders, self.customers, "customer_id", skew.accounts, self.skew.accounts)
-        # An account with very many customer rows multiplies its orders, which makes their ids hot in turn.
-        hot_orders = find_hot_keys(rows, "order_id") if self.skew.accounts.keys() - {None} else skew.orders
-        rows = salted_left_join(rows, self.totals, "order_id", hot_orders)
-        rows = salted_left_join(rows, self.reviews, "order_id", hot_orders, self.skew.orders)
+        rows = salted_left_join(rows, self.totals, "order_id", skew.orders)
+        rows = salted_left_join(rows, self.reviews, "order_id", skew.orders, self.skew.orders)
         return rows.select(*MASTER_ORDERS.names, *(name for name in rows.columns if name not in MASTER_ORDERS.names))
 
 
@@ -144,12 +151,12 @@ def master_orders(tables: Mapping[str, DataFrame], grain: Grain = "review", tall
         lambda: OrderSkew.measure(raw_orders, raw_orders),
         lambda: clean_delivered_orders(raw_orders, (tallies or {}).get("raw_orders")),
     )
-    return details.attach(orders, skew)
+    return details.attach(orders, skew.after_joining(raw_orders, details.skew.accounts))
 
 
 def customer_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Who placed which delivered order: the part of the master table that needs no amounts and no reviews."""
-    orders = dated_orders(delivered_orders(raw_orders)).select("customer_id", "order_id")
+    """Who placed which delivered order, and when: the part of the master table without amounts and reviews."""
+    orders = dated_orders(delivered_orders(raw_orders)).select("customer_id", "order_id", PURCHASED_AT)
     accounts = raw_customers.select("customer_id", "customer_unique_id")
     hot = map_together(orders.sparkSession, lambda side: find_hot_keys(side, "customer_id"), (raw_orders, accounts))
     return salted_left_join(orders, accounts, "customer_id", *hot).drop("customer_id")

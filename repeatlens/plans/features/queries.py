@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.incremental.feature_store import FeatureStore
-from repeatlens.operators import features, targeting
-from repeatlens.operators.orders import MASTER_INPUTS
+from repeatlens.operators import cohorts, features, targeting
+from repeatlens.operators.orders import MASTER_INPUTS, customer_orders
 from repeatlens.plans import stages
 from repeatlens.plans.loading import load_features, load_master
 from repeatlens.sources.scratch import materialize
@@ -31,6 +31,12 @@ def customer_rfm_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.monthly_rfm(load_master(spark, data_dir))
 
 
+def cohort_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month's new customers, the share who ordered again within 30, 90 and 180 days."""
+    tables = read_tables(spark, data_dir, ["raw_orders", "raw_customers"])
+    return cohorts.repeat_rates(customer_orders(**tables))
+
+
 def top_one_time_spenders(spark: SparkSession, data_dir: str, top_n: int = targeting.TOP_N) -> DataFrame:
     """The highest-spending customers who never ordered again. Needs no model."""
     return targeting.top_one_time_spenders(load_features(spark, data_dir), top_n)

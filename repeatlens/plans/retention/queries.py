@@ -8,7 +8,7 @@ from repeatlens.incremental.drafts import DraftStore
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL, VALUE_TARGET
 from repeatlens.models.scoring import with_predicted_value, with_probability
-from repeatlens.operators import exposure, features, messaging, orders, serving, targeting
+from repeatlens.operators import exposure, features, messaging, orders, serving, splits, targeting
 from repeatlens.operators.explanations import with_churn_reason
 from repeatlens.operators.messaging import TextWriter
 from repeatlens.operators.skew import rows_for_keys
@@ -23,6 +23,7 @@ from repeatlens.sources.tables import read_table, read_tables
 from repeatlens.sources.workspace import Workspace
 
 REFRESH_DAYS = 30
+HOLDOUT_SHARE = 0.1
 
 
 def scored_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,6 +139,17 @@ def segment_emails(
     return drafts.read(segment)
 
 
+def campaign_holdout(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
+    """Hold a random share of each email angle back from the campaign, so that the emails' effect can be measured.
+
+    Take a new ``seed`` for every campaign, or the same customers go without an email each time.
+    """
+    angled = messaging.with_angle(_explained_segment(spark, data_dir))
+    segment = materialize(angled.select(CUSTOMER, "angle", VALUE_TARGET))
+    drawn = splits.stratified_split(segment, "angle", test_share=share, seed=seed)
+    return drawn.selectExpr(*segment.columns, f"if(split = '{splits.TEST}', 'holdout', 'email') AS arm")
+
+
 def spend_at_risk_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dominant reasons and email angles account for the spend at risk."""
     return exposure.spend_by_reason(_explained_segment(spark, data_dir))

@@ -73,9 +73,9 @@ def write_value_model(workspace: Workspace, settings: BoostingSettings = DEFAULT
 
 def write_reasons(workspace: Workspace, model: TreeEnsemble) -> DataFrame:
     """Explain every customer of the written features in ``churn_reasons``, and report each input's importance."""
-    table = workspace.read("customer_features")
-    reasons = workspace.write("churn_reasons", explanations.with_churn_reason(table, model))
-    workspace.report("churn_reasons", importance=explanations.global_importance(table, model))
+    table, importance = workspace.read("customer_features"), Observation()
+    reasons = workspace.write("churn_reasons", explanations.with_churn_reason(table, model, importance=importance))
+    workspace.report("churn_reasons", mean_abs_shap=importance.get)
     return reasons
 
 

@@ -1,6 +1,7 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,12 +25,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if the folder is absent."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``: none if it is absent, and its own name if it is a file."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,7 @@
 """Writing a stage's result and reading it back with its types, as Parquet, CSV or plain text."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,6 +23,8 @@ _READ_OPTIONS = {
 }
 # Readers rely on the success marker and on a replaced table being replaced whole, whatever the session prefers.
 _COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+_OUTPUT_PREFIXES = ("part-", "_", ".")
+_NAMES_INSPECTED = 1_000
 
 
 class UnfinishedOutputError(RuntimeError):
@@ -28,7 +32,13 @@ class UnfinishedOutputError(RuntimeError):
 
 
 def write_stage(frame: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write ``frame`` to ``path`` in place of an earlier output. CSV gets a header, and empty text becomes null."""
+    """Write ``frame`` to ``path`` in place of an earlier output. CSV gets a header, and empty text becomes null.
+
+    A path that holds anything other than Spark's own output files is refused, so a mistyped one costs no data.
+    """
+    for name in islice(files.list_names(frame.sparkSession, path), _NAMES_INSPECTED):
+        if not name.startswith(_OUTPUT_PREFIXES):
+            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
     frame.write.options(**_WRITE_OPTIONS[file_format], **_COMMIT_OPTIONS).save(path, file_format, "overwrite")
 
 

@@ -12,7 +12,7 @@ from repeatlens.operators.bounded import small_frame
 from repeatlens.operators.messaging import EMAIL_TEMPLATES, ChatModelWriter
 from repeatlens.plans.retention import queries
 from repeatlens.schemas import DOUBLE, SERVED_CUSTOMER, declare
-from tests.comparing import assert_same_rows, database, defined_result
+from tests.comparing import assert_same_rows, database, defined_result, sample_tables
 
 ANGLE_BY_REASON = {
     "avg_review_score=1.0 (-0.000); tenure_days=3.0 (0.000)": "apology",
@@ -85,6 +85,15 @@ def test_the_whole_segment_is_drafted(spark, messy_shop):
     assert_same_rows(drafts, [(customer, angle, EMAIL_TEMPLATES[angle], None) for customer, angle in expected])
 
 
+def test_a_tenth_of_each_angle_is_held_back(spark):
+    data_dir = sample_tables("sf0.01")
+    arms = queries.campaign_holdout(spark, data_dir)
+    segment = defined_result(data_dir, "at_risk_customers").select("customer_unique_id", "clv_target")
+    assert_same_rows(arms.select(*segment.columns), segment.fetchall())
+    for _, emailed, held in arms.groupBy("angle").pivot("arm", ["email", "holdout"]).count().fillna(0).collect():
+        assert held == (emailed + held + 5) // 10
+
+
 def test_any_known_customer_gets_an_email_on_request(spark, messy_shop):
     angles = dict(defined_result(messy_shop, "retention_angles").select("customer_unique_id", "angle").fetchall())
     requests = database(messy_shop).sql(

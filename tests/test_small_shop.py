@@ -49,7 +49,7 @@ def test_reports(finished):
     assert [row["share"] for row in report["class_balance"]] == [0.8, 0.2]
     gaps = {row["column_name"]: row["n_missing"] for row in report["remaining_nulls"] if row["n_missing"]}
     assert gaps == {"avg_items_per_order": 1, "avg_freight": 1}
-    assert finished.read_report("churn_reasons")["importance"][0]["mean_abs_shap"] == pytest.approx(0.694)
+    assert finished.read_report("churn_reasons")["mean_abs_shap"]["avg_review_score"] == pytest.approx(0.694)
     [segment] = finished.read_report("retention_campaign")["segment"]
     assert list(segment.values()) == pytest.approx([5, 330.0, 0.506345, 2], abs=1e-6)
 

@@ -60,6 +60,14 @@ def test_an_unfinished_output_is_never_read(spark, tmp_path):
         read_stage(spark, str(tmp_path), spark.range(3).schema)
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_stage(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_json_records_keep_nulls_precision_and_awkward_text(spark, tmp_path):
     rows = [(text, 0.1 + 0.2, 1e-300, None, 2**60, text) for text in AWKWARD_TEXTS]
     write_json_records(small_frame(spark, rows, SERVED_CUSTOMER), str(tmp_path), SERVED_CUSTOMER)
