@@ -1,55 +1,47 @@
-"""The command line: the staged run, CSV loading, and any single query."""
+"""The command line: the staged run, CSV loading, any single query and the streams."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from repeatlens.operators.targeting import TOP_N
-from repeatlens.plans.cleaning import queries as cleaning
-from repeatlens.plans.evaluation import queries as evaluation
-from repeatlens.plans.explanations import queries as explanations
-from repeatlens.plans.features import queries as features
-from repeatlens.plans.ingest import queries as ingest
-from repeatlens.plans.profiling import queries as profiling
-from repeatlens.plans.retention import queries as retention
+from repeatlens.plans.catalog import available_queries, available_streams, purpose, takes
+from repeatlens.plans.ingest.queries import clean_csv_folder
 from repeatlens.plans.runs import STAGES, RetentionRun
-from repeatlens.plans.training import queries as training
 from repeatlens.session import build_session
+from repeatlens.sources.chat_model import ChatModelWriter
 from repeatlens.sources.workspace import Workspace
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the query modules that starts from a folder of input tables."""
-    return {
-        name: function
-        for module in (ingest, cleaning, profiling, features, training, evaluation, explanations, retention)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given on the command line."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "list":
+        _list()
+        return
+    if options.command == "stream" and not options.input and takes(available_streams()[options.name], "data_dir"):
+        parser.error(f"the stream {options.name} also reads tables at rest; name their folder with --input")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("repeatlens").setLevel(logging.INFO)
-    if options.command == "list":
-        for name, function in available_queries().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-    else:
-        options.action(build_session(options.master), options)
+    options.action(build_session(options.master, dict(options.conf)), options)
+
+
+def _list() -> None:
+    for heading, functions in (("Queries", available_queries()), ("Streams", available_streams())):
+        print(heading)
+        for name, function in functions.items():
+            print(f"  {name}: {purpose(function)}")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = None if options.stored_model else BoostingSettings(trees=options.trees)
-    run = RetentionRun(options.input, Workspace(spark, options.output), settings, options.top)
+    workspace = Workspace(spark, options.output)
+    run = RetentionRun(options.input, workspace, settings, options.top, ChatModelWriter.from_settings(spark))
     if options.stage:
         run.run_stage(options.stage)
     elif options.resume:
@@ -59,40 +51,65 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest.clean_csv_folder(spark, options.input, options.output)
+    clean_csv_folder(spark, options.input, options.output)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = available_queries()[options.name]
-    destination = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
-    result = query(spark, options.input, **destination)
+    query, writer = available_queries()[options.name], ChatModelWriter.from_settings(spark)
+    result = _call(query, spark, data_dir=options.input, output_dir=options.output, top_n=options.top, writer=writer)
     Workspace(spark, options.output).write(f"results/{options.name}", result, options.format).show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input", required=True, help="folder to read")
-    folders.add_argument("--output", required=True, help="folder for tables, models and reports")
-    folders.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = _call(available_streams()[options.name], spark, data_dir=options.input, output_dir=options.output)
+    job.follow(options.arrivals, options.every, options.files_per_batch).awaitTermination()
 
+
+def _call(function: Callable, spark: SparkSession, **offered: Any) -> Any:
+    """Call ``function`` with those of the offered arguments that are set and that it takes."""
+    accepted = {name: value for name, value in offered.items() if value is not None and takes(function, name)}
+    return function(spark, **accepted)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="repeatlens", description="Customer value and retention analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe the queries")
-
-    run = commands.add_parser("run", parents=[folders], help="go from the raw tables to the retention campaign")
+    commands.add_parser("list", help="name and describe the queries and streams")
+
+    def add_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("--input", required=name != "stream", help="folder to read")
+        command.add_argument("--output", required=True, help="folder for tables, models and reports")
+        command.add_argument("--master", help="Spark master URL; leave out under spark-submit")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
+        command.set_defaults(action=action)
+        return command
+
+    run = add_command("run", _run, "go from the raw tables to the retention campaign")
     run.add_argument("--stored-model", action="store_true", help="score with model_nodes instead of training")
     run.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees, help="trees per trained model")
     run.add_argument("--top", type=int, default=TOP_N, help="customers in the campaign")
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--resume", action="store_true", help="keep the stages that have already finished")
     extent.add_argument("--stage", choices=STAGES, help="run only this stage")
-    run.set_defaults(action=_run)
 
-    load = commands.add_parser("load-csv", parents=[folders], help="turn CSV exports into typed tables and a master table")
-    load.set_defaults(action=_load_csv)
+    add_command("load-csv", _load_csv, "turn CSV exports into typed tables and a master table")
 
-    query = commands.add_parser("query", parents=[folders], help="write one query's result and show its first rows")
+    query = add_command("query", _query, "write one query's result and show its first rows")
     query.add_argument("name", choices=available_queries(), metavar="name", help="see the list command")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    query.set_defaults(action=_query)
+    query.add_argument("--top", type=int, help="length of the list, for the queries that return one")
+
+    stream = add_command("stream", _stream, "process newly arrived files, going on from the last start")
+    stream.add_argument("name", choices=available_streams())
+    stream.add_argument("--arrivals", required=True, help="folder with one subfolder of Parquet files per table")
+    stream.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
     return parser

@@ -6,6 +6,8 @@ from repeatlens.schemas import AUDIENCE, CUSTOMER, PROBA
 from repeatlens.sources.batch_tables import KeyedTable
 from repeatlens.sources.scratch import materialize
 
+_MOVEMENT = "CASE WHEN earlier IS NULL THEN 'entered' WHEN current IS NULL THEN 'left' ELSE 'stayed' END AS movement"
+
 
 class Audience:
     """One row per at-risk customer, with the spend and probability that put them there."""
@@ -29,7 +31,7 @@ class Audience:
         movements = materialize(
             earlier.join(current, CUSTOMER, "full").selectExpr(
                 CUSTOMER,
-                "CASE WHEN earlier IS NULL THEN 'entered' WHEN current IS NULL THEN 'left' ELSE 'stayed' END AS movement",
+                _MOVEMENT,
                 "earlier_clv",
                 "earlier_proba",
                 "current_clv",

@@ -54,7 +54,8 @@ class FeatureStore:
         """The features over everything merged so far, with what the latest merge did to the customer."""
         latest = self._totals.next_batch() - 1
         action = f"CASE {latest} WHEN first_merge THEN 'inserted' WHEN last_merge THEN 'updated' ELSE 'carried' END"
-        return features_from_totals(self._totals.read()).selectExpr(*CUSTOMER_FEATURES.names, f"{action} AS merge_action")
+        totals = self._totals.read().selectExpr(*CUSTOMER_TOTALS.names, f"{action} AS merge_action")
+        return features_from_totals(totals).table
 
     def publish(self) -> DataFrame:
         """Write :meth:`features` as a plain table beside the earlier one, and return the rows as written."""

@@ -10,18 +10,18 @@ Every customer counts in every split, yet the table that is scanned is bounded b
 """
 
 import math
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repeatlens.concurrency import run_together
 from repeatlens.models.binning import frequency_edges, with_bins
 from repeatlens.models.ensemble import LEAF, MAX_DEPTH, MAX_NODES, TreeEnsemble
+from repeatlens.models.forests import splits_of
 from repeatlens.models.leaf_values import (
     LOG_LOSS,
     MAX_LEAVES_PER_SCAN,
@@ -30,13 +30,11 @@ from repeatlens.models.leaf_values import (
     add_output,
     fit_leaf_values,
 )
-from repeatlens.schemas import TREE_NODES, require_columns
+from repeatlens.schemas import require_columns
 from repeatlens.sources.scratch import materialize
 
 FEWEST_CELLS_PER_TASK = 4_000
 MOST_CELLS_PER_TASK = 500_000
-# A split or a leaf in MLlib's description of a tree, which lists a node, then its left side, then its right.
-_DESCRIBED_NODE = re.compile(r"If \(feature (?P<input>\d+) <= (?P<threshold>\S+)\)|Predict:")
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ def class_weight(rows: DataFrame, label: str, purpose: str = "training") -> floa
     """Negatives per positive: the weight that balances the classes. Refuses rows that lack a class."""
     negatives, positives = rows.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
     if not (negatives and positives):
-        raise TrainingDataError(f"the {purpose} rows need both classes of {label}, but have {negatives} and {positives}")
+        raise TrainingDataError(f"the {purpose} rows need both classes of {label}, not {negatives} and {positives}")
     return negatives / positives
 
 
@@ -92,8 +90,10 @@ def grow_classifier(
 ) -> Iterator[TreeEnsemble]:
     """The model of :func:`fit_classifier` as it stands after each step. A step is taken only when it is asked for."""
     require_columns(train, [*inputs, label], "the training table")
-    weight = F.when(F.col("label") == 1, class_weight(train, label)).otherwise(1.0)
-    edges = frequency_edges(train, inputs, settings.bins)
+    positive_weight, edges = run_together(
+        train.sparkSession, lambda: class_weight(train, label), lambda: frequency_edges(train, inputs, settings.bins)
+    )
+    weight = F.when(F.col("label") == 1, positive_weight).otherwise(1.0)
     binned = with_bins(train.select(*inputs, F.col(label).alias("label")), edges)
     cells = binned.groupBy(*inputs, "label").agg((F.count("*") * weight).alias("weight"))
     return _boost(cells, edges, LOG_LOSS, settings)
@@ -139,7 +139,8 @@ def _boost(
         if steps:
             cells = add_output(cells, steps[-1])
         trees = _grow_forest(cells, tuple(edges), loss, range(first, min(first + per_step, settings.trees)), settings)
-        steps.append(trees.with_leaves(*fit_leaf_values(cells, trees, loss, settings.learning_rate, settings.l2_penalty)))
+        fit = fit_leaf_values(cells, trees, loss, settings.learning_rate, settings.l2_penalty)
+        steps.append(trees.with_leaves(fit.values, covers=fit.weights))
         yield _over_original_values(TreeEnsemble.joined(steps, start), edges)
 
 
@@ -161,23 +162,7 @@ def _grow_forest(
         bootstrap=False,
         seed=settings.seed + tree_numbers.start,
     ).fit(examples)
-
-    # Reading the description is one call to the JVM, where walking the trees would be thousands.
-    described, nodes = _DESCRIBED_NODE.finditer(forest.toDebugString), []
-
-    def read_node(tree_no: int, node_no: int) -> None:
-        found = next(described)
-        if found["input"] is None:
-            nodes.append((tree_no, node_no, LEAF, 0.0, -1, -1, False, 0.0, 1.0))
-            return
-        children = 2 * node_no + 1, 2 * node_no + 2
-        nodes.append((tree_no, node_no, inputs[int(found["input"])], float(found["threshold"]), *children, True, 0.0, 1.0))
-        for child in children:
-            read_node(tree_no, child)
-
-    for tree_no in tree_numbers:
-        read_node(tree_no, 0)
-    return TreeEnsemble.from_nodes(inputs, pd.DataFrame(nodes, columns=TREE_NODES.names))
+    return splits_of(forest, inputs, tree_numbers)
 
 
 def _over_original_values(model: TreeEnsemble, edges: Mapping[str, list[float]]) -> TreeEnsemble:

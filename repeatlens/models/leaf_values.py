@@ -13,17 +13,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from repeatlens.models.ensemble import TreeEnsemble
-from repeatlens.models.scoring import input_columns, model_output, row_blocks
+from repeatlens.models.scoring import as_list_array, input_columns, model_output, row_blocks
 from repeatlens.schemas import DOUBLE, LONG, declare
 
-# A scan returns one total per pair of leaves, so this bounds its result at about half a million rows.
+# A scan returns one total per pair of leaves, so this bounds its result at about 8 MB.
 MAX_LEAVES_PER_SCAN = 1024
-_ROWS_PER_PRODUCT = 2048
-_PAIR_TOTALS = declare(leaf=LONG, other=LONG, shared=DOUBLE, residual=DOUBLE, weight=DOUBLE)
+_ROWS_PER_BLOCK = 2048
+_TREE_TOTALS = declare(tree=LONG, totals=T.ArrayType(DOUBLE))
 
 
 class Loss(NamedTuple):
@@ -49,14 +52,12 @@ def fit_leaf_values(
 ) -> LeafFit:
     """Give each tree in turn ``learning_rate`` times the Newton step of its leaves. An unreached leaf gets 0."""
     shared, residual, weights = _scan(cells, trees, loss)
-    n_trees, n_slots = trees.leaves.rows.shape
-    values = np.zeros((n_trees, n_slots))
-    for tree in range(n_trees):
-        own = slice(tree * n_slots, (tree + 1) * n_slots)
-        curvature = shared.diagonal()[own]
-        np.divide(learning_rate * residual[own], curvature + l2_penalty, out=values[tree], where=curvature > 0)
-        residual -= values[tree] @ shared[own]
-    return LeafFit(values, weights.reshape(n_trees, n_slots))
+    values = np.zeros_like(residual)
+    for tree, with_others in enumerate(shared):
+        curvature = with_others[:, tree].diagonal()
+        np.divide(learning_rate * residual[tree], curvature + l2_penalty, out=values[tree], where=curvature > 0)
+        residual -= np.tensordot(values[tree], with_others, axes=1)
+    return LeafFit(values, weights)
 
 
 def add_output(cells: DataFrame, trees: TreeEnsemble) -> DataFrame:
@@ -65,28 +66,31 @@ def add_output(cells: DataFrame, trees: TreeEnsemble) -> DataFrame:
 
 
 def _scan(cells: DataFrame, trees: TreeEnsemble, loss: Loss) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every leaf: the curvature it shares with itself and each later leaf, its residual, and its weight."""
+    """By tree and slot: the curvature a leaf shares with those of its own and later trees, its residual and weight."""
     leaves = trees.leaves
-    n_leaves, n_slots = leaves.rows.size, leaves.rows.shape[1]
+    (n_trees, n_slots), n_leaves = leaves.rows.shape, leaves.rows.size
     if n_leaves > MAX_LEAVES_PER_SCAN:
         raise ValueError(f"one scan can settle at most {MAX_LEAVES_PER_SCAN} leaves")
+    # Each leaf has a total for every other leaf, followed by its residual and its weight.
+    width = n_leaves + 2
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, sums = np.zeros((n_leaves, n_leaves)), np.zeros((2, n_leaves))
-        for batch in batches:
-            for block in row_blocks(batch.columns, _ROWS_PER_PRODUCT):
-                member = np.eye(n_slots)[leaves.reached(block[:, 3:])].reshape(len(block), n_leaves)
-                sums += block[:, 1:3].T @ member
-                member *= np.sqrt(block[:, :1])
-                shared += member.T @ member
-        leaf, other = np.nonzero(np.triu(shared))
-        yield pa.record_batch([leaf, other, shared[leaf, other], *sums[:, leaf]], _PAIR_TOTALS.names)
+        totals = np.zeros((n_trees, n_slots, width))
+        for block in (block for batch in batches for block in row_blocks(batch.columns, _ROWS_PER_BLOCK)):
+            slots = np.ascontiguousarray(leaves.reached(block[:, 3:]).T, np.intp)
+            leaf_numbers = slots + n_slots * np.arange(n_trees)[:, None]
+            curvature = np.tile(block[:, 0], n_trees)
+            for tree, own in enumerate(slots):
+                pairs = (own * width + leaf_numbers[tree:]).ravel()
+                totals[tree] += np.bincount(pairs, curvature[: len(pairs)], n_slots * width).reshape(n_slots, width)
+                totals[tree, :, -2] += np.bincount(own, block[:, 1], n_slots)
+                totals[tree, :, -1] += np.bincount(own, block[:, 2], n_slots)
+        yield pa.record_batch([np.arange(n_trees), as_list_array(totals.reshape(n_trees, -1))], _TREE_TOTALS.names)
 
     per_customer = {"curvature": loss.curvature, "residual": loss.residual, "weight": "1D"}
     amounts = (F.expr(f"weight * ({amount}) AS {name}") for name, amount in per_customer.items())
-    tallies = cells.select(*amounts, *input_columns(cells, trees)).mapInArrow(tally, _PAIR_TOTALS)
-    totals = tallies.groupBy("leaf", "other").sum("shared", "residual", "weight").toArrow()
-    leaf, other, *columns = (column.to_numpy() for column in totals.columns)
-    matrices = np.zeros((3, n_leaves, n_leaves))
-    matrices[:, leaf, other] = columns
-    return matrices[0], matrices[1].diagonal().copy(), matrices[2].diagonal().copy()
+    by_task = cells.select(*amounts, *input_columns(cells, trees)).mapInArrow(tally, _TREE_TOTALS)
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("totals"))))
+    by_tree = by_task.groupBy("tree").agg(summed.alias("totals")).toArrow().sort_by("tree")
+    totals = by_tree["totals"].combine_chunks().flatten().to_numpy().reshape(n_trees, n_slots, width).copy()
+    return totals[..., :n_leaves].reshape(n_trees, n_slots, n_trees, n_slots), totals[..., -2], totals[..., -1]

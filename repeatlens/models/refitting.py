@@ -33,7 +33,7 @@ class Refit:
         """One row per leaf, with the customers who reach it and its new value."""
         nodes = self.corrections.nodes
         leaves = zip(nodes[nodes["feature"] == LEAF].itertuples(), self.counts, strict=True)
-        rows = [(leaf.tree_no, leaf.node_no, int(count), leaf.leaf_value, self.start_value) for leaf, count in leaves]
+        rows = [(leaf.tree_no, leaf.node_no, round(count), leaf.leaf_value, self.start_value) for leaf, count in leaves]
         return small_frame(spark, rows, LEAF_REPORT)
 
 
@@ -46,7 +46,7 @@ def refit_leaves(
         nothing = np.zeros_like(model.leaves.values)
         return Refit(None, model.with_leaves(nothing), nothing[model.leaves.rows >= 0])
     refitted, counts = [], []
-    for trees in model.in_runs(MAX_LEAVES_PER_SCAN // 2 // model.leaves.rows.shape[1]):
+    for trees in model.in_runs(MAX_LEAVES_PER_SCAN // model.leaves.rows.shape[1]):
         if refitted:
             cells = add_output(cells, refitted[-1])
         fit = fit_leaf_values(cells, trees, SQUARED_ERROR, learning_rate)

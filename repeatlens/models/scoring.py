@@ -67,9 +67,7 @@ def evaluate(
     @F.arrow_udf(result_type)
     def apply_trees(*columns: pa.Array) -> pa.Array:
         result = np.concatenate([kernel(block) for block in row_blocks(columns)])
-        if result.ndim == 1:
-            return pa.array(result)
-        return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())
+        return pa.array(result) if result.ndim == 1 else as_list_array(result)
 
     return apply_trees(*input_columns(frame, model))
 
@@ -85,3 +83,8 @@ def row_blocks(columns: Sequence[pa.Array], size: int = ROWS_PER_BLOCK) -> Itera
     matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
     for start in range(0, max(len(matrix), 1), size):
         yield matrix[start : start + size]
+
+
+def as_list_array(matrix: np.ndarray) -> pa.ListArray:
+    """An Arrow column with one list per row of ``matrix``."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -1,10 +1,11 @@
-"""Splitting, fitting and testing a model in one step."""
+"""Splitting, fitting and testing a model in one step. The features are scanned often, so they should be stored."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from repeatlens.concurrency import run_together
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings, fit_classifier, fit_log_regressor
 from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.inputs import REPEAT_INPUTS, REPEAT_LABEL, VALUE_INPUTS, VALUE_TARGET
@@ -35,12 +36,17 @@ def train_classifier(
     model = fit_classifier(rows_in(rows, TRAIN), inputs, label, settings)
     predictions = materialize(with_predicted_label(with_probability(rows, model)))
     test = rows_in(predictions, TEST)
+    ranking, precision = run_together(
+        test.sparkSession,
+        lambda: metrics.ranking_metrics(test, label),
+        lambda: metrics.precision_lift_at_k(test, label=label),
+    )
     quality = {
         "splits": split_summary(predictions, label),
-        "test_ranking": metrics.ranking_metrics(test, label),
+        "test_ranking": ranking,
         "test_classification": metrics.classification_report(test, label),
         "test_confusion": metrics.confusion_matrix(test, label),
-        "test_precision_at_k": metrics.precision_lift_at_k(test, label=label),
+        "test_precision_at_k": precision,
     }
     return Training(model, predictions, quality)
 

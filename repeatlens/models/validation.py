@@ -3,12 +3,12 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatlens.concurrency import map_together
+from repeatlens.concurrency import map_together, run_together
 from repeatlens.functions.numbers import logistic, softplus
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings, class_weight, fit_classifier, grow_classifier
 from repeatlens.models.ensemble import TreeEnsemble
@@ -25,7 +25,11 @@ STOPPING_CURVE = declare(n_trees=INT, n_validation=LONG, validation_ap=DOUBLE, i
 
 
 def out_of_fold_scores(
-    rows: DataFrame, inputs: Sequence[str], label: str, folds: int = FOLDS, settings: BoostingSettings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    inputs: Sequence[str],
+    label: str,
+    folds: int = FOLDS,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Add ``fold`` and a probability from the classifier that was fitted on the other folds. Folds run side by side."""
     dealt = stratified_folds(rows, label, folds, seed=settings.seed)
@@ -63,17 +67,21 @@ def fit_with_early_stop(
     """Add trees until ``patience`` in a row fail to improve the validation average precision.
 
     Gains taper off towards the end of each step of trees. Steps are kept to half the patience, so that this is not
-    mistaken for the end of learning.
+    mistaken for the end of learning. While one step's trees are judged, the next step's are already grown.
     """
     class_weight(validation, label, purpose="validation")
     settings = replace(settings, trees_per_step=min(settings.trees_per_step, math.ceil(patience / 2)))
-    precisions = []
-    for model in grow_classifier(train, inputs, label, settings):
-        precisions += staged_average_precision(validation, model, label, range(len(precisions) + 1, model.n_trees + 1))
+    growth = grow_classifier(train, inputs, label, settings)
+    model, precisions = next(growth), []
+    while True:
+        new_sizes = range(len(precisions) + 1, model.n_trees + 1)
+        judge = partial(staged_average_precision, validation, model, label, new_sizes)
+        judged, longer_model = run_together(train.sparkSession, judge, partial(next, growth, None))
+        precisions += judged
         best, tried = stopping_point(precisions, patience)
-        if tried - best >= patience:
-            break
-    return EarlyStop(model.first_trees(best), validation.count(), precisions[:tried])
+        if tried - best >= patience or longer_model is None:
+            return EarlyStop(model.first_trees(best), validation.count(), precisions[:tried])
+        model = longer_model
 
 
 def stopping_point(values: Sequence[float], patience: int) -> tuple[int, int]:
@@ -89,8 +97,8 @@ def stopping_point(values: Sequence[float], patience: int) -> tuple[int, int]:
 
 def staged_average_precision(rows: DataFrame, model: TreeEnsemble, label: str, sizes: Sequence[int]) -> list[float]:
     """The average precision of the model cut to each of the given numbers of trees."""
-    outputs = partial_outputs(rows, model, sizes)
-    staged = rows.select(label, outputs.alias("outputs")).select(label, F.posexplode("outputs").alias("stage", "output"))
+    outputs = rows.select(label, partial_outputs(rows, model, sizes).alias("outputs"))
+    staged = outputs.select(label, F.posexplode("outputs").alias("stage", "output"))
     metrics = ranking_metrics(staged.withColumn("score", logistic(F.col("output"))), label, "score", within=["stage"])
     return [row.average_precision for row in sorted(collect_bounded(metrics, len(sizes), "stages"))]
 

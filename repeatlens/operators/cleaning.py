@@ -1,9 +1,8 @@
-"""Cleaning single tables: dates, gaps, repeats and order status."""
+"""Cleaning single tables: dates, gaps and order status."""
 
 from collections.abc import Iterable
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.functions.numbers import is_missing
@@ -37,34 +36,6 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     return orders.where(F.col("order_status") == status)
 
 
-def drop_duplicate_rows(frame: DataFrame, tally: Observation | None = None) -> DataFrame:
-    """Keep one of each set of rows that agree in every column.
-
-    Call it before narrowing a table, or two equal instalments of one order would merge. ``tally`` counts the
-    dropped rows in passing, which saves shuffling the table a second time; see :func:`repeats_dropped`.
-    """
-    if tally is None:
-        return frame.dropDuplicates()
-    return count_copies(frame).observe(tally, F.expr("coalesce(sum(_copies - 1), 0) AS n_dropped")).drop("_copies")
-
-
-def repeats_dropped(frame: DataFrame, tally: Observation) -> int:
-    """How many rows :func:`drop_duplicate_rows` dropped from ``frame``. Ask only once its result has been computed.
-
-    The figure is for reports: a stage that Spark had to run again after losing an executor is counted again.
-    """
-    try:
-        return tally.get["n_dropped"]
-    except (KeyError, Py4JJavaError):
-        # Spark skips a branch that cannot affect the result, such as one joined to an empty table, and its tally too.
-        return frame.count() - frame.dropDuplicates().count()
-
-
-def count_copies(frame: DataFrame) -> DataFrame:
-    """The distinct rows, each with the number of times it occurs in ``_copies``."""
-    return frame.groupBy(*(f"`{name}`" for name in frame.columns)).agg(F.expr("count(*) AS _copies"))
-
-
 def impute_median(frame: DataFrame, column: str, flag: str | None = None) -> DataFrame:
     """Replace null and NaN in ``column`` by the exact median of its other values, marking them in ``flag``."""
     missing = is_missing(frame, column)

@@ -60,7 +60,9 @@ def global_importance(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
     overall = _with_contributions(features, model).selectExpr("count(*) AS n_customers", f"array({means}) AS inputs")
     ranked = overall.where("n_customers > 0").selectExpr("n_customers", "posexplode(sort_array(inputs))")
-    return ranked.selectExpr("col.feature", "-col.weakness AS mean_abs_shap", "pos + 1 AS importance_rank", "n_customers")
+    return ranked.selectExpr(
+        "col.feature", "-col.weakness AS mean_abs_shap", "pos + 1 AS importance_rank", "n_customers"
+    )
 
 
 def summary_bands(features: DataFrame, model: TreeEnsemble, bands: int = SUMMARY_BANDS) -> DataFrame:

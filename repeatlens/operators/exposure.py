@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.concurrency import run_together
 from repeatlens.functions.numbers import sum_money
-from repeatlens.operators.cleaning import UNKNOWN_CATEGORY, drop_duplicate_rows
+from repeatlens.operators.cleaning import UNKNOWN_CATEGORY
 from repeatlens.operators.messaging import with_angle
-from repeatlens.operators.skew import find_hot_keys, salted_left_join
+from repeatlens.operators.skew import find_all_hot_keys, find_hot_keys, salted_left_join
 from repeatlens.schemas import CUSTOMER, PROBA
 from repeatlens.sources.scratch import materialize
 
@@ -25,21 +24,13 @@ def spend_by_reason(segment: DataFrame) -> DataFrame:
     return totals.selectExpr("top_feature", "angle", "n_customers", "total_spend", share, "mean_proba")
 
 
-def spend_by_category(
-    customer_orders: DataFrame, raw_items: DataFrame, raw_products: DataFrame, segment: DataFrame
-) -> DataFrame:
+def spend_by_category(customer_orders: DataFrame, baskets: DataFrame, segment: DataFrame) -> DataFrame:
     """For each category, its delivered items and their buyers, and how much of both belongs to ``segment``.
 
-    An item counts once, however many customers its order or categories its product has.
+    ``baskets`` are stored :func:`category_baskets`. An item counts once, however many customers its order has.
     """
-    baskets, buyers = run_together(
-        segment.sparkSession,
-        lambda: materialize(_category_baskets(raw_items, raw_products)),
-        lambda: materialize(_buyers(customer_orders, segment)),
-    )
-    hot_baskets, hot_buyers = run_together(
-        segment.sparkSession, lambda: find_hot_keys(baskets, "order_id"), lambda: find_hot_keys(buyers, "order_id")
-    )
+    buyers = materialize(_buyers(customer_orders, segment))
+    hot_baskets, hot_buyers = find_all_hot_keys((baskets, "order_id"), (buyers, "order_id"))
     orders = buyers.groupBy("order_id").agg(F.expr("bool_or(at_risk) AS at_risk"))
     values = (
         salted_left_join(baskets, orders, "order_id", hot_baskets)
@@ -62,10 +53,10 @@ def spend_by_category(
     return values.unionByName(people, allowMissingColumns=True).groupBy("category").agg(*map(F.expr, figures))
 
 
-def _category_baskets(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:
+def category_baskets(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Items and their value per order and category. A product with several categories takes the smallest."""
     categories = raw_products.groupBy("product_id").agg(F.min("product_category_name").alias("category"))
-    items = drop_duplicate_rows(raw_items).select("order_id", "product_id", "price")
+    items = raw_items.dropDuplicates().select("order_id", "product_id", "price")
     items = salted_left_join(items, categories, "product_id", find_hot_keys(raw_items, "product_id"))
     by_basket = items.fillna({"category": UNKNOWN_CATEGORY}).groupBy("order_id", "category")
     return by_basket.agg(F.expr("count(*) AS n_items"), F.expr("sum(price) AS item_value"))

@@ -1,6 +1,7 @@
 """Recency, frequency, spend and behaviour per customer, with the two training targets."""
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from repeatlens.sources.scratch import materialize
 SNAPSHOT_DELAY = timedelta(days=1)
 CALENDAR_MONTHS = 12 * 9999
 
+# All that the features read of the master table.
+MASTER_COLUMNS = (CUSTOMER, "order_id", PURCHASED_AT, "payment_value", "review_score", "n_items", "total_freight")
 TOTAL_AGGREGATES = (
     f"min({PURCHASED_AT}) AS first_purchase",
     f"max({PURCHASED_AT}) AS last_purchase",
@@ -27,21 +30,35 @@ TOTAL_AGGREGATES = (
     "sum(total_freight) AS freight",
     "count(total_freight) AS n_shipped",
 )
+_FREQUENCY = "count(DISTINCT order_id) AS frequency"
 _REPEAT_LABEL = "int(frequency > 1) AS repeat_purchase"
-_FROM_TOTALS = (
+_VALUE_TARGET = "monetary AS clv_target"
+_MEANS = (
+    CUSTOMER,
+    "frequency",
+    "first_purchase",
+    "last_purchase",
     "double(spend) AS monetary",
     "coalesce(try_divide(double(spend), n_paid), 0) AS avg_order_value",
     "try_divide(review_points, n_reviewed) AS avg_review_score",
     "try_divide(double(items), n_itemized) AS avg_items_per_order",
     "try_divide(double(freight), n_shipped) AS avg_freight",
-    _REPEAT_LABEL,
-    "double(spend) AS clv_target",
 )
 
 
-def customer_features(master: DataFrame) -> DataFrame:
-    """The feature table: one row per known customer. Every master row counts, so a twice-reviewed order twice."""
-    return features_from_totals(materialize(customer_totals(master)))
+class Features(NamedTuple):
+    """A feature table that is cheap to scan again, and the moment that its day counts run to."""
+
+    table: DataFrame
+    snapshot: datetime | None
+
+
+def customer_features(master: DataFrame, snapshot: datetime | None = None) -> DataFrame:
+    """The feature table: one row per known customer. Every master row counts, so a twice-reviewed order twice.
+
+    Day counts run to ``snapshot``, by default a day after the latest purchase.
+    """
+    return features_from_totals(customer_totals(master), snapshot).table
 
 
 def order_grain_features(master: DataFrame) -> DataFrame:
@@ -50,7 +67,7 @@ def order_grain_features(master: DataFrame) -> DataFrame:
     ``overstated_spend`` is what counting an order once per review would add to the customer's spend.
     """
     overstated = F.expr("coalesce(sum(payment_value * (n_reviews - 1)), 0)").cast(MONEY_TOTAL)
-    return features_from_totals(materialize(customer_totals(master, overstated.alias("overstated_spend"))))
+    return features_from_totals(customer_totals(master, overstated.alias("overstated_spend"))).table
 
 
 def customer_totals(master: DataFrame, *extra: Column) -> DataFrame:
@@ -59,22 +76,24 @@ def customer_totals(master: DataFrame, *extra: Column) -> DataFrame:
     Orders without a customer form one more row, because they too can move the snapshot. The distinct count makes
     Spark aggregate by customer and order first, so a reseller's orders never meet in one task.
     """
-    return master.groupBy(CUSTOMER).agg(F.expr("count(DISTINCT order_id) AS frequency"), *map(F.expr, TOTAL_AGGREGATES), *extra)
+    return master.groupBy(CUSTOMER).agg(*map(F.expr, (_FREQUENCY, *TOTAL_AGGREGATES)), *extra)
 
 
-def features_from_totals(totals: DataFrame) -> DataFrame:
-    """Finish stored :func:`customer_totals`: means, day counts up to the snapshot, gap filling and targets.
+def features_from_totals(totals: DataFrame, snapshot: datetime | None = None) -> Features:
+    """Finish :func:`customer_totals`: means, day counts up to the snapshot, gap filling and targets.
 
     Other columns of ``totals`` follow the features. Customers without reviews get the median of the others' means.
+    That median and the snapshot need all customers first, so the means are stored here.
     """
-    means = totals.where(F.isnotnull(CUSTOMER)).selectExpr("*", *_FROM_TOTALS)
-    filled, snapshot = run_together(
+    others = [name for name in totals.columns if name not in CUSTOMER_TOTALS.names]
+    means = materialize(totals.selectExpr(*_MEANS, *others))
+    filled, moment = run_together(
         totals.sparkSession,
-        lambda: impute_median(means, "avg_review_score"),
-        lambda: snapshot_time(totals, "last_purchase"),
+        lambda: impute_median(means.where(F.isnotnull(CUSTOMER)), "avg_review_score"),
+        lambda: snapshot or snapshot_time(means, "last_purchase"),
     )
-    others = [name for name in totals.columns if name not in CUSTOMER_TOTALS.names]
-    return filled.withColumns(_day_counts(time_literal(snapshot))).select(*CUSTOMER_FEATURES.names, *others)
+    table = filled.withColumns(_day_counts(time_literal(moment))).selectExpr("*", _REPEAT_LABEL, _VALUE_TARGET)
+    return Features(table.selectExpr(*CUSTOMER_FEATURES.names, *others), moment)
 
 
 def snapshot_time(frame: DataFrame, purchased_at: str = PURCHASED_AT) -> datetime | None:
@@ -98,7 +117,7 @@ def with_return_label(features: DataFrame, later_orders: DataFrame) -> DataFrame
 def repeat_labels(customer_orders: DataFrame) -> DataFrame:
     """Each customer's ``repeat_purchase`` alone, for jobs that need no other feature."""
     by_customer = customer_orders.where(F.isnotnull(CUSTOMER)).groupBy(CUSTOMER)
-    return by_customer.agg(F.expr("count(DISTINCT order_id) AS frequency")).selectExpr(CUSTOMER, _REPEAT_LABEL)
+    return by_customer.agg(F.expr(_FREQUENCY)).selectExpr(CUSTOMER, _REPEAT_LABEL)
 
 
 def monthly_rfm(master: DataFrame) -> DataFrame:
@@ -108,7 +127,8 @@ def monthly_rfm(master: DataFrame) -> DataFrame:
     is longer than the calendar. Each of those rows is then repeated until the customer's next active month.
     """
     activity = materialize(_monthly_activity(master))
-    months = sorted(row.month for row in collect_bounded(activity.select("month").distinct(), CALENDAR_MONTHS, "months"))
+    active_months = collect_bounded(activity.select("month").distinct(), CALENDAR_MONTHS, "months")
+    months = sorted(row.month for row in active_months)
     history = Window.partitionBy(CUSTOMER).orderBy("month")
     standings = activity.where(F.isnotnull(CUSTOMER)).select(
         CUSTOMER,

@@ -3,14 +3,14 @@
 import re
 from collections.abc import Callable, Iterator, Mapping
 from string import Formatter
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.functions.formatting import fixed, money, with_unit
-from repeatlens.schemas import PROBA, STRING, declare
+from repeatlens.models.inputs import REPEAT_INPUTS
+from repeatlens.schemas import CUSTOMER, PROBA, STRING, declare
 
 # Turns a prompt into an email. It is pickled to the executors, and may raise to fail a single draft.
 TextWriter = Callable[[str], str]
@@ -26,6 +26,10 @@ ANGLES = {
 # A reason shows the sign of its contribution even where the digits round to zero.
 _LOWERS_SCORE = "(-"
 
+WORD_LIMIT = 120
+# What a customer must never read: the names of model inputs, and talk of how they were rated.
+_INTERNALS = rf"(?i)\b({'|'.join(REPEAT_INPUTS)}|churn|likelihood|probability|scores?|shap|shapley)\b"
+
 EMAIL_TEMPLATES = {
     "apology": (
         "Hello,\n\nWe are sorry that you had a poor experience with us, and we apologise for letting you down. "
@@ -112,10 +116,23 @@ def with_email(customers: DataFrame, writer: TextWriter | None = None, concurren
             emails, errors = (pa.array([draft[part] for draft in drafts], pa.string()) for part in (0, 1))
             yield batch.append_column("retention_email", emails).append_column("error", errors)
 
-    prompts = with_prompt(angled.repartition(concurrency, "customer_unique_id") if concurrency else angled)
+    prompts = with_prompt(angled.repartition(concurrency, CUSTOMER) if concurrency else angled)
     return prompts.mapInArrow(draft_all, declare(*prompts.schema, retention_email=STRING, error=STRING))
 
 
+def with_fallback(drafts: DataFrame) -> DataFrame:
+    """Make the result of :func:`with_email` safe to send: a draft that failed or broke a rule becomes the template.
+
+    A draft breaks a rule if it is too long or gives internals away. ``error`` says why a draft was replaced.
+    """
+    email = F.col("retention_email")
+    broken_rule = F.when(F.regexp_count(email, F.lit(r"\S+")) >= WORD_LIMIT, f"not under {WORD_LIMIT} words")
+    broken_rule = broken_rule.when(email.rlike(_INTERNALS), "mentions internal figures")
+    checked = drafts.withColumn("error", F.coalesce("error", broken_rule))
+    template = _look_up(EMAIL_TEMPLATES, F.col("angle"))
+    return checked.withColumn("retention_email", F.when(F.isnull("error"), email).otherwise(template))
+
+
 def template_writer(prompt: str) -> str:
     """A writer that needs no network: the template for the main factor named in the standard prompt."""
     named = re.search(r"^Main factor: (\w+)=(.*)$", prompt, re.MULTILINE)
@@ -125,25 +142,6 @@ def template_writer(prompt: str) -> str:
     return EMAIL_TEMPLATES[lowering if _LOWERS_SCORE in named[2] else otherwise]
 
 
-class ChatModelWriter:
-    """A writer that asks a hosted language model.
-
-    ``connect`` returns a client with the common ``chat.completions.create`` method. It is called on the executors,
-    at most once per task, so neither connections nor credentials are pickled.
-    """
-
-    def __init__(self, connect: Callable[[], Any], model: str, temperature: float = 0.7, max_tokens: int = 250):
-        self._connect = connect
-        self._request = {"model": model, "temperature": temperature, "max_tokens": max_tokens}
-        self._client = None
-
-    def __call__(self, prompt: str) -> str:
-        if self._client is None:
-            self._client = self._connect()
-        reply = self._client.chat.completions.create(messages=[{"role": "user", "content": prompt}], **self._request)
-        return reply.choices[0].message.content
-
-
 def _draft(writer: TextWriter, prompt: str) -> tuple[str | None, str | None]:
     try:
         email = writer(prompt)

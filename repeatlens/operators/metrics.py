@@ -60,7 +60,9 @@ def approx_ranking_metrics(
     return _areas(curve, within=())
 
 
-def confusion_matrix(predictions: DataFrame, label: str = REPEAT_LABEL, predicted: str = "predicted_label") -> DataFrame:
+def confusion_matrix(
+    predictions: DataFrame, label: str = REPEAT_LABEL, predicted: str = "predicted_label"
+) -> DataFrame:
     """Customers by actual and predicted class: always four rows."""
     cells = ", ".join(
         f"struct({actual} AS actual_label, {guess} AS predicted_label, cell_{actual}{guess} AS n_customers)"
@@ -131,7 +133,9 @@ def score_deciles(scored: DataFrame, label: str = REPEAT_LABEL, score: str = PRO
     return deciles.withColumn("cumulative_recall", recall)
 
 
-def regression_metrics(predictions: DataFrame, actual: str = VALUE_TARGET, predicted: str = "predicted_clv") -> DataFrame:
+def regression_metrics(
+    predictions: DataFrame, actual: str = VALUE_TARGET, predicted: str = "predicted_clv"
+) -> DataFrame:
     """Mean absolute error, root mean squared error, R squared (null for a constant target) and the mean actual."""
     return predictions.selectExpr(f"`{actual}` AS actual", f"`{predicted}` - `{actual}` AS error").selectExpr(
         "count(*) AS n_customers",

@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.concurrency import map_together
 from repeatlens.models.inputs import HISTORY_INPUTS, REPEAT_INPUTS, REPEAT_LABEL, VALUE_TARGET
 from repeatlens.operators.bounded import small_frame
 from repeatlens.operators.quantiles import stack_numbers
 from repeatlens.operators.ranking import with_running_totals
-from repeatlens.operators.skew import find_hot_keys, salted_left_join
+from repeatlens.operators.skew import find_all_hot_keys, salted_left_join
 from repeatlens.schemas import PROBA, STRING, declare
 
 CANDIDATE_INPUTS = (*HISTORY_INPUTS, *REPEAT_INPUTS)
@@ -67,7 +66,7 @@ def _with_target_ranks(rows: DataFrame, candidates: Sequence[str], keys: Sequenc
     counts = counts.agg(*(F.count(name).alias(f"n_{at}") for at, name in enumerate(candidates)))
     running = with_running_totals(counts, ["value"], {f"up_to_{at}": f"n_{at}" for at in numbers}, within=["series"])
     ranks = ", ".join(_centred_rank(f"n_{at}", f"up_to_{at}") for at in numbers)
-    hot_values = map_together(rows.sparkSession, lambda key: find_hot_keys(rows, key), keys)
+    hot_values = find_all_hot_keys(*((rows, key) for key in keys))
     ranked = rows
     for key, hot in zip(keys, hot_values):
         by_value = running.where(F.col("series") == key).selectExpr(f"value AS {key}", f"array({ranks}) AS {key}_ranks")

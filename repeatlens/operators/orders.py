@@ -1,44 +1,65 @@
-"""Totals per order, and the master table that joins delivered orders to customer, totals and reviews."""
+"""Totals per order, and the master table that joins delivered orders to customer, totals and reviews.
+
+Removing repeated rows usually costs a table a shuffle of its own. Here each table is partitioned for the step that
+follows, and the repeats are dropped within those partitions. Only where one order has too many rows for a task is the
+extra shuffle paid, as it spreads those rows and merges their copies early.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.concurrency import map_together, run_together
-from repeatlens.operators.cleaning import dated_orders, delivered_orders, drop_duplicate_rows, impute_median
-from repeatlens.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys, rows_for_keys, salted_left_join
-from repeatlens.schemas import CLEAN_ORDERS, MASTER_ORDERS, PURCHASED_AT, RAW_CUSTOMERS
+from repeatlens.concurrency import run_together
+from repeatlens.operators.cleaning import dated_orders, delivered_orders, impute_median
+from repeatlens.operators.duplicates import RepeatTally
+from repeatlens.operators.skew import (
+    MAX_HOT_KEYS,
+    HotKeys,
+    find_all_hot_keys,
+    partition_for_join,
+    rows_for_keys,
+    salted_left_join,
+    with_pieces,
+)
+from repeatlens.schemas import CLEAN_ORDERS, CUSTOMER, MASTER_ORDERS, PURCHASED_AT, RAW_CUSTOMERS
 from repeatlens.sources.scratch import materialize
 
 DETAIL_TABLES = ("raw_customers", "raw_order_items", "raw_payments", "raw_reviews")
 MASTER_INPUTS = ("raw_orders", *DETAIL_TABLES)
-DEDUPLICATED_TABLES = ("raw_orders", "raw_order_items", "raw_payments")
 
 Grain = Literal["review", "order"]
-Tallies = Mapping[str, Observation]
+
+# A side with no rows leaves its sums null; one with only null amounts gives 0.
+_ORDER_SUMS = (
+    "sum(if(is_item, coalesce(item_price, 0), NULL)) AS total_item_value",
+    "sum(if(is_item, coalesce(item_freight_value, 0), NULL)) AS total_freight",
+    "sum(if(is_item, int(item_order_item_id IS NOT NULL), NULL)) AS n_items",
+    "sum(if(is_item, NULL, coalesce(payment_payment_value, 0))) AS payment_value",
+)
+_LINE_TABLES = {"raw_order_items": "is_item", "raw_payments": "NOT is_item"}
 
 
-def order_totals(raw_items: DataFrame, raw_payments: DataFrame, tallies: Tallies | None = None) -> DataFrame:
+def order_totals(raw_items: DataFrame, raw_payments: DataFrame, tally: RepeatTally | None = None) -> DataFrame:
     """Per order: ``total_item_value``, ``total_freight``, ``n_items`` and ``payment_value``. Works on streams too.
 
-    Repeated rows count once. A side with no rows leaves its columns null; one with only null amounts gives 0.
-    Both sides are summed in one aggregation, which saves a join.
+    Rows count once if they agree in every column, so two equal instalments of one order both count. Items and
+    payments are stacked and summed together, which saves a join.
     """
-    tallies = tallies or {}
-    items = drop_duplicate_rows(raw_items, tallies.get("raw_order_items")).selectExpr(
-        "order_id",
-        "coalesce(price, 0) AS total_item_value",
-        "coalesce(freight_value, 0) AS total_freight",
-        "int(order_item_id IS NOT NULL) AS n_items",
-    )
-    payments = drop_duplicate_rows(raw_payments, tallies.get("raw_payments")).selectExpr(
-        "order_id", "coalesce(payment_value, 0) AS payment_value"
-    )
-    amounts = items.unionByName(payments, allowMissingColumns=True).where("order_id IS NOT NULL")
-    return amounts.groupBy("order_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts.columns[1:]))
+    lines = _order_lines(raw_items, "item").unionByName(_order_lines(raw_payments, "payment"), allowMissingColumns=True)
+    if tally is None:
+        lines = lines.where("order_id IS NOT NULL")
+    if not lines.isStreaming and not any(find_all_hot_keys((raw_items, "order_id"), (raw_payments, "order_id"))):
+        lines = lines.repartition("order_id")
+    distinct = tally.drop_duplicates(lines, _LINE_TABLES) if tally else lines.dropDuplicates()
+    return distinct.where("order_id IS NOT NULL").groupBy("order_id").agg(*map(F.expr, _ORDER_SUMS))
+
+
+def _order_lines(table: DataFrame, kind: str) -> DataFrame:
+    own_columns = (f"`{name}` AS `{kind}_{name}`" for name in table.columns if name != "order_id")
+    return table.selectExpr("order_id", f"{kind == 'item'} AS is_item", *own_columns)
 
 
 def reconcile(totals: DataFrame) -> DataFrame:
@@ -56,7 +77,7 @@ def review_scores(raw_reviews: DataFrame, grain: Grain = "review") -> DataFrame:
     scores = impute_median(raw_reviews.select("order_id", "review_score"), "review_score")
     if grain == "review":
         return scores
-    return scores.groupBy("order_id").agg(F.expr("avg(review_score) AS review_score"), F.expr("count(*) AS n_reviews"))
+    return scores.groupBy("order_id").agg(F.avg("review_score").alias("review_score"), F.count("*").alias("n_reviews"))
 
 
 @dataclass(frozen=True)
@@ -69,11 +90,13 @@ class OrderSkew:
     @classmethod
     def measure(cls, by_account: DataFrame, by_order: DataFrame) -> "OrderSkew":
         """Look for hot ``customer_id`` values in one table and hot ``order_id`` values in the other."""
-        searches = (by_account, "customer_id"), (by_order, "order_id")
-        return cls(*map_together(by_account.sparkSession, lambda search: find_hot_keys(*search), searches))
+        return cls(*find_all_hot_keys((by_account, "customer_id"), (by_order, "order_id")))
 
     def after_joining(self, orders: DataFrame, crowded_accounts: HotKeys) -> "OrderSkew":
-        """An account with very many customer rows multiplies its orders, which makes their ids hot in turn."""
+        """An account with very many customer rows multiplies its orders, which makes their ids hot in turn.
+
+        Only the first ``MAX_HOT_KEYS`` of those orders are salted. With more than that, the ids spread the rows.
+        """
         accounts = [account for account in crowded_accounts if account is not None]
         if not accounts:
             return self
@@ -93,15 +116,15 @@ class OrderDetails:
 
     @classmethod
     def prepare(
-        cls, tables: Mapping[str, DataFrame], grain: Grain = "review", tallies: Tallies | None = None
+        cls, tables: Mapping[str, DataFrame], grain: Grain = "review", tally: RepeatTally | None = None
     ) -> "OrderDetails":
         """Derive the details from the raw tables named in ``DETAIL_TABLES``."""
         customers = tables["raw_customers"].select(*RAW_CUSTOMERS.names)
-        reviews, skew, totals = run_together(
+        totals, reviews, skew = run_together(
             customers.sparkSession,
+            lambda: order_totals(tables["raw_order_items"], tables["raw_payments"], tally),
             lambda: review_scores(tables["raw_reviews"], grain),
             lambda: OrderSkew.measure(customers, tables["raw_reviews"]),
-            lambda: order_totals(tables["raw_order_items"], tables["raw_payments"], tallies),
         )
         return cls(customers, totals, reviews, skew if grain == "review" else replace(skew, orders={}))
 
@@ -121,42 +144,46 @@ class OrderDetails:
 
     def attach(self, orders: DataFrame, skew: OrderSkew) -> DataFrame:
         """The master rows of clean orders: one per matching customer row and review row, and at least one."""
-        orders = orders.select(*CLEAN_ORDERS.names)
+        columns = list(dict.fromkeys([*MASTER_ORDERS.names, *self.reviews.columns]))
+        # An export may carry undeclared columns, and their names could be those of the details.
+        orders = orders.drop(*(name for name in columns if name not in CLEAN_ORDERS.names))
         rows = salted_left_join(orders, self.customers, "customer_id", skew.accounts, self.skew.accounts)
+        rows = with_pieces(rows, "order_id", skew.orders)
         rows = salted_left_join(rows, self.totals, "order_id", skew.orders)
         rows = salted_left_join(rows, self.reviews, "order_id", skew.orders, self.skew.orders)
-        return rows.select(*MASTER_ORDERS.names, *(name for name in rows.columns if name not in MASTER_ORDERS.names))
+        return rows.selectExpr(*columns)
 
 
-def clean_delivered_orders(raw_orders: DataFrame, tally: Observation | None = None) -> DataFrame:
-    """The distinct delivered orders with a readable purchase time. Works on streams too.
-
-    A ``tally`` counts the repeats among dated orders of every status, so the status filter has to wait for it.
-    """
-    if tally is None:
-        return drop_duplicate_rows(dated_orders(delivered_orders(raw_orders)))
-    return delivered_orders(drop_duplicate_rows(dated_orders(raw_orders), tally))
-
-
-def master_orders(tables: Mapping[str, DataFrame], grain: Grain = "review", tallies: Tallies | None = None) -> DataFrame:
+def master_orders(
+    tables: Mapping[str, DataFrame], grain: Grain = "review", tally: RepeatTally | None = None
+) -> DataFrame:
     """The whole cleaning step as one plan over the raw tables named in ``MASTER_INPUTS``.
 
     At the default grain an order with two reviews gives two rows; see :func:`review_scores` for the other.
-    ``tallies`` receive the repeats dropped from each of ``DEDUPLICATED_TABLES``.
+    A ``tally`` counts the repeats dropped from items, payments and the dated orders of every status.
     """
     raw_orders = tables["raw_orders"]
-    details, skew, orders = run_together(
+    details, (orders, skew) = run_together(
         raw_orders.sparkSession,
-        lambda: OrderDetails.prepare(tables, grain, tallies),
-        lambda: OrderSkew.measure(raw_orders, raw_orders),
-        lambda: clean_delivered_orders(raw_orders, (tallies or {}).get("raw_orders")),
+        lambda: OrderDetails.prepare(tables, grain, tally),
+        lambda: _orders_to_join(raw_orders, tally),
     )
     return details.attach(orders, skew.after_joining(raw_orders, details.skew.accounts))
 
 
+def _orders_to_join(raw_orders: DataFrame, tally: RepeatTally | None) -> tuple[DataFrame, OrderSkew]:
+    """The distinct delivered orders with a readable purchase time, and their hot keys."""
+    skew = OrderSkew.measure(raw_orders, raw_orders)
+    orders = dated_orders(raw_orders if tally else delivered_orders(raw_orders))
+    if not skew.orders:
+        orders = partition_for_join(orders, "customer_id", skew.accounts, by="order_id")
+    distinct = tally.drop_duplicates(orders, {"raw_orders": "true"}) if tally else orders.dropDuplicates()
+    return delivered_orders(distinct), skew
+
+
 def customer_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Who placed which delivered order, and when: the part of the master table without amounts and reviews."""
     orders = dated_orders(delivered_orders(raw_orders)).select("customer_id", "order_id", PURCHASED_AT)
-    accounts = raw_customers.select("customer_id", "customer_unique_id")
-    hot = map_together(orders.sparkSession, lambda side: find_hot_keys(side, "customer_id"), (raw_orders, accounts))
+    accounts = raw_customers.select("customer_id", CUSTOMER)
+    hot = find_all_hot_keys((raw_orders, "customer_id"), (accounts, "customer_id"))
     return salted_left_join(orders, accounts, "customer_id", *hot).drop("customer_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repeatlens.operators.bounded import small_frame
-from repeatlens.operators.cleaning import count_copies
+from repeatlens.operators.duplicates import COPIES, count_copies
 from repeatlens.operators.quantiles import series_quantiles, stack_numbers
 from repeatlens.operators.ranking import with_rank
 from repeatlens.schemas import DOUBLE, INT, STRING, declare
@@ -54,8 +54,8 @@ def duplicate_counts(tables: Tables) -> DataFrame:
     return _union(
         count_copies(frame).selectExpr(
             f"'{name}' AS table_name",
-            "coalesce(sum(_copies), 0) AS n_rows",
-            "coalesce(sum(_copies - 1), 0) AS n_duplicates",
+            f"coalesce(sum({COPIES}), 0) AS n_rows",
+            f"coalesce(sum({COPIES} - 1), 0) AS n_duplicates",
         )
         for name, frame in tables.items()
     )

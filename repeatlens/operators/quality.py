@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.operators.cleaning import DELIVERED, count_copies, parse_timestamps
+from repeatlens.operators.cleaning import DELIVERED, parse_timestamps
+from repeatlens.operators.duplicates import COPIES, count_copies
 from repeatlens.operators.orders import OrderSkew, customer_orders
 from repeatlens.operators.skew import salted_left_join
 from repeatlens.schemas import CUSTOMER, PURCHASED_AT
@@ -17,7 +18,16 @@ KEY_LINKS = (
     ("raw_orders", "order_id", ("raw_order_items", "raw_payments", "raw_reviews")),
     ("raw_products", "product_id", ("raw_order_items",)),
 )
-FUNNEL_STEPS = ("raw", "dated", "deduplicated", "delivered", "with_customers", "with_reviews", "identified", "customers")
+FUNNEL_STEPS = (
+    "raw",
+    "dated",
+    "deduplicated",
+    "delivered",
+    "with_customers",
+    "with_reviews",
+    "identified",
+    "customers",
+)
 
 
 def validate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,7 +65,7 @@ def cleaning_funnel(raw_orders: DataFrame, raw_customers: DataFrame, raw_reviews
     orders = count_copies(parse_timestamps(raw_orders)).selectExpr(
         "order_id",
         "customer_id",
-        "_copies",
+        f"{COPIES} AS raw",
         f"{PURCHASED_AT} IS NOT NULL AS is_dated",
         f"{PURCHASED_AT} IS NOT NULL AND order_status <=> '{DELIVERED}' AS is_kept",
     )
@@ -66,8 +76,8 @@ def cleaning_funnel(raw_orders: DataFrame, raw_customers: DataFrame, raw_reviews
     matched = salted_left_join(orders, accounts, "customer_id", skew.accounts)
     matched = salted_left_join(matched, reviews, "order_id", skew.orders)
     weights = matched.selectExpr(
-        "_copies AS raw",
-        "if(is_dated, _copies, 0) AS dated",
+        "raw",
+        "if(is_dated, raw, 0) AS dated",
         "int(is_dated) AS deduplicated",
         "int(is_kept) AS delivered",
         "int(is_kept) * coalesce(n_accounts, 1) AS with_customers",

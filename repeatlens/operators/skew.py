@@ -7,6 +7,7 @@ without hot keys, are left as they are.
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ ROWS_PER_PIECE_SETTING = "spark.repeatlens.skew.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 50_000
 MAX_HOT_KEYS = 500
 _SAMPLED_PER_PIECE = 50
+_TYPICAL_ROW_BYTES = 100
 
 
 def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
@@ -25,13 +27,28 @@ def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
 
     The estimate only decides how the work is spread. A join returns the same rows whatever is found here.
     """
-    settings = frame.sparkSession.conf
+    return find_all_hot_keys((frame, key))[0]
+
+
+def find_all_hot_keys(*searches: tuple[DataFrame, str]) -> list[HotKeys]:
+    """:func:`find_hot_keys` for several pairs of table and key in one job. The keys must be of one type.
+
+    There is no job if each of the tables would fit into one piece as a whole.
+    """
+    settings = searches[0][0].sparkSession.conf
     rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
     max_pieces = 4 * int(settings.get("spark.sql.shuffle.partitions"))
     sampled_per_piece = min(_SAMPLED_PER_PIECE, rows_per_piece)
-    counts = frame.select(key).sample(sampled_per_piece / rows_per_piece, seed=0).groupBy(key).count()
-    hottest = counts.where(f"count > {sampled_per_piece}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return {value: min(max_pieces, math.ceil(count / sampled_per_piece)) for value, count in hottest}
+    found = [{} for _ in searches]
+    if all(_estimated_bytes(frame) <= rows_per_piece * _TYPICAL_ROW_BYTES for frame, _ in searches):
+        return found
+
+    keys = (frame.selectExpr(f"{at} AS search", f"`{key}` AS value") for at, (frame, key) in enumerate(searches))
+    sample = reduce(DataFrame.union, keys).sample(sampled_per_piece / rows_per_piece, seed=0)
+    frequent = sample.groupBy("search", "value").count().where(f"count > {sampled_per_piece}")
+    for search, value, count in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(searches)):
+        found[search][value] = min(max_pieces, math.ceil(count / sampled_per_piece))
+    return found
 
 
 def salted_left_join(
@@ -42,23 +59,49 @@ def salted_left_join(
     A key that is hot on one side is divided into pieces there, and its rows on the other side are copied to each
     piece. ``left_hot`` is measured on ``left`` unless given; pass it when a cheaper table tells the same.
     ``right_hot`` is needed only if ``right`` can repeat a key, and must have been measured on ``right``'s rows.
+    If ``left`` comes from :func:`with_pieces`, its pieces are used and kept.
     """
     if left_hot is None:
         left_hot = find_hot_keys(left, key)
     right_hot = {value: pieces for value, pieces in (right_hot or {}).items() if value is not None}
-    salts = []
+    on, added = [key], []
     if left_hot:
-        left, right = _divide(left, right, _piece_count(key, left_hot), "_left_piece")
-        salts.append("_left_piece")
+        piece = piece_column(key)
+        if piece not in left.columns:
+            left = with_pieces(left, key, left_hot)
+            added.append(piece)
+        right = _copy_to_pieces(right, _piece_count(key, left_hot), piece)
+        on.append(piece)
     if not right_hot:
-        return left.join(right, [key, *salts], "left").drop(*salts)
+        return left.join(right, on, "left").drop(*added)
 
     pieces = _piece_count(key, right_hot)
-    right, left = _divide(right, left, pieces, "_right_piece")
-    salts.append("_right_piece")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, *salts], "left")
+    right = right.withColumns({"_right_piece": F.spark_partition_id() % pieces, "_matched": F.lit(True)})
+    joined = _copy_to_pieces(left, pieces, "_right_piece").join(right, [*on, "_right_piece"], "left")
     # A copied row has partners somewhere, so a copy that met an empty piece must not pass for an unmatched row.
-    return joined.where(F.col("_matched") | (pieces == 1)).drop("_matched", *salts)
+    return joined.where(F.col("_matched") | (pieces == 1)).drop("_matched", "_right_piece", *added)
+
+
+def with_pieces(frame: DataFrame, key: str, hot: HotKeys, by: str | None = None) -> DataFrame:
+    """Divide the rows of hot keys once for several steps, which can then share a shuffle.
+
+    Rows that agree in the column ``by`` stay together. Without it the partition number decides, which separates even
+    identical rows and, unlike a random number, is the same in a retried task.
+    """
+    if not hot:
+        return frame
+    dealt = F.hash(by) if by else F.spark_partition_id()
+    return frame.withColumn(piece_column(key), F.pmod(dealt, _piece_count(key, hot)))
+
+
+def partition_for_join(frame: DataFrame, key: str, hot: HotKeys, by: str) -> DataFrame:
+    """Shuffle now as a salted join on ``key`` would, so that a deduplication in between needs no shuffle."""
+    return with_pieces(frame, key, hot, by).repartition(key, *([piece_column(key)] if hot else []))
+
+
+def piece_column(key: str) -> str:
+    """The column that :func:`with_pieces` adds if there are hot keys."""
+    return f"_{key}_piece"
 
 
 def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -69,12 +112,12 @@ def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(wanted.select(key).distinct(), key, "left_semi")
 
 
-def _divide(divided: DataFrame, copied: DataFrame, pieces: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    # The partition number separates even identical rows and, unlike a random number, is the same in a retried task.
-    return (
-        divided.withColumn(salt, F.spark_partition_id() % pieces),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _copy_to_pieces(frame: DataFrame, pieces: Column, piece: str) -> DataFrame:
+    return frame.withColumn(piece, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
 def _piece_count(key: str, hot: HotKeys) -> Column:

@@ -1,7 +1,8 @@
 """Repeatable splits, folds and samples of exact size.
 
-Rows are ordered by a seeded hash of their unique key, so membership is unrelated to behaviour and does not depend
-on row order or partitioning, as it would with ``randomSplit`` or ``sampleBy``.
+Membership follows from a seeded hash of a unique key, so it is unrelated to behaviour and does not depend on row order
+or partitioning, as it would with ``randomSplit`` or ``sampleBy``. The input is scanned more than once, so it should be
+a stored table.
 """
 
 import math
@@ -10,8 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.operators.quantiles import exact_quantiles
-from repeatlens.operators.ranking import with_rank
+from repeatlens.operators.lottery import part_number
 from repeatlens.schemas import CUSTOMER
 
 SEED = 42
@@ -23,19 +23,24 @@ def stratified_split(
     frame: DataFrame, label: str, key: str = CUSTOMER, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: ``test`` for ``test_share`` of each class, rounded to nearest, and ``train`` for the rest."""
-    return _split(_shuffled(frame, key, seed, [label]), _nearest_share("draw_total", test_share))
+    share = _exact(test_share)
+    return _split(frame, part_number(frame, key, seed, lambda size: [math.floor(size * share + Fraction(1, 2))], label))
 
 
 def random_split(frame: DataFrame, key: str = CUSTOMER, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: ``test`` for ``test_share`` of the rows, rounded up, and ``train`` for the rest."""
-    part, whole = _as_ratio(test_share)
-    return _split(_shuffled(frame, key, seed, []), F.expr(f"(draw_total * {part} + {whole - 1}) DIV {whole}"))
+    share = _exact(test_share)
+    return _split(frame, part_number(frame, key, seed, lambda size: [math.ceil(size * share)]))
 
 
 def stratified_folds(frame: DataFrame, label: str, folds: int, key: str = CUSTOMER, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``. Within a class the folds differ in size by at most one row."""
-    dealt = _shuffled(frame, key, seed, [label])
-    return dealt.select(*frame.columns, ((F.col("draw") - 1) % folds + 1).cast("int").alias("fold"))
+
+    def fold_ends(size: int) -> list[int]:
+        each, left_over = divmod(size, folds)
+        return [fold * each + min(fold, left_over) for fold in range(1, folds)]
+
+    return frame.withColumn("fold", part_number(frame, key, seed, fold_ends, label) + 1)
 
 
 def rows_in(frame: DataFrame, split: str) -> DataFrame:
@@ -44,16 +49,9 @@ def rows_in(frame: DataFrame, split: str) -> DataFrame:
 
 
 def uniform_sample(frame: DataFrame, share: float, at_least: int, key: str = CUSTOMER, seed: int = SEED) -> DataFrame:
-    """Draw ``share`` of a stored table, rounded up, without replacement; ``at_least`` rows if it has that many."""
-    total = frame.count()
-    size = max(at_least, math.ceil(total * Fraction(str(share))))
-    if size >= total:
-        return frame
-    # Only the rows up to the sample's last hash need to be ordered. One spare position absorbs float error.
-    hashes = frame.select(_lottery(key, seed).alias("ticket"))
-    [last_ticket] = exact_quantiles(hashes, {"ticket": [size / (total - 1) if size else 0]})["ticket"]
-    candidates = frame.where(_lottery(key, seed).cast("double") <= last_ticket)
-    return _shuffled(candidates, key, seed, []).where(F.col("draw") <= size).select(*frame.columns)
+    """Draw ``share`` of the rows, rounded up, without replacement; ``at_least`` rows if there are that many."""
+    exact_share = _exact(share)
+    return frame.where(part_number(frame, key, seed, lambda size: [max(at_least, math.ceil(size * exact_share))]) == 0)
 
 
 def split_summary(frame: DataFrame, label: str) -> DataFrame:
@@ -72,26 +70,12 @@ def split_summary(frame: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _lottery(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), key)
-
-
-def _shuffled(frame: DataFrame, key: str, seed: int, strata: list[str]) -> DataFrame:
-    return with_rank(frame, [_lottery(key, seed), key], "draw", within=strata)
-
-
-def _split(shuffled: DataFrame, test_size: Column) -> DataFrame:
-    split = F.when(F.col("draw") <= test_size, TEST).otherwise(TRAIN)
-    return shuffled.withColumn("split", split).drop("draw", "draw_total")
-
-
-def _nearest_share(count: str, share: float) -> Column:
-    part, whole = _as_ratio(share)
-    return F.expr(f"({count} * {2 * part} + {whole}) DIV {2 * whole}")
+def _split(frame: DataFrame, part: Column) -> DataFrame:
+    return frame.withColumn("split", F.when(part == 0, TEST).otherwise(TRAIN))
 
 
-def _as_ratio(share: float) -> tuple[int, int]:
-    """Whole numbers keep sizes exact: in doubles, a fifth of 15 rounds up to 4."""
+def _exact(share: float) -> Fraction:
+    """Fractions keep sizes exact: in doubles, 0.07 of 100 rounds up to 8."""
     if not 0 <= share <= 1:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")
-    return Fraction(share).limit_denominator(1_000_000).as_integer_ratio()
+    return Fraction(share).limit_denominator(1_000_000_000)

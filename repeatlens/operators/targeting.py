@@ -54,7 +54,8 @@ def estimated_cutoffs(
 def risk_thresholds(scored: DataFrame, cutoffs: Cutoffs | None = None) -> DataFrame:
     """One row: the number of customers, both cut-offs, and how many customers meet them."""
     cutoffs = cutoffs or exact_cutoffs(scored)
-    return scored.agg(F.count("*").alias("n_customers"), *cutoffs.columns(), F.count_if(cutoffs.met()).alias("n_at_risk"))
+    n_at_risk = F.count_if(cutoffs.met()).alias("n_at_risk")
+    return scored.agg(F.count("*").alias("n_customers"), *cutoffs.columns(), n_at_risk)
 
 
 def at_risk(scored: DataFrame, cutoffs: Cutoffs | None = None) -> DataFrame:
@@ -80,7 +81,9 @@ def top_one_time_spenders(features: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 
 def cutoff_sweep(
-    scored: DataFrame, value_percents: Sequence[int] = (50, 75, 90), proba_percents: Sequence[int] = (10, 20, 30, 40, 50)
+    scored: DataFrame,
+    value_percents: Sequence[int] = (50, 75, 90),
+    proba_percents: Sequence[int] = (10, 20, 30, 40, 50),
 ) -> DataFrame:
     """The size and spend of the segment under every pair of percentiles. All pairs share the same scans."""
     percents = {VALUE_TARGET: value_percents, PROBA: proba_percents}
@@ -104,5 +107,25 @@ def cutoff_sweep(
     return scored.select(F.inline(F.array(*scenarios)))
 
 
+def outcomes(scored: DataFrame, later_orders: DataFrame) -> DataFrame:
+    """What the customers on either side of each cut-off went on to do, given master rows from after their scoring.
+
+    The at-risk segment is the row with both ``high_value`` and ``low_score``.
+    """
+    cutoffs = exact_cutoffs(scored)
+    returns = later_orders.groupBy(CUSTOMER).agg(F.expr("coalesce(sum(payment_value), 0) AS later_spend"))
+    quadrants = scored.join(returns, CUSTOMER, "left").groupBy(
+        (F.col(VALUE_TARGET) >= cutoffs.clv_threshold).alias("high_value"),
+        (F.col(PROBA) <= cutoffs.proba_threshold).alias("low_score"),
+    )
+    return quadrants.agg(
+        F.count("*").alias("n_customers"),
+        F.count("later_spend").alias("n_returned"),
+        (F.count("later_spend") / F.count("*")).alias("return_rate"),
+        sum_money(F.col(VALUE_TARGET)).alias("earlier_spend"),
+        sum_money(F.col("later_spend")).alias("later_spend"),
+    )
+
+
 def _by_spend() -> list[Column]:
     return [F.desc(VALUE_TARGET), F.asc(CUSTOMER)]

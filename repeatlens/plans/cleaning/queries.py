@@ -18,7 +18,7 @@ def master_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the parsed, distinct orders of every status, and quarantine those without a readable purchase time."""
     raw_orders = read_table(spark, data_dir, "raw_orders")
-    distinct = cleaning.drop_duplicate_rows(cleaning.dated_orders(raw_orders)).select(*CLEAN_ORDERS.names)
+    distinct = cleaning.dated_orders(raw_orders).dropDuplicates().select(*CLEAN_ORDERS.names)
     workspace = Workspace(spark, output_dir)
     written, _ = run_together(
         spark,

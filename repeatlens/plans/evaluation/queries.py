@@ -10,7 +10,7 @@ from repeatlens.models.calibration import fit_calibration
 from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL, VALUE_TARGET
 from repeatlens.operators import metrics, monitoring
 from repeatlens.operators.profiling import preview
-from repeatlens.plans.loading import load_features, load_features_and_model, load_scored
+from repeatlens.plans.loading import load_features, load_features_and_model, load_scores
 from repeatlens.schemas import CUSTOMER, PROBA
 from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.scratch import materialize
@@ -24,8 +24,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC and average precision estimated without ordering every score."""
-    scored, _ = load_scored(spark, data_dir)
-    return metrics.approx_ranking_metrics(scored)
+    return metrics.approx_ranking_metrics(load_scores(spark, data_dir, REPEAT_LABEL))
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +44,12 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_lift_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeat rate and its lift among the top 5, 10 and 20 percent of scores."""
-    scored, _ = load_scored(spark, data_dir)
-    return metrics.precision_lift_at_k(scored)
+    return metrics.precision_lift_at_k(load_scores(spark, data_dir, CUSTOMER, REPEAT_LABEL))
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed repeat rate in each tenth of the scores."""
-    scored, _ = load_scored(spark, data_dir)
-    return metrics.score_deciles(scored)
+    return metrics.score_deciles(load_scores(spark, data_dir, CUSTOMER, REPEAT_LABEL, VALUE_TARGET))
 
 
 def calibrate_repeat_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from repeatlens.operators.splits import uniform_sample
 from repeatlens.plans import stages
 from repeatlens.plans.loading import load_features_and_model
 from repeatlens.schemas import CUSTOMER, PROBA
-from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.tables import read_table
 
 SAMPLE_SHARE = 0.01
@@ -19,8 +18,7 @@ SMALLEST_SAMPLE = 2_000
 
 def churn_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each customer's three strongest factors under the stored classifier as one line of text."""
-    model = stored_model(spark, data_dir, REPEAT_MODEL)
-    return stages.write_reasons(stages.workspace_with_features(spark, data_dir, output_dir), model)
+    return stages.write_reasons(*stages.workspace_and_classifier(spark, data_dir, output_dir))
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.incremental.feature_store import FeatureStore
 from repeatlens.operators import cohorts, features, targeting
-from repeatlens.operators.orders import MASTER_INPUTS, customer_orders
+from repeatlens.operators.orders import MASTER_INPUTS
 from repeatlens.plans import stages
-from repeatlens.plans.loading import load_features, load_master
+from repeatlens.plans.loading import load_customer_orders, load_features, load_master
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.tables import read_tables
 from repeatlens.sources.workspace import Workspace
@@ -33,8 +33,7 @@ def customer_rfm_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_repeat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month's new customers, the share who ordered again within 30, 90 and 180 days."""
-    tables = read_tables(spark, data_dir, ["raw_orders", "raw_customers"])
-    return cohorts.repeat_rates(customer_orders(**tables))
+    return cohorts.repeat_rates(load_customer_orders(spark, data_dir))
 
 
 def top_one_time_spenders(spark: SparkSession, data_dir: str, top_n: int = targeting.TOP_N) -> DataFrame:

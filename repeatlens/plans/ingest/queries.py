@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatlens.models.scoring import with_probability
-from repeatlens.operators.explanations import with_churn_reason
 from repeatlens.plans import stages
-from repeatlens.plans.loading import load_features_and_model
+from repeatlens.plans.loading import load_served_customers
 from repeatlens.schemas import CUSTOMER, SERVED_CUSTOMER
 from repeatlens.sources.csv_exports import check_records, distinct_deliveries, typed_table
 from repeatlens.sources.csv_records import records_from_contents, records_from_folder
@@ -37,7 +35,6 @@ def clean_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None =
 
 def scored_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every scored customer as a JSON record, and return the records as read back."""
-    features, model = load_features_and_model(spark, data_dir)
     path = Workspace(spark, output_dir).path("scored_json_records")
-    write_json_records(with_churn_reason(with_probability(features, model), model), path, SERVED_CUSTOMER)
+    write_json_records(load_served_customers(spark, data_dir), path, SERVED_CUSTOMER)
     return read_json_records(spark, path, SERVED_CUSTOMER).select(CUSTOMER, "json_record", *SERVED_CUSTOMER.names[1:])

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.concurrency import run_together
 from repeatlens.models.ensemble import TreeEnsemble
-from repeatlens.models.inputs import REPEAT_MODEL
+from repeatlens.models.inputs import REPEAT_INPUTS, REPEAT_MODEL, VALUE_TARGET
 from repeatlens.models.scoring import with_probability
 from repeatlens.operators import features, orders
+from repeatlens.operators.explanations import with_churn_reason
+from repeatlens.schemas import CUSTOMER, PROBA, SERVED_CUSTOMER
 from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.tables import read_tables
@@ -17,13 +19,23 @@ def load_master(spark: SparkSession, data_dir: str, grain: orders.Grain = "revie
     return orders.master_orders(read_tables(spark, data_dir, orders.MASTER_INPUTS), grain)
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the features need of the master table, stored so that it can be divided by time."""
+    return materialize(load_master(spark, data_dir).select(*features.MASTER_COLUMNS))
+
+
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer with their ``repeat_purchase``, from orders and customers alone."""
-    return features.repeat_labels(orders.customer_orders(**read_tables(spark, data_dir, ["raw_orders", "raw_customers"])))
+    """Every customer with their ``repeat_purchase``, from orders and customers alone, not yet computed."""
+    return features.repeat_labels(load_customer_orders(spark, data_dir))
+
+
+def load_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who placed which delivered order and when, not yet computed."""
+    return orders.customer_orders(**read_tables(spark, data_dir, ["raw_orders", "raw_customers"]))
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table. It rests on stored totals, so it is cheap to scan again."""
+    """The feature table. It rests on stored means, so it is cheap to scan again."""
     return features.customer_features(load_master(spark, data_dir))
 
 
@@ -37,10 +49,27 @@ def load_features_and_model(
     return table, model
 
 
-def load_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeEnsemble]:
-    """The features with their repeat probability, stored for repeated scans, and the model that scored them.
+def load_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Every customer's repeat probability beside just the given feature columns, stored for repeated scans."""
+    return materialize(with_probability(*load_features_and_model(spark, data_dir)).select(*columns, PROBA))
+
+
+def load_explainable_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeEnsemble]:
+    """:func:`explainable_scores` under the stored classifier, and that classifier."""
+    table, model = load_features_and_model(spark, data_dir)
+    return explainable_scores(table, model), model
+
+
+def explainable_scores(table: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Id, spend, model inputs and repeat probability of every customer, stored for repeated scans.
 
     Reasons are left out: most queries need them for few customers and add them after choosing those.
     """
+    columns = dict.fromkeys((CUSTOMER, VALUE_TARGET, *REPEAT_INPUTS, *model.inputs, PROBA))
+    return materialize(with_probability(table, model).select(*columns))
+
+
+def load_served_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer with the columns that lookups and exports serve, reason included, not yet computed."""
     table, model = load_features_and_model(spark, data_dir)
-    return materialize(with_probability(table, model)), model
+    return with_churn_reason(with_probability(table, model), model).select(*SERVED_CUSTOMER.names)

@@ -6,39 +6,84 @@ from repeatlens.concurrency import map_together, run_together
 from repeatlens.incremental.audience import Audience
 from repeatlens.incremental.drafts import DraftStore
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings
+from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL, VALUE_TARGET
 from repeatlens.models.scoring import with_predicted_value, with_probability
-from repeatlens.operators import exposure, features, messaging, orders, serving, splits, targeting
+from repeatlens.operators import exposure, features, messaging, serving, splits, targeting
 from repeatlens.operators.explanations import with_churn_reason
 from repeatlens.operators.messaging import TextWriter
 from repeatlens.operators.skew import rows_for_keys
 from repeatlens.operators.targeting import TOP_N
 from repeatlens.plans import stages
-from repeatlens.plans.loading import load_features_and_model, load_master, load_scored
+from repeatlens.plans.loading import (
+    explainable_scores,
+    load_customer_orders,
+    load_explainable_scores,
+    load_features_and_model,
+    load_history,
+    load_scores,
+)
 from repeatlens.plans.runs import RetentionRun
 from repeatlens.schemas import CUSTOMER, PROBA
+from repeatlens.sources.chat_model import URL_SETTING, ChatModelWriter
 from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.tables import read_table, read_tables
 from repeatlens.sources.workspace import Workspace
 
 REFRESH_DAYS = 30
+BACKTEST_DAYS = 180
 HOLDOUT_SHARE = 0.1
+# Hosted models limit the rate of requests, so only this many are in flight.
+CHAT_CONCURRENCY = 4
 
 
 def scored_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table that lists, lookups and campaigns read: features, repeat probability and reason."""
-    return _workspace_with_scores(spark, data_dir, output_dir).read("scored_customers")
+    workspace, model = stages.workspace_and_classifier(spark, data_dir, output_dir)
+    stages.write_reasons(workspace, model)
+    return stages.write_scored(workspace, model)
 
 
 def retention_campaign(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = TOP_N, writer: TextWriter | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = TOP_N,
+    writer: TextWriter | None = None,
 ) -> DataFrame:
     """Write the campaign: an email for each of the highest-spending at-risk customers.
 
-    The emails are templates unless a ``writer``, such as ``messaging.ChatModelWriter``, is given.
+    The emails are templates unless a ``writer``, such as a ``ChatModelWriter``, is given.
     """
-    return stages.write_campaign(_workspace_with_scores(spark, data_dir, output_dir), top_n, writer)
+    workspace, model = stages.workspace_and_classifier(spark, data_dir, output_dir)
+    scored, _ = run_together(
+        spark,
+        lambda: explainable_scores(workspace.read("customer_features"), model),
+        lambda: stages.write_reasons(workspace, model),
+    )
+    return stages.write_campaign(workspace, scored, top_n, writer)
+
+
+def model_written_emails(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = TOP_N,
+    writer: TextWriter | None = None,
+) -> DataFrame:
+    """Have a hosted language model write each campaign email, and store it beside its prompt for review.
+
+    Without a ``writer``, the model is the one that the ``spark.repeatlens.chat`` settings name. Where none is named,
+    or its draft fails or breaks a rule, the row holds the template: ``written_by`` says so, and ``error`` says why.
+    """
+    scored, model = load_explainable_scores(spark, data_dir)
+    chosen = with_churn_reason(targeting.top_at_risk(scored, top_n), model)
+    writer = writer or ChatModelWriter.from_settings(spark) or _no_chat_model
+    drafts = messaging.with_fallback(messaging.with_email(chosen, writer, CHAT_CONCURRENCY))
+    author = "if(error IS NULL, 'model', 'template') AS written_by"
+    columns = CUSTOMER, VALUE_TARGET, PROBA, "churn_reason", "retention_email", author, "error", "prompt"
+    return Workspace(spark, output_dir).write("model_written_emails", drafts.selectExpr(*columns))
 
 
 def retention_full_run(
@@ -63,40 +108,38 @@ def retention_full_run(
 
 def risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact spend and probability cut-offs that define high-value, at-risk customers."""
-    scored, _ = load_scored(spark, data_dir)
-    return targeting.risk_thresholds(scored)
+    return targeting.risk_thresholds(load_scores(spark, data_dir, VALUE_TARGET))
 
 
 def risk_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the campaign under different spend and probability cut-offs."""
-    scored, _ = load_scored(spark, data_dir)
-    return targeting.cutoff_sweep(scored)
+    return targeting.cutoff_sweep(load_scores(spark, data_dir, VALUE_TARGET))
 
 
 def at_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every high-value customer who is unlikely to buy again, ranked by spend."""
-    scored, model = load_scored(spark, data_dir)
+    scored, model = load_explainable_scores(spark, data_dir)
     segment = with_churn_reason(targeting.ranked_segment(scored), model)
     return segment.select(CUSTOMER, "segment_rank", VALUE_TARGET, PROBA, "churn_reason")
 
 
 def approx_at_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer, flagged as at risk or not by estimated cut-offs."""
-    scored, _ = load_scored(spark, data_dir)
+    scored = load_scores(spark, data_dir, CUSTOMER, VALUE_TARGET)
     cutoffs = targeting.estimated_cutoffs(scored)
     return scored.select(CUSTOMER, VALUE_TARGET, PROBA, *cutoffs.columns(), cutoffs.met().alias("at_risk"))
 
 
 def top_at_risk(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
     """The list of the highest-spending at-risk customers. Only they are explained."""
-    scored, model = load_scored(spark, data_dir)
+    scored, model = load_explainable_scores(spark, data_dir)
     top = with_churn_reason(targeting.top_at_risk(scored, top_n), model)
     return top.select(CUSTOMER, "segment_rank", VALUE_TARGET, PROBA, "avg_review_score", "tenure_days", "churn_reason")
 
 
 def at_risk_report(spark: SparkSession, data_dir: str, top_n: int = TOP_N, display_headings: bool = False) -> DataFrame:
     """The rounded report table of the top at-risk customers, optionally under the headings that readers see."""
-    scored, _ = load_scored(spark, data_dir)
+    scored = load_scores(spark, data_dir, CUSTOMER, VALUE_TARGET, "avg_review_score", "tenure_days")
     report = serving.at_risk_report(targeting.top_at_risk(scored, top_n))
     return serving.with_display_headings(report) if display_headings else report
 
@@ -132,7 +175,7 @@ def retention_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_emails(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, writer: TextWriter = messaging.template_writer
 ) -> DataFrame:
-    """Draft and store an email for the whole segment. A rerun on the same ``output_dir`` drafts only what is missing."""
+    """Draft and store an email for the whole segment. A rerun on ``output_dir`` drafts only what is missing."""
     segment = _explained_segment(spark, data_dir)
     drafts = DraftStore(spark, Workspace(spark, output_dir).path("segment_emails"))
     drafts.draft_missing(segment, writer)
@@ -157,39 +200,52 @@ def spend_at_risk_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_at_risk_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product categories depend most on at-risk customers."""
-    (scored, _), tables = run_together(spark, lambda: load_scored(spark, data_dir), lambda: read_tables(spark, data_dir))
-    buyers = orders.customer_orders(tables["raw_orders"], tables["raw_customers"])
-    return exposure.spend_by_category(buyers, tables["raw_order_items"], tables["raw_products"], targeting.at_risk(scored))
+    items, products = read_tables(spark, data_dir, ["raw_order_items", "raw_products"]).values()
+    scored, baskets = run_together(
+        spark,
+        lambda: load_scores(spark, data_dir, CUSTOMER, VALUE_TARGET),
+        lambda: materialize(exposure.category_baskets(items, products)),
+    )
+    return exposure.spend_by_category(load_customer_orders(spark, data_dir), baskets, targeting.at_risk(scored))
 
 
 def merge_at_risk_segment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = REFRESH_DAYS
 ) -> DataFrame:
     """Store the segment of ``days`` ago as the audience, refresh it to today's, and say who entered, stayed or left."""
-    master, model = run_together(
-        spark, lambda: materialize(load_master(spark, data_dir)), lambda: stored_model(spark, data_dir, REPEAT_MODEL)
-    )
+    master, model = _history_and_classifier(spark, data_dir)
     history, _ = features.split_history(master, days)
-
-    def segment_of(master_rows: DataFrame) -> DataFrame:
-        return targeting.at_risk(materialize(with_probability(features.customer_features(master_rows), model)))
-
-    earlier, current = map_together(spark, segment_of, (history, master))
+    earlier, current = map_together(spark, lambda rows: targeting.at_risk(_scores_from(rows, model)), (history, master))
     audience = Audience(spark, Workspace(spark, output_dir).path("audience"))
     audience.refresh(earlier)
     return audience.refresh(current)
 
 
-def _workspace_with_scores(spark: SparkSession, data_dir: str, output_dir: str | None) -> Workspace:
-    model = stored_model(spark, data_dir, REPEAT_MODEL)
-    workspace = stages.workspace_with_features(spark, data_dir, output_dir)
-    stages.write_reasons(workspace, model)
-    stages.write_scored(workspace, model)
-    return workspace
+def segment_outcomes(spark: SparkSession, data_dir: str, days: int = BACKTEST_DAYS) -> DataFrame:
+    """Check the targeting rule: how many of the segment of ``days`` ago came back, beside the other customers."""
+    master, model = _history_and_classifier(spark, data_dir)
+    history, future = features.split_history(master, days)
+    return targeting.outcomes(_scores_from(history, model), future)
+
+
+def _history_and_classifier(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeEnsemble]:
+    master, model = run_together(
+        spark, lambda: load_history(spark, data_dir), lambda: stored_model(spark, data_dir, REPEAT_MODEL)
+    )
+    return master, model
+
+
+def _scores_from(master_rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+    scored = with_probability(features.customer_features(master_rows), model)
+    return materialize(scored.select(CUSTOMER, VALUE_TARGET, PROBA))
+
+
+def _no_chat_model(prompt: str) -> str:
+    raise LookupError(f"no model was asked, because {URL_SETTING} is not set")
 
 
 def _explained_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored, model = load_scored(spark, data_dir)
+    scored, model = load_explainable_scores(spark, data_dir)
     return with_churn_reason(targeting.at_risk(scored), model)
 
 

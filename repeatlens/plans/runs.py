@@ -22,6 +22,7 @@ from repeatlens.plans import stages
 from repeatlens.schemas import CUSTOMER
 from repeatlens.sources import files
 from repeatlens.sources.model_store import stored_model
+from repeatlens.sources.scratch import scratch_scope
 from repeatlens.sources.tables import read_tables, table_path
 from repeatlens.sources.workspace import Workspace
 
@@ -103,7 +104,8 @@ class RetentionRun:
         self._write_progress(progress)
         for stage in chosen:
             _log.info("run %d: %s", progress["run"], stage)
-            actions[stage]()
+            with scratch_scope(self.workspace.spark):
+                actions[stage]()
             progress["finished"][stage] = progress["run"]
             self._write_progress(progress)
 
@@ -121,7 +123,9 @@ class RetentionRun:
             ),
             "churn_reasons": lambda: stages.write_reasons(workspace, self._classifier()),
             "scored_customers": lambda: stages.write_scored(workspace, self._classifier()),
-            "retention_campaign": lambda: stages.write_campaign(workspace, self.top_n, self.writer),
+            "retention_campaign": lambda: stages.write_campaign(
+                workspace, workspace.read("scored_customers"), self.top_n, self.writer
+            ),
         }
 
     def _classifier(self) -> TreeEnsemble:

@@ -3,21 +3,27 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from repeatlens.concurrency import map_together
+from repeatlens.concurrency import map_together, run_together
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL
 from repeatlens.models.scoring import with_probability
 from repeatlens.models.training import Training, train_classifier, train_regressor
-from repeatlens.operators import cleaning, explanations, features, orders, profiling, targeting
-from repeatlens.operators.messaging import TextWriter, with_email
+from repeatlens.operators import explanations, features, orders, profiling, targeting
+from repeatlens.operators.duplicates import RepeatTally
+from repeatlens.operators.messaging import TextWriter, with_email, with_fallback
+from repeatlens.operators.skew import rows_for_keys
 from repeatlens.plans.loading import load_master
 from repeatlens.schemas import CUSTOMER, RAW_TABLES
 from repeatlens.sources import csv_exports
+from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.workspace import Workspace
 
+_DRAFT_FIGURES = ("count(*) AS n_drafted", "count(error) AS n_replaced_by_template", "min(error) AS example_error")
+
 
 def load_exports(workspace: Workspace, records: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write the records of CSV files as six typed tables and a quarantine. Returns the tables and the file accounts.
@@ -33,21 +39,19 @@ def load_exports(workspace: Workspace, records: DataFrame) -> tuple[dict[str, Da
 
 def write_master(workspace: Workspace, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> DataFrame:
     """Clean and join the raw tables into ``master_orders``, and report the repeated rows that were dropped."""
-    tallies = {name: Observation() for name in orders.DEDUPLICATED_TABLES}
-    master = workspace.write("master_orders", orders.master_orders(tables, tallies=tallies), file_format)
-    compared = {**tables, "raw_orders": cleaning.dated_orders(tables["raw_orders"])}
-    dropped = {name: cleaning.repeats_dropped(compared[name], tally) for name, tally in tallies.items()}
-    workspace.report("master_orders", repeats_dropped=dropped)
+    tally = RepeatTally()
+    master = workspace.write("master_orders", orders.master_orders(tables, tally=tally), file_format)
+    workspace.report("master_orders", repeats_dropped=tally.dropped())
     return master
 
 
 def write_features(workspace: Workspace, master: DataFrame) -> DataFrame:
     """Roll the master table up into ``customer_features``, and report the snapshot, class balance and gaps."""
-    totals = materialize(features.customer_totals(master))
-    written = workspace.write("customer_features", features.features_from_totals(totals))
+    table, snapshot = features.features_from_totals(features.customer_totals(master))
+    written = workspace.write("customer_features", table)
     workspace.report(
         "customer_features",
-        snapshot_time=features.snapshot_time(totals, "last_purchase"),
+        snapshot_time=snapshot,
         class_balance=profiling.class_balance(written, REPEAT_LABEL),
         remaining_nulls=profiling.null_counts({"customer_features": written}).drop("table_name"),
     )
@@ -61,6 +65,18 @@ def workspace_with_features(spark: SparkSession, data_dir: str, output_dir: str
     return workspace
 
 
+def workspace_and_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> tuple[Workspace, TreeEnsemble]:
+    """:func:`workspace_with_features`, and the stored classifier among the inputs."""
+    workspace, model = run_together(
+        spark,
+        lambda: workspace_with_features(spark, data_dir, output_dir),
+        lambda: stored_model(spark, data_dir, REPEAT_MODEL),
+    )
+    return workspace, model
+
+
 def write_repeat_model(workspace: Workspace, settings: BoostingSettings = DEFAULT_SETTINGS) -> Training:
     """Train the repeat-purchase classifier on the written features, save it and report its test metrics."""
     return _keep(workspace, REPEAT_MODEL, train_classifier(workspace.read("customer_features"), settings))
@@ -85,20 +101,26 @@ def write_scored(workspace: Workspace, model: TreeEnsemble) -> DataFrame:
     return workspace.write("scored_customers", scored.join(workspace.read("churn_reasons"), CUSTOMER, "left"))
 
 
-def write_campaign(workspace: Workspace, top_n: int = targeting.TOP_N, writer: TextWriter | None = None) -> DataFrame:
+def write_campaign(
+    workspace: Workspace, scored: DataFrame, top_n: int = targeting.TOP_N, writer: TextWriter | None = None
+) -> DataFrame:
     """Draft an email for the top of the at-risk segment and write ``retention_campaign`` as CSV.
 
-    The customers are chosen before any drafting, so a ``writer`` is called ``top_n`` times at most.
+    The customers are chosen first, from the stored table ``scored``. Only their reasons are then looked up in
+    ``churn_reasons``, and a ``writer`` is called for them alone. Where it fails, the customer gets the template.
     """
-    scored = workspace.read("scored_customers")
     cutoffs = targeting.exact_cutoffs(scored)
-    drafts = materialize(with_email(targeting.top_at_risk(scored, top_n, cutoffs), writer))
-    workspace.report(
-        "retention_campaign",
-        segment=targeting.risk_thresholds(scored, cutoffs),
-        drafts=drafts.selectExpr("count(retention_email) AS n_drafted", "count(error) AS n_failed", "min(error) AS error"),
+    chosen, segment = run_together(
+        workspace.spark,
+        lambda: materialize(targeting.top_at_risk(scored.drop("churn_reason"), top_n, cutoffs)),
+        lambda: targeting.risk_thresholds(scored, cutoffs).first(),
     )
-    return workspace.write("retention_campaign", drafts, "csv")
+    explained = chosen.join(rows_for_keys(workspace.read("churn_reasons"), chosen, CUSTOMER), CUSTOMER, "left")
+    outcome = Observation()
+    drafts = with_fallback(with_email(explained, writer)).observe(outcome, *map(F.expr, _DRAFT_FIGURES))
+    campaign = workspace.write("retention_campaign", drafts.sortWithinPartitions("segment_rank"), "csv")
+    workspace.report("retention_campaign", segment=[segment.asDict()], drafts=outcome.get)
+    return campaign
 
 
 def _keep(workspace: Workspace, name: str, training: Training) -> Training:

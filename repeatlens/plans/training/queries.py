@@ -25,7 +25,7 @@ from repeatlens.models.training import train_classifier
 from repeatlens.operators import features, metrics, splits
 from repeatlens.operators.splits import TEST, TRAIN, rows_in
 from repeatlens.plans import stages
-from repeatlens.plans.loading import load_features, load_features_and_model, load_labels, load_master
+from repeatlens.plans.loading import load_features, load_features_and_model, load_history, load_labels
 from repeatlens.schemas import CUSTOMER, PROBA
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.workspace import Workspace
@@ -36,12 +36,12 @@ STORE_CHECK_SETTINGS = replace(DEFAULT_SETTINGS, trees=DEFAULT_SETTINGS.trees_pe
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """The classifier's repeatable 80/20 split, which keeps the class shares."""
-    return splits.stratified_split(load_labels(spark, data_dir), REPEAT_LABEL, seed=seed)
+    return splits.stratified_split(materialize(load_labels(spark, data_dir)), REPEAT_LABEL, seed=seed)
 
 
 def random_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
     """The value model's repeatable plain 80/20 split."""
-    return splits.random_split(load_labels(spark, data_dir).select(CUSTOMER), seed=seed)
+    return splits.random_split(materialize(load_labels(spark, data_dir).select(CUSTOMER)), seed=seed)
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,8 @@ def forward_repeat_backtest(
 
     The label now lies in the future, so recency, frequency and spend no longer leak it and become inputs.
     """
-    history, future = features.split_history(materialize(load_master(spark, data_dir)), horizon_days)
-    table = features.with_return_label(features.customer_features(history), future)
+    history, future = features.split_history(load_history(spark, data_dir), horizon_days)
+    table = materialize(features.with_return_label(features.customer_features(history), future))
     training = train_classifier(table, settings, (*REPEAT_INPUTS, *HISTORY_INPUTS), "bought_again")
     Workspace(spark, output_dir).report("forward_backtest", **training.quality)
     return training.predictions.selectExpr(

@@ -40,8 +40,8 @@ class BatchTable:
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Write a batch in place of whatever has its number."""
-        typed = rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema))
-        write_stage(typed, self._path(number))
+        typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
+        write_stage(rows.selectExpr(*typed), self._path(number))
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all whole ones."""

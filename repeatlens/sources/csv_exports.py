@@ -13,14 +13,24 @@ QUARANTINE = declare(file_id=LONG, table_name=STRING, reason=STRING, record=STRI
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_FIELD_NAMED = "nullif(fields[int(array_position(header, name)) - 1], '')"
+_COLUMN_LISTS = ", ".join(f"'{name}', array{tuple(schema.names)}" for name, schema in RAW_TABLES.items())
+_FIELD_NAMED = "fields[int(array_position(header, name)) - 1]"
+# Most headers are exactly as expected, and testing for that first spares their records the work of matching names.
 _FILE_PROBLEM = """CASE
+    WHEN header = expected THEN NULL
     WHEN expected IS NULL THEN 'unknown table'
     WHEN header IS NULL THEN 'no header'
     WHEN size(array_except(expected, header)) > 0
         THEN 'header lacks ' || array_join(array_except(expected, header), ', ')
 END"""
-_RECORD_PROBLEM = "if(size(fields) != size(header), size(fields) || ' fields instead of ' || size(header), NULL)"
+_RECORD_PROBLEM = """CASE
+    WHEN record IS NOT NULL AND size(fields) != size(header) THEN size(fields) || ' fields instead of ' || size(header)
+END"""
+_OWN_FIELDS = f"if(header = expected, fields, transform(expected, name -> {_FIELD_NAMED}))"
+_EXTRA_FIELDS = f"""CASE WHEN size(header) > size(expected) THEN nullif(to_json(map_from_entries(filter(
+    transform(sort_array(array_except(header, expected)), name -> struct(name, {_FIELD_NAMED} AS text)),
+    extra -> extra.text != ''
+))), '{{}}') END"""
 
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -33,25 +43,20 @@ def check_records(records: DataFrame) -> DataFrame:
 
     A file is rejected if its header is absent or lacks a column of its table, and a record if its file is or if its
     field count differs from the header's. ``reason`` says which. An accepted record has its fields in ``values``, in
-    the table's column order and with null for an empty field.
+    the table's column order.
     """
-    layouts = ", ".join(f"'{name}', array({', '.join(map(repr, schema.names))})" for name, schema in RAW_TABLES.items())
-    split = records.withColumns({"expected": F.expr(f"map({layouts})[table_name]"), "fields": split_fields(F.col("record"))})
-    reason = F.expr(f"coalesce({_FILE_PROBLEM}, if(record IS NULL, NULL, {_RECORD_PROBLEM}))")
-    judged = split.withColumn("reason", reason).withColumn("accepted", F.expr("record IS NOT NULL AND reason IS NULL"))
-    extras = f"transform(sort_array(array_except(header, expected)), name -> struct(name, {_FIELD_NAMED} AS text))"
-    return judged.selectExpr(
+    split = records.withColumns(
+        {"expected": F.expr(f"map({_COLUMN_LISTS})[table_name]"), "fields": split_fields(F.col("record"))}
+    )
+    judged = split.withColumn("reason", F.expr(f"coalesce({_FILE_PROBLEM}, {_RECORD_PROBLEM})"))
+    return judged.withColumn("accepted", F.expr("record IS NOT NULL AND reason IS NULL")).selectExpr(
         "file_id",
         "table_name",
         "accepted",
         "reason",
         "if(accepted, NULL, record) AS record",
-        f"if(accepted, transform(expected, name -> {_FIELD_NAMED}), NULL) AS values",
-        f"""if(
-            accepted AND size(header) > size(expected),
-            nullif(to_json(map_from_entries(filter({extras}, extra -> extra.text IS NOT NULL))), '{{}}'),
-            NULL
-        ) AS extra_columns""",
+        f"if(accepted, {_OWN_FIELDS}, NULL) AS values",
+        f"if(accepted, {_EXTRA_FIELDS}, NULL) AS extra_columns",
     )
 
 
@@ -69,27 +74,31 @@ def quarantine(checked: DataFrame) -> DataFrame:
 
 def file_accounts(checked: DataFrame) -> DataFrame:
     """For every file: its status, its accepted and rejected records, and the fields that ended up null."""
-    unreadable = " + ".join(
-        f"int(table_name = '{name}' AND get(values, {position}) IS NOT NULL AND {_typed(position, field)} IS NULL)"
-        for name, schema in RAW_TABLES.items()
-        for position, field in enumerate(schema)
-        if field.dataType != STRING
-    )
+    unreadable = " ".join(f"WHEN '{name}' THEN {_unreadable_numbers(schema)}" for name, schema in RAW_TABLES.items())
     figures = (
         "if(bool_or(reason IS NOT NULL AND record IS NULL), 'rejected', 'loaded') AS status",
         "count_if(accepted) AS n_accepted",
         "count(record) AS n_rejected",
-        "sum(if(accepted, size(values) - size(array_compact(values)), 0)) AS n_empty",
-        f"sum(if(accepted, {unreadable}, 0)) AS n_bad_numbers",
+        "sum(if(accepted, size(values) - size(array_remove(values, '')), 0)) AS n_empty",
+        f"sum(if(accepted, CASE table_name {unreadable} END, 0)) AS n_bad_numbers",
     )
     return checked.groupBy("file_id", "table_name").agg(*map(F.expr, figures))
 
 
+def _unreadable_numbers(schema: T.StructType) -> str:
+    tests = [
+        f"int(get(values, {position}) != '' AND {_typed(position, field)} IS NULL)"
+        for position, field in enumerate(schema)
+        if field.dataType != STRING
+    ]
+    return " + ".join(tests) or "0"
+
+
 def _typed(position: int, field: T.StructField) -> str:
     """Spark's casts alone would accept padding, exponents and words such as NaN."""
     text = f"get(values, {position})"
     if field.dataType == STRING:
-        return text
+        return f"nullif({text}, '')"
     number = f"try_cast({text} AS {field.dataType.simpleString()})"
     if isinstance(field.dataType, T.DoubleType):
         number = f"if(abs({number}) < double('Infinity'), {number}, NULL)"

@@ -14,6 +14,9 @@ from repeatlens.operators.bounded import small_frame
 from repeatlens.schemas import RAW_TABLES, STRING, declare
 from repeatlens.sources.scratch import materialize
 
+WHOLE_FILE_BYTES = 16 * 2**20
+
+_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
 _FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
@@ -42,12 +45,29 @@ def records_from_contents(deliveries: DataFrame) -> DataFrame:
     return rows.selectExpr("file_id", "table_name", "header", "if(position > 0, text, NULL) AS record")
 
 
-def records_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+def records_from_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of the ``.csv`` files below ``folder``. A file's id is its path, which also names its table.
 
-    Files of any size are read in blocks by many tasks; no task ever holds a whole file.
+    A file of up to ``whole_file_bytes`` is cut where it is read, without a shuffle. Larger and compressed ones are
+    read line by line, by as many tasks as their format allows, so no task ever holds one whole.
     """
-    source = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,csv.bz2}")
+    found = spark.read.load(folder, "binaryFile", **_LISTING)
+    is_small = F.expr(f"_metadata.file_size <= {whole_file_bytes} AND endswith(_metadata.file_name, '.csv')")
+    file_id = _file_id(F.col("_metadata.file_path"))
+
+    # Spark has listed the files already, including the empty ones that its scan skips.
+    listed = small_frame(spark, zip(found.inputFiles()), declare(path=STRING)).select(_file_id(F.col("path")))
+    empty = listed.join(found.select(file_id), "file_id", "left_anti").withColumn("content", F.lit(""))
+    small = found.where(is_small).select(file_id, F.col("content").cast(STRING))
+    records = records_from_contents(_with_table_name(small.unionByName(empty)))
+    large = found.where(~is_small).select(file_id)
+    if large.isEmpty():
+        return records
+    lines = spark.read.text(folder, lineSep="\n", **_LISTING).where(~is_small)
+    return records.unionByName(_with_table_name(_records_from_lines(large, lines)))
+
+
+def _records_from_lines(files: DataFrame, source: DataFrame) -> DataFrame:
     lines = materialize(_numbered_lines(source))
     blocks = _block_quote_counts(lines)
     records = materialize(_join_broken_lines(lines.join(blocks, ["file_id", "block"])))
@@ -59,12 +79,12 @@ def records_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     # Headers reach the records by way of their blocks, so that a huge file is not one join key.
     block_headers = records.select("file_id", "block").distinct().join(headers, "file_id")
     bodies = records.join(block_headers, ["file_id", "block"]).where("position > header_position")
+    file_rows = files.join(headers, "file_id", "left")
+    return bodies.unionByName(file_rows, allowMissingColumns=True).select("file_id", "header", "record")
 
-    # Spark has listed the files already, including the empty ones that its scan skips.
-    listed = small_frame(spark, zip(source.inputFiles()), declare(path=STRING)).select(_file_id(F.col("path")))
-    rows = bodies.unionByName(listed.join(headers, "file_id", "left"), allowMissingColumns=True)
-    table_name = F.nullif(F.regexp_extract("file_id", _TABLE_IN_PATH, 1), F.lit(""))
-    return rows.select("file_id", table_name.alias("table_name"), "header", "record")
+
+def _with_table_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("table_name", F.nullif(F.regexp_extract("file_id", _TABLE_IN_PATH, 1), F.lit("")))
 
 
 def _file_id(path: Column) -> Column:
@@ -102,9 +122,9 @@ def _join_broken_lines(lines: DataFrame) -> DataFrame:
 
     A last quote that is never closed opens nothing, or it would swallow the rest of its file.
     """
-    lines = lines.withColumn("seen", F.expr("before_block + in_block")).withColumn(
-        "broken_record", F.expr("if((toggles = 1 OR seen % 2 = 1) AND seen + seen % 2 <= in_file, ceil(seen / 2), NULL)")
-    )
+    lines = lines.withColumn("seen", F.expr("before_block + in_block"))
+    is_broken = F.expr("(toggles = 1 OR seen % 2 = 1) AND seen + seen % 2 <= in_file")
+    lines = lines.withColumn("broken_record", F.when(is_broken, F.ceil(F.col("seen") / 2)))
     whole = lines.where("broken_record IS NULL").select("file_id", "block", "position", "line")
     rejoined = lines.where("broken_record IS NOT NULL").groupBy("file_id", "broken_record")
     rejoined = rejoined.agg(

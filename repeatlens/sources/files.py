@@ -16,7 +16,7 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -27,14 +27,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``: none if it is absent, and its own name if it is a file."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if file_system.exists(location):
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder at ``path`` is replaced, grows or shrinks."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
     facts = (status.getPath().toString(), status.getModificationTime(), content.getFileCount(), content.getLength())
     return " ".join(map(str, facts))
@@ -42,7 +42,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document, replacing an earlier one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=2, default=str).encode())
@@ -52,7 +52,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -60,12 +60,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application created removed when the application ends."""
-    file_system, location = _locate(spark, scratch_folder)
-    file_system.deleteOnExit(location)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for ``path``, set up with the session's credentials, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

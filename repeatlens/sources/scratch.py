@@ -3,12 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "repeatlens.scratch.scope"
 _SETUP_LOCK = threading.Lock()
 
 
@@ -38,10 +41,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once for several readers, and cut its lineage.
 
     The rows go to a Parquet table in the shared folder, so they survive the loss of any executor and each reader
-    scans only the columns it needs. The table is removed when the application ends.
+    scans only the columns it needs. The table is removed when the enclosing :func:`scratch_scope` or else the
+    application ends.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "step")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = files.child(scope, uuid.uuid4().hex) if scope else new_folder(spark, "step")
     frame.write.mode("errorifexists").parquet(path)
-    files.remove_at_exit(spark, path)
+    if not scope:
+        file_system, location = files.locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that are materialized within the block as it ends. Write or collect any result before then.
+
+    The scope is kept in a local property, so it covers the jobs that the block runs side by side and no others.
+    """
+    context, folder = spark.sparkContext, new_folder(spark, "scope")
+    outer_scope = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer_scope)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)

@@ -27,8 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         found = stored.schema[field.name].dataType
         if not _reads_as(found, field.dataType):
             raise SchemaError(f"{name}.{field.name} is {found.simpleString()}, not {field.dataType.simpleString()}")
-    undeclared = [field for field in stored.schema if field.name not in declared.names]
-    return spark.read.schema(declare(*declared, *undeclared)).parquet(path)
+    schema = declare(*declared, *(field for field in stored.schema if field.name not in declared.names))
+    return stored if stored.schema == schema else spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(RAW_TABLES)) -> dict[str, DataFrame]:

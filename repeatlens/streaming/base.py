@@ -31,6 +31,8 @@ class StreamJob(ABC):
     Spark replays a batch that was cut short, and :meth:`write_batch` must take that without repeating anything.
     """
 
+    # The input tables that arrive as streams, in the order that :meth:`transform` takes them.
+    inputs: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,8 +46,14 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Store the effect of one cached batch."""
 
+    def follow(self, arrivals: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """:meth:`start` on the Parquet files that land in ``<arrivals>/<table>`` for each of the job's inputs."""
+        folders = {table: files.child(arrivals, table) for table in self.inputs}
+        streams = (read_arrivals(self.spark, folder, table, files_per_batch) for table, folder in folders.items())
+        return self.start(*streams, every=every)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and then stop, or keep running with a batch ``every`` interval (``"1 minute"``)."""
+        """Process what has arrived and stop, or keep running with a batch ``every`` interval (``"1 minute"``)."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with _session_defaults(self.spark, _STATE_SETTINGS):

@@ -19,6 +19,8 @@ _COUNTS = ("n_files", "n_rejected_files", "n_rows", "n_keys", "n_rejected_record
 class CsvIngestStream(StreamJob):
     """Appends each delivered file exactly once: its records to six typed tables, and its rejects to a quarantine."""
 
+    inputs = ("csv_files",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schemas = {**csv_exports.TYPED_TABLES, "quarantine": csv_exports.QUARANTINE, "received_files": _RECEIVED}

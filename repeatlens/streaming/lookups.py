@@ -12,6 +12,8 @@ from repeatlens.streaming.base import StreamJob
 class LookupStream(StreamJob):
     """Appends one response per request, from a scored table that was stored beforehand."""
 
+    inputs = ("lookup_requests",)
+
     def __init__(self, spark: SparkSession, folder: str, scored: DataFrame):
         super().__init__(spark, folder)
         self._scored = scored

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.incremental.feature_store import FeatureStore
-from repeatlens.operators.cleaning import dated_orders, delivered_orders, drop_duplicate_rows
-from repeatlens.operators.orders import OrderDetails, clean_delivered_orders, order_totals, reconcile
+from repeatlens.operators.cleaning import dated_orders, delivered_orders
+from repeatlens.operators.orders import OrderDetails, order_totals, reconcile
 from repeatlens.schemas import CUSTOMER_FEATURES, MASTER_ORDERS, ORDER_TOTALS
 from repeatlens.sources.batch_tables import BatchTable, KeyedTable
 from repeatlens.streaming.base import StreamJob
@@ -13,13 +13,15 @@ from repeatlens.streaming.base import StreamJob
 class MasterOrderStream(StreamJob):
     """Appends the master rows of a stream of raw orders. Customers, items, payments and reviews are at rest."""
 
+    inputs = ("raw_orders",)
+
     def __init__(self, spark: SparkSession, folder: str, details: OrderDetails):
         super().__init__(spark, folder)
         self._details = details
         self._master = BatchTable(spark, self.path("master_orders"), MASTER_ORDERS)
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        return clean_delivered_orders(raw_orders)
+        return dated_orders(delivered_orders(raw_orders)).dropDuplicates()
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self._master.append(number, self._details.attach_to_batch(batch))
@@ -32,6 +34,7 @@ class MasterOrderStream(StreamJob):
 class OrderTotalStream(StreamJob):
     """Upserts the totals of the orders that a stream of items or a stream of payments touches."""
 
+    inputs = ("raw_order_items", "raw_payments")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,6 +58,8 @@ class CustomerFeatureStream(StreamJob):
     The store's ledger already recognises repeated orders and replayed batches, so the stream keeps no state.
     """
 
+    inputs = ("raw_orders",)
+
     def __init__(self, spark: SparkSession, folder: str, details: OrderDetails):
         super().__init__(spark, folder)
         self._details = details
@@ -64,7 +69,7 @@ class CustomerFeatureStream(StreamJob):
         return dated_orders(delivered_orders(raw_orders))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        master_rows = self._details.attach_to_batch(drop_duplicate_rows(batch)).persist()
+        master_rows = self._details.attach_to_batch(batch.dropDuplicates()).persist()
         try:
             self._store.merge(master_rows)
         finally:

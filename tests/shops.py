@@ -154,7 +154,10 @@ def messy_shop(seed: int = 7) -> Tables:
         "raw_products": table(40, lambda: (key("p", 32), chance.choice(["toys", "Toys", "", "unknown"]), small())),
     }
     # The last of these falls in the hour that daylight saving time skips.
-    raw["raw_orders"] += [("o2", "c1", "delivered", "2024-06-01 12:00:00"), ("o4", "c0", "delivered", "2024-03-10 02:30:00")]
+    raw["raw_orders"] += [
+        ("o2", "c1", "delivered", "2024-06-01 12:00:00"),
+        ("o4", "c0", "delivered", "2024-03-10 02:30:00"),
+    ]
     raw["raw_customers"] += [("c0", "reseller"), ("c5", "")]
 
     routes = ["customer", "retention_email"]
@@ -186,7 +189,10 @@ def _deliveries(raw: Tables, chance: random.Random) -> list[tuple]:
             writer.writerow(header)
             for row in rows[start : start + 200]:
                 values = {**dict(zip(RAW_TABLES[name].names, row)), "export_batch": chance.choice(["", "b1"])}
-                fields = [chance.choice(["12,50", "1e3"]) if chance.random() < 0.01 else values.get(at) for at in header]
+                fields = [
+                    chance.choice(["12,50", "1e3"]) if chance.random() < 0.01 else values.get(column)
+                    for column in header
+                ]
                 writer.writerow(chance.choice([fields[:-1], [*fields, ""], []]) if chance.random() < 0.05 else fields)
             contents.append((name, chance.choice(["", "\ufeff"]) + text.getvalue()))
     files = [(number, name, datetime(2025, 1, 1), content) for number, (name, content) in enumerate(contents)]

@@ -50,11 +50,14 @@ def test_contents_are_cut_as_pythons_csv_module_cuts_them(spark):
     assert_same_rows(fields_of(delivered(spark, *messy_files())), parsed_by_python(messy_files()))
 
 
-def test_files_read_in_many_blocks_are_cut_the_same_way(spark, tmp_path, configure, as_on_a_cluster):
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("whole_file_bytes", [0, 9_000, 10**6])
+def test_files_read_whole_or_in_many_blocks_are_cut_the_same_way(spark, tmp_path, configure, whole_file_bytes):
     long_text = '"' + 'a line with ""quotes""\r\n\n' * 400 + '"'
     files = [*messy_files(), ("raw_reviews", "\n" * 9_000 + f"a,b\n1,{long_text}\n{long_text},{long_text}\r\n3,4")]
     configure("spark.sql.files.maxPartitionBytes", "4000")
-    assert_same_rows(fields_of(records_from_folder(spark, drop_off(tmp_path, files))), parsed_by_python(files))
+    records = records_from_folder(spark, drop_off(tmp_path, files), whole_file_bytes)
+    assert_same_rows(fields_of(records), parsed_by_python(files))
 
 
 def test_a_very_long_field_stays_whole(spark):
@@ -65,8 +68,9 @@ def test_a_very_long_field_stays_whole(spark):
 
 def test_an_unclosed_quote_does_not_swallow_the_records_after_it(spark, tmp_path):
     file = ("raw_products", 'a,b\n1,5" disk\n2,cable\n')
-    for records in (delivered(spark, file), records_from_folder(spark, drop_off(tmp_path, [file]))):
-        assert_same_rows(records.select(split_fields(records.record)), [(None,), (["1", '5" disk'],), (["2", "cable"],)])
+    for records in (delivered(spark, file), records_from_folder(spark, drop_off(tmp_path, [file]), whole_file_bytes=0)):
+        fields = records.select(split_fields(records.record))
+        assert_same_rows(fields, [(None,), (["1", '5" disk'],), (["2", "cable"],)])
 
 
 def test_only_plain_numbers_are_numbers(spark):

@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from repeatlens.cli import available_queries
 from repeatlens.operators.skew import ROWS_PER_PIECE_SETTING
+from repeatlens.plans.catalog import available_queries
 from repeatlens.plans.definitions import defined_names, sql_definition
 from tests.comparing import assert_same_rows, database, defined_result, sample_tables, spark_types
 

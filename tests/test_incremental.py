@@ -1,5 +1,8 @@
 """Stores that are updated in place end where a rebuild would, through repeats and stops."""
 
+from collections import defaultdict
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from repeatlens.incremental.audience import Audience
 from repeatlens.incremental.feature_store import FeatureStore
 from repeatlens.operators.bounded import small_frame
 from repeatlens.plans.cleaning.queries import master_orders
-from repeatlens.plans.retention.queries import merge_at_risk_segment
+from repeatlens.plans.retention.queries import merge_at_risk_segment, segment_outcomes
 from repeatlens.schemas import AUDIENCE, LONG, STRING, declare
 from repeatlens.sources import batch_tables
 from repeatlens.sources.batch_tables import BatchTable, KeyedTable
@@ -40,7 +43,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_rewrites(spark, tmp_path
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-00000003", "batch-00000004"}
 
 
-def test_overlapping_repeated_and_interrupted_merges_end_at_the_rebuilt_features(spark, messy_shop, tmp_path, monkeypatch):
+def test_overlapping_repeated_and_interrupted_merges_end_at_the_rebuilt_features(
+    spark, messy_shop, tmp_path, monkeypatch
+):
     master, month = master_orders(spark, messy_shop), F.month("order_purchase_timestamp")
     store = FeatureStore(spark, str(tmp_path))
     assert store.published().count() == 0
@@ -81,12 +86,36 @@ def test_an_audience_follows_the_segment_and_a_second_refresh_writes_nothing(spa
     assert_same_rows(audience.read(), segment)
 
 
-def test_the_earlier_segment_is_that_of_a_shop_without_the_last_30_days(spark, messy_shop, tmp_path):
-    latest = defined_result(messy_shop, "master_orders").aggregate("max(order_purchase_timestamp) - INTERVAL 29 DAYS")
-    cutoff, tables = str(latest.fetchall()[0][0]), shops.messy_shop()
+def shop_as_it_was(messy_shop, folder, days):
+    """The messy shop without the orders of the last ``days`` before its snapshot, and the moment it ends."""
+    [(latest,)] = defined_result(messy_shop, "master_orders").aggregate("max(order_purchase_timestamp)").fetchall()
+    cutoff, tables = str(latest + timedelta(days=1 - days)), shops.messy_shop()
     earlier_orders = [order for order in tables["raw_orders"] if (order[3] or "") < cutoff]
-    earlier_shop = shops.write_tables(tmp_path, {**tables, "raw_orders": earlier_orders})
+    return shops.write_tables(folder, {**tables, "raw_orders": earlier_orders}), cutoff
+
+
+def test_the_earlier_segment_is_that_of_a_shop_without_the_last_30_days(spark, messy_shop, tmp_path):
+    earlier_shop, _ = shop_as_it_was(messy_shop, tmp_path, days=30)
     movements = merge_at_risk_segment(spark, messy_shop)
     for side, absent, shop in (("earlier", "entered", earlier_shop), ("current", "left", messy_shop)):
-        members = movements.where(F.col("movement") != absent).select("customer_unique_id", f"{side}_clv", f"{side}_proba")
-        assert_same_rows(members, defined_result(shop, "at_risk_customers").select(*AUDIENCE.names).fetchall())
+        members = movements.where(F.col("movement") != absent)
+        expected = defined_result(shop, "at_risk_customers").select(*AUDIENCE.names).fetchall()
+        assert_same_rows(members.select("customer_unique_id", f"{side}_clv", f"{side}_proba"), expected)
+
+
+def test_outcomes_set_the_earlier_segment_against_the_later_orders(spark, messy_shop, empty_shop, tmp_path):
+    earlier_shop, cutoff = shop_as_it_was(messy_shop, tmp_path, days=180)
+    [(_, least_spend, greatest_proba, _)] = defined_result(earlier_shop, "risk_thresholds").fetchall()
+    later_rows = defined_result(messy_shop, "master_orders").filter(f"order_purchase_timestamp >= '{cutoff}'")
+    later = dict(later_rows.aggregate("customer_unique_id, coalesce(sum(payment_value), 0)::DOUBLE").fetchall())
+    quadrants = defaultdict(dict)
+    for customer, spend, proba in defined_result(earlier_shop, "repeat_scores").select(*AUDIENCE.names).fetchall():
+        quadrants[spend >= least_spend, proba <= greatest_proba][customer] = spend
+
+    def figures(spends):
+        returns = [later[customer] for customer in spends if customer in later]
+        return len(spends), len(returns), len(returns) / len(spends), sum(spends.values()), sum(returns, 0.0)
+
+    assert len(quadrants) == 4
+    assert_same_rows(segment_outcomes(spark, messy_shop), [(*key, *figures(quadrants[key])) for key in quadrants])
+    assert segment_outcomes(spark, empty_shop).count() == 0

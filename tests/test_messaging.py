@@ -1,15 +1,14 @@
-"""Angles, emails and text writers. The customers, writers and model replies here are made up for the tests."""
+"""Angles, emails and text writers. The customers, writers and drafts here are made up for the tests."""
 
 import re
 import uuid
-from types import SimpleNamespace
 
 import pytest
 
 from repeatlens.incremental.drafts import DraftStore
 from repeatlens.operators import messaging
 from repeatlens.operators.bounded import small_frame
-from repeatlens.operators.messaging import EMAIL_TEMPLATES, ChatModelWriter
+from repeatlens.operators.messaging import EMAIL_TEMPLATES
 from repeatlens.plans.retention import queries
 from repeatlens.schemas import DOUBLE, SERVED_CUSTOMER, declare
 from tests.comparing import assert_same_rows, database, defined_result, sample_tables
@@ -35,7 +34,9 @@ def customers(spark):
 @pytest.mark.parametrize("writer", [None, messaging.template_writer])
 def test_the_email_follows_the_strongest_factor_and_its_sign(customers, writer):
     drafts = messaging.with_email(customers, writer).select("churn_reason", "angle", "retention_email", "error")
-    assert_same_rows(drafts, [(reason, angle, EMAIL_TEMPLATES[angle], None) for reason, angle in ANGLE_BY_REASON.items()])
+    expected = [(reason, angle, EMAIL_TEMPLATES[angle], None) for reason, angle in ANGLE_BY_REASON.items()]
+    assert_same_rows(drafts, expected)
+    assert_same_rows(messaging.with_fallback(drafts), expected)
 
 
 @pytest.mark.parametrize("angle", EMAIL_TEMPLATES)
@@ -46,17 +47,21 @@ def test_templates_are_short_and_give_nothing_away(angle):
     assert bool(re.search("sorry|apolog", email)) == (angle == "apology")
 
 
-def test_a_chat_model_is_asked_with_the_prompt_and_its_limits(customers):
-    def connect():
-        def create(model, messages, temperature, max_tokens):
-            [message] = messages
-            reply = f"{model} {temperature} {max_tokens} {message['role']} {'R$90.00' in message['content']}"
-            return SimpleNamespace(choices=[SimpleNamespace(message=SimpleNamespace(content=reply))])
-
-        return SimpleNamespace(chat=SimpleNamespace(completions=SimpleNamespace(create=create)))
-
-    drafts = messaging.with_email(customers, ChatModelWriter(connect, "some-model"), concurrency=2)
-    assert_same_rows(drafts.select("retention_email", "error").distinct(), [("some-model 0.7 250 user True", None)])
+@pytest.mark.parametrize(
+    ("draft", "error"),
+    [
+        ("word\n" * 119, None),
+        ("word\n" * 120, "not under 120 words"),
+        ("Your avg_freight was high.", "mentions internal figures"),
+        ("Probability says you are gone.", "mentions internal figures"),
+        ("Get back in shape with 10% off.", None),
+        ("", "the writer returned no text"),
+    ],
+)
+def test_a_draft_that_breaks_a_rule_gives_way_to_the_template(customers, draft, error):
+    drafts = messaging.with_email(customers.where("tenure_days = 0"), lambda prompt: draft, concurrency=2)
+    sent = messaging.with_fallback(drafts).select("retention_email", "error")
+    assert_same_rows(sent, [(EMAIL_TEMPLATES["apology"] if error else draft, error)])
 
 
 def test_failed_drafts_are_recorded_and_only_they_are_tried_again(spark, customers, tmp_path):
@@ -74,7 +79,8 @@ def test_failed_drafts_are_recorded_and_only_they_are_tried_again(spark, custome
     assert DraftStore(spark, str(tmp_path)).draft_missing(customers, lambda prompt: "second") == 4
     after = store.read().collect()
     assert len(after) == 8 and not any(row.error for row in after)
-    assert {row.customer_unique_id for row in after if row != before.get(row.customer_unique_id)} == {"u1", "u2", "u6", "u7"}
+    redrafted = {row.customer_unique_id for row in after if row != before.get(row.customer_unique_id)}
+    assert redrafted == {"u1", "u2", "u6", "u7"}
     assert store.draft_missing(customers, lambda prompt: "third") == 0
 
 

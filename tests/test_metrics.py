@@ -71,7 +71,8 @@ def test_estimated_areas_are_close_however_the_scores_lie(spark, reshape):
     chance = np.random.default_rng(5)
     labels = chance.random(40_000) < 0.3
     rows = scored(spark, labels, reshape(chance.normal(labels * 1.0)))
-    assert metrics.approx_ranking_metrics(rows).first() == pytest.approx(metrics.ranking_metrics(rows).first(), abs=5e-4)
+    exact = metrics.ranking_metrics(rows).first()
+    assert metrics.approx_ranking_metrics(rows).first() == pytest.approx(exact, abs=5e-4)
 
 
 def test_the_estimated_areas_of_the_stored_model(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from repeatlens.operators import splits
+from repeatlens.operators import lottery, splits
 from repeatlens.operators.bounded import collect_bounded
 from repeatlens.operators.ranking import top_rows, with_rank, with_running_totals
 from repeatlens.plans.training import queries
@@ -67,8 +67,28 @@ def test_members_depend_on_the_seed_and_not_on_the_layout(spark):
     assert all(900 <= count <= 1_100 for count in by_stretch.values())
 
 
+@pytest.mark.parametrize("bucket_rows", [1, lottery.MAX_BUCKET_ROWS])
+def test_parts_are_those_of_a_full_sort_by_ticket(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(lottery, "MAX_BUCKET_ROWS", bucket_rows)
+    rows = customers(spark, 9_000).withColumn("label", F.expr("if(score = 0, NULL, score % 2)"))
+    part = lottery.part_number(rows, "customer_unique_id", 5, lambda size: [0, 7, 7, size // 2, size], within="label")
+    drawn = rows.selectExpr(
+        "customer_unique_id",
+        "row_number() OVER (PARTITION BY label ORDER BY xxhash64(5, customer_unique_id)) AS draw",
+        "count(*) OVER (PARTITION BY label) AS size",
+    )
+    expected = drawn.selectExpr("customer_unique_id", "1 + 2 * int(draw > 7) + int(draw > size DIV 2)")
+    assert_same_rows(rows.select("customer_unique_id", part), expected)
+
+
+def test_a_draw_on_a_much_repeated_key_is_refused(spark):
+    with pytest.raises(ValueError, match="keys must be unique"):
+        splits.random_split(customers(spark, 20_000), key="label", test_share=0.5)
+
+
 def test_folds_differ_by_at_most_one_row_per_class(spark):
-    sizes = Counter((row.label, row.fold) for row in splits.stratified_folds(customers(spark, 390), "label", 5).collect())
+    dealt = splits.stratified_folds(customers(spark, 390), "label", 5)
+    sizes = Counter((row.label, row.fold) for row in dealt.collect())
     assert [sizes[1, fold] for fold in range(1, 6)] == [3, 3, 3, 2, 2]
     assert [sizes[0, fold] for fold in range(1, 6)] == [76, 76, 75, 75, 75]
 
@@ -83,4 +103,5 @@ def test_a_sample_has_its_exact_size_and_the_smallest_hashes(spark, size, expect
 def test_both_split_queries_cover_every_customer_once(spark, messy_shop):
     expected = defined_result(messy_shop, "customer_features").select("customer_unique_id", "repeat_purchase")
     assert_same_rows(queries.stratified_split(spark, messy_shop).drop("split"), expected.fetchall())
-    assert_same_rows(queries.random_split(spark, messy_shop).drop("split"), expected.select("customer_unique_id").fetchall())
+    everyone = expected.select("customer_unique_id").fetchall()
+    assert_same_rows(queries.random_split(spark, messy_shop).drop("split"), everyone)

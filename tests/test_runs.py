@@ -3,7 +3,7 @@
 import pytest
 
 from repeatlens import cli
-from repeatlens.plans import stages
+from repeatlens.plans import stages, streams
 from repeatlens.plans.runs import RetentionRun
 from repeatlens.schemas import SchemaError
 from repeatlens.sources.stages import UnfinishedOutputError
@@ -82,7 +82,7 @@ def test_nothing_is_written_if_an_input_is_refused(spark, tmp_path):
 
 
 def test_the_command_line_runs_a_stage_and_a_query(spark, small_shop, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     folders = ["--input", small_shop, "--output", str(tmp_path)]
     cli.main(["run", *folders, "--stored-model", "--stage", "master_orders"])
     assert Workspace(spark, tmp_path).read("master_orders").count() == 8
@@ -91,3 +91,13 @@ def test_the_command_line_runs_a_stage_and_a_query(spark, small_shop, tmp_path,
     assert spark.read.csv(f"{tmp_path}/results/order_status_counts", header=True).count() == 2
     cli.main(["list"])
     assert "class_balance: How rare repeat buyers are." in capsys.readouterr().out
+
+
+def test_the_command_line_streams_what_has_arrived(spark, small_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    shops.write_table(tmp_path / "new" / "raw_orders" / "1.parquet", "raw_orders", shops.small_shop()["raw_orders"])
+    command = ["stream", "master_orders", "--arrivals", str(tmp_path / "new"), "--output", str(tmp_path / "out")]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    cli.main([*command, "--input", small_shop])
+    assert streams.master_orders(spark, small_shop, str(tmp_path / "out")).read().count() == 8

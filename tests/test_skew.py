@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from repeatlens.operators.skew import ROWS_PER_PIECE_SETTING, find_hot_keys, rows_for_keys, salted_left_join
+from repeatlens.plans.cleaning.queries import master_orders
 from repeatlens.plans.loading import load_master
+from repeatlens.sources.workspace import Workspace
+from tests import shops
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_result
 
 
@@ -43,7 +46,9 @@ def test_empty_pieces_on_the_right_add_no_unmatched_rows(spark):
     assert_same_rows(salted_left_join(left, right, "key", {}, {"2": 7}), left.join(right, "key", "left"))
 
 
-@pytest.mark.parametrize(("left_key", "right_key"), [("'1'", "string(id)"), ("NULL", "string(id)"), ("string(id)", "'1'")])
+@pytest.mark.parametrize(
+    ("left_key", "right_key"), [("'1'", "string(id)"), ("NULL", "string(id)"), ("string(id)", "'1'")]
+)
 def test_no_task_gets_the_hot_third(spark, configure, left_key, right_key):
     configure("spark.sql.shuffle.partitions", "32")
     left, right = keyed(spark, 6_000, left_key, "a"), keyed(spark, 6_000, right_key, "b")
@@ -57,3 +62,16 @@ def test_rows_for_keys_does_not_multiply(spark):
 
 def test_the_master_table_with_hot_keys_on_every_side(spark, messy_shop):
     assert_matches_sql(load_master(spark, messy_shop), defined_result(messy_shop, "master_orders"))
+
+
+@pytest.mark.parametrize("order_id", ["o2", None])
+def test_the_master_table_when_a_third_of_the_orders_share_an_id(spark, tmp_path, order_id):
+    tables = shops.messy_shop()
+    crowd = [(order_id, "c0", "delivered", f"2024-05-{1 + number % 25:02d} 08:00:00") for number in range(275)]
+    data_dir = shops.write_tables(tmp_path / "in", {**tables, "raw_orders": [*tables["raw_orders"], *crowd]})
+    assert_matches_sql(master_orders(spark, data_dir, str(tmp_path / "out")), defined_result(data_dir, "master_orders"))
+
+    rows = {name: tables[name] for name in ("raw_order_items", "raw_payments")}
+    rows["raw_orders"] = defined_result(data_dir, "dated_orders").fetchall()
+    dropped = Workspace(spark, tmp_path / "out").read_report("master_orders")["repeats_dropped"]
+    assert dropped == {name: len(table) - len(set(table)) for name, table in rows.items()}

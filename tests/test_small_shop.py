@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from repeatlens.operators.features import customer_features
 from repeatlens.operators.messaging import EMAIL_TEMPLATES
 from repeatlens.plans.features import queries as features
 from repeatlens.plans.retention import queries as retention
@@ -40,6 +41,11 @@ def test_features(finished):
     )
 
 
+def test_day_counts_can_run_to_a_chosen_snapshot(finished):
+    table = customer_features(finished.read("master_orders"), snapshot=datetime(2018, 4, 1))
+    assert_same_rows(table.where("customer_unique_id = 'u1'").select("recency_days", "tenure_days"), [(30, 89)])
+
+
 def test_reports(finished):
     dropped = finished.read_report("master_orders")["repeats_dropped"]
     assert dropped == {"raw_orders": 1, "raw_order_items": 1, "raw_payments": 1}

@@ -8,11 +8,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from repeatlens.concurrency import run_together
 from repeatlens.operators.bounded import small_frame
 from repeatlens.plans.cleaning.queries import reconcile_order_totals
 from repeatlens.plans.ingest.queries import scored_json_records
 from repeatlens.schemas import DOUBLE, MONEY_TOTAL, SERVED_CUSTOMER, STRING, TIME, SchemaError, declare
-from repeatlens.sources import scratch
+from repeatlens.sources import files, scratch
 from repeatlens.sources.json_records import read_json_records, write_json_records
 from repeatlens.sources.stages import UnfinishedOutputError, read_stage, write_stage
 from repeatlens.sources.tables import read_table
@@ -92,3 +93,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def is_stored(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    before = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        outer = scratch.materialize(spark.range(2))
+        with scratch.scratch_scope(spark):
+            [inner] = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+            assert inner.count() == 3
+        assert is_stored(outer) and not is_stored(inner)
+    assert is_stored(before) and not is_stored(outer)

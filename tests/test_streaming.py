@@ -8,7 +8,6 @@ from repeatlens.plans.ingest.queries import load_csv_files
 from repeatlens.plans.retention.queries import scored_customers
 from repeatlens.schemas import RAW_TABLES
 from repeatlens.sources.tables import read_table, read_tables
-from repeatlens.streaming.base import read_arrivals
 from repeatlens.streaming.ingest import CsvIngestStream
 from repeatlens.streaming.lookups import LookupStream
 from repeatlens.streaming.orders import CustomerFeatureStream, MasterOrderStream, OrderTotalStream
@@ -22,12 +21,12 @@ def streamed(spark, tmp_path, configure):
     configure(ROWS_PER_PIECE_SETTING, "40")
     tables = shops.messy_shop()
 
-    def run(job_type, names, *at_rest):
+    def run(job_type, *at_rest):
         for number, part in enumerate((slice(1, None, 2), slice(None, None, -1))):
-            for name in names:
+            for name in job_type.inputs:
                 shops.write_table(tmp_path / name / f"{number}.parquet", name, tables[name][part])
             job = job_type(spark, str(tmp_path / "job"), *at_rest)
-            job.start(*(read_arrivals(spark, str(tmp_path / name), name, 1) for name in names)).awaitTermination()
+            job.follow(str(tmp_path), files_per_batch=1).awaitTermination()
             if number == 0:
                 # As if the job had died after writing its first batch but before Spark recorded that.
                 for record in ("0", ".0.crc"):
@@ -43,28 +42,28 @@ def details(spark, messy_shop, streamed):
 
 
 def test_master_orders(spark, streamed, details, messy_shop):
-    job = streamed(MasterOrderStream, ["raw_orders"], details)
+    job = streamed(MasterOrderStream, details)
     assert_matches_sql(job.read(), defined_result(messy_shop, "master_orders"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_customer_features(streamed, details, messy_shop):
-    job = streamed(CustomerFeatureStream, ["raw_orders"], details)
+    job = streamed(CustomerFeatureStream, details)
     assert_matches_sql(job.read(), defined_result(messy_shop, "customer_features"))
 
 
 def test_order_totals(streamed, messy_shop):
-    job = streamed(OrderTotalStream, ["raw_order_items", "raw_payments"])
+    job = streamed(OrderTotalStream)
     assert_matches_sql(job.read(), defined_result(messy_shop, "reconcile_order_totals"))
 
 
 def test_lookups(spark, streamed, messy_shop):
-    job = streamed(LookupStream, ["lookup_requests"], scored_customers(spark, messy_shop))
+    job = streamed(LookupStream, scored_customers(spark, messy_shop))
     assert_matches_sql(job.read(), defined_result(messy_shop, "lookup_customers"))
 
 
 def test_csv_ingest(spark, streamed, messy_shop, tmp_path):
-    job = streamed(CsvIngestStream, ["csv_files"])
+    job = streamed(CsvIngestStream)
     loaded = str(tmp_path / "loaded")
     load_csv_files(spark, messy_shop, loaded)
     for name in RAW_TABLES:

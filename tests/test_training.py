@@ -64,7 +64,8 @@ def planted(spark):
         "id", "double(pmod(hash(id), 40)) AS a", "nullif(double(pmod(hash(-id), 6)), 3) AS b", "double(NULL) AS c"
     )
     noise = "pmod(hash(id, 1), 100)"
-    return rows.selectExpr("*", f"int({noise} < a / 2 + if(b IS NULL, 50, 0)) AS label", f"a * a + {noise} - 20 AS spend")
+    label = f"int({noise} < a / 2 + if(b IS NULL, 50, 0)) AS label"
+    return rows.selectExpr("*", label, f"a * a + {noise} - 20 AS spend")
 
 
 def roc_auc(labels, scores):
@@ -118,7 +119,8 @@ def test_many_trees_per_step_rank_unseen_rows_as_well_as_mllibs_boosting(planted
     model = boosting.fit_classifier(train, INPUTS, "label", SHORT)
     vectors = VectorAssembler(inputCols=INPUTS, outputCol="features")
     rival = GBTClassifier(maxIter=SHORT.trees, maxDepth=SHORT.depth).fit(vectors.transform(train.fillna(-1)))
-    rival_scores = rival.transform(vectors.transform(unseen.fillna(-1))).withColumn("p", vector_to_array("probability")[1])
+    rival_scores = rival.transform(vectors.transform(unseen.fillna(-1)))
+    rival_scores = rival_scores.withColumn("p", vector_to_array("probability")[1])
     ours = ranking_metrics(with_probability(unseen, model), "label").first().roc_auc
     assert ours > max(0.75, ranking_metrics(rival_scores, "label", "p").first().roc_auc - 0.01)
 
@@ -148,7 +150,8 @@ def test_unusable_training_data_and_settings_are_refused(planted):
 
 
 @pytest.mark.parametrize(
-    ("values", "expected"), [([1], (1, 1)), ([1, 2, 2, 2, 9], (2, 4)), ([1, 0, 2, 0, 3, 0], (5, 6)), ([3, 2, 1], (1, 3))]
+    ("values", "expected"),
+    [([1], (1, 1)), ([1, 2, 2, 2, 9], (2, 4)), ([1, 0, 2, 0, 3, 0], (5, 6)), ([3, 2, 1], (1, 3))],
 )
 def test_stopping_after_two_steps_without_a_gain(values, expected):
     assert validation.stopping_point(values, patience=2) == expected
