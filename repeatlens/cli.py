@@ -1,14 +1,16 @@
-"""The command line: the staged run, CSV loading, any single query and the streams."""
+"""The command line: the staged run, CSV loading, any single query, the streams and lookups."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from repeatlens.operators.targeting import TOP_N
+from repeatlens.plans import answers
 from repeatlens.plans.catalog import available_queries, available_streams, purpose, takes
 from repeatlens.plans.ingest.queries import clean_csv_folder
 from repeatlens.plans.runs import STAGES, RetentionRun
@@ -16,6 +18,13 @@ from repeatlens.session import build_session
 from repeatlens.sources.chat_model import ChatModelWriter
 from repeatlens.sources.workspace import Workspace
 
+_FOLDERS = {
+    "input": "folder to read",
+    "output": "folder for tables, models and reports",
+    "arrivals": "folder with one subfolder of newly arrived Parquet files per table",
+    "run": "output folder of a finished run",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given on the command line."""
@@ -65,6 +74,24 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.follow(options.arrivals, options.every, options.files_per_batch).awaitTermination()
 
 
+def _show_at_risk(spark: SparkSession, options: argparse.Namespace) -> None:
+    _print_records(answers.at_risk_list(Workspace(spark, options.run), options.top))
+
+
+def _show_customers(spark: SparkSession, options: argparse.Namespace) -> None:
+    workspace = Workspace(spark, options.run)
+    if options.email:
+        _print_records(answers.customer_emails(workspace, options.ids, ChatModelWriter.from_settings(spark)))
+    else:
+        _print_records(answers.customer_details(workspace, options.ids))
+
+
+def _print_records(answer: DataFrame) -> None:
+    """An answer has no more rows than the command line asked for."""
+    for row in answer.collect():
+        print(json.dumps(row.asDict()))
+
+
 def _call(function: Callable, spark: SparkSession, **offered: Any) -> Any:
     """Call ``function`` with those of the offered arguments that are set and that it takes."""
     accepted = {name: value for name, value in offered.items() if value is not None and takes(function, name)}
@@ -83,16 +110,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the queries and streams")
 
-    def add_command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+    def add_command(name: str, action: Callable, folders: Sequence[str], summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--input", required=name != "stream", help="folder to read")
-        command.add_argument("--output", required=True, help="folder for tables, models and reports")
+        for folder in folders:
+            command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
         command.add_argument("--master", help="Spark master URL; leave out under spark-submit")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE")
         command.set_defaults(action=action)
         return command
 
-    run = add_command("run", _run, "go from the raw tables to the retention campaign")
+    run = add_command("run", _run, ["input", "output"], "go from the raw tables to the retention campaign")
     run.add_argument("--stored-model", action="store_true", help="score with model_nodes instead of training")
     run.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees, help="trees per trained model")
     run.add_argument("--top", type=int, default=TOP_N, help="customers in the campaign")
@@ -100,16 +127,23 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--resume", action="store_true", help="keep the stages that have already finished")
     extent.add_argument("--stage", choices=STAGES, help="run only this stage")
 
-    add_command("load-csv", _load_csv, "turn CSV exports into typed tables and a master table")
+    add_command("load-csv", _load_csv, ["input", "output"], "turn CSV exports into typed tables and a master table")
 
-    query = add_command("query", _query, "write one query's result and show its first rows")
+    query = add_command("query", _query, ["input", "output"], "write one query's result and show its first rows")
     query.add_argument("name", choices=available_queries(), metavar="name", help="see the list command")
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     query.add_argument("--top", type=int, help="length of the list, for the queries that return one")
 
-    stream = add_command("stream", _stream, "process newly arrived files, going on from the last start")
+    stream = add_command("stream", _stream, ["arrivals", "output"], "process the files that came since the last start")
     stream.add_argument("name", choices=available_streams())
-    stream.add_argument("--arrivals", required=True, help="folder with one subfolder of Parquet files per table")
+    stream.add_argument("--input", help="folder of the tables at rest, for the streams that need any")
     stream.add_argument("--every", help='keep running, with a batch at this interval, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+
+    at_risk = add_command("at-risk", _show_at_risk, ["run"], "print the top at-risk customers of a run as JSON lines")
+    at_risk.add_argument("--top", type=int, default=TOP_N, help="length of the list")
+
+    customer = add_command("customer", _show_customers, ["run"], "print what a run says about customers as JSON lines")
+    customer.add_argument("ids", nargs="+", help="values of customer_unique_id")
+    customer.add_argument("--email", action="store_true", help="draft their retention emails instead")
     return parser

@@ -1,17 +1,17 @@
 """Arithmetic on columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repeatlens.functions.sql import identifier
 from repeatlens.schemas import MONEY_TOTAL
 
 
-def is_missing(frame: DataFrame, column: str) -> Column:
-    """Whether the value is null or, in a floating-point column, NaN."""
-    if isinstance(frame.schema[column].dataType, (T.DoubleType, T.FloatType)):
-        return F.expr(f"`{column}` IS NULL OR isnan(`{column}`)")
-    return F.expr(f"`{column}` IS NULL")
+def nan_as_null(field: T.StructField) -> str:
+    """SQL for a column of any type, with NaN counting as missing like null."""
+    floating = isinstance(field.dataType, (T.DoubleType, T.FloatType))
+    return f"nanvl({identifier(field.name)}, NULL)" if floating else identifier(field.name)
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import identifier
 from repeatlens.schemas import TIME
 
 # yyyy-MM-dd HH:mm:ss and nothing else. The calendar has no year 0.
@@ -17,7 +18,8 @@ def parse_time(column: str, time_format: str | None = None) -> Column:
     The format is ``yyyy-MM-dd HH:mm:ss`` unless another Spark datetime pattern is given.
     """
     if time_format is None:
-        return F.expr(f"CASE WHEN `{column}` RLIKE r'{_STANDARD_TIME}' THEN try_cast(`{column}` AS timestamp_ntz) END")
+        text = identifier(column)
+        return F.expr(f"CASE WHEN {text} RLIKE r'{_STANDARD_TIME}' THEN try_cast({text} AS timestamp_ntz) END")
     instant = F.try_to_timestamp(F.concat(column, F.lit(" Z")), F.lit(f"{time_format} X"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(datetime(1970, 1, 1)))
 

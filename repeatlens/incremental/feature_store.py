@@ -1,15 +1,23 @@
 """Customer features kept current by merging in new orders."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatlens.operators.features import TOTAL_AGGREGATES, features_from_totals
-from repeatlens.operators.skew import rows_for_keys
-from repeatlens.schemas import BINARY, CLEAN_ORDERS, CUSTOMER, CUSTOMER_FEATURES, CUSTOMER_TOTALS, LONG, STRING, declare
+from repeatlens.operators.features import MASTER_COLUMNS, TOTAL_AGGREGATES, features_from_totals
+from repeatlens.operators.skew import BatchFilter
+from repeatlens.schemas import CLEAN_ORDERS, CUSTOMER, CUSTOMER_FEATURES, CUSTOMER_TOTALS, LONG, STRING, declare
 from repeatlens.sources import files
 from repeatlens.sources.batch_tables import BatchTable, KeyedTable
 
-_LEDGER = declare(*CUSTOMER_TOTALS, entry_id=BINARY)
+# Amounts count once per order row. Frequency counts once per order id, which several differing rows may share.
+_ORDER_ROW = (CUSTOMER, *CLEAN_ORDERS.names)
+_ORDER = (CUSTOMER, "order_id")
+# All that a merge reads of the master table.
+MERGED_COLUMNS = tuple(dict.fromkeys((*_ORDER_ROW, *MASTER_COLUMNS)))
+
+_LEDGER = declare(*CLEAN_ORDERS, *(field for field in CUSTOMER_TOTALS if field.name != "frequency"))
 _TOTALS = declare(*CUSTOMER_TOTALS, first_merge=LONG, last_merge=LONG)
 _PUBLISHED = declare(*CUSTOMER_FEATURES, merge_action=STRING)
 # How two partial totals combine; every column not listed is added up.
@@ -32,19 +40,25 @@ class FeatureStore:
     def merge(self, master_rows: DataFrame) -> bool:
         """Count the orders not counted before, and say whether there were any.
 
-        The master rows of one order row must come together. The totals are written last, so until they are whole
-        readers see the store as it was, and the next merge writes over what this one left.
+        ``master_rows`` should be stored, and those of one order row must come together. The totals are written last:
+        until they are whole, readers see the store as it was, and the next merge writes over what this one left.
         """
         number = self._totals.next_batch()
-        entries = _ledger_entries(master_rows)
+        counted = self._ledger.read(list(range(number)))
         if number:
-            counted = rows_for_keys(self._ledger.read(list(range(number))).select("entry_id"), entries, "entry_id")
-            entries = entries.join(counted, "entry_id", "left_anti")
-        self._ledger.replace(number, entries)
+            counted = BatchFilter(master_rows).candidates(counted, "order_id")
+        entries = master_rows.groupBy(*_ORDER_ROW).agg(*map(F.expr, TOTAL_AGGREGATES))
+        self._ledger.replace(number, _not_among(entries, counted, _ORDER_ROW))
         fresh = self._ledger.read([number])
         if fresh.isEmpty():
             return False
-        additions = fresh.drop("entry_id").withColumns({"first_merge": F.lit(number), "last_merge": F.lit(number)})
+
+        new_orders = _not_among(fresh.where("order_id IS NOT NULL").select(*_ORDER).distinct(), counted, _ORDER)
+        additions = (
+            fresh.withColumn("frequency", F.lit(0))
+            .unionByName(new_orders.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
+            .selectExpr(*CUSTOMER_TOTALS.names, f"{number} AS first_merge", f"{number} AS last_merge")
+        )
         combined = (F.expr(f"{_COMBINED_BY.get(name, 'sum')}({name}) AS {name}") for name in _TOTALS.names[1:])
         touched = self._totals.read(keys=fresh).unionByName(additions).groupBy(CUSTOMER).agg(*combined)
         self._totals.upsert(touched, number=number)
@@ -70,18 +84,7 @@ class FeatureStore:
         return self._published.read([] if whole is None else [whole])
 
 
-def _ledger_entries(master_rows: DataFrame) -> DataFrame:
-    """What may count only once: the amounts of each order row, and each order id's unit of frequency.
-
-    Both kinds of entry are unique per id, so the joins on it have no hot keys.
-    """
-    order_row = _digest(CUSTOMER, *CLEAN_ORDERS.names)
-    amounts = master_rows.groupBy(CUSTOMER, order_row).agg(*map(F.expr, TOTAL_AGGREGATES))
-    orders = master_rows.where("order_id IS NOT NULL").select(CUSTOMER, _digest(CUSTOMER, "order_id")).distinct()
-    return amounts.withColumn("frequency", F.lit(0)).unionByName(
-        orders.withColumn("frequency", F.lit(1)), allowMissingColumns=True
-    )
-
-
-def _digest(*columns: str) -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)).alias("entry_id")
+def _not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys do not occur in ``known``, nulls alike. No key is hot if none repeats in ``rows``."""
+    known_keys = known.selectExpr(*(f"{key} AS known_{key}" for key in keys)).distinct()
+    return rows.join(known_keys, F.expr(" AND ".join(f"{key} <=> known_{key}" for key in keys)), "left_anti")

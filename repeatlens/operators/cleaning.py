@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.functions.numbers import is_missing
+from repeatlens.functions.numbers import nan_as_null
 from repeatlens.functions.times import parse_time
 from repeatlens.operators.quantiles import exact_median
 from repeatlens.schemas import ORDER_DATES, PURCHASED_AT
@@ -38,7 +38,7 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
 
 def impute_median(frame: DataFrame, column: str, flag: str | None = None) -> DataFrame:
     """Replace null and NaN in ``column`` by the exact median of its other values, marking them in ``flag``."""
-    missing = is_missing(frame, column)
+    missing = F.expr(nan_as_null(frame.schema[column])).isNull()
     filled = F.when(missing, F.lit(exact_median(frame, column)).cast("double")).otherwise(F.col(column))
     return frame.withColumns({column: filled, flag: missing} if flag else {column: filled})
 

@@ -1,17 +1,37 @@
 """Dropping rows that repeat another row in every column, and counting them on the way."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import identifier, named
+
 COPIES = "_copies"
 
 
+def distinct_rows(frame: DataFrame, row_id: str | None = None) -> DataFrame:
+    """One of each set of equal rows, in a table or a stream. Name a ``row_id`` if rows that share it are equal.
+
+    In a table, Spark merges copies before it shuffles them. In a stream it does not, so that is done here first, or
+    all copies of a much-repeated row would meet in one task.
+    """
+    if frame.isStreaming:
+        frame = frame.mapInArrow(_merge_copies, frame.schema)
+    return frame.dropDuplicates([row_id] if row_id else None)
+
+
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.cast(batch.schema).to_batches()
+
+
 def count_copies(frame: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of times it occurs in ``COPIES``."""
-    return frame.groupBy(*(f"`{name}`" for name in frame.columns)).agg(F.count("*").alias(COPIES))
+    return frame.groupBy(*map(identifier, frame.columns)).agg(F.count("*").alias(COPIES))
 
 
 class RepeatTally:
@@ -24,11 +44,9 @@ class RepeatTally:
         self._steps: list[tuple[Observation, DataFrame]] = []
 
     def drop_duplicates(self, frame: DataFrame, tables: Mapping[str, str]) -> DataFrame:
-        """``frame.dropDuplicates()``. ``tables`` names each table in ``frame`` with a SQL condition for its rows."""
+        """:func:`distinct_rows`. ``tables`` names each table in ``frame`` with a SQL condition for its rows."""
         counted, observation = count_copies(frame), Observation()
-        dropped = [
-            F.expr(f"coalesce(sum(if({belongs}, {COPIES} - 1, 0)), 0) AS {name}") for name, belongs in tables.items()
-        ]
+        dropped = named(**{name: f"coalesce(sum(if({test}, {COPIES} - 1, 0)), 0)" for name, test in tables.items()})
         self._steps.append((observation, counted.agg(*dropped)))
         return counted.observe(observation, *dropped).drop(COPIES)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from repeatlens.functions.formatting import fixed
+from repeatlens.functions.sql import Expressions, identifier, inline_rows, literal, named, struct_array
 from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.scoring import with_probability
 from repeatlens.models.shapley import base_value, contributions
@@ -18,7 +19,8 @@ SUMMARY_BANDS = 10
 def shapley_values(features: DataFrame, model: TreeEnsemble, keep: Sequence[str] = ()) -> DataFrame:
     """One row per customer and input, with its value and contribution, the base value, and the ``keep`` columns."""
     base = F.lit(base_value(model)).alias("base_value")
-    return _with_contributions(features, model).select(CUSTOMER, F.inline(_factors(model)), base, *keep)
+    factors = inline_rows(_factor(position, name) for position, name in enumerate(model.inputs))
+    return _with_contributions(features, model).select(CUSTOMER, factors, base, *keep)
 
 
 def ranked_factors(features: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -44,8 +46,7 @@ def with_churn_reason(
 
     explained = _with_contributions(features, model)
     if importance is not None:
-        means = (F.expr(f"avg(abs(_shap[{position}])) AS `{name}`") for position, name in enumerate(model.inputs))
-        explained = explained.observe(importance, *means)
+        explained = explained.observe(importance, *named(**_mean_sizes(model)))
     # Spelling the factors out keeps them in generated code, which is twice as fast as ``transform``.
     texts = (render(F.col("_factors")[position]) for position in range(min(reasons, len(model.inputs))))
     ranked = explained.withColumn("_factors", _factors_by_strength(model))
@@ -54,11 +55,11 @@ def with_churn_reason(
 
 def global_importance(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     """The inputs ranked by mean absolute contribution, with the number of customers behind the means."""
-    means = ", ".join(
-        f"struct(-avg(abs(_shap[{position}])) AS weakness, {position} AS input_no, '{name}' AS feature)"
-        for position, name in enumerate(model.inputs)
+    inputs = struct_array(
+        {"weakness": f"-{mean}", "input_no": position, "feature": literal(name)}
+        for position, (name, mean) in enumerate(_mean_sizes(model).items())
     )
-    overall = _with_contributions(features, model).selectExpr("count(*) AS n_customers", f"array({means}) AS inputs")
+    overall = _with_contributions(features, model).agg(F.count("*").alias("n_customers"), inputs.alias("inputs"))
     ranked = overall.where("n_customers > 0").selectExpr("n_customers", "posexplode(sort_array(inputs))")
     return ranked.selectExpr(
         "col.feature", "-col.weakness AS mean_abs_shap", "pos + 1 AS importance_rank", "n_customers"
@@ -67,40 +68,40 @@ def global_importance(features: DataFrame, model: TreeEnsemble) -> DataFrame:
 
 def summary_bands(features: DataFrame, model: TreeEnsemble, bands: int = SUMMARY_BANDS) -> DataFrame:
     """The spread of contributions in equally wide bands of each input's value. Null values form band 0."""
-    extremes = features.selectExpr(*(f"array(double(min(`{name}`)), double(max(`{name}`)))" for name in model.inputs))
+    extremes = features.agg(*(F.array(F.min(name), F.max(name)).cast("array<double>") for name in model.inputs))
     value = F.col("value")
     band = F.when(value.isNull(), 0)
     for name, (low, high) in zip(model.inputs, extremes.first()):
         if low != high:
             band = band.when(F.col("feature") == name, 1 + F.floor(bands * (value - low) / (high - low)))
     band = F.least(band.otherwise(1), F.lit(bands)).cast("int").alias("band")
-    figures = (
-        "count(*) AS n_customers",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        "min(shap_value) AS min_shap",
-        "avg(shap_value) AS mean_shap",
-        "max(shap_value) AS max_shap",
+    figures = named(
+        n_customers="count(*)",
+        min_value="min(value)",
+        max_value="max(value)",
+        min_shap="min(shap_value)",
+        mean_shap="avg(shap_value)",
+        max_shap="max(shap_value)",
     )
-    return shapley_values(features, model).groupBy("feature", band).agg(*map(F.expr, figures))
+    return shapley_values(features, model).groupBy("feature", band).agg(*figures)
 
 
 def _with_contributions(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     return features.withColumn("_shap", contributions(features, model))
 
 
-def _factor_fields(position: int, name: str) -> str:
-    return f"'{name}' AS feature, double(`{name}`) AS value, _shap[{position}] AS shap_value"
+def _mean_sizes(model: TreeEnsemble) -> Expressions:
+    return {name: f"avg(abs(_shap[{position}]))" for position, name in enumerate(model.inputs)}
 
 
-def _factors(model: TreeEnsemble) -> Column:
-    return F.array(*(F.expr(f"struct({_factor_fields(*numbered)})") for numbered in enumerate(model.inputs)))
+def _factor(position: int, name: str) -> Expressions:
+    return {"feature": literal(name), "value": f"double({identifier(name)})", "shap_value": f"_shap[{position}]"}
 
 
 def _factors_by_strength(model: TreeEnsemble) -> Column:
     """Sorted within the row, so no window is needed. Ties follow the model's input order."""
-    factors = ", ".join(
-        f"struct(-abs(_shap[{position}]) AS weakness, {position} AS input_no, {_factor_fields(position, name)})"
+    factors = struct_array(
+        {"weakness": f"-abs(_shap[{position}])", "input_no": position, **_factor(position, name)}
         for position, name in enumerate(model.inputs)
     )
-    return F.expr(f"sort_array(array({factors}))")
+    return F.sort_array(factors)

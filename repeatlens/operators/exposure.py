@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.functions.numbers import sum_money
+from repeatlens.functions.sql import named
 from repeatlens.operators.cleaning import UNKNOWN_CATEGORY
 from repeatlens.operators.messaging import with_angle
 from repeatlens.operators.skew import find_all_hot_keys, find_hot_keys, salted_left_join
@@ -43,14 +44,14 @@ def spend_by_category(customer_orders: DataFrame, baskets: DataFrame, segment: D
         .select("category", CUSTOMER, "at_risk")
         .distinct()
     )
-    figures = (
-        "sum(n_items) AS n_items",
-        "CAST(coalesce(sum(item_value), 0) AS decimal(28, 2)) AS item_value",
-        f"count({CUSTOMER}) AS n_customers",
-        "count_if(at_risk) AS n_at_risk_customers",
-        "CAST(coalesce(sum(at_risk_item_value), 0) AS decimal(28, 2)) AS at_risk_item_value",
+    figures = named(
+        n_items="sum(n_items)",
+        item_value="CAST(coalesce(sum(item_value), 0) AS decimal(28, 2))",
+        n_customers=f"count({CUSTOMER})",
+        n_at_risk_customers="count_if(at_risk)",
+        at_risk_item_value="CAST(coalesce(sum(at_risk_item_value), 0) AS decimal(28, 2))",
     )
-    return values.unionByName(people, allowMissingColumns=True).groupBy("category").agg(*map(F.expr, figures))
+    return values.unionByName(people, allowMissingColumns=True).groupBy("category").agg(*figures)
 
 
 def category_baskets(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:

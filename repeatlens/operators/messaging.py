@@ -120,11 +120,16 @@ def with_email(customers: DataFrame, writer: TextWriter | None = None, concurren
     return prompts.mapInArrow(draft_all, declare(*prompts.schema, retention_email=STRING, error=STRING))
 
 
-def with_fallback(drafts: DataFrame) -> DataFrame:
-    """Make the result of :func:`with_email` safe to send: a draft that failed or broke a rule becomes the template.
+def with_safe_email(
+    customers: DataFrame, writer: TextWriter | None = None, concurrency: int | None = None
+) -> DataFrame:
+    """:func:`with_email`, but ready to send: a draft that failed or broke a rule gives way to the template.
 
     A draft breaks a rule if it is too long or gives internals away. ``error`` says why a draft was replaced.
     """
+    drafts = with_email(customers, writer, concurrency)
+    if writer is None:
+        return drafts
     email = F.col("retention_email")
     broken_rule = F.when(F.regexp_count(email, F.lit(r"\S+")) >= WORD_LIMIT, f"not under {WORD_LIMIT} words")
     broken_rule = broken_rule.when(email.rlike(_INTERNALS), "mentions internal figures")

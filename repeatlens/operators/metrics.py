@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatlens.functions.numbers import ratio_or_zero, sum_money
+from repeatlens.functions.sql import Expressions, identifier, inline_rows, named
 from repeatlens.models.binning import with_bins
 from repeatlens.models.inputs import REPEAT_LABEL, VALUE_TARGET
 from repeatlens.operators.ranking import with_rank, with_running_totals
@@ -64,11 +65,11 @@ def confusion_matrix(
     predictions: DataFrame, label: str = REPEAT_LABEL, predicted: str = "predicted_label"
 ) -> DataFrame:
     """Customers by actual and predicted class: always four rows."""
-    cells = ", ".join(
-        f"struct({actual} AS actual_label, {guess} AS predicted_label, cell_{actual}{guess} AS n_customers)"
+    cells = (
+        {"actual_label": actual, "predicted_label": guess, "n_customers": f"cell_{actual}{guess}"}
         for actual, guess in product((0, 1), repeat=2)
     )
-    return _cell_counts(predictions, label, predicted).selectExpr(f"inline(array({cells}))")
+    return _cell_counts(predictions, label, predicted).select(inline_rows(cells))
 
 
 def classification_report(
@@ -106,17 +107,20 @@ def precision_lift_at_k(
     scored: DataFrame, percents: Sequence[int] = TOP_PERCENTS, label: str = REPEAT_LABEL, score: str = PROBA
 ) -> DataFrame:
     """The positive rate among the best-scored percents of customers, and its lift over the base rate."""
-    tops = ", ".join(
-        f"struct({percent} AS k_percent, count_if(100 * rank <= {percent} * rank_total) AS n_top, "
-        f"count_if(100 * rank <= {percent} * rank_total AND `{label}` = 1) AS n_positive, avg(`{label}`) AS base_rate)"
-        for percent in percents
-    )
-    return (
-        _ranked(scored.select(CUSTOMER, label, score), score)
-        .selectExpr(f"inline(array({tops}))")
-        .selectExpr("k_percent", "n_top", "n_positive", "try_divide(n_positive, n_top) AS precision", "base_rate")
-        .withColumn("lift", F.try_divide("precision", "base_rate"))
-    )
+
+    def figures(percent: int) -> Expressions:
+        in_top = f"100 * rank <= {percent} * rank_total"
+        n_top, n_positive = f"count_if({in_top})", f"count_if({in_top} AND {identifier(label)} = 1)"
+        return {
+            "k_percent": percent,
+            "n_top": n_top,
+            "n_positive": n_positive,
+            "precision": f"try_divide({n_positive}, {n_top})",
+            "base_rate": f"avg({identifier(label)})",
+        }
+
+    tops = _ranked(scored.select(CUSTOMER, label, score), score).select(inline_rows(map(figures, percents)))
+    return tops.withColumn("lift", F.try_divide("precision", "base_rate"))
 
 
 def score_deciles(scored: DataFrame, label: str = REPEAT_LABEL, score: str = PROBA) -> DataFrame:
@@ -137,7 +141,8 @@ def regression_metrics(
     predictions: DataFrame, actual: str = VALUE_TARGET, predicted: str = "predicted_clv"
 ) -> DataFrame:
     """Mean absolute error, root mean squared error, R squared (null for a constant target) and the mean actual."""
-    return predictions.selectExpr(f"`{actual}` AS actual", f"`{predicted}` - `{actual}` AS error").selectExpr(
+    errors = predictions.select(F.col(actual).alias("actual"), (F.col(predicted) - F.col(actual)).alias("error"))
+    return errors.selectExpr(
         "count(*) AS n_customers",
         "avg(abs(error)) AS mae",
         "sqrt(avg(error * error)) AS rmse",
@@ -158,7 +163,7 @@ def _ranked(scored: DataFrame, score: str) -> DataFrame:
 
 def _class_counts(scored: DataFrame, label: str, score: str, within: Sequence[str]) -> DataFrame:
     return scored.groupBy(*within, F.col(score).alias("threshold")).agg(
-        F.expr(f"count_if(`{label}` = 1) AS positives"), F.expr(f"count_if(`{label}` = 0) AS negatives")
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
     )
 
 
@@ -168,21 +173,22 @@ def _curve(scored: DataFrame, label: str, score: str, within: Sequence[str]) ->
 
 
 def _areas(curve: DataFrame, within: Sequence[str]) -> DataFrame:
-    figures = (
-        "coalesce(sum(positives + negatives), 0) AS n_customers",
-        "coalesce(sum(positives), 0) AS n_positive",
-        "try_divide(sum(negatives * (true_positives - positives / 2)), double(sum(positives)) * sum(negatives)) "
-        "AS roc_auc",
-        "try_divide(sum(positives * (true_positives / (true_positives + false_positives))), sum(positives)) "
-        "AS average_precision",
+    # A negative is outranked by the positives above its score, and by half of those tied with it.
+    outranked = "sum(negatives * (true_positives - positives / 2))"
+    precision = "true_positives / (true_positives + false_positives)"
+    figures = named(
+        n_customers="coalesce(sum(positives + negatives), 0)",
+        n_positive="coalesce(sum(positives), 0)",
+        roc_auc=f"try_divide({outranked}, double(sum(positives)) * sum(negatives))",
+        average_precision=f"try_divide(sum(positives * ({precision})), sum(positives))",
     )
-    return curve.groupBy(*within).agg(*map(F.expr, figures))
+    return curve.groupBy(*within).agg(*figures)
 
 
 def _cell_counts(predictions: DataFrame, label: str, predicted: str) -> DataFrame:
-    return predictions.selectExpr(
-        *(
-            f"count_if(`{label}` = {actual} AND `{predicted}` = {guess}) AS cell_{actual}{guess}"
-            for actual, guess in product((0, 1), repeat=2)
-        )
-    )
+    """One row of counts. ``cell_01``, for instance, is that of class 0 predicted as class 1."""
+    cells = {
+        f"cell_{actual}{guess}": f"count_if({identifier(label)} = {actual} AND {identifier(predicted)} = {guess})"
+        for actual, guess in product((0, 1), repeat=2)
+    }
+    return predictions.agg(*named(**cells))

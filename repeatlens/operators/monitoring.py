@@ -1,10 +1,12 @@
 """Checks on model inputs: leakage of the targets, and drift between earlier and recent customers."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import Expressions, identifier, inline_rows, literal, named, struct_array
 from repeatlens.models.inputs import HISTORY_INPUTS, REPEAT_INPUTS, REPEAT_LABEL, VALUE_TARGET
 from repeatlens.operators.bounded import small_frame
 from repeatlens.operators.quantiles import stack_numbers
@@ -28,35 +30,31 @@ def rank_correlations(
     Only the targets' ranks are joined back to the rows. They are then summed per distinct value of each candidate,
     and those far fewer values are ranked, so a value that most customers share is never a large group.
     """
-    rows = features.selectExpr(
-        *(f"nanvl(double(`{name}`), NULL) AS `{name}`" for name in candidates),
-        *(f"double(`{name}`) AS target_{number}" for number, name in enumerate(targets)),
-    )
-    keys = [f"target_{number}" for number in range(len(targets))]
-    rows = _with_target_ranks(rows, candidates, keys)
-
-    stacked = ", ".join(
-        f"struct('{name}' AS feature, `{name}` AS value, {', '.join(f'{key}_ranks[{at}] AS {key}' for key in keys)})"
-        for at, name in enumerate(candidates)
-    )
-    sums = [text for key in keys for text in (f"sum({key}) AS {key}_sum", f"sum({key} * {key}) AS {key}_squares")]
-    per_value = rows.selectExpr(f"inline(array({stacked}))").where("value IS NOT NULL").groupBy("feature", "value")
-    per_value = per_value.agg(F.expr("count(*) AS n"), *map(F.expr, sums))
+    keys = {f"target_{number}": name for number, name in enumerate(targets)}
+    columns = {**{name: name for name in candidates}, **keys}
+    rows = features.select(*named(**{key: f"nanvl(double({identifier(name)}), NULL)" for key, name in columns.items()}))
+    per_value = _target_ranks_by_value(_with_target_ranks(rows, candidates, list(keys)), candidates, list(keys))
     ranked = with_running_totals(per_value, ["value"], {"up_to": "n"}, within=["feature"])
     ranked = ranked.withColumn("rank", F.expr(_centred_rank("n", "up_to")))
 
-    pearson = ", ".join(
-        f"'{name}', try_divide(sum(rank * {key}_sum), sqrt(sum(n * rank * rank) * sum({key}_squares)))"
-        for name, key in zip(targets, keys)
-    )
-    found = ranked.groupBy("feature").agg(F.expr("sum(n) AS n"), F.expr(f"map({pearson}) AS by_target"))
-    pairs = [(candidate, target) for candidate in candidates for target in targets]
-    return (
-        small_frame(features.sparkSession, pairs, declare(feature=STRING, target=STRING))
-        .join(found, "feature", "left")
-        .selectExpr("feature", "target", "coalesce(n, 0) AS n_customers", "by_target[target] AS r")
-        .selectExpr("feature", "target", "n_customers", "if(abs(r) > 1, signum(r), r) AS rank_correlation")
+    def pearson(key: str) -> Expressions:
+        found = f"try_divide(sum(rank * {key}_sum), sqrt(sum(n * rank * rank) * sum({key}_squares)))"
+        without_rounding_excess = f"if(abs({found}) > 1, signum({found}), {found})"
+        return {"target": literal(keys[key]), "n_customers": "sum(n)", "rank_correlation": without_rounding_excess}
+
+    by_target = ranked.groupBy("feature").agg(struct_array(map(pearson, keys)).alias("targets"))
+    pairs = small_frame(features.sparkSession, product(candidates, targets), declare(feature=STRING, target=STRING))
+    return pairs.join(by_target.select("feature", F.inline("targets")), pairs.columns, "left").fillna(0, "n_customers")
+
+
+def _target_ranks_by_value(rows: DataFrame, candidates: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """For each value of each candidate: its ``n`` rows, and the sum and the sum of squares of their target ranks."""
+    stacked = inline_rows(
+        {"feature": literal(name), "value": identifier(name), **{key: f"{key}_ranks[{at}]" for key in keys}}
+        for at, name in enumerate(candidates)
     )
+    sums = {f"{key}_sum": f"sum({key})" for key in keys} | {f"{key}_squares": f"sum({key} * {key})" for key in keys}
+    return rows.select(stacked).where("value IS NOT NULL").groupBy("feature", "value").agg(*named(n="count(*)", **sums))
 
 
 def _with_target_ranks(rows: DataFrame, candidates: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -90,15 +88,14 @@ def feature_drift(scored: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS, rec
         F.expr("count_if(NOT is_recent) AS baseline"), F.expr("count_if(is_recent) AS recent")
     )
     running = {"baseline_up_to": "baseline", "recent_up_to": "recent"}
-    figures = (
-        "sum(baseline) AS n_baseline",
-        "sum(recent) AS n_recent",
-        "try_divide(sum(value * baseline), sum(baseline)) AS baseline_mean",
-        "try_divide(sum(value * recent), sum(recent)) AS recent_mean",
-        "max(abs(try_divide(baseline_up_to, baseline_up_to_total) - try_divide(recent_up_to, recent_up_to_total))) "
-        "AS ks_distance",
+    shares = (f"try_divide({count}, {count}_total)" for count in running)
+    figures = named(
+        n_baseline="sum(baseline)",
+        n_recent="sum(recent)",
+        baseline_mean="try_divide(sum(value * baseline), sum(baseline))",
+        recent_mean="try_divide(sum(value * recent), sum(recent))",
+        ks_distance=f"max(abs({' - '.join(shares)}))",
     )
-    curves = with_running_totals(counts, ["value"], running, within=["column_name"])
-    found = curves.groupBy("column_name").agg(*map(F.expr, figures))
+    found = with_running_totals(counts, ["value"], running, within=["column_name"]).groupBy("column_name").agg(*figures)
     listed = small_frame(scored.sparkSession, zip(columns), declare(column_name=STRING))
     return listed.join(found, "column_name", "left").fillna(0, ["n_baseline", "n_recent"])

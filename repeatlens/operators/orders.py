@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.concurrency import run_together
+from repeatlens.functions.sql import identifier, named
 from repeatlens.operators.cleaning import dated_orders, delivered_orders, impute_median
-from repeatlens.operators.duplicates import RepeatTally
+from repeatlens.operators.duplicates import RepeatTally, distinct_rows
 from repeatlens.operators.skew import (
     MAX_HOT_KEYS,
+    BatchFilter,
     HotKeys,
     find_all_hot_keys,
     partition_for_join,
-    rows_for_keys,
     salted_left_join,
     with_pieces,
 )
@@ -33,12 +34,12 @@ MASTER_INPUTS = ("raw_orders", *DETAIL_TABLES)
 Grain = Literal["review", "order"]
 
 # A side with no rows leaves its sums null; one with only null amounts gives 0.
-_ORDER_SUMS = (
-    "sum(if(is_item, coalesce(item_price, 0), NULL)) AS total_item_value",
-    "sum(if(is_item, coalesce(item_freight_value, 0), NULL)) AS total_freight",
-    "sum(if(is_item, int(item_order_item_id IS NOT NULL), NULL)) AS n_items",
-    "sum(if(is_item, NULL, coalesce(payment_payment_value, 0))) AS payment_value",
-)
+_ORDER_SUMS = {
+    "total_item_value": "sum(if(is_item, coalesce(item_price, 0), NULL))",
+    "total_freight": "sum(if(is_item, coalesce(item_freight_value, 0), NULL))",
+    "n_items": "sum(if(is_item, int(item_order_item_id IS NOT NULL), NULL))",
+    "payment_value": "sum(if(is_item, NULL, coalesce(payment_payment_value, 0)))",
+}
 _LINE_TABLES = {"raw_order_items": "is_item", "raw_payments": "NOT is_item"}
 
 
@@ -53,13 +54,14 @@ def order_totals(raw_items: DataFrame, raw_payments: DataFrame, tally: RepeatTal
         lines = lines.where("order_id IS NOT NULL")
     if not lines.isStreaming and not any(find_all_hot_keys((raw_items, "order_id"), (raw_payments, "order_id"))):
         lines = lines.repartition("order_id")
-    distinct = tally.drop_duplicates(lines, _LINE_TABLES) if tally else lines.dropDuplicates()
-    return distinct.where("order_id IS NOT NULL").groupBy("order_id").agg(*map(F.expr, _ORDER_SUMS))
+    distinct = tally.drop_duplicates(lines, _LINE_TABLES) if tally else distinct_rows(lines)
+    return distinct.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(**_ORDER_SUMS))
 
 
 def _order_lines(table: DataFrame, kind: str) -> DataFrame:
-    own_columns = (f"`{name}` AS `{kind}_{name}`" for name in table.columns if name != "order_id")
-    return table.selectExpr("order_id", f"{kind == 'item'} AS is_item", *own_columns)
+    """The table with ``kind`` before each name, so that items and payments share no column but the order's id."""
+    own_columns = {f"{kind}_{name}": identifier(name) for name in table.columns if name != "order_id"}
+    return table.select("order_id", F.lit(kind == "item").alias("is_item"), *named(**own_columns))
 
 
 def reconcile(totals: DataFrame) -> DataFrame:
@@ -133,14 +135,19 @@ class OrderDetails:
         return replace(self, totals=materialize(self.totals))
 
     def attach_to_batch(self, orders: DataFrame) -> DataFrame:
-        """The master rows of a small, cached batch of clean orders. Only the details it needs are shuffled."""
+        """The master rows of a stored batch of dated, delivered orders, in which repeats count once.
+
+        For a small batch, only its own details are shuffled.
+        """
+        batch = BatchFilter(orders)
         needed = replace(
             self,
-            customers=rows_for_keys(self.customers, orders, "customer_id"),
-            totals=rows_for_keys(self.totals, orders, "order_id"),
-            reviews=rows_for_keys(self.reviews, orders, "order_id"),
+            customers=batch.candidates(self.customers, "customer_id"),
+            totals=batch.candidates(self.totals, "order_id"),
+            reviews=batch.candidates(self.reviews, "order_id"),
         )
-        return needed.attach(orders, OrderSkew.measure(orders, orders).after_joining(orders, self.skew.accounts))
+        skew = OrderSkew.measure(orders, orders)
+        return needed.attach(_distinct_orders(orders, skew), skew.after_joining(orders, self.skew.accounts))
 
     def attach(self, orders: DataFrame, skew: OrderSkew) -> DataFrame:
         """The master rows of clean orders: one per matching customer row and review row, and at least one."""
@@ -163,22 +170,19 @@ def master_orders(
     A ``tally`` counts the repeats dropped from items, payments and the dated orders of every status.
     """
     raw_orders = tables["raw_orders"]
-    details, (orders, skew) = run_together(
+    details, skew = run_together(
         raw_orders.sparkSession,
         lambda: OrderDetails.prepare(tables, grain, tally),
-        lambda: _orders_to_join(raw_orders, tally),
+        lambda: OrderSkew.measure(raw_orders, raw_orders),
     )
+    orders = delivered_orders(_distinct_orders(dated_orders(raw_orders), skew, tally))
     return details.attach(orders, skew.after_joining(raw_orders, details.skew.accounts))
 
 
-def _orders_to_join(raw_orders: DataFrame, tally: RepeatTally | None) -> tuple[DataFrame, OrderSkew]:
-    """The distinct delivered orders with a readable purchase time, and their hot keys."""
-    skew = OrderSkew.measure(raw_orders, raw_orders)
-    orders = dated_orders(raw_orders if tally else delivered_orders(raw_orders))
+def _distinct_orders(orders: DataFrame, skew: OrderSkew, tally: RepeatTally | None = None) -> DataFrame:
     if not skew.orders:
         orders = partition_for_join(orders, "customer_id", skew.accounts, by="order_id")
-    distinct = tally.drop_duplicates(orders, {"raw_orders": "true"}) if tally else orders.dropDuplicates()
-    return delivered_orders(distinct), skew
+    return tally.drop_duplicates(orders, {"raw_orders": "true"}) if tally else distinct_rows(orders)
 
 
 def customer_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:

@@ -6,14 +6,18 @@ its scans.
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repeatlens.functions.numbers import nan_as_null
+from repeatlens.functions.sql import Expressions, identifier, inline_rows, literal, named
 from repeatlens.operators.bounded import small_frame
 from repeatlens.operators.duplicates import COPIES, count_copies
-from repeatlens.operators.quantiles import series_quantiles, stack_numbers
+from repeatlens.operators.quantiles import series_quantiles
 from repeatlens.operators.ranking import with_rank
 from repeatlens.schemas import DOUBLE, INT, STRING, declare
 
@@ -28,80 +32,87 @@ FREQUENT_VALUES_TRACKED = 1_500
 _COLUMN_ID = declare(table_name=STRING, column_name=STRING)
 
 
+class _Profiled(NamedTuple):
+    """A column under description. ``series`` numbers it across all tables; ``value`` is SQL with null for a gap."""
+
+    series: int
+    table: str
+    name: str
+    value: str
+
+
 def table_overview(tables: Tables) -> DataFrame:
     """Each column's position, type and number of filled values, beside the size of its table."""
-    return _per_column(
-        tables,
-        T.DataType,
-        lambda schema, field: (
-            f"{schema.names.index(field.name) + 1} AS column_no",
-            f"'{field.dataType.simpleString()}' AS data_type",
-            "count(*) AS n_rows",
-            f"{len(schema)} AS n_columns",
-            f"count({_filled(field)}) AS n_non_null",
-        ),
-    )
+
+    def figures(column: _Profiled) -> Expressions:
+        schema = tables[column.table].schema
+        return {
+            "column_no": schema.names.index(column.name) + 1,
+            "data_type": literal(schema[column.name].dataType.simpleString()),
+            "n_rows": "count(*)",
+            "n_columns": len(schema),
+            "n_non_null": f"count({column.value})",
+        }
+
+    return _describe(tables, T.DataType, figures)
 
 
 def null_counts(tables: Tables, only_affected: bool = False) -> DataFrame:
     """The number of null or NaN values in each column, optionally just for the columns that have any."""
-    counts = _per_column(tables, T.DataType, lambda _, field: [f"count(*) - count({_filled(field)}) AS n_missing"])
+    counts = _describe(tables, T.DataType, lambda column: {"n_missing": f"count(*) - count({column.value})"})
     return counts.where("n_missing > 0") if only_affected else counts
 
 
 def duplicate_counts(tables: Tables) -> DataFrame:
     """For each table, its rows and how many of them repeat another row in every column."""
-    return _union(
-        count_copies(frame).selectExpr(
-            f"'{name}' AS table_name",
-            f"coalesce(sum({COPIES}), 0) AS n_rows",
-            f"coalesce(sum({COPIES} - 1), 0) AS n_duplicates",
-        )
-        for name, frame in tables.items()
-    )
+    figures = {"n_rows": f"coalesce(sum({COPIES}), 0)", "n_duplicates": f"coalesce(sum({COPIES} - 1), 0)"}
+    return _union(count_copies(tables[name]).agg(*named(table_name=literal(name), **figures)) for name in tables)
 
 
 def numeric_summary(tables: Tables) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of every numeric column."""
     columns = _columns_of(tables, T.NumericType)
-    values = _union(stack_numbers(tables[table], names, prefix=f"{table}.") for table, names in columns.items())
-    listed = [(table, name) for table, names in columns.items() for name in names]
-    found = series_quantiles(values, {f"{table}.{name}": list(QUARTILES.values()) for table, name in listed})
-    quartiles = small_frame(
-        values.sparkSession,
-        [(table, name, *found[f"{table}.{name}"]) for table, name in listed],
-        declare(*_COLUMN_ID, **dict.fromkeys(QUARTILES, DOUBLE)),
-    )
-    moments = _per_number(tables, "avg({0}) AS mean", "stddev_samp({0}) AS std")
-    return moments.join(quartiles, _COLUMN_ID.names).select(
-        *_COLUMN_ID.names, "n_values", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    levels = {column.series: list(QUARTILES.values()) for column in columns}
+    quartiles = series_quantiles(_stack(tables, columns, DOUBLE), levels)
+
+    def figures(column: _Profiled) -> Expressions:
+        value = f"double({column.value})"
+        known = ("double(NULL)" if found is None else f"double('{found!r}')" for found in quartiles[column.series])
+        return {
+            "n_values": f"count({value})",
+            "mean": f"avg({value})",
+            "std": f"stddev_samp({value})",
+            "min_value": f"min({value})",
+            **dict(zip(QUARTILES, known)),
+            "max_value": f"max({value})",
+        }
+
+    return _describe(tables, T.NumericType, figures)
 
 
 def approx_numeric_quartiles(tables: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact counts and extremes, and quartiles whose rank is off by at most 1 / ``accuracy``, in a single scan."""
-    levels = ", ".join(map(str, QUARTILES.values()))
-    sketched = _per_number(tables, f"percentile_approx({{0}}, array({levels}), {accuracy}) AS quartiles")
-    quartiles = (f"quartiles[{position}] AS {name}" for position, name in enumerate(QUARTILES))
-    return sketched.selectExpr(*_COLUMN_ID.names, "n_values", "min_value", *quartiles, "max_value")
+
+    def figures(column: _Profiled) -> Expressions:
+        value = f"double({column.value})"
+        estimates = f"percentile_approx({value}, array{tuple(QUARTILES.values())}, {accuracy})"
+        return {
+            "n_values": f"count({value})",
+            "min_value": f"min({value})",
+            **{name: f"{estimates}[{position}]" for position, name in enumerate(QUARTILES)},
+            "max_value": f"max({value})",
+        }
+
+    return _describe(tables, T.NumericType, figures)
 
 
 def categorical_summary(tables: Tables) -> DataFrame:
     """Filled and distinct counts of every text column, and its most frequent value (the smallest on a tie)."""
-    columns, values = _stack_texts(tables)
-    summary = (
-        values.groupBy("column_id", "value")
-        .agg(F.expr("count(*) AS n"))
-        .groupBy("column_id")
-        .agg(*map(F.expr, ("sum(n) AS n_values", "count(*) AS n_distinct", "min(struct(-n AS rarity, value)) AS top")))
-    )
-    return columns.join(summary, "column_id", "left").selectExpr(
-        *_COLUMN_ID.names,
-        "coalesce(n_values, 0) AS n_values",
-        "coalesce(n_distinct, 0) AS n_distinct",
-        "top.value AS top_value",
-        "-top.rarity AS top_count",
-    )
+    columns = _columns_of(tables, T.StringType)
+    frequencies = _stack(tables, columns, STRING).groupBy("series", "value").agg(F.count("*").alias("n"))
+    top = "min(struct(-n AS rarity, value))"
+    figures = named(n_values="sum(n)", n_distinct="count(*)", top_value=f"{top}.value", top_count=f"-{top}.rarity")
+    return _by_column(columns, frequencies.groupBy("series").agg(*figures)).fillna(0, ["n_values", "n_distinct"])
 
 
 def approx_categorical_summary(tables: Tables) -> DataFrame:
@@ -109,36 +120,33 @@ def approx_categorical_summary(tables: Tables) -> DataFrame:
 
     ``top_value`` may be null where no value stands out.
     """
-    columns, values = _stack_texts(tables)
-    summary = values.groupBy("column_id").agg(
-        F.expr("count(*) AS n_values"),
+    columns = _columns_of(tables, T.StringType)
+    top = f"get(approx_top_k(value, 1, {FREQUENT_VALUES_TRACKED}), 0)"
+    figures = named(
+        n_values="count(*)",
         # The sketch skips empty text, but not its hash.
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS)).alias("approx_distinct"),
-        F.expr(f"get(approx_top_k(value, 1, {FREQUENT_VALUES_TRACKED}), 0) AS top"),
-    )
-    return columns.join(summary, "column_id", "left").selectExpr(
-        *_COLUMN_ID.names,
-        "coalesce(n_values, 0) AS n_values",
-        "coalesce(approx_distinct, 0) AS approx_distinct",
-        "top.item AS top_value",
-        "top.count AS approx_top_count",
+        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS}))",
+        top_value=f"{top}.item",
+        approx_top_count=f"{top}.count",
     )
+    summary = _stack(tables, columns, STRING).groupBy("series").agg(*figures)
+    return _by_column(columns, summary).fillna(0, ["n_values", "approx_distinct"])
 
 
 def value_counts(frame: DataFrame, column: str) -> DataFrame:
     """Rows per non-null value, ranked from the most frequent; ties go to the smaller value."""
-    counts = frame.where(F.isnotnull(column)).groupBy(column).agg(F.expr("count(*) AS n_rows"))
+    counts = frame.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
     return with_rank(counts, [F.desc("n_rows"), column]).select(column, "n_rows", "rank")
 
 
 def class_balance(frame: DataFrame, label: str) -> DataFrame:
     """Count and share of each value of a 0/1 label that occurs."""
-    classes = ", ".join(
-        f"struct({value} AS `{label}`, count_if(`{label}` = {value}) AS n_customers, "
-        f"try_divide(count_if(`{label}` = {value}), count(*)) AS share)"
-        for value in (0, 1)
-    )
-    return frame.selectExpr(f"inline(array({classes}))").where("n_customers > 0")
+
+    def figures(value: int) -> Expressions:
+        members = f"count_if({identifier(label)} = {value})"
+        return {label: value, "n_customers": members, "share": f"try_divide({members}, count(*))"}
+
+    return frame.select(inline_rows(map(figures, (0, 1)))).where("n_customers > 0")
 
 
 def preview(frame: DataFrame, order_by: Column | str, size: int = 5) -> DataFrame:
@@ -146,52 +154,39 @@ def preview(frame: DataFrame, order_by: Column | str, size: int = 5) -> DataFram
     return frame.orderBy(order_by).limit(size)
 
 
-def _per_column(
-    tables: Tables, kind: type, figures: Callable[[T.StructType, T.StructField], Iterable[str]]
-) -> DataFrame:
-    """One row of SQL aggregates for each column of type ``kind``, even where its table is empty."""
+def _columns_of(tables: Tables, kind: type) -> list[_Profiled]:
+    fields = [(table, field) for table in tables for field in tables[table].schema if isinstance(field.dataType, kind)]
+    return [_Profiled(series, table, field.name, nan_as_null(field)) for series, (table, field) in enumerate(fields)]
 
-    def describe(table: str, names: Sequence[str]) -> DataFrame:
-        schema = tables[table].schema
-        rows = ", ".join(
-            f"struct('{table}' AS table_name, '{name}' AS column_name, {', '.join(figures(schema, schema[name]))})"
-            for name in names
-        )
-        return tables[table].selectExpr(f"inline(array({rows}))")
 
-    return _union(describe(table, names) for table, names in _columns_of(tables, kind).items())
+def _describe(tables: Tables, kind: type, figures: Callable[[_Profiled], Expressions]) -> DataFrame:
+    """One row of aggregates for each column of type ``kind``, even where its table is empty."""
 
+    def row(column: _Profiled) -> Expressions:
+        return {"table_name": literal(column.table), "column_name": literal(column.name), **figures(column)}
 
-def _per_number(tables: Tables, *more_figures: str) -> DataFrame:
-    figures = ("count({0}) AS n_values", "min({0}) AS min_value", "max({0}) AS max_value", *more_figures)
-    return _per_column(
-        tables, T.NumericType, lambda _, field: [figure.format(f"double({_filled(field)})") for figure in figures]
-    )
+    return _row_per_column(tables, _columns_of(tables, kind), row)
+
+
+def _stack(tables: Tables, columns: Sequence[_Profiled], value_type: T.DataType) -> DataFrame:
+    """The filled values of all the columns as ``(series, value)`` rows."""
 
+    def row(column: _Profiled) -> Expressions:
+        return {"series": column.series, "value": f"CAST({column.value} AS {value_type.simpleString()})"}
 
-def _stack_texts(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """A numbered list of the text columns, and their non-null values as ``(column_id, value)`` rows."""
-    listed, stacks = [], []
-    for table, names in _columns_of(tables, T.StringType).items():
-        numbered = list(enumerate(names, start=len(listed)))
-        listed += [(table, name, number) for number, name in numbered]
-        pairs = ", ".join(f"struct({number} AS column_id, `{name}` AS value)" for number, name in numbered)
-        stacks.append(tables[table].selectExpr(f"inline(array({pairs}))"))
-    values = _union(stacks).where("value IS NOT NULL")
-    return small_frame(values.sparkSession, listed, declare(*_COLUMN_ID, column_id=INT)), values
+    return _row_per_column(tables, columns, row).where("value IS NOT NULL")
 
 
-def _columns_of(tables: Tables, kind: type) -> dict[str, list[str]]:
-    names = {
-        table: [field.name for field in frame.schema if isinstance(field.dataType, kind)]
-        for table, frame in tables.items()
-    }
-    return {table: columns for table, columns in names.items() if columns}
+def _row_per_column(tables: Tables, columns: Sequence[_Profiled], row: Callable[[_Profiled], Expressions]) -> DataFrame:
+    by_table = groupby(columns, key=lambda column: column.table)
+    return _union(tables[table].select(inline_rows(map(row, own_columns))) for table, own_columns in by_table)
 
 
-def _filled(field: T.StructField) -> str:
-    floating = isinstance(field.dataType, (T.DoubleType, T.FloatType))
-    return f"nanvl(`{field.name}`, NULL)" if floating else f"`{field.name}`"
+def _by_column(columns: Sequence[_Profiled], by_series: DataFrame) -> DataFrame:
+    """Name each series' table and column, and add a row of nulls for a column without values."""
+    names = [(column.table, column.name, column.series) for column in columns]
+    listed = small_frame(by_series.sparkSession, names, declare(*_COLUMN_ID, series=INT))
+    return listed.join(by_series, "series", "left").drop("series")
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import Expressions, inline_rows, literal
 from repeatlens.operators.cleaning import DELIVERED, parse_timestamps
 from repeatlens.operators.duplicates import COPIES, count_copies
 from repeatlens.operators.orders import OrderSkew, customer_orders
@@ -48,12 +50,16 @@ def _check_links(tables: Mapping[str, DataFrame], parent: str, key: str, childre
         "n_multiple": f"{key} IS NOT NULL AND {parent} > 1",
     }
 
-    def link(child: str) -> str:
-        rows = ", ".join(f"coalesce(sum(if({test}, {child}, 0)), 0) AS {name}" for name, test in outcomes.items())
-        unused = f"count_if({key} IS NOT NULL AND {parent} > 0 AND {child} = 0) AS n_unused_keys"
-        return f"struct('{child}' AS child_table, '{parent}' AS parent_table, '{key}' AS key_column, {rows}, {unused})"
+    def link(child: str) -> Expressions:
+        return {
+            "child_table": literal(child),
+            "parent_table": literal(parent),
+            "key_column": literal(key),
+            **{name: f"coalesce(sum(if({test}, {child}, 0)), 0)" for name, test in outcomes.items()},
+            "n_unused_keys": f"count_if({key} IS NOT NULL AND {parent} > 0 AND {child} = 0)",
+        }
 
-    return per_key.selectExpr(f"inline(array({', '.join(map(link, children))}))")
+    return per_key.select(inline_rows(map(link, children)))
 
 
 def cleaning_funnel(raw_orders: DataFrame, raw_customers: DataFrame, raw_reviews: DataFrame) -> DataFrame:
@@ -87,8 +93,8 @@ def cleaning_funnel(raw_orders: DataFrame, raw_customers: DataFrame, raw_reviews
     persons = customer_orders(raw_orders, raw_customers).select(CUSTOMER).dropna().distinct()
     weights = weights.unionByName(persons.selectExpr("1 AS customers"), allowMissingColumns=True)
     sizes = weights.selectExpr(*(f"coalesce(sum({step}), 0) AS {step}" for step in FUNNEL_STEPS))
-    steps = ", ".join(
-        f"struct({number} AS step_no, '{step}' AS step_name, {step} AS n_rows, {step} - {before} AS row_change)"
-        for number, (before, step) in enumerate(zip(("NULL", *FUNNEL_STEPS), FUNNEL_STEPS), start=1)
+    steps = (
+        {"step_no": number, "step_name": literal(step), "n_rows": step, "row_change": f"{step} - {before}"}
+        for number, (before, step) in enumerate(pairwise(("NULL", *FUNNEL_STEPS)), start=1)
     )
-    return sizes.selectExpr(f"inline(array({steps}))")
+    return sizes.select(inline_rows(steps))

@@ -15,6 +15,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import identifier, inline_rows, literal, named
+
+# The name or number that tells the values of one column from those of the others.
+Series = str | int
+
 # Doubles span about 2,100 octaves on each side of zero, which bounds the number of bands whatever the data.
 BANDS_PER_OCTAVE = 64
 SLICES_PER_BAND = 2048
@@ -29,13 +34,13 @@ class Band(NamedTuple):
     high: float
 
 
-def stack_numbers(frame: DataFrame, columns: Iterable[str], prefix: str = "", keep: Sequence[str] = ()) -> DataFrame:
+def stack_numbers(frame: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """The numbers in ``columns`` as ``(series, value)`` rows, without null and NaN, beside the ``keep`` columns.
 
-    A series is named by ``prefix`` and its column.
+    A series is named after its column.
     """
-    pairs = ", ".join(f"struct('{prefix}{name}' AS series, double(`{name}`) AS value)" for name in columns)
-    return frame.select(*keep, F.expr(f"inline(array({pairs}))")).where("value IS NOT NULL AND NOT isnan(value)")
+    pairs = inline_rows({"series": literal(name), "value": f"double({identifier(name)})"} for name in columns)
+    return frame.select(*keep, pairs).where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def exact_quantiles(frame: DataFrame, levels: Mapping[str, Sequence[float]]) -> dict[str, list[float | None]]:
@@ -48,7 +53,7 @@ def exact_median(frame: DataFrame, column: str) -> float | None:
     return exact_quantiles(frame, {column: [0.5]})[column][0]
 
 
-def series_quantiles(values: DataFrame, levels: Mapping[str, Sequence[float]]) -> dict[str, list[float | None]]:
+def series_quantiles(values: DataFrame, levels: Mapping[Series, Sequence[float]]) -> dict[Series, list[float | None]]:
     """Quantiles of stacked values; all series share the same scans.
 
     Quantile q of n values lies at position q * (n - 1), interpolated linearly. It is None for an empty series.
@@ -69,7 +74,7 @@ def series_quantiles(values: DataFrame, levels: Mapping[str, Sequence[float]]) -
     }
     found = _values_at(values, bands, neighbours)
 
-    def interpolate(series: str, position: Fraction) -> float:
+    def interpolate(series: Series, position: Fraction) -> float:
         below, above = found[series, math.floor(position)], found[series, math.ceil(position)]
         return below if below == above else below + (above - below) * float(position % 1)
 
@@ -79,7 +84,7 @@ def series_quantiles(values: DataFrame, levels: Mapping[str, Sequence[float]]) -
     }
 
 
-def value_bands(values: DataFrame) -> dict[str, list[Band]]:
+def value_bands(values: DataFrame) -> dict[Series, list[Band]]:
     """An ascending histogram of each non-empty series, in bands about one percent wide."""
     band = F.expr("signum(value)"), F.expr(f"floor(log2(abs(value)) * {BANDS_PER_OCTAVE})")
     counted = _count_bands(values.groupBy("series", *band), "series")
@@ -87,8 +92,8 @@ def value_bands(values: DataFrame) -> dict[str, list[Band]]:
 
 
 def _values_at(
-    values: DataFrame, bands: Mapping[str, list[Band]], wanted: set[tuple[str, int]]
-) -> dict[tuple[str, int], float]:
+    values: DataFrame, bands: Mapping[Series, list[Band]], wanted: set[tuple[Series, int]]
+) -> dict[tuple[Series, int], float]:
     found = {}
     while True:
         undecided = set()
@@ -105,23 +110,30 @@ def _values_at(
         bands = _slice_bands(values, sorted(undecided))
 
 
-def _slice_bands(values: DataFrame, parents: Sequence[tuple[str, Band]]) -> dict[str, list[Band]]:
-    cases = " ".join(
-        f"WHEN value >= {band.low!r}D AND value <= {band.high!r}D AND series = '{series}' "
-        f"THEN struct({number} AS parent, (value - {band.low!r}D) / {band.high - band.low!r}D AS offset)"
-        for number, (series, band) in enumerate(parents)
-    )
+def _slice_bands(values: DataFrame, parents: Sequence[tuple[Series, Band]]) -> dict[Series, list[Band]]:
+    """Count the values inside each of the given bands again, in ``SLICES_PER_BAND`` equally wide slices."""
+
+    def case(number: int, series: Series, band: Band) -> str:
+        name = literal(series) if isinstance(series, str) else series
+        offset = f"(value - {band.low!r}D) / {band.high - band.low!r}D"
+        return (
+            f"WHEN value >= {band.low!r}D AND value <= {band.high!r}D AND series = {name} "
+            f"THEN struct({number} AS parent, floor({offset} * {SLICES_PER_BAND}) AS slice)"
+        )
+
+    cases = " ".join(case(number, *parent) for number, parent in enumerate(parents))
     inside = values.selectExpr("value", f"CASE {cases} END AS place").where("place IS NOT NULL")
-    counted = _count_bands(inside.groupBy("place.parent", F.expr(f"floor(place.offset * {SLICES_PER_BAND})")), "parent")
+    counted = _count_bands(inside.groupBy("place.parent", "place.slice"), "parent")
     slices = defaultdict(list)
     for number, (series, band) in enumerate(parents):
         slices[series] += _in_order(counted[number], band.start)
     return slices
 
 
-def _count_bands(grouped: GroupedData, owner: str) -> dict[str | int, list[Row]]:
+def _count_bands(grouped: GroupedData, owner: str) -> dict[Series, list[Row]]:
+    """One row per band is collected, and the number of bands does not grow with the data."""
     counted = defaultdict(list)
-    for row in grouped.agg(*map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high"))).collect():
+    for row in grouped.agg(*named(size="count(*)", low="min(value)", high="max(value)")).collect():
         counted[row[owner]].append(row)
     return counted
 

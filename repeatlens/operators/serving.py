@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from repeatlens.functions.formatting import fixed, money, shortest, with_unit
 from repeatlens.functions.numbers import round_half_even
-from repeatlens.operators.messaging import TextWriter, with_email
+from repeatlens.operators.duplicates import distinct_rows
+from repeatlens.operators.messaging import TextWriter, with_safe_email
 from repeatlens.operators.skew import rows_for_keys, salted_left_join
 from repeatlens.schemas import CUSTOMER, PROBA
 
@@ -22,7 +23,7 @@ DISPLAY_HEADINGS = {
 
 def requests_for(requests: DataFrame, route: str) -> DataFrame:
     """The distinct requests on one route, as ``request_id`` and the id asked for. Works on streams too."""
-    return requests.where(F.col("route") == route).select("request_id", CUSTOMER).distinct()
+    return distinct_rows(requests.where(F.col("route") == route).select("request_id", CUSTOMER))
 
 
 def lookup_customers(scored: DataFrame, requests: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def lookup_customers(scored: DataFrame, requests: DataFrame) -> DataFrame:
 
 def emails_for_customers(scored: DataFrame, requests: DataFrame, writer: TextWriter | None = None) -> DataFrame:
     """Answer each request with an email, at risk or not. A customer is drafted once, however often asked for."""
-    drafts = with_email(rows_for_keys(scored, requests, CUSTOMER), writer)
+    drafts = with_safe_email(rows_for_keys(scored, requests, CUSTOMER), writer)
     return _respond(requests, drafts.select(CUSTOMER, "angle", "retention_email"))
 
 

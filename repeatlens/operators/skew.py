@@ -18,6 +18,7 @@ HotKeys = Mapping[str | float | None, int]
 ROWS_PER_PIECE_SETTING = "spark.repeatlens.skew.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 50_000
 MAX_HOT_KEYS = 500
+MAX_BROADCAST_KEYS = 1_000_000
 _SAMPLED_PER_PIECE = 50
 _TYPICAL_ROW_BYTES = 100
 
@@ -105,13 +106,31 @@ def piece_column(key: str) -> str:
 
 
 def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``wanted``.
+    """The rows of ``table`` whose key occurs in ``wanted``. Only ``wanted`` may have hot keys.
 
     When Spark finds the wanted keys few enough to broadcast, ``table`` is scanned but never shuffled.
     """
     return table.join(wanted.select(key).distinct(), key, "left_semi")
 
 
+class BatchFilter:
+    """Thins large tables out, without a shuffle, before they are joined to one stored ``batch``.
+
+    What is broadcast is eight bytes per row of the batch. A batch of more than ``MAX_BROADCAST_KEYS`` rows filters
+    nothing, and the join that follows sees the whole table.
+    """
+
+    def __init__(self, batch: DataFrame):
+        self._batch, self._is_small = batch, batch.count() <= MAX_BROADCAST_KEYS
+
+    def candidates(self, table: DataFrame, key: str) -> DataFrame:
+        """Every row of ``table`` whose key occurs in the batch, null included, and possibly others."""
+        if not self._is_small:
+            return table
+        hashes = self._batch.select(F.xxhash64(key).alias("_key_hash"))
+        return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

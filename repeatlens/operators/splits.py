@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import Expressions, identifier, inline_rows, literal
 from repeatlens.operators.lottery import part_number
 from repeatlens.schemas import CUSTOMER
 
@@ -56,14 +57,13 @@ def uniform_sample(frame: DataFrame, share: float, at_least: int, key: str = CUS
 
 def split_summary(frame: DataFrame, label: str) -> DataFrame:
     """Size and positive rate of both splits, and on the train row the weight that balances the classes."""
-    counts = frame.selectExpr(
-        *(
-            f"struct('{split}' AS split, count_if(split = '{split}') AS n_customers, "
-            f"count_if(split = '{split}' AND `{label}` = 1) AS n_positive) AS {split}"
-            for split in (TRAIN, TEST)
-        )
-    )
-    return counts.select(F.inline(F.array(TRAIN, TEST))).selectExpr(
+
+    def counts(split: str) -> Expressions:
+        member = f"split = {literal(split)}"
+        positive = f"{member} AND {identifier(label)} = 1"
+        return {"split": literal(split), "n_customers": f"count_if({member})", "n_positive": f"count_if({positive})"}
+
+    return frame.select(inline_rows(map(counts, (TRAIN, TEST)))).selectExpr(
         "*",
         "try_divide(n_positive, n_customers) AS positive_rate",
         f"CASE WHEN split = '{TRAIN}' THEN try_divide(n_customers - n_positive, n_positive) END AS positive_weight",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatlens.incremental.feature_store import FeatureStore
+from repeatlens.incremental.feature_store import MERGED_COLUMNS, FeatureStore
 from repeatlens.operators import cohorts, features, targeting
 from repeatlens.operators.orders import MASTER_INPUTS
 from repeatlens.plans import stages
@@ -48,7 +48,8 @@ def merge_feature_increment(
 
     ``merge_action`` says whether the increment inserted, updated or merely carried a customer.
     """
-    history, increment = features.split_history(materialize(load_master(spark, data_dir)), days)
+    master = materialize(load_master(spark, data_dir).select(*MERGED_COLUMNS))
+    history, increment = features.split_history(master, days)
     store = FeatureStore(spark, Workspace(spark, output_dir).path("feature_store"))
     store.merge(history)
     store.publish()

@@ -80,7 +80,7 @@ def model_written_emails(
     scored, model = load_explainable_scores(spark, data_dir)
     chosen = with_churn_reason(targeting.top_at_risk(scored, top_n), model)
     writer = writer or ChatModelWriter.from_settings(spark) or _no_chat_model
-    drafts = messaging.with_fallback(messaging.with_email(chosen, writer, CHAT_CONCURRENCY))
+    drafts = messaging.with_safe_email(chosen, writer, CHAT_CONCURRENCY)
     author = "if(error IS NULL, 'model', 'template') AS written_by"
     columns = CUSTOMER, VALUE_TARGET, PROBA, "churn_reason", "retention_email", author, "error", "prompt"
     return Workspace(spark, output_dir).write("model_written_emails", drafts.selectExpr(*columns))

@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.concurrency import run_together
 from repeatlens.functions.numbers import sum_money
 from repeatlens.models.boosting import BoostingSettings
 from repeatlens.models.ensemble import TreeEnsemble
@@ -116,11 +115,7 @@ class RetentionRun:
         return {
             "master_orders": lambda: stages.write_master(workspace, tables),
             "customer_features": lambda: stages.write_features(workspace, workspace.read("master_orders")),
-            "models": lambda: run_together(
-                workspace.spark,
-                lambda: stages.write_repeat_model(workspace, self.training),
-                lambda: stages.write_value_model(workspace, self.training),
-            ),
+            "models": lambda: stages.write_models(workspace, self.training),
             "churn_reasons": lambda: stages.write_reasons(workspace, self._classifier()),
             "scored_customers": lambda: stages.write_scored(workspace, self._classifier()),
             "retention_campaign": lambda: stages.write_campaign(

@@ -13,12 +13,12 @@ from repeatlens.models.scoring import with_probability
 from repeatlens.models.training import Training, train_classifier, train_regressor
 from repeatlens.operators import explanations, features, orders, profiling, targeting
 from repeatlens.operators.duplicates import RepeatTally
-from repeatlens.operators.messaging import TextWriter, with_email, with_fallback
+from repeatlens.operators.messaging import TextWriter, with_safe_email
 from repeatlens.operators.skew import rows_for_keys
 from repeatlens.plans.loading import load_master
 from repeatlens.schemas import CUSTOMER, RAW_TABLES
 from repeatlens.sources import csv_exports
-from repeatlens.sources.model_store import stored_model
+from repeatlens.sources.model_store import model_nodes, stored_model
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.workspace import Workspace
 
@@ -87,6 +87,15 @@ def write_value_model(workspace: Workspace, settings: BoostingSettings = DEFAULT
     return _keep(workspace, VALUE_MODEL, train_regressor(workspace.read("customer_features"), settings))
 
 
+def write_models(workspace: Workspace, settings: BoostingSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Train both models side by side, and also write them as a ``model_nodes`` table for later jobs to score with."""
+    classifier, regressor = run_together(
+        workspace.spark, lambda: write_repeat_model(workspace, settings), lambda: write_value_model(workspace, settings)
+    )
+    nodes = model_nodes(workspace.spark, {REPEAT_MODEL: classifier.model, VALUE_MODEL: regressor.model})
+    return workspace.write("model_nodes.parquet", nodes)
+
+
 def write_reasons(workspace: Workspace, model: TreeEnsemble) -> DataFrame:
     """Explain every customer of the written features in ``churn_reasons``, and report each input's importance."""
     table, importance = workspace.read("customer_features"), Observation()
@@ -117,7 +126,7 @@ def write_campaign(
     )
     explained = chosen.join(rows_for_keys(workspace.read("churn_reasons"), chosen, CUSTOMER), CUSTOMER, "left")
     outcome = Observation()
-    drafts = with_fallback(with_email(explained, writer)).observe(outcome, *map(F.expr, _DRAFT_FIGURES))
+    drafts = with_safe_email(explained, writer).observe(outcome, *map(F.expr, _DRAFT_FIGURES))
     campaign = workspace.write("retention_campaign", drafts.sortWithinPartitions("segment_rank"), "csv")
     workspace.report("retention_campaign", segment=[segment.asDict()], drafts=outcome.get)
     return campaign

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 STRING = T.StringType()
-BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()

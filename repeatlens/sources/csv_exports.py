@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repeatlens.functions.sql import named
+from repeatlens.operators.duplicates import distinct_rows
 from repeatlens.schemas import LONG, RAW_TABLES, STRING, declare
 from repeatlens.sources.csv_records import split_fields
 
@@ -35,7 +37,7 @@ _EXTRA_FIELDS = f"""CASE WHEN size(header) > size(expected) THEN nullif(to_json(
 
 def distinct_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each file once, however often it was delivered. Works on streams too."""
-    return deliveries.dropDuplicates(["file_id"])
+    return distinct_rows(deliveries, row_id="file_id")
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -75,14 +77,14 @@ def quarantine(checked: DataFrame) -> DataFrame:
 def file_accounts(checked: DataFrame) -> DataFrame:
     """For every file: its status, its accepted and rejected records, and the fields that ended up null."""
     unreadable = " ".join(f"WHEN '{name}' THEN {_unreadable_numbers(schema)}" for name, schema in RAW_TABLES.items())
-    figures = (
-        "if(bool_or(reason IS NOT NULL AND record IS NULL), 'rejected', 'loaded') AS status",
-        "count_if(accepted) AS n_accepted",
-        "count(record) AS n_rejected",
-        "sum(if(accepted, size(values) - size(array_remove(values, '')), 0)) AS n_empty",
-        f"sum(if(accepted, CASE table_name {unreadable} END, 0)) AS n_bad_numbers",
+    figures = named(
+        status="if(bool_or(reason IS NOT NULL AND record IS NULL), 'rejected', 'loaded')",
+        n_accepted="count_if(accepted)",
+        n_rejected="count(record)",
+        n_empty="sum(if(accepted, size(values) - size(array_remove(values, '')), 0))",
+        n_bad_numbers=f"sum(if(accepted, CASE table_name {unreadable} END, 0))",
     )
-    return checked.groupBy("file_id", "table_name").agg(*map(F.expr, figures))
+    return checked.groupBy("file_id", "table_name").agg(*figures)
 
 
 def _unreadable_numbers(schema: T.StructType) -> str:

@@ -21,8 +21,10 @@ _LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,csv.bz
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
 _FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 _BYTE_ORDER_MARK = "\\A\ufeff"
-# The file's folder is named for the table, or else the file's own name begins with the table's.
-_TABLE_IN_PATH = rf"/({'|'.join(RAW_TABLES)})[/._-][^/]*\z"
+# A file lies in a folder that is named for its table, or has the table's subject in its name: ``shop_orders_2024.csv``.
+_SUBJECTS = "|".join(name.removeprefix("raw_") for name in RAW_TABLES)
+_SUBJECT_OF_FOLDER = rf"/raw_({_SUBJECTS})/[^/]*\z"
+_SUBJECT_OF_FILE = rf"[/._-]({_SUBJECTS})[._-][^/]*\z"
 
 
 def split_fields(record: Column) -> Column:
@@ -84,7 +86,9 @@ def _records_from_lines(files: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def _with_table_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("table_name", F.nullif(F.regexp_extract("file_id", _TABLE_IN_PATH, 1), F.lit("")))
+    found = (F.regexp_extract("file_id", pattern, 1) for pattern in (_SUBJECT_OF_FOLDER, _SUBJECT_OF_FILE))
+    subject = F.coalesce(*(F.nullif(match, F.lit("")) for match in found))
+    return rows.withColumn("table_name", F.concat(F.lit("raw_"), subject))
 
 
 def _file_id(path: Column) -> Column:

@@ -1,5 +1,8 @@
 """Saved models. A model is a Parquet table of nodes plus the list of its inputs, so any engine can read it."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +21,7 @@ _INPUT_LIST = "_inputs.json"
 
 def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
     """Save ``model`` with its input list, replacing an earlier one."""
-    nodes = spark.createDataFrame(pa.Table.from_pandas(model.nodes, preserve_index=False), TREE_NODES)
-    write_stage(nodes, folder)
+    write_stage(_node_table(spark, model), folder)
     files.write_json(spark, files.child(folder, _INPUT_LIST), model.inputs)
 
 
@@ -31,6 +33,12 @@ def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
     return TreeEnsemble.from_nodes(files.read_json(spark, input_list), _fetch(read_stage(spark, folder, TREE_NODES)))
 
 
+def model_nodes(spark: SparkSession, models: Mapping[str, TreeEnsemble]) -> DataFrame:
+    """The named models as a ``model_nodes`` input table, from which :func:`stored_model` loads them."""
+    tables = (_node_table(spark, model).withColumn("model_name", F.lit(name)) for name, model in models.items())
+    return reduce(DataFrame.unionByName, tables)
+
+
 def stored_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
     """Load the model called ``name`` from the ``model_nodes`` input table.
 
@@ -43,6 +51,10 @@ def stored_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
     return TreeEnsemble.from_nodes((*usual, *sorted(set(nodes["feature"]) - {LEAF, *usual})), nodes)
 
 
+def _node_table(spark: SparkSession, model: TreeEnsemble) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(model.nodes[TREE_NODES.names], preserve_index=False), TREE_NODES)
+
+
 def _fetch(nodes: DataFrame) -> pd.DataFrame:
     """One row beyond the limit is enough for the model to be refused as too large."""
     return nodes.select(*TREE_NODES.names).limit(MAX_NODES + 1).toArrow().to_pandas()

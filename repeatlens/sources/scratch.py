@@ -37,14 +37,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), f"repeatlens-{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once for several readers, and cut its lineage.
 
     The rows go to a Parquet table in the shared folder, so they survive the loss of any executor and each reader
     scans only the columns it needs. The table is removed when the enclosing :func:`scratch_scope` or else the
-    application ends.
+    application ends. It is read in the session ``spark``, by default that of ``frame``.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
     path = files.child(scope, uuid.uuid4().hex) if scope else new_folder(spark, "step")
     frame.write.mode("errorifexists").parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repeatlens.schemas import INPUT_TABLES
 from repeatlens.sources import files
+from repeatlens.sources.scratch import materialize, scratch_scope
 
 # No row is ever too late, so there are no watermarks and state grows with the keys seen. It has to live on disk.
 _STATE_SETTINGS = {
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state for the progress report would cost a lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,7 +47,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        """Store the effect of one cached batch."""
+        """Store the effect of one batch. It may be scanned often, and scratch tables made here end with the call."""
 
     def follow(self, arrivals: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """:meth:`start` on the Parquet files that land in ``<arrivals>/<table>`` for each of the job's inputs."""
@@ -64,13 +67,10 @@ class StreamJob(ABC):
         return files.child(self.folder, name)
 
     def _hand_over(self, batch: DataFrame, number: int) -> None:
-        # Counting runs the stateful operators exactly once, even if the batch is then skipped or read many times.
-        batch.persist()
-        try:
-            if batch.count():
-                self.write_batch(batch, number)
-        finally:
-            batch.unpersist()
+        # Every use of ``batch`` would run the stateful operators again, and Spark's cache misses in self-joins.
+        # A stored copy also lets the job's own session plan the rest, with the adaptive execution that streams lack.
+        with scratch_scope(self.spark):
+            self.write_batch(materialize(batch, self.spark), number)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from repeatlens.schemas import CSV_FILES, declare
 from repeatlens.sources import csv_exports
 from repeatlens.sources.batch_tables import BatchTable
 from repeatlens.sources.csv_records import records_from_contents
+from repeatlens.sources.scratch import materialize
 from repeatlens.streaming.base import StreamJob
 
 _RECEIVED = declare(CSV_FILES["file_id"], CSV_FILES["table_name"], CSV_FILES["exported_at"])
@@ -30,13 +31,10 @@ class CsvIngestStream(StreamJob):
         return csv_exports.distinct_deliveries(deliveries)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        checked = csv_exports.check_records(records_from_contents(batch)).persist()
-        try:
-            additions = {name: csv_exports.typed_table(checked, name) for name in csv_exports.TYPED_TABLES}
-            additions |= {"quarantine": csv_exports.quarantine(checked), "received_files": batch}
-            map_together(batch.sparkSession, lambda name: self._tables[name].append(number, additions[name]), additions)
-        finally:
-            checked.unpersist()
+        checked = materialize(csv_exports.check_records(records_from_contents(batch)))
+        additions = {name: csv_exports.typed_table(checked, name) for name in csv_exports.TYPED_TABLES}
+        additions |= {"quarantine": csv_exports.quarantine(checked), "received_files": batch}
+        map_together(self.spark, lambda name: self._tables[name].append(number, additions[name]), additions)
 
     def read(self, name: str) -> DataFrame:
         """One of the six typed tables, ``quarantine`` or ``received_files``."""

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repeatlens.incremental.feature_store import FeatureStore
+from repeatlens.incremental.feature_store import MERGED_COLUMNS, FeatureStore
 from repeatlens.operators.cleaning import dated_orders, delivered_orders
+from repeatlens.operators.duplicates import distinct_rows
 from repeatlens.operators.orders import OrderDetails, order_totals, reconcile
 from repeatlens.schemas import CUSTOMER_FEATURES, MASTER_ORDERS, ORDER_TOTALS
 from repeatlens.sources.batch_tables import BatchTable, KeyedTable
+from repeatlens.sources.scratch import materialize
 from repeatlens.streaming.base import StreamJob
 
 
@@ -21,7 +23,7 @@ class MasterOrderStream(StreamJob):
         self._master = BatchTable(spark, self.path("master_orders"), MASTER_ORDERS)
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        return dated_orders(delivered_orders(raw_orders)).dropDuplicates()
+        return distinct_rows(dated_orders(delivered_orders(raw_orders)))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self._master.append(number, self._details.attach_to_batch(batch))
@@ -69,11 +71,7 @@ class CustomerFeatureStream(StreamJob):
         return dated_orders(delivered_orders(raw_orders))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        master_rows = self._details.attach_to_batch(batch.dropDuplicates()).persist()
-        try:
-            self._store.merge(master_rows)
-        finally:
-            master_rows.unpersist()
+        self._store.merge(materialize(self._details.attach_to_batch(batch).select(*MERGED_COLUMNS)))
 
     def read(self) -> DataFrame:
         """The features as of the latest batch."""

@@ -124,6 +124,22 @@ def test_a_file_names_its_table_by_folder_or_by_prefix(spark, tmp_path):
     )
 
 
+def test_an_exports_own_name_is_enough_to_find_its_table(spark, tmp_path):
+    tables = {
+        "shop_orders_2024.csv": "raw_orders",
+        "shop_order_items_2024.csv": "raw_order_items",
+        "shop_order_reviews_2024.csv": "raw_reviews",
+        "customers.csv": "raw_customers",
+        "raw_payments/for_orders_1.csv": "raw_payments",
+        "backorders.csv": None,
+    }
+    (tmp_path / "raw_payments").mkdir()
+    for name in tables:
+        (tmp_path / name).write_text("a,b")
+    records = records_from_folder(spark, str(tmp_path)).collect()
+    assert {row.file_id.removeprefix(f"file:{tmp_path}/"): row.table_name for row in records} == tables
+
+
 def test_a_folder_and_a_table_of_the_same_files_give_the_same_master_table(spark, messy_shop, tmp_path):
     load_csv_files(spark, messy_shop, str(tmp_path / "typed"))
     from_table = master_orders(spark, str(tmp_path / "typed"))

@@ -36,7 +36,7 @@ def test_the_email_follows_the_strongest_factor_and_its_sign(customers, writer):
     drafts = messaging.with_email(customers, writer).select("churn_reason", "angle", "retention_email", "error")
     expected = [(reason, angle, EMAIL_TEMPLATES[angle], None) for reason, angle in ANGLE_BY_REASON.items()]
     assert_same_rows(drafts, expected)
-    assert_same_rows(messaging.with_fallback(drafts), expected)
+    assert_same_rows(messaging.with_safe_email(customers, writer).select(*drafts.columns), expected)
 
 
 @pytest.mark.parametrize("angle", EMAIL_TEMPLATES)
@@ -59,8 +59,8 @@ def test_templates_are_short_and_give_nothing_away(angle):
     ],
 )
 def test_a_draft_that_breaks_a_rule_gives_way_to_the_template(customers, draft, error):
-    drafts = messaging.with_email(customers.where("tenure_days = 0"), lambda prompt: draft, concurrency=2)
-    sent = messaging.with_fallback(drafts).select("retention_email", "error")
+    drafts = messaging.with_safe_email(customers.where("tenure_days = 0"), lambda prompt: draft, concurrency=2)
+    sent = drafts.select("retention_email", "error")
     assert_same_rows(sent, [(EMAIL_TEMPLATES["apology"] if error else draft, error)])
 
 

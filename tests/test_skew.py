@@ -3,10 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from repeatlens.operators.skew import ROWS_PER_PIECE_SETTING, find_hot_keys, rows_for_keys, salted_left_join
+from repeatlens.operators.duplicates import distinct_rows
+from repeatlens.operators.skew import (
+    ROWS_PER_PIECE_SETTING,
+    BatchFilter,
+    find_hot_keys,
+    rows_for_keys,
+    salted_left_join,
+)
 from repeatlens.plans.cleaning.queries import master_orders
 from repeatlens.plans.loading import load_master
 from repeatlens.sources.workspace import Workspace
+from repeatlens.streaming.base import read_arrivals
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_result
 
@@ -60,6 +68,26 @@ def test_rows_for_keys_does_not_multiply(spark):
     assert_same_rows(rows_for_keys(spark.range(5), spark.range(9).selectExpr("id % 2 AS id"), "id"), [(0,), (1,)])
 
 
+def test_a_batch_filter_moves_no_rows_and_stands_aside_for_a_large_batch(spark, monkeypatch):
+    table, batch = keyed(spark, 6_000, "NULL", "a"), keyed(spark, 30, "NULL", "b")
+    candidates = BatchFilter(batch).candidates(table, "key")
+    assert_same_rows(candidates, table.where("key IS NULL OR a < 30"))
+    assert largest_task_share(candidates) < 0.12
+    monkeypatch.setattr("repeatlens.operators.skew.MAX_BROADCAST_KEYS", 29)
+    assert BatchFilter(batch).candidates(table, "key") is table
+
+
+def test_a_stream_merges_copies_before_they_are_shuffled(spark, tmp_path):
+    payments = shops.small_shop()["raw_payments"]
+    shops.write_table(tmp_path / "new" / "1.parquet", "raw_payments", [*payments, *[(None,)] * 5_000])
+    distinct = distinct_rows(read_arrivals(spark, str(tmp_path / "new"), "raw_payments"))
+    writer = distinct.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.start(str(tmp_path / "out"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(set(payments)) + 1
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_the_master_table_with_hot_keys_on_every_side(spark, messy_shop):
     assert_matches_sql(load_master(spark, messy_shop), defined_result(messy_shop, "master_orders"))
 

@@ -1,10 +1,12 @@
 """From raw rows to the campaign on a shop whose results were worked out by hand."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from repeatlens import cli
 from repeatlens.operators.features import customer_features
 from repeatlens.operators.messaging import EMAIL_TEMPLATES
 from repeatlens.plans.features import queries as features
@@ -75,6 +77,18 @@ def test_the_campaign_includes_the_customer_exactly_on_the_cutoff(finished):
     assert dict(emails.collect()) == {"u2": EMAIL_TEMPLATES["apology"], "u7": EMAIL_TEMPLATES["shipping_offer"]}
 
 
+def test_the_command_line_answers_from_the_finished_run(spark, finished, capsys, monkeypatch):
+    def answer(*command):
+        cli.main([*command, "--run", finished.folder])
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    assert [(row["customer_unique_id"], row["clv_target"]) for row in answer("at-risk")] == [("u2", 440), ("u7", 330)]
+    details = answer("customer", "u7", "nobody", "u1")
+    assert [(row["found"], row["clv_prediction"]) for row in details] == [(True, 330), (False, None), (True, 200.5)]
+    assert [row["retention_email"] for row in answer("customer", "u1", "--email")] == [EMAIL_TEMPLATES["general"]]
+
+
 def test_order_grain_counts_the_twice_reviewed_order_once(spark, small_shop):
     table = features.customer_features_order_grain(spark, small_shop).where("overstated_spend != 0")
     assert_same_rows(table.select("customer_unique_id", "monetary", "overstated_spend"), [("u2", 220.0, Decimal(220))])

@@ -23,6 +23,7 @@ from repeatlens.operators.metrics import ranking_metrics
 from repeatlens.plans.explanations.queries import explain_trained_model
 from repeatlens.plans.retention.queries import retention_full_run
 from repeatlens.plans.training import queries
+from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, database, defined_result, sample_tables
 from tests.trees import SlowModel
@@ -252,3 +253,10 @@ def test_the_full_run(outcome):
     assert set(rows.index[rows.retention_email.notna()]) == set(top.index)
     assert rows.drop(columns="retention_email").notna().all(axis=None)
     assert workspace.read_report("clv_model")["inputs"] == list(VALUE_INPUTS)
+
+
+def test_the_models_of_a_run_can_serve_as_the_stored_ones(spark, outcome):
+    rows, workspace = outcome(retention_full_run)
+    scored = with_probability(workspace.read("customer_features"), stored_model(spark, workspace.folder, "repeat"))
+    columns = ["customer_unique_id", "repeat_purchase_proba"]
+    assert_same_rows(scored.select(*columns), rows[columns].itertuples(index=False))
