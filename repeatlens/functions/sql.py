@@ -14,7 +14,7 @@ Expressions = Mapping[str, str | int]
 
 
 def identifier(name: str) -> str:
-    """A reference to the column ``name``, whatever characters it holds."""
+    """The column ``name`` as SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import identifier
 from repeatlens.operators.quantiles import Band, stack_numbers, value_bands
 
 MISSING_BIN = -1
@@ -21,27 +22,21 @@ def frequency_edges(frame: DataFrame, columns: Sequence[str], bins: int) -> dict
 
 def with_bins(frame: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each named column by how many of its ascending edges lie below the value; a gap gets ``MISSING_BIN``."""
-    # Bucketizer closes its buckets on the left and trees close theirs on the right, so everything is negated.
-    splits = {name: _mirrored_splits(cuts) for name, cuts in edges.items()}
-    divided = [name for name in edges if len(splits[name]) > 2]
-    rows = frame.withColumns({f"_mirrored_{name}": F.expr(f"nanvl(-double(`{name}`), NULL)") for name in edges})
-    if divided:
-        rows = Bucketizer(
-            splitsArray=[splits[name] for name in divided],
-            inputCols=[f"_mirrored_{name}" for name in divided],
-            outputCols=[f"_bucket_{name}" for name in divided],
-        ).transform(rows)
-    bins = {name: f"{len(splits[name]) - 2} - int(`_bucket_{name}`)" if name in divided else "0" for name in edges}
-    return rows.selectExpr(
-        *(
-            f"if(`_mirrored_{name}` IS NULL, {MISSING_BIN}, {bins[name]}) AS `{name}`" if name in bins else f"`{name}`"
-            for name in frame.columns
-        )
-    )
+    for name, cuts in edges.items():
+        frame = _with_bin(frame, name, [float(cut) for cut in cuts if math.isfinite(cut)])
+    return frame
 
 
-def _mirrored_splits(edges: Sequence[float]) -> list[float]:
-    return [-math.inf, *(-float(edge) for edge in reversed(edges) if math.isfinite(edge)), math.inf]
+def _with_bin(frame: DataFrame, name: str, edges: Sequence[float]) -> DataFrame:
+    # Bucketizer closes its buckets on the left and trees close theirs on the right, so everything is negated.
+    mirrored = frame.withColumn("_mirrored", F.expr(f"nanvl(-double({identifier(name)}), NULL)"))
+    if edges:
+        splits = [-math.inf, *(-edge for edge in reversed(edges)), math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="_mirrored", outputCol="_bucket").transform(mirrored)
+    else:
+        bucketed = mirrored.withColumn("_bucket", F.lit(0))
+    number = F.expr(f"if(_mirrored IS NULL, {MISSING_BIN}, {len(edges)} - int(_bucket))")
+    return bucketed.withColumn(name, number).drop("_mirrored", "_bucket")
 
 
 def _choose_edges(bands: Sequence[Band], bins: int) -> list[float]:

@@ -34,7 +34,7 @@ def fit_calibration(scored: DataFrame, log_odds: str, label: str) -> Calibration
     MLlib's logistic regression would return a curve even for separable classes, where none is best.
     ``scored`` should be a stored table.
     """
-    rows = scored.selectExpr(f"`{log_odds}` AS z", f"`{label}` AS y")
+    rows = scored.select(F.col(log_odds).alias("z"), F.col(label).alias("y"))
     overlap, rate, centre = rows.selectExpr(
         "min(z) FILTER (WHERE y = 1) < max(z) FILTER (WHERE y = 0) "
         "AND min(z) FILTER (WHERE y = 0) < max(z) FILTER (WHERE y = 1)",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repeatlens.functions.numbers import logistic
+from repeatlens.functions.sql import identifier, named
 from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.schemas import DOUBLE, PROBA, require_columns
 
@@ -75,7 +76,7 @@ def evaluate(
 def input_columns(frame: DataFrame, model: TreeEnsemble) -> list[Column]:
     """The model's inputs as doubles, in the model's order."""
     require_columns(frame, model.inputs, "the table to score")
-    return [F.expr(f"double(`{name}`) AS `{name}`") for name in model.inputs]
+    return named(**{name: f"double({identifier(name)})" for name in model.inputs})
 
 
 def row_blocks(columns: Sequence[pa.Array], size: int = ROWS_PER_BLOCK) -> Iterator[np.ndarray]:

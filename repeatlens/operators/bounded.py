@@ -1,4 +1,4 @@
-"""The two crossings between Spark and plain Python, both for data whose size does not follow the input's."""
+"""Keeping what comes together in one place small: collected summaries, local tables and merged sketches."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+MAX_SKETCHES = 4_096
+
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a summary that must be small. If it is not, fail rather than cut it short or run out of memory."""
@@ -20,3 +22,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     """A few rows as a local relation, which needs no job and no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def for_sketching(frame: DataFrame) -> DataFrame:
+    """The same rows in at most ``MAX_SKETCHES`` partitions, without a shuffle.
+
+    Each partition yields a sketch of up to a few hundred kilobytes, and a single task has to merge them all.
+    """
+    return frame.coalesce(MAX_SKETCHES)

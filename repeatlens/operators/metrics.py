@@ -11,6 +11,7 @@ from repeatlens.functions.numbers import ratio_or_zero, sum_money
 from repeatlens.functions.sql import Expressions, identifier, inline_rows, named
 from repeatlens.models.binning import with_bins
 from repeatlens.models.inputs import REPEAT_LABEL, VALUE_TARGET
+from repeatlens.operators.bounded import for_sketching
 from repeatlens.operators.ranking import with_rank, with_running_totals
 from repeatlens.schemas import CUSTOMER, PROBA
 
@@ -50,7 +51,8 @@ def approx_ranking_metrics(
     is within bins of about 1 / ``bins`` of the positives, however the scores are distributed.
     """
     levels = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(bins + 1))})")
-    quantiles = scored.where(F.col(label) == 1).agg(F.percentile_approx(score, levels, 10 * bins)).first()[0] or []
+    positives = for_sketching(scored.where(F.col(label) == 1))
+    quantiles = positives.agg(F.percentile_approx(score, levels, 10 * bins)).first()[0] or []
     edges = sorted({*quantiles, *(math.nextafter(value, -math.inf) for value in quantiles)})
     counts = _class_counts(with_bins(scored.select(label, score), {score: edges}), label, score, within=())
     # The window sees one row per bin.
@@ -133,6 +135,7 @@ def score_deciles(scored: DataFrame, label: str = REPEAT_LABEL, score: str = PRO
         F.avg(label).alias("repeat_rate"),
         sum_money(F.col(VALUE_TARGET)).alias("total_spend"),
     )
+    # The windows see ten rows.
     recall = F.expr("try_divide(sum(n_positive) OVER (ORDER BY decile), sum(n_positive) OVER ())")
     return deciles.withColumn("cumulative_recall", recall)
 

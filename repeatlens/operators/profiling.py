@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from repeatlens.functions.numbers import nan_as_null
 from repeatlens.functions.sql import Expressions, identifier, inline_rows, literal, named
-from repeatlens.operators.bounded import small_frame
+from repeatlens.operators.bounded import for_sketching, small_frame
 from repeatlens.operators.duplicates import COPIES, count_copies
 from repeatlens.operators.quantiles import series_quantiles
 from repeatlens.operators.ranking import with_rank
@@ -103,7 +103,7 @@ def approx_numeric_quartiles(tables: Tables, accuracy: int = QUANTILE_ACCURACY)
             "max_value": f"max({value})",
         }
 
-    return _describe(tables, T.NumericType, figures)
+    return _describe(_for_sketching(tables), T.NumericType, figures)
 
 
 def categorical_summary(tables: Tables) -> DataFrame:
@@ -129,7 +129,7 @@ def approx_categorical_summary(tables: Tables) -> DataFrame:
         top_value=f"{top}.item",
         approx_top_count=f"{top}.count",
     )
-    summary = _stack(tables, columns, STRING).groupBy("series").agg(*figures)
+    summary = _stack(_for_sketching(tables), columns, STRING).groupBy("series").agg(*figures)
     return _by_column(columns, summary).fillna(0, ["n_values", "approx_distinct"])
 
 
@@ -154,6 +154,10 @@ def preview(frame: DataFrame, order_by: Column | str, size: int = 5) -> DataFram
     return frame.orderBy(order_by).limit(size)
 
 
+def _for_sketching(tables: Tables) -> Tables:
+    return {name: for_sketching(frame) for name, frame in tables.items()}
+
+
 def _columns_of(tables: Tables, kind: type) -> list[_Profiled]:
     fields = [(table, field) for table in tables for field in tables[table].schema if isinstance(field.dataType, kind)]
     return [_Profiled(series, table, field.name, nan_as_null(field)) for series, (table, field) in enumerate(fields)]

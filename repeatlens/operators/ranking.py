@@ -48,6 +48,7 @@ def top_rows(frame: DataFrame, order_by: Sequence[Column | str], size: int, name
     if size < 0:
         raise ValueError(f"a list cannot have {size} rows")
     first = frame.orderBy(*order_by).limit(size)
+    # The window sees only the rows that were asked for.
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))
 
 

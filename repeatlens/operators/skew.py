@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repeatlens.functions.sql import identifier, named
+
 # For each hot key, the number of pieces into which its rows are divided.
 HotKeys = Mapping[str | float | None, int]
 
@@ -26,6 +28,7 @@ _TYPICAL_ROW_BYTES = 100
 def find_hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """The most frequent values of ``key`` that have more rows than one task should take, judged from a sample.
 
+    A hot key fills more than one piece, and more than a quarter of an average shuffle partition.
     The estimate only decides how the work is spread. A join returns the same rows whatever is found here.
     """
     return find_all_hot_keys((frame, key))[0]
@@ -44,11 +47,17 @@ def find_all_hot_keys(*searches: tuple[DataFrame, str]) -> list[HotKeys]:
     if all(_estimated_bytes(frame) <= rows_per_piece * _TYPICAL_ROW_BYTES for frame, _ in searches):
         return found
 
-    keys = (frame.selectExpr(f"{at} AS search", f"`{key}` AS value") for at, (frame, key) in enumerate(searches))
+    keys = (frame.select(*named(search=at, value=identifier(key))) for at, (frame, key) in enumerate(searches))
     sample = reduce(DataFrame.union, keys).sample(sampled_per_piece / rows_per_piece, seed=0)
-    frequent = sample.groupBy("search", "value").count().where(f"count > {sampled_per_piece}")
-    for search, value, count in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(searches)):
-        found[search][value] = min(max_pieces, math.ceil(count / sampled_per_piece))
+    by_key_and_overall = sample.groupingSets([("search", "value"), ("search",)], "search", "value")
+    counts = by_key_and_overall.agg(*named(n="count(*)", is_total="grouping(value) = 1"))
+    largest = counts.where(f"n > {sampled_per_piece}").orderBy(F.desc("is_total"), F.desc("n"))
+    totals = {}
+    for search, value, n, is_total in largest.take((1 + MAX_HOT_KEYS) * len(searches)):
+        if is_total:
+            totals[search] = n
+        elif n * max_pieces > totals[search]:
+            found[search][value] = min(max_pieces, math.ceil(n / sampled_per_piece))
     return found
 
 

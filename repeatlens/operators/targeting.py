@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from repeatlens.functions.numbers import sum_money
 from repeatlens.models.inputs import REPEAT_LABEL, VALUE_TARGET
+from repeatlens.operators.bounded import for_sketching
 from repeatlens.operators.quantiles import exact_quantiles
 from repeatlens.operators.ranking import top_rows, with_rank
 from repeatlens.schemas import CUSTOMER, PROBA
@@ -48,7 +49,7 @@ def estimated_cutoffs(
 ) -> Cutoffs:
     """Cut-offs from a single scan, each within 0.01 percent of the customers of the exact one."""
     estimates = F.percentile_approx(VALUE_TARGET, value_quantile), F.percentile_approx(PROBA, proba_quantile)
-    return Cutoffs(*scored.agg(*estimates).first())
+    return Cutoffs(*for_sketching(scored).agg(*estimates).first())
 
 
 def risk_thresholds(scored: DataFrame, cutoffs: Cutoffs | None = None) -> DataFrame:

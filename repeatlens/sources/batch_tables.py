@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from repeatlens.functions.sql import identifier, named
 from repeatlens.operators.bounded import small_frame
 from repeatlens.schemas import BOOLEAN, LONG, declare
 from repeatlens.sources import files
@@ -40,8 +41,8 @@ class BatchTable:
 
     def replace(self, number: int, rows: DataFrame) -> None:
         """Write a batch in place of whatever has its number."""
-        typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema)
-        write_stage(rows.selectExpr(*typed), self._path(number))
+        typed = {f.name: f"CAST({identifier(f.name)} AS {f.dataType.simpleString()})" for f in self.schema}
+        write_stage(rows.select(*named(**typed)), self._path(number))
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all whole ones."""

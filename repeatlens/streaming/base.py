@@ -1,5 +1,6 @@
 """What the streaming jobs share: their source, their start and their exactly-once hand-over of batches."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ _STATE_SETTINGS = {
     # Counting the rows in the state for the progress report would cost a lookup per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_START_LOCK = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,7 +61,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep running with a batch ``every`` interval (``"1 minute"``)."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _session_defaults(self.spark, _STATE_SETTINGS):
+        with _START_LOCK, _session_defaults(self.spark, _STATE_SETTINGS):
             return writer.foreachBatch(self._hand_over).start(checkpointLocation=self.path("progress"))
 
     def path(self, name: str) -> str:

@@ -40,6 +40,13 @@ def test_only_hot_keys_are_found(spark):
     assert find_hot_keys(keyed(spark, 30, "'hot'", "a"), "key") == {}
 
 
+def test_a_key_is_hot_only_if_it_would_unbalance_the_partitions(spark, configure):
+    one_percent = spark.range(10_000).selectExpr("if(id % 100 = 0, NULL, string(id)) AS key")
+    assert find_hot_keys(one_percent, "key") == {}
+    configure("spark.sql.shuffle.partitions", "32")
+    assert find_hot_keys(one_percent, "key") == {None: 5}
+
+
 @pytest.mark.parametrize(
     ("left_key", "right_key"), [("'1'", "'2'"), ("'1'", "'1'"), ("NULL", "NULL"), ("'unmatched'", "'unused'")]
 )
