@@ -1,7 +1,10 @@
 """Whole jobs, from stored inputs to a result.
 
-``stages`` and ``runs`` make up the staged run. Each subpackage holds the queries of one subject: functions of
-``(spark, data_dir)`` that start from the input tables in ``data_dir``. A query that writes also takes ``output_dir``,
-and without one uses a new folder under ``spark.checkpoint.dir``. The ``.sql`` file beside a query states the same
-result in plain DuckDB SQL, and the tests hold the two against each other.
+``stages`` and ``runs`` make up the staged run, ``answers`` reads a finished one, and ``streams`` sets up the streaming
+jobs.
+
+Each subpackage holds the queries of one subject: functions of ``(spark, data_dir)`` that start from the input tables
+in ``data_dir``. A query that writes also takes ``output_dir``, and without one uses a new folder under
+``spark.checkpoint.dir``. The ``.sql`` file beside a query states the same result in plain DuckDB SQL, and the tests
+hold the two against each other.
 """
