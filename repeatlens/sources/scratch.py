@@ -37,6 +37,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(shared_folder(spark), f"repeatlens-{purpose}-{uuid.uuid4().hex}")
 
 
+def step_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, removed when the enclosing :func:`scratch_scope` or the application ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    if not scope:
+        scope = new_folder(spark, "step")
+        file_system, location = files.locate(spark, scope)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return files.child(scope, uuid.uuid4().hex)
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once for several readers, and cut its lineage.
 
@@ -45,12 +56,8 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     application ends. It is read in the session ``spark``, by default that of ``frame``.
     """
     spark = spark or frame.sparkSession
-    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
-    path = files.child(scope, uuid.uuid4().hex) if scope else new_folder(spark, "step")
+    path = step_folder(spark)
     frame.write.mode("errorifexists").parquet(path)
-    if not scope:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 
