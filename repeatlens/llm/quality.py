@@ -6,6 +6,7 @@ the ids alone, so the model is the same on any cluster. Scoring is a sparse dot
 """
 
 import math
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,16 +22,13 @@ from pyspark.sql import functions as F
 
 from repeatlens.llm.support.batches import offsets_of, runs, slices, task_udf
 from repeatlens.llm.support.documents import whole_text
-from repeatlens.llm.support.words import cut, raw_bytes
+from repeatlens.llm.support.words import byte_table, cut, raw_bytes
 from repeatlens.sources.scratch import materialize
 
 KEEP_FROM = 0.7
 
-_SPACE, _WORD, _SIGN = range(3)
-_BYTE_KINDS = np.array(
-    [_SPACE if bytes([n]).isspace() else _WORD if n > 0x7F or bytes([n]).isalnum() else _SIGN for n in range(256)],
-    np.uint8,
-)
+_WORD, _SPACE, _SIGN = range(3)
+_BYTE_KINDS = byte_table({_SPACE: string.whitespace, _SIGN: string.punctuation})
 # Stands for a word that repeats the word before it. Hashes of real words are smaller.
 _DITTO = 1 << 32
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -140,7 +138,7 @@ def fit_quality_model(
 def hashed_ngrams(texts: pa.Array, settings: QualitySettings) -> SparseRows:
     """How often each hashed n-gram occurs in each text, scaled to a length of just under 1.
 
-    A word is a run of letters and digits, in lower case, or a run of other ASCII signs. All words that repeat the
+    A word is a run of letters and digits, in lower case, or a run of ASCII punctuation. All words that repeat the
     word before them count as one ditto mark, so that stuttering is recognised in words that training never saw.
     """
     data, offsets = raw_bytes(texts)

@@ -6,7 +6,6 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``p
 
 import hashlib
 import os
-import zlib
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -63,8 +62,8 @@ def token_file_checksums(
     folder = output_dir or step_folder(spark)
     encoder = token_files.library_encoder(_vocabulary("word_bpe_49k.json", tokenizer_dir), by_word=True)
     token_files.write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT_ID)
-    stored = token_files.read_token_files(spark, folder)
-    return stored.select("doc_id", "start", _n_tokens(), _of_id_bytes(zlib.crc32, "long").alias("ids_crc32"))
+    stored = token_files.read_token_files(spark, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

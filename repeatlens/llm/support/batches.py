@@ -1,5 +1,6 @@
 """Working through a task's Arrow batches in pieces of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 
 
 def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
     """The rows in order, in views of at most ``max_bytes``. A larger row comes whole, in a view of its own."""
     if len(rows) > 1 and rows.nbytes > max_bytes:
-        yield from slices(rows[: len(rows) // 2], max_bytes)
-        yield from slices(rows[len(rows) // 2 :], max_bytes)
+        step = math.ceil(len(rows) / math.ceil(rows.nbytes / max_bytes))
+        for start in range(0, len(rows), step):
+            yield from slices(rows.slice(start, step), max_bytes)
     elif len(rows):
         yield rows
 

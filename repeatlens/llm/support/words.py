@@ -1,9 +1,10 @@
 """Cutting whole batches of text into words without copying, and doing costly work once per distinct word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from repeatlens.llm.support.batches import from_lists, to_lists
 
@@ -14,6 +15,14 @@ WIDE_SPACES = "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x20
 _WIDE_SPACE_CODES = [int.from_bytes(space.encode()) for space in WIDE_SPACES]
 
 
+def byte_table(kinds: Mapping[int, str]) -> np.ndarray:
+    """For each byte, the kind whose ASCII characters include it, or else 0."""
+    table = np.zeros(256, np.uint8)
+    for kind, characters in kinds.items():
+        table[list(characters.encode("ascii"))] = kind
+    return table
+
+
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binary values without nulls, end to end, and the offsets between the values."""
     strings = strings.cast(pa.binary())
@@ -60,6 +69,12 @@ def join_lists(per_piece: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     return to_lists(values, starts[offsets])
 
 
+def packed_ids(id_lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list as little-endian unsigned 32-bit integers, which is how a trainer reads ids."""
+    ids, offsets = from_lists(id_lists)
+    return from_raw_bytes(ids.astype("<u4"), 4 * offsets, pa.binary())
+
+
 class WordMemo:
     """Applies ``compute`` to the words that a task has not met yet, and repeats its answers for the others.
 
@@ -73,12 +88,17 @@ class WordMemo:
     def __call__(self, words: pa.StringArray) -> pa.Array:
         if self._words.nbytes + self._answers.nbytes > self._max_bytes:
             self._forget()
-        # A dictionary numbers values as it meets them, so the known words keep their numbers.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._answers = pa.concat_arrays([self._answers, self._compute(self._words[known:])])
-        return self._answers.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        # The many known words are looked up among the few present ones, so that only those need a hash table.
+        found_as = pc.index_in(self._words, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[found_as.drop_null().to_numpy()] = np.flatnonzero(found_as.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        fresh = numbered.dictionary.take(unknown)
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._answers = pa.concat_arrays([self._answers, self._compute(fresh)])
+        return self._answers.take(places).take(numbered.indices)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())

@@ -16,8 +16,10 @@ name of its own, and only attempts that Spark commits reach the manifest, so a l
 """
 
 import os
+import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -32,7 +34,7 @@ from tokenizers import Tokenizer
 from repeatlens.llm.simple8b import pack, unpack
 from repeatlens.llm.support.batches import from_lists, offsets_of, runs, slices, to_lists
 from repeatlens.llm.support.documents import whole_text
-from repeatlens.llm.support.words import WordMemo, join_lists, spaced_words
+from repeatlens.llm.support.words import WordMemo, byte_table, cut, join_lists, packed_ids, raw_bytes
 from repeatlens.operators.ranking import with_running_totals
 from repeatlens.sources import files
 from repeatlens.sources.scratch import materialize
@@ -41,9 +43,12 @@ MAGIC = b"S8BTOK01"
 SHARD_TEXT_BYTES = 128 << 20
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "shard int, file string, n_documents long, n_tokens long, start long"
-_IDS_PER_READ = 1 << 21
-_STRINGS_PER_CALL = 256
-_DIVIDER = " \x00"
+_IDS_PER_READ = 1 << 20
+_BYTES_PER_CALL = 1 << 16
+_WORDS_PER_LINE = 32
+_DIVIDER = " \x00 "
+_SPACE, _LETTER, _SIGN = range(1, 4)
+_BYTE_KINDS = byte_table({_SPACE: string.whitespace, _LETTER: string.ascii_letters, _SIGN: string.punctuation})
 
 # Called once per task; what it returns turns an array of texts into an array of lists of ids.
 EncoderFactory = Callable[[], Callable[[pa.Array], pa.ListArray]]
@@ -92,10 +97,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_MANIFEST_SCHEMA).parquet(files.child(folder, _MANIFEST))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids before the document in the whole corpus) and ``token_ids``.
 
-    Each shard is one task, which decodes a few million ids at a time.
+    The ids are a list, or if ``packed`` little-endian unsigned 32-bit integers in one binary value. Each shard is one
+    task, which decodes about a million ids at a time.
     """
     uri, manifest = _uri(spark, folder), read_manifest(spark, folder)
 
@@ -103,10 +109,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         file_system, path = FileSystem.from_uri(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with file_system.open_input_file(f"{path}/{entry['file']}") as source:
-                yield from TokenShard(source).documents(entry["start"])
+                for rows in TokenShard(source).documents(entry["start"]):
+                    yield rows.set_column(2, "token_ids", packed_ids(rows["token_ids"])) if packed else rows
 
     n_shards = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
-    return manifest.repartitionById(n_shards, "shard").mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    schema = f"doc_id long, start long, token_ids {'binary' if packed else 'array<int>'}"
+    return manifest.repartitionById(n_shards, "shard").mapInArrow(read, schema)
 
 
 class TokenShard:
@@ -155,8 +163,8 @@ class TokenShard:
 def library_encoder(tokenizer_file: str, by_word: bool = False) -> EncoderFactory:
     """Encode with a file of the ``tokenizers`` library, adding no special tokens. Executors need no copy of the file.
 
-    Pass ``by_word`` if the tokenizer treats each word with the white space before it on its own, as byte-level and
-    word-level BPE do. A task then encodes each distinct word once, which gives the same ids several times faster.
+    Pass ``by_word`` if the tokenizer drops white space and parts letters from the signs after them, as word-level BPE
+    does. A task then encodes each distinct word once, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -164,45 +172,47 @@ def library_encoder(tokenizer_file: str, by_word: bool = False) -> EncoderFactor
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
-        if not by_word:
-            return lambda texts: _in_calls(_encode_each, tokenizer, texts)
-        memo = WordMemo(lambda words: _encode_words(tokenizer, words))
+        return _word_encoder(tokenizer) if by_word else partial(_in_calls, _encode_each, tokenizer)
 
-        def encode(texts: pa.Array) -> pa.ListArray:
-            words, offsets = spaced_words(texts)
-            return join_lists(memo(words), offsets)
+    return start_task
 
-        return encode
 
-    return start_task
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    memo = WordMemo(partial(_in_calls, _encode_together, tokenizer))
+    ignores_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
 
+    def encode(texts: pa.Array) -> pa.ListArray:
+        data, offsets = raw_bytes(texts)
+        kinds = _BYTE_KINDS[data]
+        ends_word = (kinds[1:] == _SPACE) | ((kinds[1:] == _SIGN) & (kinds[:-1] == _LETTER))
+        pieces, offsets = cut(data, offsets, ends_word)
+        numbered = pieces.dictionary_encode()
+        words = pc.ascii_ltrim_whitespace(numbered.dictionary)
+        if ignores_case:
+            words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        return join_lists(memo(words).take(numbered.indices), offsets)
 
-def _encode_words(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
-    """Only a word that starts with a space can follow a divider without running into it."""
-    is_spaced = pc.starts_with(words, " ").to_numpy(zero_copy_only=False)
-    bare, spaced = np.flatnonzero(~is_spaced), np.flatnonzero(is_spaced)
-    one_by_one = _in_calls(_encode_each, tokenizer, words.take(bare))
-    together = _in_calls(_encode_together, tokenizer, words.take(spaced))
-    return pa.concat_arrays([one_by_one, together]).take(np.argsort(np.concatenate([bare, spaced])))
+    return encode
 
 
 def _in_calls(encode: Callable, tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
-    calls = [encode(tokenizer, some) for some in batched(strings.to_pylist(), _STRINGS_PER_CALL)]
+    calls = [encode(tokenizer, some.to_numpy(zero_copy_only=False)) for some in slices(strings, _BYTES_PER_CALL)]
     return pa.chunked_array(calls, pa.list_(pa.int32())).combine_chunks()
 
 
-def _encode_each(tokenizer: Tokenizer, strings: tuple[str, ...]) -> pa.ListArray:
+def _encode_each(tokenizer: Tokenizer, strings: Sequence[str]) -> pa.ListArray:
     encodings = tokenizer.encode_batch_fast(list(strings), add_special_tokens=False)
     return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
 
-def _encode_together(tokenizer: Tokenizer, words: tuple[str, ...]) -> pa.ListArray:
-    """Encode the words as one text, which costs the library far less, and part the ids again at a divider.
+def _encode_together(tokenizer: Tokenizer, words: Sequence[str]) -> pa.ListArray:
+    """Encode the words as lines of text, which costs the library less, and part the ids again at a divider.
 
     If the divider is not one id that occurs nowhere else, the words are encoded one by one after all.
     """
-    ids, (_, divider_length, _) = from_lists(_encode_each(tokenizer, (_DIVIDER, _DIVIDER.join(words) + _DIVIDER)))
-    dividers = np.flatnonzero(ids == ids[0]) if divider_length == 1 else ()
+    lines = [_DIVIDER.join([*line, ""]) for line in batched(words, _WORDS_PER_LINE)]
+    ids, offsets = from_lists(_encode_each(tokenizer, [_DIVIDER, *lines]))
+    dividers = np.flatnonzero(ids == ids[0]) if offsets[1] == 1 else ()
     if len(dividers) != len(words) + 1:
         return _encode_each(tokenizer, words)
     return to_lists(np.delete(ids, dividers), dividers - np.arange(len(dividers)))

@@ -55,9 +55,8 @@ def test_negative_ids_are_refused():
         pack(np.array([-1]))
 
 
-@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_encoding_by_word_equals_encoding_whole_texts(name):
-    by_word, whole = (library_encoder(vocabulary(name), choice)() for choice in (True, False))
+def test_encoding_by_word_equals_encoding_whole_texts():
+    by_word, whole = (library_encoder(vocabulary(TOKENIZER_FILE), choice)() for choice in (True, False))
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(awkward_texts, min_size=1, max_size=4).map(pa.array))

@@ -78,5 +78,5 @@ def test_the_longest_listed_rule_comes_before_mined_ones(spark):
     ]
     pages = with_clashes(table(spark, [(None, row[0]) for row in expected], "page_id long, url string"))
     judged = judge_urls(pages, CURATED_URLS, [MinedRule(("path:casino",), BLOCK, 5, 1.0)])
-    assert [tuple(row) for row in judged.select("url", "host", "path", "rule", "verdict", "mined_rule").collect()] == expected
+    assert judged.select("url", "host", "path", "rule", "verdict", "mined_rule").collect() == expected
     assert "Exchange" not in plan_of(judged)
