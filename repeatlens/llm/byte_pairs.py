@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.llm.support.batches import offsets_of, slices, task_udf, to_lists
-from repeatlens.llm.support.documents import whole_text
-from repeatlens.llm.support.words import WordMemo, from_raw_bytes, join_lists, raw_bytes, spaced_words
+from repeatlens.llm.support.documents import unused_name, whole_text
+from repeatlens.llm.support.words import WordMemo, from_raw_bytes, join_lists, packed_ids, raw_bytes, spaced_words
 
 # Contractions, and runs of letters, digits, other signs or white space: the split that GPT-2 vocabularies expect.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +48,26 @@ def with_decoded_bytes(encoded: DataFrame, codec: "BytePairCodec") -> DataFrame:
     return encoded.withColumn("decoded", task_udf(lambda: codec.decode, "binary")(F.col("token_ids")))
 
 
+def with_round_trip(documents: DataFrame, codec: "BytePairCodec") -> DataFrame:
+    """:func:`with_token_ids` and :func:`with_decoded_bytes` in one pass, which needs one Python worker per task.
+
+    Here ``token_ids`` are packed into a binary value, as little-endian unsigned 32-bit integers.
+    """
+
+    def start_task() -> Callable[[pa.Array], pa.StructArray]:
+        encode = codec.new_encoder()
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([packed_ids(ids), codec.decode(ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    both = unused_name(documents, "both")
+    coded = documents.withColumn(both, task_udf(start_task, "token_ids binary, decoded binary")(whole_text()))
+    return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
+
+
 class RankTrees:
     """One segment tree per row of ``ranks``, whose length is a power of two.
 

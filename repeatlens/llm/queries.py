@@ -4,22 +4,15 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``p
 ``embeddings`` (vec_id, embedding). Vocabularies are read from ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
 """
 
-import hashlib
 import os
-from collections.abc import Callable
-from itertools import pairwise
 from pathlib import Path
-from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatlens.llm import byte_pairs, exact_dedup, neighbours, packing, quality, simhash, token_files, url_filter
 from repeatlens.llm.identifiers import KINDS
 from repeatlens.llm.sanitising import sanitise
-from repeatlens.llm.support.batches import from_lists, task_udf
 from repeatlens.llm.token_counts import UnigramModel, read_piece_scores, with_token_count
 from repeatlens.llm.url_filter import ALLOW, BLOCK, ListedRule
 from repeatlens.sources.scratch import step_folder
@@ -106,12 +99,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; give its length and the digests of both."""
     codec = byte_pairs.BytePairCodec.from_rank_file(_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = byte_pairs.with_token_ids(read_corpus_table(spark, data_dir, "documents"), codec)
-    return byte_pairs.with_decoded_bytes(encoded, codec).select(
+    return byte_pairs.with_round_trip(read_corpus_table(spark, data_dir, "documents"), codec).selectExpr(
         "doc_id",
-        _n_tokens(),
-        _of_id_bytes(lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -157,18 +149,3 @@ def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
 
 def _unigram_model(tokenizer_dir: str | None) -> UnigramModel:
     return UnigramModel(read_piece_scores(_vocabulary("piece_bpe_32k.model", tokenizer_dir)))
-
-
-def _n_tokens() -> Column:
-    return F.size("token_ids").cast("long").alias("n_tokens")
-
-
-def _of_id_bytes(digest: Callable[[np.ndarray], Any], returns: str) -> Column:
-    """A digest of each row's ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def compute(id_lists: pa.ListArray) -> pa.Array:
-        ids, offsets = from_lists(id_lists)
-        ids = ids.astype("<u4")
-        return pa.array([digest(ids[start:end]) for start, end in pairwise(offsets.tolist())])
-
-    return task_udf(lambda: compute, returns)(F.col("token_ids"))
