@@ -20,6 +20,7 @@ from repeatlens.schemas import CUSTOMER, RAW_TABLES
 from repeatlens.sources import csv_exports
 from repeatlens.sources.model_store import model_nodes, stored_model
 from repeatlens.sources.scratch import materialize
+from repeatlens.sources.tables import read_table
 from repeatlens.sources.workspace import Workspace
 
 _DRAFT_FIGURES = ("count(*) AS n_drafted", "count(error) AS n_replaced_by_template", "min(error) AS example_error")
@@ -30,7 +31,7 @@ def load_exports(workspace: Workspace, records: DataFrame) -> tuple[dict[str, Da
 
     The tables are laid out like an input folder, so the workspace can serve as ``data_dir`` for any other job.
     """
-    checked = materialize(csv_exports.check_records(records))
+    checked = materialize(csv_exports.check_records(records), partition_by=csv_exports.CHECKED_PARTITIONS)
     outputs = {f"{name}.parquet": csv_exports.typed_table(checked, name) for name in RAW_TABLES}
     outputs |= {"quarantine": csv_exports.quarantine(checked), "file_accounts": csv_exports.file_accounts(checked)}
     *typed, _, accounts = map_together(workspace.spark, lambda output: workspace.write(*output), outputs.items())
@@ -96,6 +97,14 @@ def write_models(workspace: Workspace, settings: BoostingSettings = DEFAULT_SETT
     return workspace.write("model_nodes.parquet", nodes)
 
 
+def keep_stored_models(workspace: Workspace, data_dir: str) -> None:
+    """Save the stored classifier and regressor among the inputs with the run, so that its folder is enough later."""
+    nodes = read_table(workspace.spark, data_dir, "model_nodes")
+    for name in (REPEAT_MODEL, VALUE_MODEL):
+        if not nodes.where(F.col("model_name") == name).isEmpty():
+            workspace.save_model(name, stored_model(workspace.spark, data_dir, name))
+
+
 def write_reasons(workspace: Workspace, model: TreeEnsemble) -> DataFrame:
     """Explain every customer of the written features in ``churn_reasons``, and report each input's importance."""
     table, importance = workspace.read("customer_features"), Observation()

@@ -7,19 +7,22 @@ from pyspark.sql import types as T
 from repeatlens.functions.sql import named
 from repeatlens.operators.duplicates import distinct_rows
 from repeatlens.schemas import LONG, RAW_TABLES, STRING, declare
-from repeatlens.sources.csv_records import split_fields
+from repeatlens.sources.csv_records import CSV_NAME, split_fields
 
 # Columns beyond a table's own are kept as one JSON object of their non-empty fields, sorted by name.
 TYPED_TABLES = {name: declare(*schema, extra_columns=STRING) for name, schema in RAW_TABLES.items()}
 QUARANTINE = declare(file_id=LONG, table_name=STRING, reason=STRING, record=STRING)
+# Stored in these partitions, the checked records are read once in all by the typed tables and the quarantine.
+CHECKED_PARTITIONS = ("table_name", "accepted")
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _COLUMN_LISTS = ", ".join(f"'{name}', array{tuple(schema.names)}" for name, schema in RAW_TABLES.items())
 _FIELD_NAMED = "fields[int(array_position(header, name)) - 1]"
 # Most headers are exactly as expected, and testing for that first spares their records the work of matching names.
-_FILE_PROBLEM = """CASE
+_FILE_PROBLEM = f"""CASE
     WHEN header = expected THEN NULL
+    WHEN table_name IS NULL AND NOT string(file_id) RLIKE r'{CSV_NAME}' THEN 'not a CSV file'
     WHEN expected IS NULL THEN 'unknown table'
     WHEN header IS NULL THEN 'no header'
     WHEN size(array_except(expected, header)) > 0
@@ -71,7 +74,7 @@ def typed_table(checked: DataFrame, name: str, with_file_id: bool = False) -> Da
 
 def quarantine(checked: DataFrame) -> DataFrame:
     """The rejected records with their text, and one row with a null ``record`` for each rejected file."""
-    return checked.where("reason IS NOT NULL").select(*QUARANTINE.names)
+    return checked.where("NOT accepted AND reason IS NOT NULL").select(*QUARANTINE.names)
 
 
 def file_accounts(checked: DataFrame) -> DataFrame:

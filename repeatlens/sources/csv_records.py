@@ -5,22 +5,36 @@ fields hold line breaks. Deliveries need all three, so they are cut here with bu
 
 Both readers return ``file_id``, ``table_name``, ``header`` (the column names; null in an empty file) and ``record``.
 Every file has exactly one row with a null ``record``, so even a file without records is accounted for.
+
+There is one grammar, however a file is read. A quote opens a field only at the field's start; elsewhere it is text.
+Lines that an open field joins are one record if that field closes before a comma or line end, and if they are no longer
+than ``MAX_RECORD_BYTES``. Otherwise the opening quote was a stray one, and each of the lines is a record of its own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repeatlens.operators.bounded import small_frame
-from repeatlens.schemas import RAW_TABLES, STRING, declare
+from repeatlens.functions.sql import named
+from repeatlens.schemas import RAW_TABLES, STRING
 from repeatlens.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 2**20
+MAX_RECORD_BYTES = 16 * 2**20
+CSV_NAME = r"(?i)\.csv(\.gz|\.bz2)?\z"
 
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n)|")++'
+_INSIDE = r'(?:[^"]++|"")*+'
+_ANY_FIELD = rf'(?:"{_INSIDE}(?:"[^,\n]*+|\z)|[^,\n]*+)'
+_JOINED_LINES = rf"(?!\n|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
+_SOUND_FIELD = rf'(?:"{_INSIDE}"\r?\z|"{_INSIDE}"(?=,)|"(?:[^"\n]++|"")*+"[^,\n]*+|(?!")[^,\n]*+)'
+_SOUND_RECORD = rf"\A(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}\z"
+_ENDS_OPEN = rf'\A(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
+_CLOSES_BADLY = rf'\A{_INSIDE}"(?!,|\r?\z)'
 _FIELD = r'((?:"[^"]*+")++(?=,)|[^,]*+),'
 _BYTE_ORDER_MARK = "\\A\ufeff"
+_LINES_SO_FAR = "OVER (PARTITION BY file_id, block ORDER BY position ROWS UNBOUNDED PRECEDING)"
+_LINES_BEFORE = "OVER (PARTITION BY file_id, block ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_BLOCKS_BEFORE = "OVER (PARTITION BY file_id ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 # A file lies in a folder that is named for its table, or has the table's subject in its name: ``shop_orders_2024.csv``.
 _SUBJECTS = "|".join(name.removeprefix("raw_") for name in RAW_TABLES)
 _SUBJECT_OF_FOLDER = rf"/raw_({_SUBJECTS})/[^/]*\z"
@@ -40,39 +54,51 @@ def split_fields(record: Column) -> Column:
 
 def records_from_contents(deliveries: DataFrame) -> DataFrame:
     """The records of files that arrive as rows, with their whole text in ``content``."""
+
+    def records_in(lines: Column) -> Column:
+        is_sound = (F.octet_length(lines) <= MAX_RECORD_BYTES) & lines.rlike(_SOUND_RECORD)
+        return F.when(~lines.contains("\n") | is_sound, F.array(lines)).otherwise(F.split(lines, "\n"))
+
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    files = deliveries.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    records = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_JOINED_LINES), 0), records_in))
+    files = deliveries.withColumn("records", F.array_remove(F.transform(records, _without_return), ""))
     files = files.withColumn("header", split_fields(F.get("records", 0)))
     rows = files.select("file_id", "table_name", "header", F.posexplode_outer("records").alias("position", "text"))
     return rows.selectExpr("file_id", "table_name", "header", "if(position > 0, text, NULL) AS record")
 
 
 def records_from_folder(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of the ``.csv`` files below ``folder``. A file's id is its path, which also names its table.
+    """The records of the CSV files below ``folder``. A file's id is its path, which also names its table.
 
     A file of up to ``whole_file_bytes`` is cut where it is read, without a shuffle. Larger and compressed ones are
-    read line by line, by as many tasks as their format allows, so no task ever holds one whole.
+    read line by line, by as many tasks as their format allows, so no task ever holds one whole. A file of another kind
+    is not read, and gets its one row without a table. Names that start with ``_`` or ``.`` are not data files.
     """
-    found = spark.read.load(folder, "binaryFile", **_LISTING)
-    is_small = F.expr(f"_metadata.file_size <= {whole_file_bytes} AND endswith(_metadata.file_name, '.csv')")
-    file_id = _file_id(F.col("_metadata.file_path"))
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    name, file_id = F.col("_metadata.file_name"), _file_id(F.col("_metadata.file_path"))
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & name.ilike("%.csv")
+    is_large = name.rlike(CSV_NAME) & ~is_small
 
-    # Spark has listed the files already, including the empty ones that its scan skips.
-    listed = small_frame(spark, zip(found.inputFiles()), declare(path=STRING)).select(_file_id(F.col("path")))
-    empty = listed.join(found.select(file_id), "file_id", "left_anti").withColumn("content", F.lit(""))
+    unread = _listed_files(found).join(found.where(is_small | is_large).select(file_id), "file_id", "left_anti")
     small = found.where(is_small).select(file_id, F.col("content").cast(STRING))
-    records = records_from_contents(_with_table_name(small.unionByName(empty)))
-    large = found.where(~is_small).select(file_id)
+    records = records_from_contents(_with_table_name(small.unionByName(unread.withColumn("content", F.lit("")))))
+    large = found.where(is_large).select(file_id)
     if large.isEmpty():
         return records
-    lines = spark.read.text(folder, lineSep="\n", **_LISTING).where(~is_small)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
     return records.unionByName(_with_table_name(_records_from_lines(large, lines)))
 
 
+def _listed_files(found: DataFrame) -> DataFrame:
+    """Spark's own listing as a table. It includes the empty files that a scan skips, and never leaves the JVM."""
+    spark = found.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(found._jdf.inputFiles()).toSeq()
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(_file_id(F.col("value")))
+
+
 def _records_from_lines(files: DataFrame, source: DataFrame) -> DataFrame:
-    lines = materialize(_numbered_lines(source))
-    blocks = _block_quote_counts(lines)
-    records = materialize(_join_broken_lines(lines.join(blocks, ["file_id", "block"])))
+    records = materialize(_join_broken_lines(_with_quote_state(materialize(_numbered_lines(source)))))
 
     firsts = records.groupBy("file_id").agg(F.min("position").alias("position"))
     headers = records.join(firsts, ["file_id", "position"]).select(
@@ -88,53 +114,73 @@ def _records_from_lines(files: DataFrame, source: DataFrame) -> DataFrame:
 def _with_table_name(rows: DataFrame) -> DataFrame:
     found = (F.regexp_extract("file_id", pattern, 1) for pattern in (_SUBJECT_OF_FOLDER, _SUBJECT_OF_FILE))
     subject = F.coalesce(*(F.nullif(match, F.lit("")) for match in found))
-    return rows.withColumn("table_name", F.concat(F.lit("raw_"), subject))
+    return rows.withColumn("table_name", F.when(F.col("file_id").rlike(CSV_NAME), F.concat(F.lit("raw_"), subject)))
 
 
 def _file_id(path: Column) -> Column:
     return F.regexp_replace(path, r"\A(\w+):///", "$1:/").alias("file_id")
 
 
-def _numbered_lines(source: DataFrame) -> DataFrame:
-    """Lines with their place in the file. A line with an odd number of quotes *toggles* being inside a field."""
-    lines = source.select(
-        _file_id(F.col("_metadata.file_path")),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-        F.expr("(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS toggles"),
-    )
-    so_far = Window.partitionBy("file_id", "block").orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
-    # A block has no more lines than bytes, so its offset plus the line's number is in file order.
-    places = {"position": F.col("block") + F.row_number().over(so_far), "in_block": F.sum("toggles").over(so_far)}
-    return lines.withColumns(places).drop("read_order")
+def _without_return(record: Column) -> Column:
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
-def _block_quote_counts(lines: DataFrame) -> DataFrame:
-    """For each block, the toggling lines before it and in its whole file."""
-    counts = lines.groupBy("file_id", "block").agg(F.sum("toggles").alias("n"))
-    return counts.selectExpr(
+def _numbered_lines(source: DataFrame) -> DataFrame:
+    """Lines in blocks of bounded length, with what the lines of the block do to the state of being inside a field.
+
+    A line keeps that state, toggles it, or sets it. After any line it is the parity of the ``toggles`` so far plus an
+    ``anchor`` from the last line that set it. Until there is one, the anchor is the state in which the block starts.
+    """
+    read = source.selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS number", "value"
+    )
+    lines = read.select(
+        _file_id(F.col("file_path")),
+        *named(block="struct(start, shiftright(number, 18) AS part)", position="struct(start, number)", line="value"),
+        F.col("value").rlike(_ENDS_OPEN).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN).alias("stays_open"),
+    )
+    lines = lines.withColumn("toggles", F.expr(f"sum(int(opens AND NOT stays_open)) {_LINES_SO_FAR}"))
+    anchor = "last(if(opens = stays_open, int(opens) + toggles, NULL), true)"
+    return lines.select("*", *named(anchor=f"{anchor} {_LINES_SO_FAR}", earlier_anchor=f"{anchor} {_LINES_BEFORE}"))
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_inside`` a field and ``ends_inside`` one. Blocks combine just as lines do."""
+    blocks = lines.groupBy("file_id", "block").agg(*named(toggles="max(toggles)", anchor="max_by(anchor, position)"))
+    blocks = blocks.withColumn("earlier", F.expr(f"coalesce(sum(toggles) {_BLOCKS_BEFORE}, 0)"))
+    start = f"coalesce(last(anchor + earlier, true) {_BLOCKS_BEFORE}, 0) + earlier AS block_anchor"
+    lines = lines.join(blocks.selectExpr("file_id", "block", start), ["file_id", "block"])
+    inside = F.expr("(coalesce(earlier_anchor, block_anchor) + toggles - int(opens AND NOT stays_open)) % 2 = 1")
+    return lines.select(
         "file_id",
         "block",
-        "sum(n) OVER (PARTITION BY file_id ORDER BY block) - n AS before_block",
-        "sum(n) OVER (PARTITION BY file_id) AS in_file",
+        "position",
+        "line",
+        inside.alias("starts_inside"),
+        F.when(inside, F.col("stays_open")).otherwise(F.col("opens")).alias("ends_inside"),
     )
 
 
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """A record with line breaks runs from an odd-numbered toggling line to the next one.
-
-    A last quote that is never closed opens nothing, or it would swallow the rest of its file.
-    """
-    lines = lines.withColumn("seen", F.expr("before_block + in_block"))
-    is_broken = F.expr("(toggles = 1 OR seen % 2 = 1) AND seen + seen % 2 <= in_file")
-    lines = lines.withColumn("broken_record", F.when(is_broken, F.ceil(F.col("seen") / 2)))
-    whole = lines.where("broken_record IS NULL").select("file_id", "block", "position", "line")
-    rejoined = lines.where("broken_record IS NOT NULL").groupBy("file_id", "broken_record")
-    rejoined = rejoined.agg(
-        F.min("block").alias("block"),
-        F.min("position").alias("position"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n").alias("line"),
+    """A run of lines is judged by its totals first, so that only the lines of a sound record are ever gathered."""
+    broken = lines.where("starts_inside OR ends_inside")
+    broken = materialize(broken.withColumn("run", F.expr(f"max(if(starts_inside, NULL, position)) {_LINES_SO_FAR}")))
+    carried = broken.groupBy("file_id", "block").agg(F.max("run").alias("run"))
+    carried = carried.selectExpr("file_id", "block", f"max(run) {_BLOCKS_BEFORE} AS carried")
+    broken = broken.join(carried, ["file_id", "block"]).withColumn("run", F.coalesce("run", "carried"))
+
+    parts = broken.groupBy("file_id", "run", "block").agg(
+        F.max(F.col("starts_inside") & F.col("line").rlike(_CLOSES_BADLY)).alias("bad"),
+        *named(closed="max(NOT ends_inside)", size="sum(octet_length(line) + 1)"),
     )
-    records = whole.unionByName(rejoined.drop("broken_record"))
-    return records.withColumn("record", F.regexp_replace("line", r"\r\z", "")).where("record != ''").drop("line")
+    run = "OVER (PARTITION BY file_id, run)"
+    sound = f"max(closed) {run} AND NOT max(bad) {run} AND sum(size) {run} - 1 <= {MAX_RECORD_BYTES} AS sound"
+    judged = broken.join(materialize(parts.selectExpr("file_id", "run", "block", sound)), ["file_id", "run", "block"])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "line")))["line"], "\n").alias("line")
+    firsts = named(block="min(block)", position="min(position)")
+    rejoined = judged.where("sound").groupBy("file_id", "run").agg(*firsts, text).drop("run")
+
+    whole, strays = lines.where("NOT (starts_inside OR ends_inside)"), judged.where("NOT sound")
+    records = rejoined.union(whole.select(*rejoined.columns)).union(strays.select(*rejoined.columns))
+    return records.withColumn("record", _without_return(F.col("line"))).where("record != ''").drop("line")

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,16 +48,17 @@ def step_folder(spark: SparkSession) -> str:
     return files.child(scope, uuid.uuid4().hex)
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once for several readers, and cut its lineage.
 
     The rows go to a Parquet table in the shared folder, so they survive the loss of any executor and each reader
     scans only the columns it needs. The table is removed when the enclosing :func:`scratch_scope` or else the
-    application ends. It is read in the session ``spark``, by default that of ``frame``.
+    application ends. It is read in the session ``spark``, by default that of ``frame``. A filter on the
+    ``partition_by`` columns, which come last in the result, reads only the matching files.
     """
     spark = spark or frame.sparkSession
     path = step_folder(spark)
-    frame.write.mode("errorifexists").parquet(path)
+    frame.write.parquet(path, "errorifexists", list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,6 +1,6 @@
 """Writing a stage's result and reading it back with its types, as Parquet, CSV or plain text."""
 
-from itertools import islice
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,23 +23,24 @@ _READ_OPTIONS = {
 }
 # Readers rely on the success marker and on a replaced table being replaced whole, whatever the session prefers.
 _COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
-_OUTPUT_PREFIXES = ("part-", "_", ".")
-_NAMES_INSPECTED = 1_000
+# Data files, the success marker and a model's input list, their checksums, and Spark's folders for unfinished work.
+_OWN_FILE = r"(part-\d{5,}(-[-0-9a-f]+)?(\.\w+)*|_SUCCESS|_inputs\.json)"
+_OWN_NAME = re.compile(rf"{_OWN_FILE}|\.{_OWN_FILE}\.crc|_temporary|\.spark-staging-[-0-9a-f]+")
 
 
 class UnfinishedOutputError(RuntimeError):
     """An output is absent, or the job that was writing it stopped halfway."""
 
 
-def write_stage(frame: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_stage(frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
     """Write ``frame`` to ``path`` in place of an earlier output. CSV gets a header, and empty text becomes null.
 
     A path that holds anything other than Spark's own output files is refused, so a mistyped one costs no data.
     """
-    for name in islice(files.list_names(frame.sparkSession, path), _NAMES_INSPECTED):
-        if not name.startswith(_OUTPUT_PREFIXES):
+    for name in files.list_names(frame.sparkSession, path):
+        if not (_OWN_NAME.fullmatch(name) or (partition_by and name.startswith(f"{partition_by}="))):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
-    frame.write.options(**_WRITE_OPTIONS[file_format], **_COMMIT_OPTIONS).save(path, file_format, "overwrite")
+    frame.write.save(path, file_format, "overwrite", partition_by, **_WRITE_OPTIONS[file_format], **_COMMIT_OPTIONS)
 
 
 def read_stage(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:

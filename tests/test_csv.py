@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -11,8 +12,10 @@ from repeatlens.operators.bounded import small_frame
 from repeatlens.plans.cleaning.queries import master_orders
 from repeatlens.plans.ingest.queries import clean_csv_folder, load_csv_files
 from repeatlens.schemas import LONG, STRING, declare
-from repeatlens.sources.csv_exports import check_records, file_accounts, quarantine, typed_table
+from repeatlens.sources import csv_records
+from repeatlens.sources.csv_exports import CHECKED_PARTITIONS, check_records, file_accounts, quarantine, typed_table
 from repeatlens.sources.csv_records import records_from_contents, records_from_folder, split_fields
+from repeatlens.sources.scratch import materialize
 from tests import shops
 from tests.comparing import assert_same_rows
 
@@ -73,6 +76,26 @@ def test_an_unclosed_quote_does_not_swallow_the_records_after_it(spark, tmp_path
         assert_same_rows(fields, [(None,), (["1", '5" disk'],), (["2", "cable"],)])
 
 
+def test_stray_quotes_are_read_alike_in_a_row_and_in_small_large_and_gzipped_files(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 60)
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    plain = [f"{number},cable" for number in range(9)]
+    start = ['1,5" card', '2,"a,b"', '3,"two\nlines"', *plain, '4,7" card', '5,"open', "6,x", '7,"open too', "8,y"]
+    start += ['9,"too long', *plain, 'to be one record"']
+    noise = "".join(random.Random(1).choices(['"', '"', ",", "a", "\n", "\r\n", "\r"], k=2_000))
+    content = "\n".join(["a,b", *start, noise])
+    expected = [row.record for row in delivered(spark, ("raw_products", content)).collect()]
+    assert expected[1 : len(start) + 1] == start
+
+    (tmp_path / "small.csv").write_bytes(content.encode())
+    (tmp_path / "large.csv").write_bytes(b"\n" + content.encode())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
+    found = records_from_folder(spark, str(tmp_path), whole_file_bytes=len(content)).select("file_id", "record")
+    assert_same_rows(found, [(f"file:{path}", record) for path in tmp_path.iterdir() for record in expected])
+
+
 def test_only_plain_numbers_are_numbers(spark):
     readings = {
         "7": (7, Decimal("7.00")),
@@ -115,13 +138,14 @@ def test_extra_columns_are_kept_whatever_their_order(spark):
 def test_a_file_names_its_table_by_folder_or_by_prefix(spark, tmp_path):
     content = f"{PAYMENT_HEADER}\no1,1,card,1,5\n"
     (tmp_path / "raw_payments-monday.csv.gz").write_bytes(gzip.compress(content.encode()))
-    for name in ("raw_payments.csv", "stray.csv", "notes.txt"):
+    for name in ("raw_payments.csv", "raw_payments-2.CSV", "stray.csv", "raw_payments.txt"):
         (tmp_path / name).write_text(content)
-    accounts = file_accounts(check_records(records_from_folder(spark, str(tmp_path))))
+    checked = materialize(check_records(records_from_folder(spark, str(tmp_path))), partition_by=CHECKED_PARTITIONS)
     assert_same_rows(
-        accounts.select("table_name", "status", "n_accepted"),
-        [("raw_payments", "loaded", 1), ("raw_payments", "loaded", 1), (None, "rejected", 0)],
+        file_accounts(checked).select("table_name", "status", "n_accepted"),
+        [("raw_payments", "loaded", 1)] * 3 + [(None, "rejected", 0)] * 2,
     )
+    assert {row.reason for row in quarantine(checked).collect()} == {"unknown table", "not a CSV file"}
 
 
 def test_an_exports_own_name_is_enough_to_find_its_table(spark, tmp_path):

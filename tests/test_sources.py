@@ -107,3 +107,14 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
             assert inner.count() == 3
         assert is_stored(outer) and not is_stored(inner)
     assert is_stored(before) and not is_stored(outer)
+
+
+@pytest.mark.parametrize("foreign", ["zz-notes.txt", "_archive/2023.csv", ".git/config", "part-time-staff.csv"])
+def test_a_foreign_name_among_thousands_of_parts_is_refused_and_survives(spark, tmp_path, foreign):
+    for number in range(3_000 if foreign.startswith("zz") else 3):
+        (tmp_path / f"part-{number:05d}.parquet").touch()
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).touch()
+    with pytest.raises(FileExistsError):
+        write_stage(spark.range(1), str(tmp_path))
+    assert (tmp_path / foreign).exists()
