@@ -6,7 +6,8 @@ residuals and then boosts through that forest's trees one by one to set their le
 splits are thus chosen on residuals a few trees old, while its values take every earlier tree into account.
 
 Inputs are binned first, as any tree learner would, and customers who share all their bins become one weighted cell.
-Every customer counts in every split, yet the table that is scanned is bounded by the grid of bins.
+Every customer counts in every split. The grid of bins has some 200 million cells, so merging saves work only from about
+that many customers on.
 """
 
 import math
@@ -35,6 +36,7 @@ from repeatlens.sources.scratch import materialize
 
 FEWEST_CELLS_PER_TASK = 4_000
 MOST_CELLS_PER_TASK = 500_000
+USUAL_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,9 @@ class BoostingSettings:
             raise ValueError(f"depth must lie between 1 and {MAX_DEPTH}")
         if not 1 <= self.trees <= MAX_NODES // 2 ** (self.depth + 1) or self.trees_per_step < 1:
             raise ValueError(f"a model and a step need at least one tree, and a model has at most {MAX_NODES} nodes")
+        most_per_step = MAX_LEAVES_PER_SCAN // 2**self.depth
+        if min(self.trees, self.trees_per_step) > most_per_step:
+            raise ValueError(f"at depth {self.depth}, trees_per_step can be at most {most_per_step}")
 
 
 DEFAULT_SETTINGS = BoostingSettings()
@@ -119,9 +124,9 @@ def start_cells(cells: DataFrame, loss: Loss) -> tuple[DataFrame, float | None]:
         return stored, None
     # The last digits of a sum depend on the order of its terms, and would be enough to break a tie between splits.
     start = round(math.log(mean / (1 - mean)) if loss == LOG_LOSS else mean, 12)
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(min(n_cells / FEWEST_CELLS_PER_TASK, max(cores, n_cells / MOST_CELLS_PER_TASK)))
-    # A layout that follows from the cells alone gives the same model however the customers were partitioned.
+    # MLlib samples its split candidates partition by partition, so the layout must follow from the cells alone. The
+    # model is then the same on any number of cores, however the customers were partitioned.
+    tasks = math.ceil(min(n_cells / FEWEST_CELLS_PER_TASK, max(USUAL_TASKS, n_cells / MOST_CELLS_PER_TASK)))
     inputs = [name for name in stored.columns if name not in ("label", "weight")]
     layout = stored.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "label")
     return layout.withColumn("output", F.lit(start)).checkpoint(), start
@@ -133,8 +138,7 @@ def _boost(
     cells, start = start_cells(cells, loss)
     if start is None:
         raise TrainingDataError("there are no rows to train on")
-    per_step = min(settings.trees_per_step, MAX_LEAVES_PER_SCAN // 2**settings.depth)
-    steps = []
+    per_step, steps = settings.trees_per_step, []
     for first in range(0, settings.trees, per_step):
         if steps:
             cells = add_output(cells, steps[-1])

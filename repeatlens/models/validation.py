@@ -1,8 +1,7 @@
 """Judging models on rows they were not fitted on: cross-validation, early stopping and loss curves."""
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,11 +65,10 @@ def fit_with_early_stop(
 ) -> EarlyStop:
     """Add trees until ``patience`` in a row fail to improve the validation average precision.
 
-    Gains taper off towards the end of each step of trees. Steps are kept to half the patience, so that this is not
-    mistaken for the end of learning. While one step's trees are judged, the next step's are already grown.
+    The trees are the first ones of :func:`fit_classifier` on the same rows and settings.
+    While one step's trees are judged, the next step's are already grown.
     """
     class_weight(validation, label, purpose="validation")
-    settings = replace(settings, trees_per_step=min(settings.trees_per_step, math.ceil(patience / 2)))
     growth = grow_classifier(train, inputs, label, settings)
     model, precisions = next(growth), []
     while True:

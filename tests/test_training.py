@@ -20,6 +20,7 @@ from repeatlens.models.boosting import BoostingSettings, TrainingDataError
 from repeatlens.models.inputs import REPEAT_INPUTS, VALUE_INPUTS
 from repeatlens.models.scoring import model_output, with_probability
 from repeatlens.operators.metrics import ranking_metrics
+from repeatlens.plans import stages
 from repeatlens.plans.explanations.queries import explain_trained_model
 from repeatlens.plans.retention.queries import retention_full_run
 from repeatlens.plans.training import queries
@@ -167,6 +168,50 @@ def test_the_stopped_model_has_the_best_validation_precision(planted):
     assert reached == pytest.approx(max(stopped.precisions))
 
 
+def test_a_model_stopped_after_twenty_idle_trees_is_a_prefix_of_the_full_fit(planted):
+    settings = BoostingSettings(trees=60)
+    # With one row per class, the average precision can improve at most once.
+    twins = planted.limit(1).drop("label").withColumn("label", F.explode(F.lit([0, 1])))
+    stopped = validation.fit_with_early_stop(planted, twins, INPUTS, "label", settings=settings)
+    assert len(stopped.precisions) == stopped.model.n_trees + 20 < settings.trees
+    first_step = next(boosting.grow_classifier(planted, INPUTS, "label", settings))
+    longer = validation.fit_with_early_stop(planted, planted, INPUTS, "label", settings=replace(settings, trees=30))
+    assert longer.model.n_trees > 10
+    for model in (stopped.model, longer.model):
+        assert_same_rows(model.nodes.itertuples(), first_step.first_trees(model.n_trees).nodes.itertuples())
+
+
+def test_a_model_of_many_cells_is_the_same_at_any_parallelism(spark, configure, monkeypatch):
+    inputs = [f"double(pmod(hash(id, '{name}'), 60)) AS {name}" for name in INPUTS]
+    models = []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        for setting in ("shuffle.partitions", "leafNodeDefaultParallelism"):
+            configure(f"spark.sql.{setting}", str(cores))
+        rows = spark.range(40_000).selectExpr(*inputs, "int(a + b / 2 + pmod(hash(id), 40) > 80) AS label")
+        models.append(boosting.fit_classifier(rows, INPUTS, "label", SHORT))
+    assert rows.distinct().count() > 32_000
+    assert_same_rows(*(model.nodes.itertuples() for model in models))
+
+
+def test_a_step_too_large_to_honour_is_refused():
+    with pytest.raises(ValueError, match="trees_per_step can be at most 16"):
+        BoostingSettings(depth=6)
+
+
+def test_the_default_settings_meet_the_quality_bounds(spark, tmp_path):
+    workspace = stages.workspace_with_features(spark, sample_tables("sf0.1"), str(tmp_path))
+    with ThreadPoolExecutor(2) as pool:
+        repeat, value = pool.map(lambda fit: fit(workspace), (stages.write_repeat_model, stages.write_value_model))
+    assert boosting.DEFAULT_SETTINGS.learning_rate == 0.05
+    for model in (repeat.model, value.model):
+        assert model.n_trees == 300
+        assert model.nodes.node_no.max() < 2**5 - 1
+    test = held_out(repeat.predictions.toPandas())
+    assert roc_auc(test.repeat_purchase, test.repeat_purchase_proba) >= 0.75
+    assert log_r2(held_out(value.predictions.toPandas()), "predicted_clv") >= 0.2
+
+
 def test_the_classifier(outcome):
     rows, workspace = outcome(queries.train_repeat_model)
     assert_one_row_per_customer(rows, "repeat_purchase")
@@ -212,10 +257,12 @@ def test_early_stopping_saves_the_best_size(outcome):
     assert best == curve.validation_ap.argmax() + 1 == workspace.load_model("repeat").n_trees
 
 
-def test_leaking_inputs_flatter_the_value_model(outcome):
+def test_leaking_inputs_flatter_both_models(outcome):
     rows, workspace = outcome(queries.leakage_ablation)
     assert_one_row_per_customer(rows, "repeat_purchase", "clv_target")
     assert log_r2(held_out(rows), "clv_leaky") > 0.7 > log_r2(held_out(rows), "clv_clean")
+    test = held_out(rows)
+    assert roc_auc(test.repeat_purchase, test.proba_leaky) > roc_auc(test.repeat_purchase, test.proba_clean)
     assert list(workspace.read_report("leakage_ablation")) == ["proba_clean", "proba_leaky", "clv_clean", "clv_leaky"]
 
 
