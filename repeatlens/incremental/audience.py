@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.schemas import AUDIENCE, CUSTOMER, PROBA
-from repeatlens.sources.batch_tables import KeyedTable
+from repeatlens.sources.bucketed import KeyedTable
 from repeatlens.sources.scratch import materialize
 
 _MOVEMENT = "CASE WHEN earlier IS NULL THEN 'entered' WHEN current IS NULL THEN 'left' ELSE 'stayed' END AS movement"

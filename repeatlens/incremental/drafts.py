@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from repeatlens.operators.messaging import TextWriter, with_email
 from repeatlens.schemas import CUSTOMER, EMAIL_DRAFTS
-from repeatlens.sources.batch_tables import KeyedTable
+from repeatlens.sources.bucketed import KeyedTable
 from repeatlens.sources.scratch import materialize
 
 DRAFTS_PER_WAVE = 20_000
-# Every wave scans the waiting customers, so beyond this many the waves grow instead of multiplying.
-MAX_WAVES = 100
 
 
 class DraftStore:
@@ -34,15 +32,18 @@ class DraftStore:
     ) -> int:
         """Draft for the scored ``customers`` who have no stored email yet, and return how many they were.
 
-        Drafts are stored wave by wave, so a stop costs at most one wave. ``concurrency`` limits the calls in flight;
-        by default there is one per core.
+        Drafts are stored wave by wave, so a stop costs about ``drafts_per_wave`` at any size of segment.
+        ``concurrency`` limits the calls in flight; by default there is one per core.
         """
         done = self.read().where("retention_email IS NOT NULL")
         waiting = materialize(customers.join(done, CUSTOMER, "left_anti"))
         n_waiting = waiting.count()
-        waves = min(MAX_WAVES, math.ceil(n_waiting / drafts_per_wave))
+        waves = math.ceil(n_waiting / drafts_per_wave)
+        waiting = waiting.withColumn("wave", F.pmod(F.hash(CUSTOMER), F.lit(max(waves, 1))))
+        if waves > 1:
+            waiting = materialize(waiting.repartition("wave"), partition_by=["wave"])
         concurrency = concurrency or customers.sparkSession.sparkContext.defaultParallelism
         for wave in range(waves):
-            chosen = waiting.where(F.pmod(F.xxhash64(CUSTOMER), F.lit(waves)) == wave)
+            chosen = waiting.where(F.col("wave") == wave)
             self._drafts.upsert(with_email(chosen, writer, concurrency))
         return n_waiting

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatlens.operators.features import MASTER_COLUMNS, TOTAL_AGGREGATES, features_from_totals
-from repeatlens.operators.skew import BatchFilter
 from repeatlens.schemas import CLEAN_ORDERS, CUSTOMER, CUSTOMER_FEATURES, CUSTOMER_TOTALS, LONG, STRING, declare
 from repeatlens.sources import files
-from repeatlens.sources.batch_tables import BatchTable, KeyedTable
+from repeatlens.sources.batch_tables import BatchTable
+from repeatlens.sources.bucketed import BucketedTable, KeyedTable, with_keys_of
+from repeatlens.sources.scratch import materialize
 
 # Amounts count once per order row. Frequency counts once per order id, which several differing rows may share.
 _ORDER_ROW = (CUSTOMER, *CLEAN_ORDERS.names)
@@ -33,7 +34,7 @@ class FeatureStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = BatchTable(spark, files.child(folder, "ledger"), _LEDGER)
+        self._ledger = BucketedTable(spark, files.child(folder, "ledger"), _LEDGER, "order_id")
         self._totals = KeyedTable(spark, files.child(folder, "totals"), _TOTALS, CUSTOMER)
         self._published = BatchTable(spark, files.child(folder, "features"), _PUBLISHED)
 
@@ -44,14 +45,13 @@ class FeatureStore:
         until they are whole, readers see the store as it was, and the next merge writes over what this one left.
         """
         number = self._totals.next_batch()
-        counted = self._ledger.read(list(range(number)))
-        if number:
-            counted = BatchFilter(master_rows).candidates(counted, "order_id")
+        earlier = self._ledger.read(keys=master_rows, before=number)
+        counted = materialize(with_keys_of(earlier, master_rows, "order_id")) if number else earlier
         entries = master_rows.groupBy(*_ORDER_ROW).agg(*map(F.expr, TOTAL_AGGREGATES))
-        self._ledger.replace(number, _not_among(entries, counted, _ORDER_ROW))
-        fresh = self._ledger.read([number])
+        fresh = materialize(self._ledger.batches.typed(_not_among(entries, counted, _ORDER_ROW)))
         if fresh.isEmpty():
             return False
+        self._ledger.write(number, fresh)
 
         new_orders = _not_among(fresh.where("order_id IS NOT NULL").select(*_ORDER).distinct(), counted, _ORDER)
         additions = (

@@ -12,21 +12,20 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.concurrency import run_together
+from repeatlens.concurrency import map_together, run_together
 from repeatlens.functions.sql import identifier, named
 from repeatlens.operators.cleaning import dated_orders, delivered_orders, impute_median
 from repeatlens.operators.duplicates import RepeatTally, distinct_rows
 from repeatlens.operators.skew import (
-    MAX_HOT_KEYS,
-    BatchFilter,
     HotKeys,
     find_all_hot_keys,
+    most_pieces,
     partition_for_join,
     salted_left_join,
     with_pieces,
 )
 from repeatlens.schemas import CLEAN_ORDERS, CUSTOMER, MASTER_ORDERS, PURCHASED_AT, RAW_CUSTOMERS
-from repeatlens.sources.scratch import materialize
+from repeatlens.sources.bucketed import LookupTable
 
 DETAIL_TABLES = ("raw_customers", "raw_order_items", "raw_payments", "raw_reviews")
 MASTER_INPUTS = ("raw_orders", *DETAIL_TABLES)
@@ -97,13 +96,17 @@ class OrderSkew:
     def after_joining(self, orders: DataFrame, crowded_accounts: HotKeys) -> "OrderSkew":
         """An account with very many customer rows multiplies its orders, which makes their ids hot in turn.
 
-        Only the first ``MAX_HOT_KEYS`` of those orders are salted. With more than that, the ids spread the rows.
+        As for any key, that is so if the order has too large a share of the multiplied rows, which few orders can have.
         """
         accounts = [account for account in crowded_accounts if account is not None]
         if not accounts:
             return self
         multiplied = orders.where(F.col("customer_id").isin(accounts)).select("order_id", "customer_id").distinct()
-        found = {order: crowded_accounts[account] for order, account in multiplied.take(MAX_HOT_KEYS)}
+        n_orders = dict(multiplied.groupBy("customer_id").count().collect())
+        fair_share = sum(crowded_accounts[account] * n for account, n in n_orders.items()) / most_pieces(orders)
+        heavy = [account for account in n_orders if crowded_accounts[account] > fair_share]
+        hot = multiplied.where(F.col("customer_id").isin(heavy)).collect()
+        found = {order: crowded_accounts[account] for order, account in hot}
         return replace(self, orders={**self.orders, **found})
 
 
@@ -130,24 +133,11 @@ class OrderDetails:
         )
         return cls(customers, totals, reviews, skew if grain == "review" else replace(skew, orders={}))
 
-    def stored(self) -> "OrderDetails":
-        """The same details with the totals computed once, for use by many batches."""
-        return replace(self, totals=materialize(self.totals))
-
-    def attach_to_batch(self, orders: DataFrame) -> DataFrame:
-        """The master rows of a stored batch of dated, delivered orders, in which repeats count once.
-
-        For a small batch, only its own details are shuffled.
-        """
-        batch = BatchFilter(orders)
-        needed = replace(
-            self,
-            customers=batch.candidates(self.customers, "customer_id"),
-            totals=batch.candidates(self.totals, "order_id"),
-            reviews=batch.candidates(self.reviews, "order_id"),
-        )
-        skew = OrderSkew.measure(orders, orders)
-        return needed.attach(_distinct_orders(orders, skew), skew.after_joining(orders, self.skew.accounts))
+    def stored(self) -> "StoredDetails":
+        """The same details computed once and laid out by key, for use by many batches."""
+        sides = [(self.customers, "customer_id"), (self.totals, "order_id"), (self.reviews, "order_id")]
+        tables = map_together(self.customers.sparkSession, lambda side: LookupTable(*side), sides)
+        return StoredDetails(*tables, self.skew)
 
     def attach(self, orders: DataFrame, skew: OrderSkew) -> DataFrame:
         """The master rows of clean orders: one per matching customer row and review row, and at least one."""
@@ -161,6 +151,23 @@ class OrderDetails:
         return rows.selectExpr(*columns)
 
 
+@dataclass(frozen=True)
+class StoredDetails:
+    """:class:`OrderDetails` from which a batch of orders reads only the buckets that hold its own keys."""
+
+    customers: LookupTable
+    totals: LookupTable
+    reviews: LookupTable
+    skew: OrderSkew
+
+    def attach_to_batch(self, orders: DataFrame) -> DataFrame:
+        """The master rows of a stored batch of dated, delivered orders, in which repeats count once."""
+        sides = (self.customers, self.totals, self.reviews)
+        needed = OrderDetails(*map_together(orders.sparkSession, lambda side: side.near(orders), sides), self.skew)
+        skew = OrderSkew.measure(orders, orders)
+        return needed.attach(_distinct_orders(orders, skew), skew.after_joining(orders, self.skew.accounts))
+
+
 def master_orders(
     tables: Mapping[str, DataFrame], grain: Grain = "review", tally: RepeatTally | None = None
 ) -> DataFrame:

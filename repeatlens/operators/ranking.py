@@ -15,6 +15,7 @@ from repeatlens.schemas import LONG, declare
 from repeatlens.sources.scratch import materialize
 
 MAX_SLICES = 1_000_000
+MAX_ROWS_IN_ONE_TASK = 100_000
 
 
 def with_rank(
@@ -44,9 +45,11 @@ def with_running_totals(
 
 
 def top_rows(frame: DataFrame, order_by: Sequence[Column | str], size: int, name: str) -> DataFrame:
-    """The first ``size`` rows, numbered from 1. Each task keeps only its own best rows, so nothing is fully sorted."""
+    """The first ``size`` rows, numbered from 1. For a short list, each task keeps only its own best rows."""
     if size < 0:
         raise ValueError(f"a list cannot have {size} rows")
+    if size > MAX_ROWS_IN_ONE_TASK:
+        return with_rank(frame, order_by, name).where(F.col(name) <= size).drop(f"{name}_total")
     first = frame.orderBy(*order_by).limit(size)
     # The window sees only the rows that were asked for.
     return first.withColumn(name, F.row_number().over(Window.orderBy(*order_by)))

@@ -19,8 +19,6 @@ HotKeys = Mapping[str | float | None, int]
 
 ROWS_PER_PIECE_SETTING = "spark.repeatlens.skew.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 50_000
-MAX_HOT_KEYS = 500
-MAX_BROADCAST_KEYS = 1_000_000
 _SAMPLED_PER_PIECE = 50
 _TYPICAL_ROW_BYTES = 100
 
@@ -41,7 +39,7 @@ def find_all_hot_keys(*searches: tuple[DataFrame, str]) -> list[HotKeys]:
     """
     settings = searches[0][0].sparkSession.conf
     rows_per_piece = int(settings.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
-    max_pieces = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+    max_pieces = most_pieces(searches[0][0])
     sampled_per_piece = min(_SAMPLED_PER_PIECE, rows_per_piece)
     found = [{} for _ in searches]
     if all(_estimated_bytes(frame) <= rows_per_piece * _TYPICAL_ROW_BYTES for frame, _ in searches):
@@ -51,16 +49,19 @@ def find_all_hot_keys(*searches: tuple[DataFrame, str]) -> list[HotKeys]:
     sample = reduce(DataFrame.union, keys).sample(sampled_per_piece / rows_per_piece, seed=0)
     by_key_and_overall = sample.groupingSets([("search", "value"), ("search",)], "search", "value")
     counts = by_key_and_overall.agg(*named(n="count(*)", is_total="grouping(value) = 1"))
-    largest = counts.where(f"n > {sampled_per_piece}").orderBy(F.desc("is_total"), F.desc("n"))
-    totals = {}
-    for search, value, n, is_total in largest.take((1 + MAX_HOT_KEYS) * len(searches)):
-        if is_total:
-            totals[search] = n
-        elif n * max_pieces > totals[search]:
-            found[search][value] = min(max_pieces, math.ceil(n / sampled_per_piece))
+    # The window sees one row per piece at most, and fewer than ``max_pieces`` keys of a search can pass the share test.
+    filling = counts.where(f"n > {sampled_per_piece}").withColumn("total", F.expr("max(n) OVER (PARTITION BY search)"))
+    hot = filling.where(f"NOT is_total AND n * {max_pieces} > total").select("search", "value", "n")
+    for search, value, n in hot.collect():
+        found[search][value] = min(max_pieces, math.ceil(n / sampled_per_piece))
     return found
 
 
+def most_pieces(frame: DataFrame) -> int:
+    """Into how many pieces a table is divided at most. A key with a larger share than one of them is hot."""
+    return 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_left_join(
     left: DataFrame, right: DataFrame, key: str, left_hot: HotKeys | None = None, right_hot: HotKeys | None = None
 ) -> DataFrame:
@@ -122,24 +123,6 @@ def rows_for_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(wanted.select(key).distinct(), key, "left_semi")
 
 
-class BatchFilter:
-    """Thins large tables out, without a shuffle, before they are joined to one stored ``batch``.
-
-    What is broadcast is eight bytes per row of the batch. A batch of more than ``MAX_BROADCAST_KEYS`` rows filters
-    nothing, and the join that follows sees the whole table.
-    """
-
-    def __init__(self, batch: DataFrame):
-        self._batch, self._is_small = batch, batch.count() <= MAX_BROADCAST_KEYS
-
-    def candidates(self, table: DataFrame, key: str) -> DataFrame:
-        """Every row of ``table`` whose key occurs in the batch, null included, and possibly others."""
-        if not self._is_small:
-            return table
-        hashes = self._batch.select(F.xxhash64(key).alias("_key_hash"))
-        return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_key_hash"), "left_semi")
-
-
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

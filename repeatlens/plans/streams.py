@@ -6,9 +6,8 @@
 
 from pyspark.sql import SparkSession
 
-from repeatlens.operators.orders import DETAIL_TABLES, OrderDetails
+from repeatlens.operators.orders import DETAIL_TABLES, OrderDetails, StoredDetails
 from repeatlens.plans.loading import load_served_customers
-from repeatlens.sources.scratch import materialize
 from repeatlens.sources.tables import read_tables
 from repeatlens.streaming.ingest import CsvIngestStream
 from repeatlens.streaming.lookups import LookupStream
@@ -37,8 +36,8 @@ def customer_features(spark: SparkSession, data_dir: str, output_dir: str) -> Cu
 
 def lookup_responses(spark: SparkSession, data_dir: str, output_dir: str) -> LookupStream:
     """Score all customers once, then answer each lookup request exactly once."""
-    return LookupStream(spark, output_dir, materialize(load_served_customers(spark, data_dir)))
+    return LookupStream(spark, output_dir, load_served_customers(spark, data_dir))
 
 
-def _order_details(spark: SparkSession, data_dir: str) -> OrderDetails:
+def _order_details(spark: SparkSession, data_dir: str) -> StoredDetails:
     return OrderDetails.prepare(read_tables(spark, data_dir, DETAIL_TABLES)).stored()

@@ -4,17 +4,14 @@ Each numbered batch has its own folder and counts only once it is whole. A write
 the table as it was, and writing the same batch again replaces it instead of adding to it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from repeatlens.functions.sql import identifier, named
 from repeatlens.operators.bounded import small_frame
-from repeatlens.schemas import BOOLEAN, LONG, declare
 from repeatlens.sources import files
 from repeatlens.sources.stages import write_stage
 
-BATCHES_PER_REWRITE = 16
 _PREFIX = "batch-"
 
 
@@ -32,75 +29,25 @@ class BatchTable:
 
     def has_batch(self, number: int) -> bool:
         """Whether this batch has been written to its end."""
-        return files.is_complete(self.spark, self._path(number))
+        return files.is_complete(self.spark, self.path(number))
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add a batch unless it is there already, as it is when a stream replays it after a restart."""
         if not self.has_batch(number):
-            self.replace(number, rows)
+            write_stage(self.typed(rows), self.path(number))
 
-    def replace(self, number: int, rows: DataFrame) -> None:
-        """Write a batch in place of whatever has its number."""
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, with the table's types."""
         typed = {f.name: f"CAST({identifier(f.name)} AS {f.dataType.simpleString()})" for f in self.schema}
-        write_stage(rows.select(*named(**typed)), self._path(number))
+        return rows.select(*named(**typed))
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all whole ones."""
         numbers = self.batches() if numbers is None else numbers
         if not numbers:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, numbers))
+        return self.spark.read.schema(self.schema).parquet(*map(self.path, numbers))
 
-    def _path(self, number: int) -> str:
+    def path(self, number: int) -> str:
+        """The folder of a batch."""
         return files.child(self.folder, f"{_PREFIX}{number:08d}")
-
-
-class KeyedTable:
-    """A table with one row per key, in which a batch inserts, updates and deletes.
-
-    A batch stores only the rows it changes, and readers take the newest row of each key. Every
-    ``BATCHES_PER_REWRITE``-th batch stores the whole table, which bounds how many folders a reader has to merge.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: str):
-        self.schema, self.key = schema, key
-        self._changes = BatchTable(spark, folder, declare(*schema, _deleted=BOOLEAN, _batch=LONG))
-
-    def next_batch(self) -> int:
-        """The number that follows the newest whole batch."""
-        return max(self._changes.batches(), default=-1) + 1
-
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, number: int | None = None) -> None:
-        """Store ``rows`` under their keys and remove the keys in ``deleted``, all at once or not at all."""
-        number = self.next_batch() if number is None else number
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
-        if deleted is not None:
-            removals = deleted.select(self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(number))
-        if number and _holds_everything(number):
-            changes = self._newest(self._changes.read(self._live_batches()).unionByName(changes))
-        self._changes.append(number, changes)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in ``keys``; there, null is a key like any other."""
-        live = self._live_batches()
-        changes = self._changes.read(live)
-        if keys is not None:
-            wanted = keys.select(F.col(self.key).alias("_wanted")).distinct()
-            changes = changes.join(wanted, F.col(self.key).eqNullSafe(F.col("_wanted")), "left_semi")
-        current = self._newest(changes) if len(live) > 1 else changes.where("NOT _deleted")
-        return current.select(*self.schema.names)
-
-    def _live_batches(self) -> list[int]:
-        numbers = self._changes.batches()
-        start = max(filter(_holds_everything, numbers), default=0)
-        return [number for number in numbers if number >= start]
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
-        return changes.withColumn("_age", age).where("_age = 1 AND NOT _deleted").drop("_age")
-
-
-def _holds_everything(number: int) -> bool:
-    return number % BATCHES_PER_REWRITE == 0

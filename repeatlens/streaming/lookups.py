@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repeatlens.operators.serving import CUSTOMER_ROUTE, lookup_customers, requests_for
-from repeatlens.operators.skew import rows_for_keys
 from repeatlens.schemas import CUSTOMER, LOOKUP_RESPONSES
 from repeatlens.sources.batch_tables import BatchTable
+from repeatlens.sources.bucketed import LookupTable
 from repeatlens.streaming.base import StreamJob
 
 
 class LookupStream(StreamJob):
-    """Appends one response per request, from a scored table that was stored beforehand."""
+    """Appends one response per request, from a scored table that is stored once, in buckets by customer."""
 
     inputs = ("lookup_requests",)
 
     def __init__(self, spark: SparkSession, folder: str, scored: DataFrame):
         super().__init__(spark, folder)
-        self._scored = scored
+        self._scored = LookupTable(scored, CUSTOMER)
         self._responses = BatchTable(spark, self.path("responses"), LOOKUP_RESPONSES)
 
     def transform(self, requests: DataFrame) -> DataFrame:
         return requests_for(requests, CUSTOMER_ROUTE)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._responses.append(number, lookup_customers(rows_for_keys(self._scored, batch, CUSTOMER), batch))
+        self._responses.append(number, lookup_customers(self._scored.near(batch), batch))
 
     def read(self) -> DataFrame:
         """The responses written so far."""

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from repeatlens.incremental.feature_store import MERGED_COLUMNS, FeatureStore
 from repeatlens.operators.cleaning import dated_orders, delivered_orders
 from repeatlens.operators.duplicates import distinct_rows
-from repeatlens.operators.orders import OrderDetails, order_totals, reconcile
+from repeatlens.operators.orders import StoredDetails, order_totals, reconcile
 from repeatlens.schemas import CUSTOMER_FEATURES, MASTER_ORDERS, ORDER_TOTALS
-from repeatlens.sources.batch_tables import BatchTable, KeyedTable
+from repeatlens.sources.batch_tables import BatchTable
+from repeatlens.sources.bucketed import KeyedTable
 from repeatlens.sources.scratch import materialize
 from repeatlens.streaming.base import StreamJob
 
@@ -17,7 +18,7 @@ class MasterOrderStream(StreamJob):
 
     inputs = ("raw_orders",)
 
-    def __init__(self, spark: SparkSession, folder: str, details: OrderDetails):
+    def __init__(self, spark: SparkSession, folder: str, details: StoredDetails):
         super().__init__(spark, folder)
         self._details = details
         self._master = BatchTable(spark, self.path("master_orders"), MASTER_ORDERS)
@@ -62,7 +63,7 @@ class CustomerFeatureStream(StreamJob):
 
     inputs = ("raw_orders",)
 
-    def __init__(self, spark: SparkSession, folder: str, details: OrderDetails):
+    def __init__(self, spark: SparkSession, folder: str, details: StoredDetails):
         super().__init__(spark, folder)
         self._details = details
         self._store = FeatureStore(spark, self.path("feature_store"))

@@ -12,8 +12,9 @@ from repeatlens.operators.bounded import small_frame
 from repeatlens.plans.cleaning.queries import master_orders
 from repeatlens.plans.retention.queries import merge_at_risk_segment, segment_outcomes
 from repeatlens.schemas import AUDIENCE, LONG, STRING, declare
-from repeatlens.sources import batch_tables
-from repeatlens.sources.batch_tables import BatchTable, KeyedTable
+from repeatlens.sources import bucketed
+from repeatlens.sources.batch_tables import BatchTable
+from repeatlens.sources.bucketed import BucketedTable, KeyedTable, LookupTable
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_same_rows, defined_result
 
@@ -31,8 +32,9 @@ def test_a_batch_counts_once_and_only_when_whole(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("b", 1)])
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_REWRITE", 3)
+def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(bucketed, "SEGMENTS_PER_BUCKET", 3)
+    configure(bucketed.BUCKETS_SETTING, "1")
     table, expected = KeyedTable(spark, str(tmp_path), PAIR, "key"), {}
     steps = [(["a", "b", None], []), (["c"], ["a"]), (["a"], ["b"]), ([None], ["c"]), (["b"], ["absent"])]
     for number, (stored, deleted) in enumerate(steps):
@@ -40,7 +42,30 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_rewrites(spark, tmp_path
         expected = {key: value for key, value in expected.items() if key not in deleted} | dict.fromkeys(stored, number)
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(keys=small_frame(spark, [(None, 0), ("c", 0), (None, 0)], PAIR)), [(None, 3)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch-00000003", "batch-00000004"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch-00000003", "batch-00000004"}
+
+
+def test_reads_stay_bounded_over_many_batches_and_superseded_segments_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "SEGMENTS_PER_BUCKET", 2)
+    table, rows = BucketedTable(spark, str(tmp_path), PAIR, "key"), [(f"k{number}", 0) for number in range(100)]
+    table.write(0, small_frame(spark, rows, PAIR))
+    for number in range(1, 8):
+        rows.append(("k1", number))
+        batch = small_frame(spark, rows[-1:], PAIR)
+        assert len(table.read(keys=batch).inputFiles()) <= 2
+        table.write(number, batch)
+    assert_same_rows(table.read(), rows)
+    assert len(list(tmp_path.glob("batch-00000000/*/*.parquet"))) == 7
+    assert len(list(tmp_path.rglob("*.parquet"))) == 7 + 2
+
+
+def test_a_small_batch_reads_few_files_of_a_table_at_rest(spark, monkeypatch):
+    monkeypatch.setattr(bucketed, "ROWS_PER_BUCKET", 50)
+    table = LookupTable(spark.range(1_000).selectExpr("string(id) AS key", "id AS value"), "key")
+    found = table.near(small_frame(spark, [("3", 0), ("3", 0), ("700", 0), (None, 0)], PAIR))
+    assert_same_rows(found, [("3", 3), ("700", 700)])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 1 <= scan.metrics().apply("numFiles").value() <= 3 < len(found.inputFiles())
 
 
 def test_overlapping_repeated_and_interrupted_merges_end_at_the_rebuilt_features(

@@ -4,13 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repeatlens.operators.duplicates import distinct_rows
-from repeatlens.operators.skew import (
-    ROWS_PER_PIECE_SETTING,
-    BatchFilter,
-    find_hot_keys,
-    rows_for_keys,
-    salted_left_join,
-)
+from repeatlens.operators.skew import ROWS_PER_PIECE_SETTING, find_hot_keys, rows_for_keys, salted_left_join
 from repeatlens.plans.cleaning.queries import master_orders
 from repeatlens.plans.loading import load_master
 from repeatlens.sources.workspace import Workspace
@@ -40,6 +34,13 @@ def test_only_hot_keys_are_found(spark):
     assert find_hot_keys(keyed(spark, 30, "'hot'", "a"), "key") == {}
 
 
+def test_every_one_of_very_many_hot_keys_is_split(spark, configure):
+    configure("spark.sql.shuffle.partitions", "200")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    crowded = spark.range(0, 700 * 40, 1, 2).selectExpr("string(id % 700) AS key")
+    assert find_hot_keys(crowded, "key") == {str(key): 2 for key in range(700)}
+
+
 def test_a_key_is_hot_only_if_it_would_unbalance_the_partitions(spark, configure):
     one_percent = spark.range(10_000).selectExpr("if(id % 100 = 0, NULL, string(id)) AS key")
     assert find_hot_keys(one_percent, "key") == {}
@@ -75,15 +76,6 @@ def test_rows_for_keys_does_not_multiply(spark):
     assert_same_rows(rows_for_keys(spark.range(5), spark.range(9).selectExpr("id % 2 AS id"), "id"), [(0,), (1,)])
 
 
-def test_a_batch_filter_moves_no_rows_and_stands_aside_for_a_large_batch(spark, monkeypatch):
-    table, batch = keyed(spark, 6_000, "NULL", "a"), keyed(spark, 30, "NULL", "b")
-    candidates = BatchFilter(batch).candidates(table, "key")
-    assert_same_rows(candidates, table.where("key IS NULL OR a < 30"))
-    assert largest_task_share(candidates) < 0.12
-    monkeypatch.setattr("repeatlens.operators.skew.MAX_BROADCAST_KEYS", 29)
-    assert BatchFilter(batch).candidates(table, "key") is table
-
-
 def test_a_stream_merges_copies_before_they_are_shuffled(spark, tmp_path):
     payments = shops.small_shop()["raw_payments"]
     shops.write_table(tmp_path / "new" / "1.parquet", "raw_payments", [*payments, *[(None,)] * 5_000])
