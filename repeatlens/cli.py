@@ -49,8 +49,8 @@ def _list() -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = None if options.stored_model else BoostingSettings(trees=options.trees)
-    workspace = Workspace(spark, options.output)
-    run = RetentionRun(options.input, workspace, settings, options.top, ChatModelWriter.from_settings(spark))
+    workspace, writer = Workspace(spark, options.output), ChatModelWriter.from_settings(spark)
+    run = RetentionRun(options.input, workspace, settings, options.top, writer, options.from_csv)
     if options.stage:
         run.run_stage(options.stage)
     elif options.resume:
@@ -86,9 +86,13 @@ def _show_customers(spark: SparkSession, options: argparse.Namespace) -> None:
         _print_records(answers.customer_details(workspace, options.ids))
 
 
+def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
+    workspace = Workspace(spark, options.run)
+    _print_records(answers.figures(workspace, options.question, answers.requests_for_ids(workspace, options.ids)))
+
+
 def _print_records(answer: DataFrame) -> None:
-    """An answer has no more rows than the command line asked for."""
-    for row in answer.collect():
+    for row in answer.toLocalIterator():
         print(json.dumps(row.asDict()))
 
 
@@ -120,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add_command("run", _run, ["input", "output"], "go from the raw tables to the retention campaign")
-    run.add_argument("--stored-model", action="store_true", help="score with model_nodes instead of training")
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--stored-model", action="store_true", help="score with model_nodes instead of training")
+    source.add_argument("--from-csv", action="store_true", help="the input folder holds CSV exports")
     run.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees, help="trees per trained model")
     run.add_argument("--top", type=int, default=TOP_N, help="customers in the campaign")
     extent = run.add_mutually_exclusive_group()
@@ -146,4 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     customer = add_command("customer", _show_customers, ["run"], "print what a run says about customers as JSON lines")
     customer.add_argument("ids", nargs="+", help="values of customer_unique_id")
     customer.add_argument("--email", action="store_true", help="draft their retention emails instead")
+
+    ask = add_command("ask", _ask, ["run"], "answer a question from a run's saved tables and models, as JSON lines")
+    ask.add_argument("question", choices=answers.QUESTIONS)
+    ask.add_argument("ids", nargs="*", help="the customers to explain")
     return parser

@@ -7,7 +7,7 @@ from repeatlens.functions.numbers import sum_money
 from repeatlens.functions.sql import named
 from repeatlens.operators.cleaning import UNKNOWN_CATEGORY
 from repeatlens.operators.messaging import with_angle
-from repeatlens.operators.skew import find_all_hot_keys, find_hot_keys, salted_left_join
+from repeatlens.operators.skew import HotKeys, find_all_hot_keys, find_hot_keys, salted_left_join
 from repeatlens.schemas import CUSTOMER, PROBA
 from repeatlens.sources.scratch import materialize
 
@@ -55,12 +55,16 @@ def spend_by_category(customer_orders: DataFrame, baskets: DataFrame, segment: D
 
 
 def category_baskets(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Items and their value per order and category. A product with several categories takes the smallest."""
-    categories = raw_products.groupBy("product_id").agg(F.min("product_category_name").alias("category"))
+    """Items and their value per order and category."""
     items = raw_items.dropDuplicates().select("order_id", "product_id", "price")
-    items = salted_left_join(items, categories, "product_id", find_hot_keys(raw_items, "product_id"))
-    by_basket = items.fillna({"category": UNKNOWN_CATEGORY}).groupBy("order_id", "category")
-    return by_basket.agg(F.expr("count(*) AS n_items"), F.expr("sum(price) AS item_value"))
+    items = with_category(items, raw_products, find_hot_keys(raw_items, "product_id"))
+    return items.groupBy("order_id", "category").agg(*named(n_items="count(*)", item_value="sum(price)"))
+
+
+def with_category(items: DataFrame, raw_products: DataFrame, hot_products: HotKeys) -> DataFrame:
+    """Add each item's ``category``. A product with several takes the smallest, and one with none is unknown."""
+    categories = raw_products.groupBy("product_id").agg(F.min("product_category_name").alias("category"))
+    return salted_left_join(items, categories, "product_id", hot_products).fillna({"category": UNKNOWN_CATEGORY})
 
 
 def _buyers(customer_orders: DataFrame, segment: DataFrame) -> DataFrame:

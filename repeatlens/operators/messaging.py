@@ -30,6 +30,7 @@ WORD_LIMIT = 120
 # What a customer must never read: the names of model inputs, and talk of how they were rated.
 _INTERNALS = rf"(?i)\b({'|'.join(REPEAT_INPUTS)}|churn|likelihood|probability|scores?|shap|shapley)\b"
 
+GREETING = "Hello,\n\n"
 EMAIL_TEMPLATES = {
     "apology": (
         "Hello,\n\nWe are sorry that you had a poor experience with us, and we apologise for letting you down. "
@@ -107,8 +108,7 @@ def with_email(customers: DataFrame, writer: TextWriter | None = None, concurren
     """
     angled = with_angle(customers)
     if writer is None:
-        email = _look_up(EMAIL_TEMPLATES, F.col("angle"))
-        return angled.withColumns({"retention_email": email, "error": F.lit(None).cast(STRING)})
+        return angled.withColumns({"retention_email": template_email(), "error": F.lit(None).cast(STRING)})
 
     def draft_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,8 +134,12 @@ def with_safe_email(
     broken_rule = F.when(F.regexp_count(email, F.lit(r"\S+")) >= WORD_LIMIT, f"not under {WORD_LIMIT} words")
     broken_rule = broken_rule.when(email.rlike(_INTERNALS), "mentions internal figures")
     checked = drafts.withColumn("error", F.coalesce("error", broken_rule))
-    template = _look_up(EMAIL_TEMPLATES, F.col("angle"))
-    return checked.withColumn("retention_email", F.when(F.isnull("error"), email).otherwise(template))
+    return checked.withColumn("retention_email", F.when(F.isnull("error"), email).otherwise(template_email()))
+
+
+def template_email() -> Column:
+    """The template for each row's ``angle``. All of them start with ``GREETING``."""
+    return _look_up(EMAIL_TEMPLATES, F.col("angle"))
 
 
 def template_writer(prompt: str) -> str:

@@ -9,6 +9,7 @@ from repeatlens.operators.duplicates import distinct_rows
 from repeatlens.operators.messaging import TextWriter, with_safe_email
 from repeatlens.operators.skew import rows_for_keys, salted_left_join
 from repeatlens.schemas import CUSTOMER, PROBA
+from repeatlens.sources.scratch import materialize
 
 CUSTOMER_ROUTE = "customer"
 EMAIL_ROUTE = "retention_email"
@@ -43,9 +44,14 @@ def lookup_customers(scored: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def emails_for_customers(scored: DataFrame, requests: DataFrame, writer: TextWriter | None = None) -> DataFrame:
-    """Answer each request with an email, at risk or not. A customer is drafted once, however often asked for."""
+    """Answer each request with an email, at risk or not. A customer is drafted once, however often asked for.
+
+    A ``writer``'s drafts are stored, so using the result again costs no calls, and ``error`` says where and why the
+    template had to stand in.
+    """
     drafts = with_safe_email(rows_for_keys(scored, requests, CUSTOMER), writer)
-    return _respond(requests, drafts.select(CUSTOMER, "angle", "retention_email"))
+    drafts = drafts.select(CUSTOMER, "angle", "retention_email", "error")
+    return _respond(requests, materialize(drafts) if writer else drafts.drop("error"))
 
 
 def at_risk_report(top: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Quick answers from a finished run. They read its ``scored_customers`` table and compute no feature or score."""
+"""Quick answers from a finished run. They read its saved tables and models, and never the raw exports."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repeatlens.operators import serving, targeting
+from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL, VALUE_TARGET
+from repeatlens.models.scoring import with_predicted_value
+from repeatlens.operators import explanations, metrics, serving, targeting
 from repeatlens.operators.bounded import small_frame
 from repeatlens.operators.messaging import TextWriter
-from repeatlens.schemas import CUSTOMER, LOOKUP_REQUESTS, SERVED_CUSTOMER, declare
+from repeatlens.operators.skew import rows_for_keys
+from repeatlens.schemas import CUSTOMER, LOOKUP_REQUESTS, PROBA, SERVED_CUSTOMER, declare
 from repeatlens.sources.workspace import Workspace
 
+QUESTIONS = ("ranking_metrics", "regression_metrics", "risk_cutoff_sweep", "explain_requested_customers")
 _REQUEST = declare(LOOKUP_REQUESTS["request_id"], LOOKUP_REQUESTS[CUSTOMER])
 
 
@@ -30,7 +34,48 @@ def customer_emails(workspace: Workspace, ids: Sequence[str], writer: TextWriter
     return serving.emails_for_customers(*_asked_for(workspace, ids), writer).drop("request_id")
 
 
+def conclusions(workspace: Workspace, features: Sequence[str] = ()) -> DataFrame:
+    """What the run concluded about each customer, beside the given ``features``."""
+    scored = workspace.read("scored_customers")
+    emails = workspace.read("retention_campaign", "csv").select(CUSTOMER, "retention_email")
+    valued = with_predicted_value(scored, workspace.load_model(VALUE_MODEL))
+    columns = CUSTOMER, *features, REPEAT_LABEL, VALUE_TARGET, PROBA, "predicted_clv", "churn_reason"
+    outcome = valued.select(*columns, targeting.exact_cutoffs(scored).met().alias("at_risk"))
+    return outcome.join(emails, CUSTOMER, "left")
+
+
+def figures(workspace: Workspace, question: str, requests: DataFrame | None = None) -> DataFrame:
+    """Answer one of ``QUESTIONS`` as rows of ``question``, ``subject``, ``measure`` and ``value``.
+
+    ``requests`` names the customers to explain. A run that lacks a needed table or model is refused.
+    """
+    scored, subject = workspace.read("scored_customers"), "'all'"
+    match question:
+        case "ranking_metrics":
+            table, measures = metrics.ranking_metrics(scored), ["roc_auc", "average_precision"]
+        case "regression_metrics":
+            valued = with_predicted_value(scored, workspace.load_model(VALUE_MODEL))
+            table, measures = metrics.regression_metrics(valued), ["mae", "rmse", "r2"]
+        case "risk_cutoff_sweep":
+            table, measures = targeting.cutoff_sweep(scored), ["n_at_risk", "total_spend"]
+            subject = "concat(value_percent, '/', proba_percent)"
+        case "explain_requested_customers" if requests is not None:
+            asked = rows_for_keys(workspace.read("customer_features"), requests, CUSTOMER)
+            factors = explanations.ranked_factors(asked, workspace.load_model(REPEAT_MODEL))
+            rows = factors.select(F.lit(question), CUSTOMER, "feature", "shap_value")
+            return rows.toDF("question", "subject", "measure", "value")
+        case _:
+            raise ValueError(f"ask one of {', '.join(QUESTIONS)}; the last needs the customers to explain")
+    labelled = table.withColumns({"question": F.lit(question), "subject": F.expr(subject)})
+    return labelled.unpivot(["question", "subject"], measures, "measure", "value")
+
+
+def requests_for_ids(workspace: Workspace, ids: Sequence[str]) -> DataFrame:
+    """One numbered request per id."""
+    return small_frame(workspace.spark, enumerate(ids), _REQUEST)
+
+
 def _asked_for(workspace: Workspace, ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The scored rows with these ids, found by a filter that reaches the scan, and one request per id."""
     scored = workspace.read("scored_customers").where(F.col(CUSTOMER).isin(list(ids)))
-    return scored, small_frame(workspace.spark, enumerate(ids), _REQUEST)
+    return scored, requests_for_ids(workspace, ids)

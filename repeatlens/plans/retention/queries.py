@@ -1,26 +1,30 @@
 """The at-risk segment, the lookups and lists that are served from the scores, and the retention emails."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repeatlens.concurrency import map_together, run_together
 from repeatlens.incremental.audience import Audience
 from repeatlens.incremental.drafts import DraftStore
 from repeatlens.models.boosting import DEFAULT_SETTINGS, BoostingSettings
 from repeatlens.models.ensemble import TreeEnsemble
-from repeatlens.models.inputs import REPEAT_LABEL, REPEAT_MODEL, VALUE_MODEL, VALUE_TARGET
-from repeatlens.models.scoring import with_predicted_value, with_probability
-from repeatlens.operators import exposure, features, messaging, serving, splits, targeting
+from repeatlens.models.inputs import REPEAT_MODEL, VALUE_TARGET
+from repeatlens.models.scoring import with_probability
+from repeatlens.operators import exposure, features, last_orders, messaging, serving, splits, targeting, uplift
 from repeatlens.operators.explanations import with_churn_reason
 from repeatlens.operators.messaging import TextWriter
 from repeatlens.operators.skew import rows_for_keys
 from repeatlens.operators.targeting import TOP_N
-from repeatlens.plans import stages
+from repeatlens.plans import answers, stages
 from repeatlens.plans.loading import (
     explainable_scores,
     load_customer_orders,
     load_explainable_scores,
     load_features_and_model,
     load_history,
+    load_master,
     load_scores,
 )
 from repeatlens.plans.runs import RetentionRun
@@ -79,8 +83,11 @@ def model_written_emails(
     """
     scored, model = load_explainable_scores(spark, data_dir)
     chosen = with_churn_reason(targeting.top_at_risk(scored, top_n), model)
-    writer = writer or ChatModelWriter.from_settings(spark) or _no_chat_model
+    writer = writer or ChatModelWriter.from_settings(spark)
     drafts = messaging.with_safe_email(chosen, writer, CHAT_CONCURRENCY)
+    if writer is None:
+        why = F.lit(f"no model was asked, because {URL_SETTING} is not set")
+        drafts = messaging.with_prompt(drafts).withColumn("error", why)
     author = "if(error IS NULL, 'model', 'template') AS written_by"
     columns = CUSTOMER, VALUE_TARGET, PROBA, "churn_reason", "retention_email", author, "error", "prompt"
     return Workspace(spark, output_dir).write("model_written_emails", drafts.selectExpr(*columns))
@@ -92,18 +99,16 @@ def retention_full_run(
     """Run every stage with freshly trained models, and return what the run concluded about each customer."""
     workspace = Workspace(spark, output_dir)
     RetentionRun(data_dir, workspace, training=settings).run()
-    scored = workspace.read("scored_customers")
-    emails = workspace.read("retention_campaign", "csv").select(CUSTOMER, "retention_email")
-    outcome = with_predicted_value(scored, workspace.load_model(VALUE_MODEL)).select(
-        CUSTOMER,
-        REPEAT_LABEL,
-        VALUE_TARGET,
-        PROBA,
-        "predicted_clv",
-        "churn_reason",
-        targeting.exact_cutoffs(scored).met().alias("at_risk"),
-    )
-    return outcome.join(emails, CUSTOMER, "left")
+    return answers.conclusions(workspace)
+
+
+def answers_from_saved_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Finish a run with the stored models, then answer all later questions from its folder alone."""
+    workspace = Workspace(spark, output_dir)
+    RetentionRun(data_dir, workspace).resume()
+    requests = read_table(spark, data_dir, "lookup_requests")
+    figures = map_together(spark, lambda question: answers.figures(workspace, question, requests), answers.QUESTIONS)
+    return reduce(DataFrame.unionByName, figures)
 
 
 def risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,15 +178,38 @@ def retention_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_emails(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, writer: TextWriter = messaging.template_writer
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    writer: TextWriter = messaging.template_writer,
+    concurrency: int | None = None,
 ) -> DataFrame:
-    """Draft and store an email for the whole segment. A rerun on ``output_dir`` drafts only what is missing."""
-    segment = _explained_segment(spark, data_dir)
+    """Draft and store an email for the whole segment. A rerun on ``output_dir`` drafts only what is missing.
+
+    ``concurrency`` limits the writer's calls in flight; by default there is one per core.
+    """
+    segment = materialize(_explained_segment(spark, data_dir))
     drafts = DraftStore(spark, Workspace(spark, output_dir).path("segment_emails"))
-    drafts.draft_missing(segment, writer)
+    drafts.draft_missing(segment, writer, concurrency)
     return drafts.read(segment)
 
 
+def personal_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every at-risk customer an email that speaks of their own last order."""
+    master = materialize(load_master(spark, data_dir).select(*features.MASTER_COLUMNS))
+    model = stored_model(spark, data_dir, REPEAT_MODEL)
+    segment = targeting.at_risk(explainable_scores(features.customer_features(master), model))
+    angles = materialize(messaging.with_angle(with_churn_reason(segment, model)).select(CUSTOMER, "angle"))
+    goods = read_tables(spark, data_dir, ["raw_order_items", "raw_products"])
+    emails = last_orders.with_personal_email(last_orders.with_last_order(angles, master, **goods))
+    return Workspace(spark, output_dir).write("personal_emails", emails)
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str, days: int = uplift.WINDOW_DAYS) -> DataFrame:
+    """What the emails achieve: the later orders of emailed and held-back customers per angle, with an interval."""
+    return uplift.uplift_by_angle(**read_tables(spark, data_dir, ["campaign_sends", "later_orders"]), days=days)
+
+
 def campaign_holdout(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = 1) -> DataFrame:
     """Hold a random share of each email angle back from the campaign, so that the emails' effect can be measured.
 
@@ -240,10 +268,6 @@ def _scores_from(master_rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     return materialize(scored.select(CUSTOMER, VALUE_TARGET, PROBA))
 
 
-def _no_chat_model(prompt: str) -> str:
-    raise LookupError(f"no model was asked, because {URL_SETTING} is not set")
-
-
 def _explained_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, model = load_explainable_scores(spark, data_dir)
     return with_churn_reason(targeting.at_risk(scored), model)

@@ -1,10 +1,14 @@
 """Running the stages in order, all at once, one at a time, or from where an earlier run stopped."""
 
+import hashlib
+import inspect
 import json
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,7 +16,6 @@ from pyspark.sql import functions as F
 
 from repeatlens.functions.numbers import sum_money
 from repeatlens.models.boosting import BoostingSettings
-from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.inputs import REPEAT_MODEL
 from repeatlens.operators.messaging import TextWriter
 from repeatlens.operators.orders import MASTER_INPUTS
@@ -20,12 +23,20 @@ from repeatlens.operators.targeting import TOP_N
 from repeatlens.plans import stages
 from repeatlens.schemas import CUSTOMER
 from repeatlens.sources import files
-from repeatlens.sources.model_store import stored_model
+from repeatlens.sources.csv_records import records_from_folder
 from repeatlens.sources.scratch import scratch_scope
 from repeatlens.sources.tables import read_tables, table_path
 from repeatlens.sources.workspace import Workspace
 
-STAGES = ("master_orders", "customer_features", "models", "churn_reasons", "scored_customers", "retention_campaign")
+STAGES = (
+    "typed_tables",
+    "master_orders",
+    "customer_features",
+    "models",
+    "churn_reasons",
+    "scored_customers",
+    "retention_campaign",
+)
 _SPEND_COLUMNS = {
     "master_orders": "payment_value",
     "customer_features": "clv_target",
@@ -41,7 +52,8 @@ class RetentionRun:
     """From the raw exports in ``data_dir`` to the campaign in ``workspace``.
 
     With ``training`` settings the run fits both models itself. Without them it skips the ``models`` stage and uses the
-    stored classifier among the inputs. The stages that have finished are recorded in ``progress.json``.
+    stored classifier among the inputs. With ``from_csv``, ``data_dir`` holds CSV files, which a first stage loads into
+    typed tables. The stages that have finished are recorded in ``progress.json``.
     """
 
     data_dir: str
@@ -49,11 +61,17 @@ class RetentionRun:
     training: BoostingSettings | None = None
     top_n: int = TOP_N
     writer: TextWriter | None = None
+    from_csv: bool = False
+
+    def __post_init__(self) -> None:
+        if self.from_csv and not self.training:
+            raise ValueError("CSV exports hold no stored model, so a run from them needs training settings")
 
     @property
     def stages(self) -> list[str]:
         """The stages of this run, in order."""
-        return [stage for stage in STAGES if self.training or stage != "models"]
+        needed = {"typed_tables": self.from_csv, "models": self.training}
+        return [stage for stage in STAGES if needed.get(stage, True)]
 
     def run(self) -> None:
         """Run every stage, replacing the outputs of earlier runs."""
@@ -74,9 +92,9 @@ class RetentionRun:
     def finished(self) -> dict[str, int]:
         """The stages whose output is whole and up to date, each with the number of the run that wrote it."""
         progress = self._read_progress()
-        if progress.get("conditions") != self._conditions():
-            return {}
-        return {stage: run for stage, run in progress["finished"].items() if self._has_output(stage)}
+        then, now, finished = progress.get("conditions", {}), self._conditions(), progress.get("finished", {})
+        current = takewhile(lambda stage: then.get(stage) == now.get(stage), self.stages)
+        return {stage: finished[stage] for stage in current if stage in finished and self._has_output(stage)}
 
     def summary(self) -> DataFrame:
         """For each table of a finished run: the run that wrote it, and its rows, customers and spend as read back."""
@@ -109,35 +127,47 @@ class RetentionRun:
             self._write_progress(progress)
 
     def _actions(self) -> dict[str, Callable[[], Any]]:
-        """Reading the inputs checks them against their schemas, before anything is written."""
-        workspace = self.workspace
-        tables = read_tables(workspace.spark, self.data_dir, self._inputs())
+        """Reading the input tables checks them against their schemas, before anything is written."""
+        workspace, spark = self.workspace, self.workspace.spark
+        read_tables(spark, self.data_dir, self._inputs())
+        typed_dir = workspace.folder if self.from_csv else self.data_dir
         return {
-            "master_orders": lambda: stages.write_master(workspace, tables),
+            "typed_tables": lambda: stages.load_exports(workspace, records_from_folder(spark, self.data_dir)),
+            "master_orders": lambda: stages.write_master(workspace, read_tables(spark, typed_dir, MASTER_INPUTS)),
             "customer_features": lambda: stages.write_features(workspace, workspace.read("master_orders")),
             "models": lambda: stages.write_models(workspace, self.training),
-            "churn_reasons": lambda: stages.write_reasons(workspace, self._classifier()),
-            "scored_customers": lambda: stages.write_scored(workspace, self._classifier()),
+            "churn_reasons": self._explain,
+            "scored_customers": lambda: stages.write_scored(workspace, workspace.load_model(REPEAT_MODEL)),
             "retention_campaign": lambda: stages.write_campaign(
                 workspace, workspace.read("scored_customers"), self.top_n, self.writer
             ),
         }
 
-    def _classifier(self) -> TreeEnsemble:
-        if self.training:
-            return self.workspace.load_model(REPEAT_MODEL)
-        return stored_model(self.workspace.spark, self.data_dir, REPEAT_MODEL)
+    def _explain(self) -> None:
+        if not self.training:
+            stages.keep_stored_models(self.workspace, self.data_dir)
+        stages.write_reasons(self.workspace, self.workspace.load_model(REPEAT_MODEL))
 
     def _inputs(self) -> tuple[str, ...]:
+        if self.from_csv:
+            return ()
         return MASTER_INPUTS if self.training else (*MASTER_INPUTS, "model_nodes")
 
     def _conditions(self) -> dict[str, Any]:
-        inputs = [files.fingerprint(self.workspace.spark, table_path(self.data_dir, name)) for name in self._inputs()]
-        return {"inputs": inputs, "training": repr(self.training), "top_n": self.top_n}
+        """What a stage depends on besides the stages before it. A change voids that stage and the later ones."""
+        spark = self.workspace.spark
+        inputs = {name: files.fingerprint(spark, table_path(self.data_dir, name)) for name in self._inputs()}
+        return {
+            "typed_tables": files.fingerprint(spark, self.data_dir) if self.from_csv else None,
+            "master_orders": [inputs.get(name) for name in MASTER_INPUTS],
+            "models": repr(self.training),
+            "churn_reasons": inputs.get("model_nodes"),
+            "retention_campaign": [self.top_n, _writer_identity(self.writer)],
+        }
 
     def _has_output(self, stage: str) -> bool:
-        folder = self.workspace.path("models", REPEAT_MODEL) if stage == "models" else self.workspace.path(stage)
-        return files.is_complete(self.workspace.spark, folder)
+        names = {"models": ("models", REPEAT_MODEL), "typed_tables": ("file_accounts",)}.get(stage, (stage,))
+        return files.is_complete(self.workspace.spark, self.workspace.path(*names))
 
     def _read_progress(self) -> dict[str, Any]:
         path = self.workspace.path("progress.json")
@@ -151,3 +181,9 @@ class RetentionRun:
 
     def _write_progress(self, progress: dict[str, Any]) -> None:
         files.write_json(self.workspace.spark, self.workspace.path("progress.json"), progress)
+
+
+def _writer_identity(writer: TextWriter | None) -> str:
+    """A digest of the writer's description, and of a function's code, that is the same in a later process."""
+    code = (writer.__code__.co_code, writer.__code__.co_consts) if inspect.isfunction(writer) else None
+    return hashlib.sha256(re.sub(r" at 0x\w+", "", repr((writer, code))).encode()).hexdigest()

@@ -105,7 +105,18 @@ TREE_NODES = declare(
     cover=DOUBLE,
 )
 MODEL_NODES = declare(*TREE_NODES, model_name=STRING)
-INPUT_TABLES = {**RAW_TABLES, "csv_files": CSV_FILES, "lookup_requests": LOOKUP_REQUESTS, "model_nodes": MODEL_NODES}
+CAMPAIGN_SENDS = declare(send_id=LONG, customer_unique_id=STRING, sent_at=TIME, angle=STRING, emailed=BOOLEAN)
+LATER_ORDERS = declare(
+    order_no=LONG, customer_unique_id=STRING, ordered_at=TIME, order_status=STRING, payment_value=MONEY
+)
+INPUT_TABLES = {
+    **RAW_TABLES,
+    "csv_files": CSV_FILES,
+    "lookup_requests": LOOKUP_REQUESTS,
+    "model_nodes": MODEL_NODES,
+    "campaign_sends": CAMPAIGN_SENDS,
+    "later_orders": LATER_ORDERS,
+}
 
 CLEAN_ORDERS = declare(order_id=STRING, customer_id=STRING, order_status=STRING, **dict.fromkeys(ORDER_DATES, TIME))
 ORDER_AMOUNTS = declare(

@@ -172,9 +172,24 @@ def messy_shop(seed: int = 7) -> Tables:
             *((*node, "repeat") for node in random_nodes(THRESHOLDS, trees=20, depth=4, seed=seed)),
             *((*node, "clv") for node in random_nodes(value_thresholds, trees=20, depth=3, seed=seed)),
         ],
+        **_mailings(random.Random(seed)),
     }
 
 
+def _mailings(chance: random.Random) -> Tables:
+    """Sends and later orders on a coarse grid of times, so that ties and the very ends of windows occur."""
+
+    def who_and_when() -> tuple[str | None, datetime]:
+        customer = chance.choice([None, "u0", "u0", *(f"u{chance.randrange(150)}" for _ in range(4))])
+        return customer, datetime(2025, 2, 1) + timedelta(days=10 * chance.randrange(9))
+
+    sends = [(n, *who_and_when(), chance.choice(["apology", "loyalty"]), chance.random() < 0.7) for n in range(300)]
+    sends.append((300, "alone", datetime(2025, 2, 1), "general", True))
+    statuses, amounts = ["delivered", "delivered", "Delivered", None], [None, Decimal("-5.00"), Decimal("19.90")]
+    orders = [(n, *who_and_when(), chance.choice(statuses), chance.choice(amounts)) for n in range(500)]
+    return {"campaign_sends": sends + sends[::9], "later_orders": orders + orders[::9]}
+
+
 def _deliveries(raw: Tables, chance: random.Random) -> list[tuple]:
     """The raw rows as CSV files in varying dialects, some damaged and some delivered twice."""
     contents = [("raw_orders", ""), ("raw_payments", "\r\n\n"), ("raw_reviews", "review_id,order_ref\nr1,o1")]

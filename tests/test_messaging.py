@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from repeatlens.incremental.drafts import DraftStore
-from repeatlens.operators import messaging
+from repeatlens.operators import messaging, serving
 from repeatlens.operators.bounded import small_frame
 from repeatlens.operators.messaging import EMAIL_TEMPLATES
 from repeatlens.plans.retention import queries
@@ -112,6 +112,46 @@ def test_any_known_customer_gets_an_email_on_request(spark, messy_shop):
     assert_same_rows(queries.emails_for_customers(spark, messy_shop), expected)
 
 
+def test_requested_drafts_are_made_once_and_show_their_fallbacks(spark, customers):
+    calls = spark.sparkContext.accumulator(0)
+
+    def unreachable(prompt):
+        calls.add(1)
+        raise ConnectionError("no route")
+
+    requests = spark.range(3).selectExpr("id AS request_id", "'u0' AS customer_unique_id")
+    emails = serving.emails_for_customers(customers, requests, unreachable)
+    assert emails.count() == 3
+    assert {row.error for row in emails.collect()} == {"ConnectionError: no route"}
+    assert calls.value == 1
+
+
+def test_personal_emails_name_the_last_order_and_keep_the_rules(spark, messy_shop):
+    for name in ("at_risk_customers", "retention_angles"):
+        defined_result(messy_shop, name)
+    expected = database(messy_shop).sql("""
+        SELECT customer_unique_id, angle, strftime(order_purchase_timestamp, '%B %Y'),
+            nullif(nullif(trim(replace(category, '_', ' '), ' '), ''), 'unknown'), total_freight
+        FROM master_orders JOIN retention_angles USING (customer_unique_id) LEFT JOIN (
+            SELECT order_id, price, coalesce(smallest, 'unknown') AS category FROM raw_order_items
+            LEFT JOIN (SELECT product_id, min(product_category_name) AS smallest FROM raw_products GROUP BY 1)
+            USING (product_id)
+        ) USING (order_id)
+        WHERE customer_unique_id IN (SELECT customer_unique_id FROM at_risk_customers)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp DESC, order_id, price DESC, category
+        )
+    """)
+    rows = queries.personal_emails(spark, messy_shop).collect()
+    assert_same_rows([row[:5] for row in rows], expected.fetchall())
+    assert len({row.retention_email for row in rows}) > len(EMAIL_TEMPLATES)
+    for _, angle, month, category, freight, email in rows:
+        assert month in email and (category or "") in email
+        assert (f"R${freight}" in email) == (angle == "shipping_offer" and (freight or 0) > 0)
+        assert email.endswith(EMAIL_TEMPLATES[angle].removeprefix(messaging.GREETING))
+        assert len(email.split()) < messaging.WORD_LIMIT and not re.search("null|unknown|score|avg_|%", email)
+
+
 def test_without_customers_there_is_nothing_to_draft(spark, empty_shop):
     assert queries.segment_emails(spark, empty_shop).count() == 0
     assert queries.retention_campaign(spark, empty_shop).count() == 0

@@ -1,15 +1,20 @@
 """Starting, stopping and resuming the staged run, from Python and from the command line."""
 
+from dataclasses import replace
+
 import pytest
 
 from repeatlens import cli
-from repeatlens.plans import stages, streams
+from repeatlens.models.boosting import BoostingSettings
+from repeatlens.plans import answers, stages, streams
+from repeatlens.plans.retention.queries import answers_from_saved_run
 from repeatlens.plans.runs import RetentionRun
 from repeatlens.schemas import SchemaError
 from repeatlens.sources.stages import UnfinishedOutputError
 from repeatlens.sources.workspace import Workspace
 from tests import shops
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined_result
+from tests.test_csv import drop_off, messy_files
 
 
 def files_in(*folders):
@@ -46,8 +51,44 @@ def test_a_resumed_run_keeps_finished_stages_and_replaces_the_unfinished_one(spa
     run.resume()
     assert files_in(tmp_path) == everything
 
+    before_campaign = {stage: number for stage, number in run.finished().items() if stage != "retention_campaign"}
+    assert replace(run, top_n=1).finished() == before_campaign
+    rewritten = replace(run, writer=lambda prompt: "A made-up draft.")
+    rewritten.resume()
+    assert rewritten.finished() == before_campaign | {"retention_campaign": 3}
+    assert run.workspace.read("retention_campaign", "csv").first().retention_email == "A made-up draft."
+
     run.run_stage("customer_features")
-    assert run.finished() == {"master_orders": 1, "customer_features": 3}
+    assert run.finished() == {"master_orders": 1, "customer_features": 4}
+
+
+def test_a_saved_run_answers_as_the_raw_tables_do(spark, messy_shop, tmp_path):
+    with pytest.raises(UnfinishedOutputError):
+        answers.figures(Workspace(spark, tmp_path), "ranking_metrics")
+    sweep = "value_percent || '/' || proba_percent"
+    selections = [
+        *(("ranking_metrics", f"'all', '{name}', {name}") for name in ("roc_auc", "average_precision")),
+        *(("regression_metrics", f"'all', '{name}', {name}") for name in ("mae", "rmse", "r2")),
+        *(("risk_cutoff_sweep", f"{sweep}, '{name}', {name}::DOUBLE") for name in ("n_at_risk", "total_spend")),
+        ("explain_requested_customers", "customer_unique_id, feature, shap_value"),
+    ]
+    expected = [
+        (question, *row)
+        for question, columns in selections
+        for row in defined_result(messy_shop, question).project(columns).fetchall()
+    ]
+    assert_same_rows(answers_from_saved_run(spark, messy_shop, str(tmp_path)), expected)
+
+
+def test_a_run_from_csv_files_loads_them_once(spark, tmp_path):
+    settings = BoostingSettings(trees=2)
+    run = RetentionRun(drop_off(tmp_path / "in", messy_files()), Workspace(spark), settings, from_csv=True)
+    run.run_stage("typed_tables")
+    run.resume()
+    assert run.finished() == {"typed_tables": 1, **dict.fromkeys(run.stages[1:], 2)}
+    rows = answers.conclusions(run.workspace).collect()
+    assert rows and all(row.churn_reason and row.predicted_clv >= 0 for row in rows)
+    assert sum(row.retention_email is not None for row in rows) == min(20, sum(row.at_risk for row in rows))
 
 
 def test_progress_is_void_once_the_inputs_change_or_its_record_is_damaged(spark, tmp_path):
