@@ -29,7 +29,7 @@ PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
-_TERMS_PER_FLUSH = 500_000
+_TERMS_PER_FLUSH = 250_000
 
 
 @dataclass(frozen=True)
@@ -107,9 +107,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     row counts as a document, repeated or not. Other columns pass through, and an empty table gives no rows.
     """
     row, change = unused_name(documents, "row"), unused_name(documents, "change")
-    mentions = value_udf(policy.mentions, _SPANS)(whole_text())
-    exposed = documents.where(F.size(mentions) > 0)
-    exposed = materialize(exposed.withColumns({"spans": mentions, row: F.monotonically_increasing_id()}))
+    searched = _with_mentions(documents, policy)
+    exposed = materialize(searched.where("size(spans) > 0").withColumn(row, F.monotonically_increasing_id()))
     contexts = _contexts(exposed.select(F.col(row).alias("row"), "text", "spans"), policy)
 
     pairs = materialize(_disclosures(documents, contexts, policy).select("entity", "term", "together"))
@@ -119,7 +118,7 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     changed = exposed.join(by_row, row, "left")
     changed = changed.withColumn(change, rewrite(F.struct("text", "spans", F.col(change).alias("disclosing"))))
     changed = changed.withColumns({"text": F.col(change)["text"], "spans": F.col(change)["spans"]}).drop(row, change)
-    return documents.where(F.size(mentions) == 0).withColumn("spans", F.array().cast(_SPANS)).union(changed)
+    return searched.where("size(spans) = 0").union(changed)
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -128,10 +127,15 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     This table names the entities, so it needs the same care as the original texts.
     """
     texts = documents.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    exposed = texts.withColumn("spans", value_udf(policy.mentions, _SPANS)("text")).where("size(spans) > 0")
+    exposed = _with_mentions(texts, policy).where("size(spans) > 0")
     return _disclosures(documents, _contexts(exposed, policy), policy)
 
 
+def _with_mentions(documents: DataFrame, policy: Policy) -> DataFrame:
+    # Marked so that a filter on the result does not get a search, and a Python worker, of its own.
+    return documents.withColumn("spans", value_udf(policy.mentions, _SPANS).asNondeterministic()(whole_text()))
+
+
 def _contexts(exposed: DataFrame, policy: Policy) -> DataFrame:
     """A stored row per document and entity, with the nearby ``terms``."""
     contexts = value_udf(policy.contexts, "array<struct<entity: string, terms: array<string>>>")
