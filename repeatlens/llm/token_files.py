@@ -48,7 +48,6 @@ _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_LINE = 32
 _DIVIDER = " \x00 "
 _SPACE, _LETTER, _SIGN = range(1, 4)
-_BYTE_KINDS = byte_table({_SPACE: string.whitespace, _LETTER: string.ascii_letters, _SIGN: string.punctuation})
 
 # Called once per task; what it returns turns an array of texts into an array of lists of ids.
 EncoderFactory = Callable[[], Callable[[pa.Array], pa.ListArray]]
@@ -180,10 +179,14 @@ def library_encoder(tokenizer_file: str, by_word: bool = False) -> EncoderFactor
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     memo = WordMemo(partial(_in_calls, _encode_together, tokenizer))
     ignores_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    # The name of a special token must reach the tokenizer whole, so its signs end no word.
+    names = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    signs = "".join(sign for sign in string.punctuation if sign not in names)
+    byte_kinds = byte_table({_SPACE: string.whitespace, _LETTER: string.ascii_letters, _SIGN: signs})
 
     def encode(texts: pa.Array) -> pa.ListArray:
         data, offsets = raw_bytes(texts)
-        kinds = _BYTE_KINDS[data]
+        kinds = byte_kinds[data]
         ends_word = (kinds[1:] == _SPACE) | ((kinds[1:] == _SIGN) & (kinds[:-1] == _LETTER))
         pieces, offsets = cut(data, offsets, ends_word)
         numbered = pieces.dictionary_encode()
