@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from repeatlens.operators.orders import DETAIL_TABLES, OrderDetails, StoredDetails
 from repeatlens.plans.loading import load_served_customers
 from repeatlens.sources.tables import read_tables
+from repeatlens.streaming.attribution import EmailAttributionStream
 from repeatlens.streaming.ingest import CsvIngestStream
 from repeatlens.streaming.lookups import LookupStream
 from repeatlens.streaming.orders import CustomerFeatureStream, MasterOrderStream, OrderTotalStream
@@ -39,5 +40,10 @@ def lookup_responses(spark: SparkSession, data_dir: str, output_dir: str) -> Loo
     return LookupStream(spark, output_dir, load_served_customers(spark, data_dir))
 
 
+def email_attribution(spark: SparkSession, output_dir: str) -> EmailAttributionStream:
+    """Credit each order to the retention email that preceded it, whichever of the two arrives first."""
+    return EmailAttributionStream(spark, output_dir)
+
+
 def _order_details(spark: SparkSession, data_dir: str) -> StoredDetails:
     return OrderDetails.prepare(read_tables(spark, data_dir, DETAIL_TABLES)).stored()

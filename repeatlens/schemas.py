@@ -190,3 +190,6 @@ LOOKUP_RESPONSES = declare(
 )
 EMAIL_DRAFTS = declare(customer_unique_id=STRING, angle=STRING, retention_email=STRING, error=STRING)
 AUDIENCE = declare(customer_unique_id=STRING, clv_target=DOUBLE, repeat_purchase_proba=DOUBLE)
+SENT_EMAILS = declare(send_id=LONG, customer_unique_id=STRING, sent_at=TIME, angle=STRING)
+CREDITABLE_ORDERS = declare(order_no=LONG, customer_unique_id=STRING, ordered_at=TIME, payment_value=MONEY)
+EMAIL_CREDITS = declare(*CREDITABLE_ORDERS, send_id=LONG, angle=STRING)

@@ -1,5 +1,7 @@
 """Streams end at the batch result, through a restart and a batch that is replayed after a crash."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from repeatlens.operators.orders import DETAIL_TABLES, OrderDetails
@@ -8,6 +10,7 @@ from repeatlens.plans.ingest.queries import load_csv_files
 from repeatlens.plans.retention.queries import scored_customers
 from repeatlens.schemas import RAW_TABLES
 from repeatlens.sources.tables import read_table, read_tables
+from repeatlens.streaming.attribution import EmailAttributionStream
 from repeatlens.streaming.ingest import CsvIngestStream
 from repeatlens.streaming.lookups import LookupStream
 from repeatlens.streaming.orders import CustomerFeatureStream, MasterOrderStream, OrderTotalStream
@@ -62,6 +65,34 @@ def test_lookups(spark, streamed, messy_shop):
     assert_matches_sql(job.read(), defined_result(messy_shop, "lookup_customers"))
 
 
+def test_email_attribution(streamed, messy_shop):
+    credits = streamed(EmailAttributionStream).read()
+    assert_matches_sql(credits, defined_result(messy_shop, "email_credits"))
+    assert 0 < credits.where("send_id IS NOT NULL").count() < credits.count()
+
+
+def test_a_late_email_takes_the_credit_that_it_is_due(spark, tmp_path):
+    # The thirty days from here take in the night on which the session's zone changes its clocks.
+    start, day, tick = datetime(2025, 3, 1, 9), timedelta(days=1), timedelta(microseconds=1)
+    moments = [start - tick, start, start + 5 * day, start + 30 * day - tick, start + 30 * day]
+    orders = [(number, "ann", moment, "delivered") for number, moment in enumerate(moments)]
+    orders += [(5, None, start, "delivered"), (6, "ANN", start, "delivered"), (7, "ann", start, "canceled")]
+    first = [(20, "ann", start, "general", True), (21, None, start, "general", True)]
+    tied_and_held = [(10, "ann", start, "apology", True), (11, "ann", start + day, "loyalty", False)]
+    reminder = [(30, "ann", start + 6 * day, "loyalty", True)]
+    deliveries = [
+        ([], orders, [None, None, None, None, None]),
+        (first, [], [None, 20, 20, 20, None]),
+        (tied_and_held + reminder + first, orders, [None, 10, 10, 30, 30]),
+    ]
+    for number, (*tables, credited) in enumerate(deliveries):
+        for name, rows in zip(EmailAttributionStream.inputs, tables):
+            shops.write_table(tmp_path / name / f"{number}.parquet", name, rows)
+        job = EmailAttributionStream(spark, str(tmp_path / "job"))
+        job.follow(str(tmp_path)).awaitTermination()
+        assert_same_rows(job.read().select("order_no", "send_id"), enumerate([*credited, None, None]))
+
+
 def test_csv_ingest(spark, streamed, messy_shop, tmp_path):
     job = streamed(CsvIngestStream)
     loaded = str(tmp_path / "loaded")
