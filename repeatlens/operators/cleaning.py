@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.functions.numbers import nan_as_null
@@ -31,6 +31,11 @@ def undated_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(parse_time(PURCHASED_AT).isNull())
 
 
+def dated_before(raw_rows: DataFrame, column: str, cutoff: Column) -> DataFrame:
+    """The rows whose text ``column`` is a readable time strictly before ``cutoff``, with their original text."""
+    return raw_rows.where(parse_time(column) < cutoff)
+
+
 def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     """The orders with exactly this status; case and white space matter."""
     return orders.where(F.col("order_status") == status)

@@ -102,9 +102,14 @@ def snapshot_time(frame: DataFrame, purchased_at: str = PURCHASED_AT) -> datetim
     return latest and latest + SNAPSHOT_DELAY
 
 
+def cutoff_time(master: DataFrame, days: int) -> Column:
+    """The moment ``days`` before the snapshot of a stored master table; null without purchases."""
+    return time_literal(snapshot_time(master)) - F.lit(timedelta(days=days))
+
+
 def split_history(master: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """Divide a stored master table ``days`` before its snapshot: the rows strictly before then, and the rest."""
-    cutoff = time_literal(snapshot_time(master)) - F.lit(timedelta(days=days))
+    cutoff = cutoff_time(master, days)
     return master.where(F.col(PURCHASED_AT) < cutoff), master.where(F.col(PURCHASED_AT) >= cutoff)
 
 

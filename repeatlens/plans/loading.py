@@ -1,14 +1,16 @@
 """The common beginnings of the queries. Each stays one plan as far as it can, so unused columns are never read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repeatlens.concurrency import run_together
 from repeatlens.models.ensemble import TreeEnsemble
 from repeatlens.models.inputs import REPEAT_INPUTS, REPEAT_MODEL, VALUE_TARGET
 from repeatlens.models.scoring import with_probability
 from repeatlens.operators import features, orders
+from repeatlens.operators.cleaning import dated_before
 from repeatlens.operators.explanations import with_churn_reason
-from repeatlens.schemas import CUSTOMER, PROBA, SERVED_CUSTOMER
+from repeatlens.schemas import CUSTOMER, PROBA, PURCHASED_AT, SERVED_CUSTOMER
 from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.tables import read_tables
@@ -24,6 +26,20 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_master(spark, data_dir).select(*features.MASTER_COLUMNS))
 
 
+def load_past_and_future(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame]:
+    """The master table as it could have been built ``days`` before the snapshot, and who has ordered since.
+
+    Only the reviews answered by then count, also towards the median that fills their gaps.
+    """
+    bought = materialize(load_customer_orders(spark, data_dir).select(CUSTOMER, PURCHASED_AT))
+    cutoff, tables = features.cutoff_time(bought, days), read_tables(spark, data_dir, orders.MASTER_INPUTS)
+    known = {
+        "raw_orders": dated_before(tables["raw_orders"], PURCHASED_AT, cutoff),
+        "raw_reviews": dated_before(tables["raw_reviews"], "review_answer_timestamp", cutoff),
+    }
+    return orders.master_orders(tables | known), bought.where(F.col(PURCHASED_AT) >= cutoff)
+
+
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with their ``repeat_purchase``, from orders and customers alone, not yet computed."""
     return features.repeat_labels(load_customer_orders(spark, data_dir))

@@ -25,7 +25,7 @@ from repeatlens.models.training import train_classifier
 from repeatlens.operators import features, metrics, splits
 from repeatlens.operators.splits import TEST, TRAIN, rows_in
 from repeatlens.plans import stages
-from repeatlens.plans.loading import load_features, load_features_and_model, load_history, load_labels
+from repeatlens.plans.loading import load_features, load_features_and_model, load_labels, load_past_and_future
 from repeatlens.schemas import CUSTOMER, PROBA
 from repeatlens.sources.scratch import materialize
 from repeatlens.sources.workspace import Workspace
@@ -151,9 +151,10 @@ def forward_repeat_backtest(
 ) -> DataFrame:
     """Test repeat prediction as a true forecast: features from before a cutoff, labels from the days after it.
 
-    The label now lies in the future, so recency, frequency and spend no longer leak it and become inputs.
+    The label now lies in the future, so recency, frequency and spend no longer leak it and become inputs. Reviews that
+    were answered from the cutoff on, or at an unreadable time, are left out.
     """
-    history, future = features.split_history(load_history(spark, data_dir), horizon_days)
+    history, future = load_past_and_future(spark, data_dir, horizon_days)
     table = materialize(features.with_return_label(features.customer_features(history), future))
     training = train_classifier(table, settings, (*REPEAT_INPUTS, *HISTORY_INPUTS), "bought_again")
     Workspace(spark, output_dir).report("forward_backtest", **training.quality)

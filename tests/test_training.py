@@ -20,12 +20,15 @@ from repeatlens.models.boosting import BoostingSettings, TrainingDataError
 from repeatlens.models.inputs import REPEAT_INPUTS, VALUE_INPUTS
 from repeatlens.models.scoring import model_output, with_probability
 from repeatlens.operators.metrics import ranking_metrics
+from repeatlens.operators.orders import MASTER_INPUTS
 from repeatlens.plans import stages
 from repeatlens.plans.explanations.queries import explain_trained_model
+from repeatlens.plans.loading import load_past_and_future
 from repeatlens.plans.retention.queries import retention_full_run
 from repeatlens.plans.training import queries
 from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.workspace import Workspace
+from tests import shops
 from tests.comparing import assert_same_rows, database, defined_result, sample_tables
 from tests.trees import SlowModel
 
@@ -266,23 +269,39 @@ def test_leaking_inputs_flatter_both_models(outcome):
     assert list(workspace.read_report("leakage_ablation")) == ["proba_clean", "proba_leaky", "clv_clean", "clv_leaky"]
 
 
-def test_the_backtest_keeps_the_future_out_of_the_features(outcome):
+def test_the_backtest_keeps_the_future_out_of_the_features(outcome, tmp_path):
     rows, workspace = outcome(queries.forward_repeat_backtest)
-    defined_result(sample_tables("sf0.01"), "master_orders")
-    expected = database(sample_tables("sf0.01")).sql("""
-        SELECT customer_unique_id, count(DISTINCT order_id) FILTER (early),
-            coalesce(sum(payment_value) FILTER (early), 0)::DOUBLE, bool_or(NOT early)::INT
-        FROM (
-            SELECT *, order_purchase_timestamp < max(order_purchase_timestamp) OVER () - INTERVAL 179 DAYS AS early
-            FROM master_orders
-        )
-        WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id HAVING bool_or(early)
-    """)
-    assert_same_rows(rows.iloc[:, :4].itertuples(index=False), expected.fetchall())
+    master = defined_result(sample_tables("sf0.01"), "master_orders")
+    [(cutoff,)] = master.aggregate("max(order_purchase_timestamp) - INTERVAL 179 DAYS").fetchall()
+    dated_by = {"raw_orders": "order_purchase_timestamp", "raw_reviews": "review_answer_timestamp"}
+    for name in MASTER_INPUTS:
+        table = database(sample_tables("sf0.01")).view(name)
+        if text := dated_by.get(name):
+            table = table.filter(f"strftime(try_cast({text} AS TIMESTAMP), '%x %X') = {text} AND {text} < '{cutoff}'")
+        table.write_parquet(str(tmp_path / f"{name}.parquet"))
+    returned = set(master.filter(f"order_purchase_timestamp >= '{cutoff}'").select("customer_unique_id").fetchall())
+    earlier = defined_result(str(tmp_path), "customer_features").select("customer_unique_id, frequency, monetary")
+    expected = [(*row, int(row[:1] in returned)) for row in earlier.fetchall()]
+    assert_same_rows(rows.iloc[:, :4].itertuples(index=False), expected)
     [reported] = workspace.read_report("forward_backtest")["test_ranking"]
     assert reported["roc_auc"] == pytest.approx(roc_auc(held_out(rows).bought_again, held_out(rows).return_proba))
 
 
+def test_the_past_knows_only_the_reviews_answered_before_the_cutoff(spark, tmp_path):
+    early, cutoff, latest = "2024-01-01 12:00:00", "2024-01-11 12:00:00", "2024-01-20 12:00:00"
+    bought = {"a": early, "b": early, "c": early, "d": early, "e": cutoff, "f": latest}
+    answers = [("a", 2, "2024-01-11 11:59:59"), ("a", 5, cutoff), ("b", None, early), ("c", 5, "2024-01-02")]
+    answers += [("d", 5, None), ("d", 5, latest)]
+    tables = {
+        "raw_customers": [(name, name) for name in bought],
+        "raw_orders": [(name, name, "delivered", moment) for name, moment in bought.items()],
+        "raw_reviews": [("r", order, score, None, None, early, moment) for order, score, moment in answers],
+    }
+    past, future = load_past_and_future(spark, shops.write_tables(tmp_path, tables), days=10)
+    assert_same_rows(past.select("order_id", "review_score"), [("a", 2.0), ("b", 2.0), ("c", None), ("d", None)])
+    assert_same_rows(future.select("customer_unique_id"), [("e",), ("f",)])
+
+
 def test_contributions_add_up_to_the_trained_score(outcome):
     rows, _ = outcome(explain_trained_model)
     customers = rows.groupby("customer_unique_id")
