@@ -32,7 +32,7 @@ from repeatlens.models.leaf_values import (
     fit_leaf_values,
 )
 from repeatlens.schemas import require_columns
-from repeatlens.sources.scratch import materialize
+from repeatlens.sources.scratch import materialize, rolling_checkpoint
 
 FEWEST_CELLS_PER_TASK = 4_000
 MOST_CELLS_PER_TASK = 500_000
@@ -129,7 +129,7 @@ def start_cells(cells: DataFrame, loss: Loss) -> tuple[DataFrame, float | None]:
     tasks = math.ceil(min(n_cells / FEWEST_CELLS_PER_TASK, max(USUAL_TASKS, n_cells / MOST_CELLS_PER_TASK)))
     inputs = [name for name in stored.columns if name not in ("label", "weight")]
     layout = stored.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "label")
-    return layout.withColumn("output", F.lit(start)).checkpoint(), start
+    return layout.withColumn("output", F.lit(start)), start
 
 
 def _boost(
@@ -139,13 +139,13 @@ def _boost(
     if start is None:
         raise TrainingDataError("there are no rows to train on")
     per_step, steps = settings.trees_per_step, []
-    for first in range(0, settings.trees, per_step):
-        if steps:
-            cells = add_output(cells, steps[-1])
-        trees = _grow_forest(cells, tuple(edges), loss, range(first, min(first + per_step, settings.trees)), settings)
-        fit = fit_leaf_values(cells, trees, loss, settings.learning_rate, settings.l2_penalty)
-        steps.append(trees.with_leaves(fit.values, covers=fit.weights))
-        yield _over_original_values(TreeEnsemble.joined(steps, start), edges)
+    with rolling_checkpoint(cells.sparkSession) as checkpoint:
+        for first in range(0, settings.trees, per_step):
+            cells = checkpoint(add_output(cells, steps[-1]) if steps else cells)
+            trees = _grow_forest(cells, tuple(edges), loss, range(settings.trees)[first : first + per_step], settings)
+            fit = fit_leaf_values(cells, trees, loss, settings.learning_rate, settings.l2_penalty)
+            steps.append(trees.with_leaves(fit.values, covers=fit.weights))
+            yield _over_original_values(TreeEnsemble.joined(steps, start), edges)
 
 
 def _grow_forest(

@@ -61,8 +61,8 @@ def fit_leaf_values(
 
 
 def add_output(cells: DataFrame, trees: TreeEnsemble) -> DataFrame:
-    """The cells with these trees added to their ``output``, checkpointed so that the lineage does not grow."""
-    return cells.withColumn("output", F.col("output") + model_output(cells, trees)).checkpoint()
+    """The cells with these trees added to their ``output``."""
+    return cells.withColumn("output", F.col("output") + model_output(cells, trees))
 
 
 def _scan(cells: DataFrame, trees: TreeEnsemble, loss: Loss) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from repeatlens.models.leaf_values import MAX_LEAVES_PER_SCAN, SQUARED_ERROR, ad
 from repeatlens.models.scoring import input_columns
 from repeatlens.operators.bounded import small_frame
 from repeatlens.schemas import DOUBLE, INT, LONG, declare
+from repeatlens.sources.scratch import rolling_checkpoint
 
 LEAF_REPORT = declare(tree_no=INT, node_no=INT, n_customers=LONG, new_leaf_value=DOUBLE, start_value=DOUBLE)
 
@@ -46,12 +47,12 @@ def refit_leaves(
         nothing = np.zeros_like(model.leaves.values)
         return Refit(None, model.with_leaves(nothing), nothing[model.leaves.rows >= 0])
     refitted, counts = [], []
-    for trees in model.in_runs(MAX_LEAVES_PER_SCAN // model.leaves.rows.shape[1]):
-        if refitted:
-            cells = add_output(cells, refitted[-1])
-        fit = fit_leaf_values(cells, trees, SQUARED_ERROR, learning_rate)
-        refitted.append(trees.with_leaves(fit.values))
-        counts.append(fit.weights[trees.leaves.rows >= 0])
+    with rolling_checkpoint(cells.sparkSession) as checkpoint:
+        for trees in model.in_runs(MAX_LEAVES_PER_SCAN // model.leaves.rows.shape[1]):
+            cells = checkpoint(add_output(cells, refitted[-1]) if refitted else cells)
+            fit = fit_leaf_values(cells, trees, SQUARED_ERROR, learning_rate)
+            refitted.append(trees.with_leaves(fit.values))
+            counts.append(fit.weights[trees.leaves.rows >= 0])
     return Refit(start_value, TreeEnsemble.joined(refitted), np.concatenate(counts))
 
 

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,3 +77,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         context.setLocalProperty(_SCOPE_PROPERTY, outer_scope)
         file_system, location = files.locate(spark, folder)
         file_system.delete(location, True)
+
+
+@contextmanager
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that checkpoints each version of a table, keeping its partitions and the order of its rows.
+
+    A version is freed as soon as the next one is stored, and the last one as the block ends.
+    """
+    shared_folder(spark)
+    written: list[str] = []
+
+    def free(keep: int) -> None:
+        while len(written) > keep:
+            file_system, location = files.locate(spark, written.pop(0))
+            file_system.delete(location, True)
+
+    def checkpoint(frame: DataFrame) -> DataFrame:
+        stored = frame.checkpoint()
+        written.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+        free(keep=1)
+        return stored
+
+    try:
+        yield checkpoint
+    finally:
+        free(keep=0)

@@ -4,7 +4,9 @@ import json
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -109,6 +111,20 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     assert is_stored(before) and not is_stored(outer)
 
 
+def test_a_rolling_checkpoint_keeps_only_its_newest_version_and_frees_no_other(spark):
+    def stored():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    with scratch.rolling_checkpoint(spark) as checkpoint:
+        table = unrelated = spark.range(5).checkpoint()
+        before = stored()
+        for _ in range(3):
+            table = checkpoint(table.selectExpr("id + 1 AS id"))
+            assert len(stored() - before) == 1
+        assert [row.id for row in table.collect()] == [3, 4, 5, 6, 7]
+    assert stored() == before and unrelated.count() == 5
+
+
 @pytest.mark.parametrize("foreign", ["zz-notes.txt", "_archive/2023.csv", ".git/config", "part-time-staff.csv"])
 def test_a_foreign_name_among_thousands_of_parts_is_refused_and_survives(spark, tmp_path, foreign):
     for number in range(3_000 if foreign.startswith("zz") else 3):
