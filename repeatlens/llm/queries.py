@@ -5,6 +5,7 @@ The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``p
 """
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ CURATED_URLS = (
     ListedRule(BLOCK, "example.com", "/de/"),
     ListedRule(ALLOW, "org", "/fr/"),
 )
+# Words that mark a host as one for pornography, advertising, gambling, drug sales or fraud.
+ABUSE_WORDS = tuple("adult ads bets betting casino malware phishing pills poker porn spam viagra warez xxx".split())
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
@@ -88,10 +91,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by the curated list, or else by rules mined from the pages that the list labels."""
+def url_verdicts(spark: SparkSession, data_dir: str, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
+    """Allow or block every page: by the curated list, or else by rules mined from weak labels for all pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    mined = url_filter.mine_rules(url_filter.with_listed_verdict(pages, CURATED_URLS))
+    mined = url_filter.mine_rules(url_filter.weak_labels(pages, CURATED_URLS, abuse_words))
     judged = url_filter.judge_urls(pages, CURATED_URLS, mined)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

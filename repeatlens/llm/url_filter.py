@@ -108,6 +108,18 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(*map(marked, ("host", "path", "query"), _url_parts())))
 
 
+def weak_labels(pages: DataFrame, listed: Sequence[ListedRule], abuse_words: Iterable[str]) -> DataFrame:
+    """A ``url`` and ``verdict`` per row, for mining where nobody has labelled URLs by hand.
+
+    A host with one of the lower-case ``abuse_words`` as a whole word is blocked. Other URLs take the listed verdict,
+    and the rest, null ones too, count as allowed. Mining needs those as counter-examples: from the listed URLs alone,
+    blocking one folder of a site would be learnt as blocking its whole top-level domain.
+    """
+    is_abusive = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in abuse_words]).cast("array<string>"))
+    verdict = F.when(is_abusive, BLOCK).otherwise(F.coalesce("verdict", F.lit(ALLOW)))
+    return with_listed_verdict(pages, listed).select("url", verdict.alias("verdict"))
+
+
 def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> list[MinedRule]:
     """The rules that hold in a table of ``url`` and ``verdict``, by confidence, then support, then brevity.
 

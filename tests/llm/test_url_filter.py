@@ -6,7 +6,16 @@ from collections import Counter
 from itertools import combinations
 
 from repeatlens.llm.queries import CURATED_URLS
-from repeatlens.llm.url_filter import ALLOW, BLOCK, MinedRule, MiningSettings, RuleIndex, judge_urls, mine_rules
+from repeatlens.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    MinedRule,
+    MiningSettings,
+    RuleIndex,
+    judge_urls,
+    mine_rules,
+    weak_labels,
+)
 from tests.llm.corpora import plan_of, table, with_clashes
 
 
@@ -52,6 +61,20 @@ def test_mined_rules_are_those_of_counting_every_combination_and_hold_on_new_url
     assert [(row.url, row.verdict) for row in judged.collect()] == held_out
 
 
+def test_rules_from_weak_labels_reach_related_hosts_and_spare_the_rest_of_a_domain(spark):
+    sites = {"news.example.com/de": BLOCK, "news.example.com/en": ALLOW, "roads.example.org/de": ALLOW}
+    sites |= {"lucky-casino.example.net/en": BLOCK, "wiki.example.net/en/casino": ALLOW}
+    rows = [(None, ALLOW), *((f"https://{site}/{page}", label) for site, label in sites.items() for page in range(9))]
+    pages = with_clashes(table(spark, [row[:1] for row in rows], "url string"))
+    labelled = weak_labels(pages, CURATED_URLS, ["ads", "casino"])
+    assert labelled.collect() == rows
+    assert weak_labels(pages, [], []).select("verdict").distinct().collect() == [(ALLOW,)]
+
+    unseen = {"https://lucky-slots.test/": BLOCK, "https://shop.com/es/": ALLOW, "https://shop.test/de/": ALLOW}
+    judged = judge_urls(table(spark, [(url,) for url in unseen], "url string"), [], mine_rules(labelled))
+    assert dict(judged.select("url", "verdict").collect()) == unseen
+
+
 def test_the_index_finds_exactly_the_contained_combinations():
     draw = random.Random(0)
     rules = [draw.sample("abcdefgh", draw.randint(1, 3)) for _ in range(50)]
