@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repeatlens.functions.sql import named
-from repeatlens.llm.support.documents import survivors, text_digest, whole_text
+from repeatlens.llm.support.documents import sift, survivors, text_digest, whole_text
 from repeatlens.llm.support.joins import PIECE, join_groups, shuffle_partitions
 from repeatlens.operators.bounded import collect_bounded
 from repeatlens.sources import files
@@ -142,7 +142,8 @@ def _decisions(documents: DataFrame, index_folder: str | None, settings: IndexSe
 
     lone = keys.where("holders = 1").select("key", "digest", "keep_id", F.col("holders").alias("group_size"))
     shared = keys.where("holders > 1").select("key", "holders")
-    rivals = join_groups(texts, shared, ["key"], "holders", "doc_id", wide_rows=True)
+    doubtful, _ = sift(texts, shared, "key")
+    rivals = join_groups(doubtful, shared, ["key"], "holders", "doc_id", wide_rows=True)
     combined = rivals.groupBy("key", PIECE, "text").agg(*named(keep_id="max(doc_id)", group_size="count(*)"))
     index.fill(lone.unionByName(combined.drop(PIECE).withColumn("digest", text_digest()), allowMissingColumns=True))
     # The bytes have settled which texts are equal; a row's digest only points at its link in the chain.

@@ -4,9 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repeatlens.functions.sql import named
-from repeatlens.llm.support.joins import broadcast_if_few
+from repeatlens.llm.support.joins import broadcast_if_few, broadcast_limit
 from repeatlens.sources.scratch import materialize
 
+MAX_SIEVE_BYTES = 64 << 20
+# The size of one of Spark's bitmaps.
+_BLOCK_BITS = 32_768
+_BITS_PER_KEY = 32
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -26,21 +31,43 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def sift(documents: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the stored table ``listed``, and the others, which can skip a join with it.
+
+    A list too long to broadcast is hashed into a bitmap of at most ``MAX_SIEVE_BYTES``, which is broadcast instead.
+    All rows go on to the join if the list is short, or has more keys than the bitmap has bits.
+    """
+    n_keys = listed.count()
+    if not broadcast_limit(listed) < n_keys <= 8 * MAX_SIEVE_BYTES:
+        return documents, documents.where(F.lit(False))
+    n_bits = min(8 * MAX_SIEVE_BYTES, _BITS_PER_KEY * n_keys)
+    place = F.pmod(F.xxhash64(F.col(key).cast(listed.schema[key].dataType)), F.lit(n_bits))
+    block, bit, sieve = F.floor(place / _BLOCK_BITS), place % _BLOCK_BITS, unused_name(documents, "sieve")
+    blocks = listed.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    blocks = F.broadcast(blocks.select(F.struct("block", "bits").alias(sieve)))
+    marked = documents.join(blocks, block == F.col(sieve)["block"], "left")
+    byte = F.substring(F.col(sieve)["bits"], F.floor(bit / 8).cast("int") + 1, 1)
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")).eqNullSafe(1)
+    return marked.where(is_set).drop(sieve), marked.where(~is_set).drop(sieve)
+
+
 def survivors(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``documents`` that stay, given ``doc_id``, ``digest`` and ``kept`` for each of them.
 
-    Of kept rows with the same id and text, one stays. While the rows that go are few, no text is shuffled.
+    Of kept rows with the same id and text, one stays. While the rows that go are few, no text is shuffled; after that,
+    only those that :func:`sift` cannot clear.
     """
     decided = decisions.groupBy("doc_id", "digest").agg(*named(kept="max(kept)", copies="count(*)"))
     affected = materialize(decided.where("NOT kept OR copies > 1").drop("copies"))
+    doubtful, cleared = sift(documents, affected, "doc_id")
 
     def match(named_rows: DataFrame, how: str) -> DataFrame:
         row_name = unused_name(documents, "row_name")
         names = named_rows.select(F.struct("doc_id", "digest").alias(row_name))
         is_named = F.struct("doc_id", text_digest().alias("digest")) == F.col(row_name)
-        return documents.join(broadcast_if_few(names), is_named, how)
+        return doubtful.join(broadcast_if_few(names), is_named, how)
 
-    untouched, repeated = match(affected, "left_anti"), affected.where("kept")
+    untouched, repeated = match(affected, "left_anti").union(cleared), affected.where("kept")
     if repeated.isEmpty():
         return untouched
     copy = unused_name(documents, "copy")

@@ -17,10 +17,14 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """How many short rows the session allows in a broadcast."""
+    return int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count a stored table of short rows, and mark it for broadcast if they are few. Otherwise its join shuffles."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if stored.count() <= broadcast_limit(stored) else stored
 
 
 def join_groups(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from repeatlens.llm.support.batches import runs, slices
 from repeatlens.llm.support.components import component_roots
+from repeatlens.llm.support.documents import sift
 from repeatlens.llm.support.joins import BROADCAST_ROWS_SETTING, broadcast_if_few, join_groups
 from repeatlens.llm.support.words import WordMemo, spaced_words
 from tests.llm.corpora import awkward_texts, plan_of, table
@@ -58,6 +59,19 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, as_on_a_cluster, conf
     assert "Broadcast" not in plan_of(spark.range(9).join(broadcast_if_few(spark.range(6)), "id"))
 
 
+def test_the_sieve_holds_back_every_listed_row_and_few_others_without_moving_any(spark, as_on_a_cluster, configure):
+    configure(BROADCAST_ROWS_SETTING, "100")
+    documents = spark.range(30_000).selectExpr("int(nullif(id, 0)) AS doc_id", "'theirs' AS sieve")
+    listed = spark.range(0, 30_000, 10).selectExpr("nullif(id, 0) AS doc_id")
+    doubtful, cleared = sift(documents, listed, "doc_id")
+    held, passed = ({row.doc_id for row in part.collect()} for part in (doubtful, cleared))
+    assert {None, *range(10, 30_000, 10)} <= held and len(held) < 4_200
+    assert held.isdisjoint(passed) and len(held | passed) == 30_000
+    assert doubtful.columns == cleared.columns == documents.columns
+    assert "BroadcastHashJoin" in plan_of(cleared) and "SortMergeJoin" not in plan_of(cleared)
+    assert [part.count() for part in sift(documents, listed.limit(100), "doc_id")] == [30_000, 0]
+
+
 def test_components_of_a_long_path_a_star_and_a_tangle(spark):
     draw = random.Random(1)
     path = draw.sample(range(-150, 150), 300)
