@@ -19,7 +19,7 @@ import os
 import string
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -168,14 +168,24 @@ def library_encoder(tokenizer_file: str, by_word: bool = False) -> EncoderFactor
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def start_task() -> Callable[[pa.Array], pa.ListArray]:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = load_tokenizer(definition)
         return _word_encoder(tokenizer) if by_word else partial(_in_calls, _encode_each, tokenizer)
 
     return start_task
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a JSON definition, shared by all tasks of a Python worker.
+
+    A tokenizer that has been used leaves some megabytes behind when it is dropped, so a worker that built one for each
+    task would grow without bound.
+    """
+    # Spark runs a task on every core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_str(definition)
+
+
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     memo = WordMemo(partial(_in_calls, _encode_together, tokenizer))
     ignores_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from repeatlens.llm.simple8b import BLOCK_IDS, SLOT_BITS, SLOT_COUNTS, pack, unpack
-from repeatlens.llm.token_files import TokenShard, library_encoder, read_token_files, write_token_files
+from repeatlens.llm.token_files import TokenShard, library_encoder, load_tokenizer, read_token_files, write_token_files
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import awkward_texts, odd_documents, table, vocabulary, with_clashes
 
@@ -66,6 +67,14 @@ def test_encoding_by_word_equals_encoding_whole_texts():
     agree()
 
 
+def test_the_tasks_of_a_worker_share_one_tokenizer():
+    shipped = cloudpickle.dumps(library_encoder(vocabulary(TOKENIZER_FILE), by_word=True))
+    load_tokenizer.cache_clear()
+    for _ in range(3):
+        cloudpickle.loads(shipped)()(pa.array(["one task after another"]))
+    assert load_tokenizer.cache_info()[:2] == (2, 1)
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("token files") / "corpus"
