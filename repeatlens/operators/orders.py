@@ -174,7 +174,7 @@ def master_orders(
     """The whole cleaning step as one plan over the raw tables named in ``MASTER_INPUTS``.
 
     At the default grain an order with two reviews gives two rows; see :func:`review_scores` for the other.
-    A ``tally`` counts the repeats dropped from items, payments and the dated orders of every status.
+    A ``tally`` counts the repeats dropped from items, payments and the dated, delivered orders.
     """
     raw_orders = tables["raw_orders"]
     details, skew = run_together(
@@ -182,7 +182,7 @@ def master_orders(
         lambda: OrderDetails.prepare(tables, grain, tally),
         lambda: OrderSkew.measure(raw_orders, raw_orders),
     )
-    orders = delivered_orders(_distinct_orders(dated_orders(raw_orders), skew, tally))
+    orders = _distinct_orders(dated_orders(delivered_orders(raw_orders)), skew, tally)
     return details.attach(orders, skew.after_joining(raw_orders, details.skew.accounts))
 
 

@@ -7,12 +7,15 @@ import re
 import pytest
 
 from repeatlens.models.scoring import with_probability
+from repeatlens.operators.duplicates import RepeatTally
 from repeatlens.operators.explanations import with_churn_reason
 from repeatlens.operators.features import customer_totals
+from repeatlens.operators.orders import MASTER_INPUTS, master_orders
 from repeatlens.operators.skew import ROWS_PER_PIECE_SETTING
 from repeatlens.operators.splits import stratified_split
 from repeatlens.plans.cleaning.queries import reconcile_order_totals
 from repeatlens.plans.loading import load_features_and_model, load_labels, load_master
+from repeatlens.sources.tables import read_tables
 from tests import shops
 from tests.comparing import assert_matches_sql, defined_result
 
@@ -70,6 +73,12 @@ def test_scans_skip_what_the_features_do_not_need(spark, small_shop):
     }
 
 
+def test_counting_repeats_leaves_the_status_filter_in_the_scan(spark, small_shop):
+    master = master_orders(read_tables(spark, small_shop, MASTER_INPUTS), tally=RepeatTally())
+    assert "EqualTo(order_status,delivered)" in plan_of(master)
+    assert shuffles(master) == 5
+
+
 def test_splitting_scoring_and_explaining_move_no_rows(spark, small_shop):
     table, model = load_features_and_model(spark, small_shop)
     assert shuffles(with_churn_reason(with_probability(stratified_split(table, "repeat_purchase"), model), model)) == 0

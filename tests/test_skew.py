@@ -99,6 +99,6 @@ def test_the_master_table_when_a_third_of_the_orders_share_an_id(spark, tmp_path
     assert_matches_sql(master_orders(spark, data_dir, str(tmp_path / "out")), defined_result(data_dir, "master_orders"))
 
     rows = {name: tables[name] for name in ("raw_order_items", "raw_payments")}
-    rows["raw_orders"] = defined_result(data_dir, "dated_orders").fetchall()
+    rows["raw_orders"] = defined_result(data_dir, "dated_orders").filter("order_status = 'delivered'").fetchall()
     dropped = Workspace(spark, tmp_path / "out").read_report("master_orders")["repeats_dropped"]
     assert dropped == {name: len(table) - len(set(table)) for name, table in rows.items()}
