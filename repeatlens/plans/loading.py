@@ -1,6 +1,6 @@
 """The common beginnings of the queries. Each stays one plan as far as it can, so unused columns are never read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatlens.concurrency import run_together
@@ -26,18 +26,24 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(load_master(spark, data_dir).select(*features.MASTER_COLUMNS))
 
 
-def load_past_and_future(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame]:
-    """The master table as it could have been built ``days`` before the snapshot, and who has ordered since.
+def load_master_before(spark: SparkSession, data_dir: str, cutoff: Column) -> DataFrame:
+    """The master table as it could have been built at ``cutoff``, not yet computed.
 
     Only the reviews answered by then count, also towards the median that fills their gaps.
     """
-    bought = materialize(load_customer_orders(spark, data_dir).select(CUSTOMER, PURCHASED_AT))
-    cutoff, tables = features.cutoff_time(bought, days), read_tables(spark, data_dir, orders.MASTER_INPUTS)
+    tables = read_tables(spark, data_dir, orders.MASTER_INPUTS)
     known = {
         "raw_orders": dated_before(tables["raw_orders"], PURCHASED_AT, cutoff),
         "raw_reviews": dated_before(tables["raw_reviews"], "review_answer_timestamp", cutoff),
     }
-    return orders.master_orders(tables | known), bought.where(F.col(PURCHASED_AT) >= cutoff)
+    return orders.master_orders(tables | known)
+
+
+def load_past_and_future(spark: SparkSession, data_dir: str, days: int) -> tuple[DataFrame, DataFrame]:
+    """The master table as it could have been built ``days`` before the snapshot, and who has ordered since."""
+    bought = materialize(load_customer_orders(spark, data_dir).select(CUSTOMER, PURCHASED_AT))
+    cutoff = features.cutoff_time(bought, days)
+    return load_master_before(spark, data_dir, cutoff), bought.where(F.col(PURCHASED_AT) >= cutoff)
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:

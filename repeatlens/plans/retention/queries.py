@@ -25,10 +25,11 @@ from repeatlens.plans.loading import (
     load_features_and_model,
     load_history,
     load_master,
+    load_master_before,
     load_scores,
 )
 from repeatlens.plans.runs import RetentionRun
-from repeatlens.schemas import CUSTOMER, PROBA
+from repeatlens.schemas import CUSTOMER, PROBA, PURCHASED_AT
 from repeatlens.sources.chat_model import URL_SETTING, ChatModelWriter
 from repeatlens.sources.model_store import stored_model
 from repeatlens.sources.scratch import materialize
@@ -250,10 +251,14 @@ def merge_at_risk_segment(
 
 
 def segment_outcomes(spark: SparkSession, data_dir: str, days: int = BACKTEST_DAYS) -> DataFrame:
-    """Check the targeting rule: how many of the segment of ``days`` ago came back, beside the other customers."""
+    """Check the targeting rule: how many of the segment of ``days`` ago came back, beside the other customers.
+
+    That segment is chosen from what was known then, so a review answered later cannot give a return away.
+    """
     master, model = _history_and_classifier(spark, data_dir)
-    history, future = features.split_history(master, days)
-    return targeting.outcomes(_scores_from(history, model), future)
+    cutoff = features.cutoff_time(master, days)
+    scored = _scores_from(load_master_before(spark, data_dir, cutoff), model)
+    return targeting.outcomes(scored, master.where(F.col(PURCHASED_AT) >= cutoff))
 
 
 def _history_and_classifier(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeEnsemble]:

@@ -111,12 +111,12 @@ def test_an_audience_follows_the_segment_and_a_second_refresh_writes_nothing(spa
     assert_same_rows(audience.read(), segment)
 
 
-def shop_as_it_was(messy_shop, folder, days):
+def shop_as_it_was(messy_shop, folder, days, **replaced):
     """The messy shop without the orders of the last ``days`` before its snapshot, and the moment it ends."""
     [(latest,)] = defined_result(messy_shop, "master_orders").aggregate("max(order_purchase_timestamp)").fetchall()
     cutoff, tables = str(latest + timedelta(days=1 - days)), shops.messy_shop()
     earlier_orders = [order for order in tables["raw_orders"] if (order[3] or "") < cutoff]
-    return shops.write_tables(folder, {**tables, "raw_orders": earlier_orders}), cutoff
+    return shops.write_tables(folder, {**tables, "raw_orders": earlier_orders, **replaced}), cutoff
 
 
 def test_the_earlier_segment_is_that_of_a_shop_without_the_last_30_days(spark, messy_shop, tmp_path):
@@ -129,7 +129,11 @@ def test_the_earlier_segment_is_that_of_a_shop_without_the_last_30_days(spark, m
 
 
 def test_outcomes_set_the_earlier_segment_against_the_later_orders(spark, messy_shop, empty_shop, tmp_path):
-    earlier_shop, cutoff = shop_as_it_was(messy_shop, tmp_path, days=180)
+    tables, early, late = shops.messy_shop(), "2001-01-01 00:00:00", "2099-01-01 00:00:00"
+    reviews = [(*row[:3], None, None, early, early if n % 3 else late) for n, row in enumerate(tables["raw_reviews"])]
+    shop = shops.write_tables(tmp_path / "now", {**tables, "raw_reviews": reviews})
+    answered = [review for review in reviews if review[-1] == early]
+    earlier_shop, cutoff = shop_as_it_was(messy_shop, tmp_path / "then", days=180, raw_reviews=answered)
     [(_, least_spend, greatest_proba, _)] = defined_result(earlier_shop, "risk_thresholds").fetchall()
     later_rows = defined_result(messy_shop, "master_orders").filter(f"order_purchase_timestamp >= '{cutoff}'")
     later = dict(later_rows.aggregate("customer_unique_id, coalesce(sum(payment_value), 0)::DOUBLE").fetchall())
@@ -142,5 +146,5 @@ def test_outcomes_set_the_earlier_segment_against_the_later_orders(spark, messy_
         return len(spends), len(returns), len(returns) / len(spends), sum(spends.values()), sum(returns, 0.0)
 
     assert len(quadrants) == 4
-    assert_same_rows(segment_outcomes(spark, messy_shop), [(*key, *figures(quadrants[key])) for key in quadrants])
+    assert_same_rows(segment_outcomes(spark, shop), [(*key, *figures(quadrants[key])) for key in quadrants])
     assert segment_outcomes(spark, empty_shop).count() == 0
