@@ -8,12 +8,25 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_BYTES = 6 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes this size, so it still fits one slice.
+BATCH_BYTES = 5 << 20
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in batches of about one slice, unless the session names a size of its own.
+
+    Spark's default suits short rows. A batch of texts would take tens of megabytes, and is held several times over, all
+    outside the heap. The setting stays, since plans run later; it changes no result, and a longer row still goes whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
@@ -42,6 +55,7 @@ def runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tup
 
 def task_udf(start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
     """A column function. Each task calls ``start_task`` once, and applies what that returns to slice after slice."""
+    bound_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from repeatlens.llm.simple8b import pack, unpack
-from repeatlens.llm.support.batches import from_lists, offsets_of, runs, slices, to_lists
+from repeatlens.llm.support.batches import bound_arrow_batches, from_lists, offsets_of, runs, slices, to_lists
 from repeatlens.llm.support.documents import whole_text
 from repeatlens.llm.support.words import WordMemo, byte_table, cut, join_lists, packed_ids, raw_bytes
 from repeatlens.operators.ranking import with_running_totals
@@ -66,6 +66,7 @@ def write_token_files(
     spark = documents.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already; token files need a new folder")
+    bound_arrow_batches(spark)
     uri = _uri(spark, folder)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from repeatlens.llm.support.batches import runs, slices
+from repeatlens.llm.support.batches import BATCH_BYTES_SETTING, SLICE_BYTES, bound_arrow_batches, runs, slices
 from repeatlens.llm.support.components import component_roots
 from repeatlens.llm.support.documents import sift
 from repeatlens.llm.support.joins import BROADCAST_ROWS_SETTING, broadcast_if_few, join_groups
@@ -24,6 +24,24 @@ def test_slices_are_bounded_and_keep_a_large_row_whole():
     assert all(part.nbytes <= 100 or len(part) == 1 for part in parts)
 
 
+def test_texts_reach_python_whole_in_batches_of_one_slice(spark):
+    def measure(batches):
+        return (pa.record_batch({"size": [pc.sum(pc.binary_length(batch["text"])).as_py()]}) for batch in batches)
+
+    bound_arrow_batches(spark)
+    texts = spark.range(2_001, numPartitions=1).selectExpr(f"repeat('a', if(id = 0, {2 * SLICE_BYTES}, 10000)) AS text")
+    longest, *others = (row.size for row in texts.mapInArrow(measure, "size long").collect())
+    assert longest == 2 * SLICE_BYTES
+    assert max(others) <= SLICE_BYTES
+    assert sum(others) == 2_000 * 10_000
+
+
+def test_a_batch_size_of_the_session_is_left_alone(spark, configure):
+    configure(BATCH_BYTES_SETTING, "1234567")
+    bound_arrow_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "1234567"
+
+
 def test_a_run_may_span_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 1, 2], [], [2], [2, 3])]
     assert [(key, sum(map(len, run))) for key, run in runs(batches, ["key"])] == [((1,), 2), ((2,), 3), ((3,), 1)]
