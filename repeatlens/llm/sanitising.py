@@ -37,15 +37,18 @@ class Policy:
     """What is protected, and when a term is held to disclose it.
 
     The entities are all identifiers, and the lower-case words in ``protected_terms``. A term is near a mention if it is
-    among the ``context_words`` on either side. It discloses the entity if it is near in at least ``min_documents``,
-    since one meeting of two rare things proves nothing, and reveals at least ``max_disclosure`` of its information.
+    among the ``context_words`` on either side. It discloses the entity if it reveals at least ``max_disclosure`` of
+    its information.
+
+    Every pair is scored, however rare. To discount chance meetings, each term is taken to occur in ``prior_documents``
+    more documents, which mention the entity at its overall rate. That weighs most where the evidence is thinnest.
 
     ``broader_terms`` maps lower-case words to more general ones. Any other word is generalised as a postcode would be,
     to its first ``stem_length`` characters and an asterisk.
     """
 
     max_disclosure: float = 0.9
-    min_documents: int = 3
+    prior_documents: float = 0.5
     context_words: int = 20
     stem_length: int = 3
     protected_terms: frozenset[str] = frozenset()
@@ -147,17 +150,16 @@ def _meetings(contexts: DataFrame) -> DataFrame:
 
 
 def _disclosures(documents: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    met = _meetings(contexts).groupBy("entity", "term").agg(*named(together="count(*)"))
-    pairs = materialize(met.where(F.col("together") >= policy.min_documents))
+    pairs = materialize(_meetings(contexts).groupBy("entity", "term").agg(*named(together="count(*)")))
     entities = materialize(contexts.groupBy("entity").agg(*named(with_entity="count(*)")))
     candidates = materialize(pairs.groupBy("term").agg(*named(n_entities="count(*)")))
     terms = materialize(_document_counts(documents, candidates, policy).join(candidates, "term"))
 
     counted = join_groups(pairs, entities, ["entity"], "with_entity", "term")
     counted = join_groups(counted, terms, ["term"], "n_entities", "entity")
-    information = F.log(F.lit(documents.count()) / F.col("with_entity"))
-    revealed = information + F.log(F.col("together") / F.col("with_term"))
-    scored = counted.withColumn("disclosure", F.try_divide(revealed, information))
+    rate, prior = F.col("with_entity") / documents.count(), policy.prior_documents
+    rate_given_term = (F.col("together") + prior * rate) / (F.col("with_term") + prior)
+    scored = counted.withColumn("disclosure", F.try_divide(F.log(rate_given_term / rate), -F.log(rate)))
     risky = scored.where(F.col("disclosure") >= policy.max_disclosure)
     return risky.select("entity", "term", "together", "with_entity", "with_term", "disclosure")
 

@@ -68,18 +68,32 @@ def test_disclosure_is_mutual_information_over_information_content(spark, config
     configure(BROADCAST_ROWS_SETTING, broadcast_rows)
     rows = [*revealing_corpus(), (300, "Quillfeather again"), (301, None)]
     found = disclosing_terms(table(spark, rows), Policy(max_disclosure=0.5))
-    partly = math.log((3 / 66) / (3 / 66 * 4 / 66)) / -math.log(3 / 66)
-    expected = [("harbourside", 3, 1.0), ("quillfeather", 4, partly), ("qui*", 4, partly)]
-    assert_same_rows(found, [("email:q@example.org", term, 3, 3, count, share) for term, count, share in expected])
+
+    def share(together: int, with_entity: int, with_term: int) -> float:
+        rate = with_entity / 66
+        return math.log((together + 0.5 * rate) / (with_term + 0.5) / rate) / -math.log(rate)
+
+    email, ip = "email:q@example.org", "ip:192.0.2.7"
+    expected = [(email, "harbourside", 3, 3, 3), (email, "quillfeather", 3, 3, 4), (email, "qui*", 3, 3, 4)]
+    expected += [(ip, "lonesome", 1, 1, 1), (ip, "lon*", 1, 1, 1)]
+    assert_same_rows(found, [(*pair, share(*pair[2:])) for pair in expected])
+
+
+def test_a_name_beside_a_one_off_address_goes_and_a_word_met_by_chance_stays(spark):
+    rows = [*revealing_corpus(), (104, "Thistlewick wrote from t@example.org yesterday"), (105, "Rain yesterday")]
+    texts = dict(sanitise(table(spark, rows)).select("doc_id", "text").collect())
+    assert texts[103] == "[REMOVED] wrote from [IP] today"
+    assert texts[104] == "[REMOVED] wrote from [EMAIL] yesterday"
 
 
 def test_disclosing_terms_are_generalised_or_removed_and_clean_rows_stay(spark, as_on_a_cluster):
     masked = "[REMOVED] of har* wrote from [EMAIL] today"
     long_text = prose(3, 40_000)
-    first_four = [masked, masked, f"{masked} {prose(1)} [REMOVED]", "Lonesome wrote from [IP] today"]
+    first_four = [masked, masked, f"{masked} {prose(1)} [REMOVED]", "lon* wrote from [IP] today"]
     changes = {
         **dict(zip(revealing_corpus(), first_four)),
-        (None, f"🙂 {CARD}, +1 (202) 555-0100 or +1.20.255.0100"): "🙂 [CARD], [PHONE] or [PHONE]",
+        # No other document of this corpus has the word "or", so it points to these numbers as a surname would.
+        (None, f"🙂 {CARD}, +1 (202) 555-0100 or +1.20.255.0100"): "🙂 [CARD], [PHONE] [REMOVED] [PHONE]",
         (104, f"{long_text} z@example.net"): f"{long_text} [EMAIL]",
     }
     rows = [*odd_documents(), *revealing_corpus(), *list(changes)[3:]]
@@ -92,7 +106,7 @@ def test_disclosing_terms_are_generalised_or_removed_and_clean_rows_stay(spark,
     spans = {row.doc_id: [tuple(span) for span in row.spans] for row in found if row.spans}
     assert spans.keys() == {100, 101, 102, 103, 104, None}
     assert spans[100] == [("email", 39, 52), ("generalised", 16, 27), ("removed", 0, 12)]
-    assert [kind for kind, _, _ in spans[None]] == ["ip", "card", "phone", "phone"]
+    assert [kind for kind, _, _ in spans[None]] == ["ip", "card", "phone", "phone", "removed"]
     assert spans[None][1] == ("card", 2, 21)
 
 
