@@ -94,7 +94,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str, abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
     """Allow or block every page: by the curated list, or else by rules mined from weak labels for all pages."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    mined = url_filter.mine_rules(url_filter.weak_labels(pages, CURATED_URLS, abuse_words))
+    labelled = url_filter.weak_labels(pages, CURATED_URLS, abuse_words)
+    mined = url_filter.mine_rules(labelled, known_tokens=url_filter.host_tokens(abuse_words))
     judged = url_filter.judge_urls(pages, CURATED_URLS, mined)
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

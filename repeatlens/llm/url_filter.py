@@ -49,7 +49,7 @@ class MinedRule(NamedTuple):
 
 @dataclass(frozen=True)
 class MiningSettings:
-    """A rule needs the share ``min_support`` of the labelled URLs, and at least ``min_count`` of them."""
+    """A rule needs the share ``min_support`` of the URLs labelled with its verdict, and at least ``min_count``."""
 
     min_support: float = 0.005
     min_count: int = 3
@@ -108,6 +108,11 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(*map(marked, ("host", "path", "query"), _url_parts())))
 
 
+def host_tokens(words: Iterable[str]) -> list[str]:
+    """The tokens that these lower-case words give as part of a host."""
+    return [f"host:{word}" for word in words]
+
+
 def weak_labels(pages: DataFrame, listed: Sequence[ListedRule], abuse_words: Iterable[str]) -> DataFrame:
     """A ``url`` and ``verdict`` per row, for mining where nobody has labelled URLs by hand.
 
@@ -115,21 +120,32 @@ def weak_labels(pages: DataFrame, listed: Sequence[ListedRule], abuse_words: Ite
     and the rest, null ones too, count as allowed. Mining needs those as counter-examples: from the listed URLs alone,
     blocking one folder of a site would be learnt as blocking its whole top-level domain.
     """
-    is_abusive = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in abuse_words]).cast("array<string>"))
+    is_abusive = F.arrays_overlap(url_tokens(), F.lit(host_tokens(abuse_words)).cast("array<string>"))
     verdict = F.when(is_abusive, BLOCK).otherwise(F.coalesce("verdict", F.lit(ALLOW)))
     return with_listed_verdict(pages, listed).select("url", verdict.alias("verdict"))
 
 
-def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings()) -> list[MinedRule]:
+def mine_rules(
+    labelled: DataFrame, settings: MiningSettings = MiningSettings(), known_tokens: Iterable[str] = ()
+) -> list[MinedRule]:
     """The rules that hold in a table of ``url`` and ``verdict``, by confidence, then support, then brevity.
 
     A rule is left out if one with only some of its tokens gives the same verdict as confidently. Every row counts,
     repeated or not, unless its verdict is neither allow nor block. Without such rows there are no rules.
+
+    Support is measured within each verdict, so no number of allowed URLs makes a block rule too rare. It only guards
+    against chance, so each of the ``known_tokens``, which are known to decide a label, needs just one URL to be a rule.
     """
     usable = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = materialize(usable.select(url_tokens().alias("tokens"), "verdict"))
-    min_count = max(settings.min_count, math.ceil(settings.min_support * examples.count()))
-    candidates = _candidates(examples, min_count, settings.max_tokens)
+    sizes = examples.groupBy("verdict").count().collect()
+    min_counts = {verdict: max(settings.min_count, math.ceil(settings.min_support * n)) for verdict, n in sizes}
+    known = {(token,) for token in known_tokens}
+    frequent = (
+        _candidates(examples.where(F.col("verdict") == verdict), min_count, settings.max_tokens)
+        for verdict, min_count in min_counts.items()
+    )
+    candidates = sorted(known.union(*frequent))
 
     fitting = value_udf(RuleIndex(candidates).fitting, "array<int>")
     fits = examples.select(F.explode(fitting("tokens")).alias("candidate"), "verdict")
@@ -137,7 +153,8 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     strong = {}
     for candidate, urls, blocked in collect_bounded(tallies, MAX_RULES, "candidate rules"):
         support, verdict = max((blocked, BLOCK), (urls - blocked, ALLOW))
-        if support >= min_count and support / urls >= settings.min_confidence:
+        is_supported = support >= min_counts[verdict] or candidates[candidate] in known
+        if is_supported and support / urls >= settings.min_confidence:
             strong[candidates[candidate]] = MinedRule(candidates[candidate], verdict, support, support / urls)
 
     def is_redundant(rule: MinedRule) -> bool:
@@ -166,19 +183,15 @@ class RuleIndex:
 
 
 def _candidates(examples: DataFrame, min_count: int, max_tokens: int) -> list[tuple[str, ...]]:
-    """Every combination of up to ``max_tokens`` that has ``min_count`` examples of one verdict, and possibly others."""
+    """Every combination of up to ``max_tokens`` that is in ``min_count`` of the examples, and possibly others."""
     counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").count()
     common = collect_bounded(counts.where(F.col("count") >= min_count), MAX_RULES, "frequent URL tokens")
     if not common:
         return []
     fill = partial(_baskets, common=frozenset(row["token"] for row in common), max_tokens=max_tokens)
-    filled = examples.select(F.explode(value_udf(fill, "array<array<string>>")("tokens")).alias("basket"), "verdict")
-    baskets = materialize(filled.select(F.array_append("basket", F.col("verdict")).alias("items")))
+    baskets = materialize(examples.select(F.explode(value_udf(fill, "array<array<string>>")("tokens")).alias("items")))
     frequent = FPGrowth(minSupport=(min_count - 0.5) / baskets.count()).fit(baskets).freqItemsets
-
-    verdicts = F.lit([ALLOW, BLOCK])
-    with_verdict = frequent.where(F.arrays_overlap("items", verdicts) & F.size("items").between(2, max_tokens + 1))
-    tokens = with_verdict.select(F.array_sort(F.array_except("items", verdicts))).distinct()
+    tokens = frequent.where(F.size("items") <= max_tokens).select(F.array_sort("items"))
     return sorted(tuple(row[0]) for row in collect_bounded(tokens, MAX_RULES, "candidate rules; raise min_support"))
 
 

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
-from repeatlens.llm.queries import CURATED_URLS
+from repeatlens.llm.queries import CURATED_URLS, url_verdicts
 from repeatlens.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -75,6 +75,22 @@ def test_rules_from_weak_labels_reach_related_hosts_and_spare_the_rest_of_a_doma
     assert dict(judged.select("url", "verdict").collect()) == unseen
 
 
+def test_a_hot_clean_host_leaves_the_verdicts_of_other_hosts_unchanged(spark):
+    rows = [*labelled_urls(0, 300), *[("https://cheap-pills.test/offer", BLOCK)] * 4]
+    pages = table(spark, [row[:1] for row in rows], "url string")
+    for crowd in ([], [("https://portal.test/offer", ALLOW)] * 2_000):
+        mined = mine_rules(table(spark, rows + crowd, "url string, verdict string"))
+        assert judge_urls(pages, [], mined).select("url", "verdict").collect() == rows
+
+
+def test_an_abusive_host_with_one_page_is_blocked_beside_hot_hosts(spark, tmp_path):
+    hosts = ["poker-den.test", *["big-casino.test", "portal.test"] * 1_000]
+    pages = table(spark, enumerate(f"https://{host}/" for host in hosts), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    verdicts = {(row.host, row.verdict) for row in url_verdicts(spark, str(tmp_path)).collect()}
+    assert verdicts == {("poker-den.test", BLOCK), ("big-casino.test", BLOCK), ("portal.test", ALLOW)}
+
+
 def test_the_index_finds_exactly_the_contained_combinations():
     draw = random.Random(0)
     rules = [draw.sample("abcdefgh", draw.randint(1, 3)) for _ in range(50)]
