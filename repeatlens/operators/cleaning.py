@@ -41,6 +41,11 @@ def delivered_orders(orders: DataFrame, status: str = DELIVERED) -> DataFrame:
     return orders.where(F.col("order_status") == status)
 
 
+def undelivered_orders(orders: DataFrame) -> DataFrame:
+    """The rows that :func:`delivered_orders` leaves out, those without a status too."""
+    return orders.where(~F.col("order_status").eqNullSafe(DELIVERED))
+
+
 def impute_median(frame: DataFrame, column: str, flag: str | None = None) -> DataFrame:
     """Replace null and NaN in ``column`` by the exact median of its other values, marking them in ``flag``."""
     missing = F.expr(nan_as_null(frame.schema[column])).isNull()

@@ -1,5 +1,6 @@
 """Dropping rows that repeat another row in every column, and counting them on the way."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ class RepeatTally:
 
     def __init__(self) -> None:
         self._steps: list[tuple[Observation, DataFrame]] = []
+        self._left_out: list[tuple[str, DataFrame]] = []
 
     def drop_duplicates(self, frame: DataFrame, tables: Mapping[str, str]) -> DataFrame:
         """:func:`distinct_rows`. ``tables`` names each table in ``frame`` with a SQL condition for its rows."""
@@ -50,12 +52,18 @@ class RepeatTally:
         self._steps.append((observation, counted.agg(*dropped)))
         return counted.observe(observation, *dropped).drop(COPIES)
 
+    def count_left_out(self, rows: DataFrame, table: str) -> None:
+        """Add the repeats among ``rows`` of ``table`` that the plan never reads. They are aggregated separately."""
+        self._left_out.append((table, count_copies(rows).agg(F.sum(F.col(COPIES) - 1))))
+
     def dropped(self) -> dict[str, int]:
         """The number of rows dropped from each table. Ask only once the plan's result has been computed."""
-        counts = {}
+        counts = Counter()
         for observation, recount in self._steps:
-            counts |= _observed(observation) or recount.first().asDict()
-        return counts
+            counts.update(_observed(observation) or recount.first().asDict())
+        for table, repeats in self._left_out:
+            counts[table] += repeats.first()[0] or 0
+        return dict(counts)
 
 
 def _observed(observation: Observation) -> dict[str, int]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repeatlens.concurrency import map_together, run_together
 from repeatlens.functions.sql import identifier, named
-from repeatlens.operators.cleaning import dated_orders, delivered_orders, impute_median
+from repeatlens.operators.cleaning import dated_orders, delivered_orders, impute_median, undelivered_orders
 from repeatlens.operators.duplicates import RepeatTally, distinct_rows
 from repeatlens.operators.skew import (
     HotKeys,
@@ -174,7 +174,7 @@ def master_orders(
     """The whole cleaning step as one plan over the raw tables named in ``MASTER_INPUTS``.
 
     At the default grain an order with two reviews gives two rows; see :func:`review_scores` for the other.
-    A ``tally`` counts the repeats dropped from items, payments and the dated, delivered orders.
+    A ``tally`` counts the repeats dropped from items, payments and the dated orders of every status.
     """
     raw_orders = tables["raw_orders"]
     details, skew = run_together(
@@ -183,6 +183,8 @@ def master_orders(
         lambda: OrderSkew.measure(raw_orders, raw_orders),
     )
     orders = _distinct_orders(dated_orders(delivered_orders(raw_orders)), skew, tally)
+    if tally:
+        tally.count_left_out(dated_orders(undelivered_orders(raw_orders)), "raw_orders")
     return details.attach(orders, skew.after_joining(raw_orders, details.skew.accounts))
 
 

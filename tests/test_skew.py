@@ -99,6 +99,14 @@ def test_the_master_table_when_a_third_of_the_orders_share_an_id(spark, tmp_path
     assert_matches_sql(master_orders(spark, data_dir, str(tmp_path / "out")), defined_result(data_dir, "master_orders"))
 
     rows = {name: tables[name] for name in ("raw_order_items", "raw_payments")}
-    rows["raw_orders"] = defined_result(data_dir, "dated_orders").filter("order_status = 'delivered'").fetchall()
+    rows["raw_orders"] = defined_result(data_dir, "dated_orders").fetchall()
     dropped = Workspace(spark, tmp_path / "out").read_report("master_orders")["repeats_dropped"]
     assert dropped == {name: len(table) - len(set(table)) for name, table in rows.items()}
+
+
+def test_repeated_orders_are_reported_whatever_their_status(spark, tmp_path):
+    orders = [("o1", "c1", status, "2024-05-01 08:00:00") for status in ("delivered", "canceled", "Delivered", None)]
+    orders += [("o2", "c1", "canceled", None)]
+    data_dir = shops.write_tables(tmp_path / "in", {**shops.small_shop(), "raw_orders": orders * 3})
+    master_orders(spark, data_dir, str(tmp_path / "out"))
+    assert Workspace(spark, tmp_path / "out").read_report("master_orders")["repeats_dropped"]["raw_orders"] == 8
