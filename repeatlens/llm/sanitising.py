@@ -2,20 +2,19 @@
 
 Masking an email address achieves little if its owner's rare surname stands beside it. With probabilities counted over
 all documents, an entity ``c`` holds ``IC(c) = -log P(c)`` of information, and a term ``t`` reveals
-``PMI(c; t) = log P(c, t) / (P(c) P(t))`` of it, where the two occur together if the term stands near a mention. A term
+``PMI(c; t) = log P(c, t) / (P(c) P(t))`` of it, where the two occur together if they are in the same document. A term
 that reveals too large a share is replaced by a broader one if that is safe by the same measure, and removed otherwise.
 
 All counts are combined within tasks before they are shuffled, and only documents that mention an entity ever move.
 """
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repeatlens.functions.sql import named
@@ -36,9 +35,9 @@ _TERMS_PER_FLUSH = 250_000
 class Policy:
     """What is protected, and when a term is held to disclose it.
 
-    The entities are all identifiers, and the lower-case words in ``protected_terms``. A term is near a mention if it is
-    among the ``context_words`` on either side. It discloses the entity if it reveals at least ``max_disclosure`` of
-    its information.
+    The entities are all identifiers, and the lower-case words in ``protected_terms``. A term occurs in a document
+    if it stands anywhere outside the mentions. It discloses an entity if it reveals at least ``max_disclosure`` of the
+    entity's information.
 
     Every pair is scored, however rare. To discount chance meetings, each term is taken to occur in ``prior_documents``
     more documents, which mention the entity at its overall rate. That weighs most where the evidence is thinnest.
@@ -49,7 +48,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     prior_documents: float = 0.5
-    context_words: int = 20
     stem_length: int = 3
     protected_terms: frozenset[str] = frozenset()
     broader_terms: Mapping[str, str] = field(default_factory=dict)
@@ -65,21 +63,15 @@ class Policy:
         stem = term[: self.stem_length]
         return self.broader_terms.get(term) or (term if stem == term else f"{stem}*")
 
-    def terms(self, words: Sequence[str]) -> set[str]:
-        """The terms that these words are occurrences of: themselves in lower case, and their generalisations."""
-        terms = set(map(str.lower, words))
+    def terms(self, text: str, mentions: Sequence[Span]) -> set[str]:
+        """The terms of a text: its words outside the mentions in lower case, and their generalisations."""
+        terms = {word.lower() for gap in _gaps(text, mentions) for word in _TERM.findall(text, *gap)}
         return terms.union(map(self.broader, terms))
 
-    def contexts(self, row: Mapping) -> list[tuple[str, list[str]]]:
-        """Each entity of a document, with the terms that stand near any of its mentions."""
+    def contents(self, row: Mapping) -> tuple[list[str], list[str]]:
+        """The distinct entities and terms of a document."""
         text, mentions = row["text"], [Span(**span) for span in row["spans"]]
-        words = _words_outside(text, mentions)
-        starts, near = [word.start() for word in words], defaultdict(set)
-        for mention in mentions:
-            at = bisect_left(starts, mention.start)
-            window = words[max(0, at - self.context_words) : at + self.context_words]
-            near[entity_of(text, mention)] |= self.terms([word[0] for word in window])
-        return [(entity, sorted(terms)) for entity, terms in near.items()]
+        return sorted({entity_of(text, mention) for mention in mentions}), sorted(self.terms(text, mentions))
 
     def rewrite(self, row: Mapping) -> tuple[str, list[Span]]:
         """A document's text without its mentions and ``disclosing`` terms, and the spans that were changed."""
@@ -112,10 +104,14 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     row, change = unused_name(documents, "row"), unused_name(documents, "change")
     searched = _with_mentions(documents, policy)
     exposed = materialize(searched.where("size(spans) > 0").withColumn(row, F.monotonically_increasing_id()))
-    contexts = _contexts(exposed.select(F.col(row).alias("row"), "text", "spans"), policy)
-
-    pairs = materialize(_disclosures(documents, contexts, policy).select("entity", "term", "together"))
-    found = join_groups(_meetings(contexts), pairs, ["entity", "term"], "together", "row")
+    contents = _contents(exposed.select(F.col(row).alias("row"), "text", "spans"), policy)
+
+    # Entities of the very same documents are disclosed by the same terms, so one address can stand for a whole list.
+    entities = _entities(contents).dropDuplicates(["with_entity", "first_row", "rows_hash"])
+    n_documents = documents.count()
+    meetings = materialize(_meetings(documents, n_documents, contents, entities, policy))
+    pairs = materialize(_disclosures(meetings, n_documents, policy).select("entity", "term", "together"))
+    found = join_groups(meetings, pairs, ["entity", "term"], "together", "row")
     by_row = found.groupBy("row").agg(F.collect_set("term")).toDF(row, change)
     rewrite = value_udf(policy.rewrite, f"struct<text: string, spans: {_SPANS}>")
     changed = exposed.join(by_row, row, "left")
@@ -130,8 +126,9 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     This table names the entities, so it needs the same care as the original texts.
     """
     texts = documents.select(F.monotonically_increasing_id().alias("row"), whole_text().alias("text"))
-    exposed = _with_mentions(texts, policy).where("size(spans) > 0")
-    return _disclosures(documents, _contexts(exposed, policy), policy)
+    contents = _contents(_with_mentions(texts, policy).where("size(spans) > 0"), policy)
+    n_documents = documents.count()
+    return _disclosures(_meetings(documents, n_documents, contents, _entities(contents), policy), n_documents, policy)
 
 
 def _with_mentions(documents: DataFrame, policy: Policy) -> DataFrame:
@@ -139,25 +136,49 @@ def _with_mentions(documents: DataFrame, policy: Policy) -> DataFrame:
     return documents.withColumn("spans", value_udf(policy.mentions, _SPANS).asNondeterministic()(whole_text()))
 
 
-def _contexts(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """A stored row per document and entity, with the nearby ``terms``."""
-    contexts = value_udf(policy.contexts, "array<struct<entity: string, terms: array<string>>>")
-    return materialize(exposed.select("row", F.inline(contexts(F.struct("text", "spans")))))
+def _contents(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """A stored row per document, with its ``entities`` and ``terms``."""
+    contents = value_udf(policy.contents, "struct<entities: array<string>, terms: array<string>>")
+    found = exposed.select("row", contents(F.struct("text", "spans")).alias("contents"))
+    return materialize(found.select("row", "contents.*"))
+
+
+def _entities(contents: DataFrame) -> DataFrame:
+    """In how many documents each entity occurs. ``first_row`` and ``rows_hash`` tell sets of documents apart."""
+    mentioned = contents.select("row", F.explode("entities").alias("entity"))
+    summary = named(with_entity="count(*)", first_row="min(row)", rows_hash="bit_xor(xxhash64(row))")
+    return mentioned.groupBy("entity").agg(*summary)
+
+
+def _meetings(
+    documents: DataFrame, n_documents: int, contents: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """A row per document, entity and term, with the document counts of both.
 
+    Left out are only the terms too common to disclose the entity even if they stood in every one of its documents.
+    """
+
+    def may_disclose(with_entity: Column) -> Column:
+        most = (n_documents + policy.prior_documents) * F.pow(with_entity / max(1, n_documents), policy.max_disclosure)
+        return F.col("with_term") <= F.ceil(most - policy.prior_documents)
+
+    entities = materialize(entities.select("entity", "with_entity"))
+    mentioned = contents.select("row", F.explode("entities").alias("entity"))
+    mentioned = join_groups(mentioned, entities, ["entity"], "with_entity", "row")
 
-def _meetings(contexts: DataFrame) -> DataFrame:
-    return contexts.select("row", "entity", F.explode("terms").alias("term"))
+    used = contents.select("row", F.explode("terms").alias("term"))
+    candidates = materialize(used.groupBy("term").agg(*named(n_rows="count(*)")))
+    commonest = entities.agg(F.max("with_entity")).first()[0] or 0
+    rare = _document_counts(documents, candidates, policy).where(may_disclose(F.lit(commonest)))
+    used = join_groups(used, materialize(rare.join(candidates, "term")), ["term"], "n_rows", "row")
 
+    met = mentioned.join(used, "row").where(may_disclose(F.col("with_entity")))
+    return met.select("row", "entity", "term", "with_entity", "with_term")
 
-def _disclosures(documents: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    pairs = materialize(_meetings(contexts).groupBy("entity", "term").agg(*named(together="count(*)")))
-    entities = materialize(contexts.groupBy("entity").agg(*named(with_entity="count(*)")))
-    candidates = materialize(pairs.groupBy("term").agg(*named(n_entities="count(*)")))
-    terms = materialize(_document_counts(documents, candidates, policy).join(candidates, "term"))
 
-    counted = join_groups(pairs, entities, ["entity"], "with_entity", "term")
-    counted = join_groups(counted, terms, ["term"], "n_entities", "entity")
-    rate, prior = F.col("with_entity") / documents.count(), policy.prior_documents
+def _disclosures(meetings: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+    counted = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(*named(together="count(*)"))
+    rate, prior = F.col("with_entity") / n_documents, policy.prior_documents
     rate_given_term = (F.col("together") + prior * rate) / (F.col("with_term") + prior)
     scored = counted.withColumn("disclosure", F.try_divide(F.log(rate_given_term / rate), -F.log(rate)))
     risky = scored.where(F.col("disclosure") >= policy.max_disclosure)
@@ -173,7 +194,7 @@ def _document_counts(documents: DataFrame, candidates: DataFrame, policy: Policy
             if len(counts) > _TERMS_PER_FLUSH:
                 yield _count_rows(counts)
                 counts = Counter()
-            counts.update(policy.terms(_TERM.findall(text)))
+            counts.update(policy.terms(text, policy.mentions(text)))
         yield _count_rows(counts)
 
     partial = documents.select(whole_text().alias("text")).mapInArrow(count, "term string, n long")
@@ -187,8 +208,12 @@ def _count_rows(counts: Counter) -> pa.RecordBatch:
 
 
 def _words_outside(text: str, mentions: Sequence[Span]) -> list[re.Match]:
-    words, done = [], 0
+    return [word for gap in _gaps(text, mentions) for word in _TERM.finditer(text, *gap)]
+
+
+def _gaps(text: str, mentions: Sequence[Span]) -> Iterator[tuple[int, int]]:
+    done = 0
     for mention in sorted(mentions, key=lambda span: span.start):
-        words += _TERM.finditer(text, done, mention.start)
+        yield done, mention.start
         done = max(done, mention.end)
-    return [*words, *_TERM.finditer(text, done)]
+    yield done, len(text)

@@ -1,7 +1,9 @@
 """Finding identifiers, and the terms that disclose them. All names, addresses and numbers are made up for the tests."""
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -76,6 +78,8 @@ def test_disclosure_is_mutual_information_over_information_content(spark, config
     email, ip = "email:q@example.org", "ip:192.0.2.7"
     expected = [(email, "harbourside", 3, 3, 3), (email, "quillfeather", 3, 3, 4), (email, "qui*", 3, 3, 4)]
     expected += [(ip, "lonesome", 1, 1, 1), (ip, "lon*", 1, 1, 1)]
+    once = set(re.findall(r"\w+", prose(1))) - {"of"}
+    expected += [(email, term, 1, 3, 1) for term in once | {f"{word[:3]}*" for word in once if len(word) > 3}]
     assert_same_rows(found, [(*pair, share(*pair[2:])) for pair in expected])
 
 
@@ -86,6 +90,29 @@ def test_a_name_beside_a_one_off_address_goes_and_a_word_met_by_chance_stays(spa
     assert texts[104] == "[REMOVED] wrote from [EMAIL] yesterday"
 
 
+def test_a_name_goes_however_far_it_stands_from_the_address(spark):
+    body = "we wrote from field today " * 30
+    rows = [*revealing_corpus(), *((number, f"Thistlewick {body}t@example.org") for number in range(3))]
+    texts = {row.text for row in sanitise(table(spark, rows)).collect() if row.doc_id < 3}
+    assert texts == {f"[REMOVED] {body}[EMAIL]"}
+
+
+def test_pruning_common_terms_loses_no_disclosing_pair(spark):
+    draw = random.Random(0)
+    drawn = [{int(draw.paretovariate(0.5)) % 100 for _ in range(4)} for _ in range(150)]
+    documents = [([f"w{n}@a.bc" for n in some if draw.random() < 0.5], [f"w{n}" for n in some][1:]) for some in drawn]
+    alone = Counter(item for addresses, words in documents for item in addresses + words)
+    together = Counter((address, word) for addresses, words in documents for address in addresses for word in words)
+    expected = []
+    for (address, word), n in together.items():
+        rate = alone[address] / len(documents)
+        if (share := math.log((n + 0.5 * rate) / (alone[word] + 0.5) / rate) / -math.log(rate)) >= 0.6:
+            expected.append((f"email:{address}", word, n, alone[address], alone[word], share))
+    assert 0 < len(expected) < len(together)
+    rows = enumerate(" ".join(addresses + words) for addresses, words in documents)
+    assert_same_rows(disclosing_terms(table(spark, rows), Policy(max_disclosure=0.6)), expected)
+
+
 def test_disclosing_terms_are_generalised_or_removed_and_clean_rows_stay(spark, as_on_a_cluster):
     masked = "[REMOVED] of har* wrote from [EMAIL] today"
     long_text = prose(3, 40_000)
