@@ -1,4 +1,4 @@
-"""Fitting gradient-boosted trees, with MLlib choosing the splits.
+"""Fitting gradient-boosted trees, with a random forest choosing the splits.
 
 MLlib's own boosting runs a Spark job for every level of every tree, 1,200 by default, and spends its time on starting
 them. Its random forest grows many trees in the same few jobs. So each step here grows a forest on the current
@@ -6,8 +6,8 @@ residuals and then boosts through that forest's trees one by one to set their le
 splits are thus chosen on residuals a few trees old, while its values take every earlier tree into account.
 
 Inputs are binned first, as any tree learner would, and customers who share all their bins become one weighted cell.
-Every customer counts in every split. The grid of bins has some 200 million cells, so merging saves work only from about
-that many customers on.
+Every customer counts in every split, and the grid of bins bounds the cells at some 200 million. MLlib's cost follows
+cells times trees, so the forest of a large table is grown from histograms that its trees share (see ``histograms``).
 """
 
 import math
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from repeatlens.concurrency import run_together
 from repeatlens.models.binning import frequency_edges, with_bins
+from repeatlens.models.blocks import is_packed, pack
 from repeatlens.models.ensemble import LEAF, MAX_DEPTH, MAX_NODES, TreeEnsemble
 from repeatlens.models.forests import splits_of
+from repeatlens.models.histograms import grow_shared_forest
 from repeatlens.models.leaf_values import (
     LOG_LOSS,
     MAX_LEAVES_PER_SCAN,
@@ -34,9 +36,11 @@ from repeatlens.models.leaf_values import (
 from repeatlens.schemas import require_columns
 from repeatlens.sources.scratch import materialize, rolling_checkpoint
 
-FEWEST_CELLS_PER_TASK = 4_000
-MOST_CELLS_PER_TASK = 500_000
-USUAL_TASKS = 64
+# Sharing histograms takes a round trip to Python per level, which few cells do not repay.
+FEWEST_CELLS_TO_SHARE = 50_000
+CELLS_PER_MLLIB_TASK = 4_000
+# However few cells it has, a task hands on a histogram per node and a total per pair of leaves at every step.
+CELLS_PER_SHARING_TASK = 150_000
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,7 @@ def start_cells(cells: DataFrame, loss: Loss) -> tuple[DataFrame, float | None]:
     start = round(math.log(mean / (1 - mean)) if loss == LOG_LOSS else mean, 12)
     # MLlib samples its split candidates partition by partition, so the layout must follow from the cells alone. The
     # model is then the same on any number of cores, however the customers were partitioned.
-    tasks = math.ceil(min(n_cells / FEWEST_CELLS_PER_TASK, max(USUAL_TASKS, n_cells / MOST_CELLS_PER_TASK)))
+    tasks = math.ceil(n_cells / (CELLS_PER_SHARING_TASK if n_cells >= FEWEST_CELLS_TO_SHARE else CELLS_PER_MLLIB_TASK))
     inputs = [name for name in stored.columns if name not in ("label", "weight")]
     layout = stored.repartition(tasks, *inputs).sortWithinPartitions(*inputs, "label")
     return layout.withColumn("output", F.lit(start)), start
@@ -139,19 +143,25 @@ def _boost(
     if start is None:
         raise TrainingDataError("there are no rows to train on")
     per_step, steps = settings.trees_per_step, []
+    if cells.count() >= FEWEST_CELLS_TO_SHARE:
+        cells = pack(cells, tuple(edges))
     with rolling_checkpoint(cells.sparkSession) as checkpoint:
         for first in range(0, settings.trees, per_step):
             cells = checkpoint(add_output(cells, steps[-1]) if steps else cells)
-            trees = _grow_forest(cells, tuple(edges), loss, range(settings.trees)[first : first + per_step], settings)
+            trees = _grow_forest(cells, edges, loss, range(settings.trees)[first : first + per_step], settings)
             fit = fit_leaf_values(cells, trees, loss, settings.learning_rate, settings.l2_penalty)
             steps.append(trees.with_leaves(fit.values, covers=fit.weights))
             yield _over_original_values(TreeEnsemble.joined(steps, start), edges)
 
 
 def _grow_forest(
-    cells: DataFrame, inputs: tuple[str, ...], loss: Loss, tree_numbers: range, settings: BoostingSettings
+    cells: DataFrame, edges: Mapping[str, list[float]], loss: Loss, tree_numbers: range, settings: BoostingSettings
 ) -> TreeEnsemble:
     """Trees without leaf values. Least squares on the Newton steps finds the splits that lower the loss most."""
+    inputs, seed = tuple(edges), settings.seed + tree_numbers.start
+    if is_packed(cells):
+        limits = (settings.depth, settings.min_leaf_share, settings.input_share)
+        return grow_shared_forest(cells, edges, loss, tree_numbers, *limits, seed)
     examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(cells)
     examples = examples.selectExpr(
         "features", f"({loss.residual}) / {loss.curvature} AS label", f"weight * {loss.curvature} AS weight"
@@ -164,7 +174,7 @@ def _grow_forest(
         minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy=str(float(settings.input_share)),
         bootstrap=False,
-        seed=settings.seed + tree_numbers.start,
+        seed=seed,
     ).fit(examples)
     return splits_of(forest, inputs, tree_numbers)
 

@@ -1,15 +1,21 @@
-"""Reading the splits of an MLlib forest into a table of nodes."""
+"""Reading the splits of an MLlib forest into a table of nodes, and the random choices that its seed stands for."""
 
+import json
 import re
+import threading
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count
 
 import pandas as pd
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import SparkSession
 
 from repeatlens.models.ensemble import LEAF, TreeEnsemble
 
 # A split or a leaf in MLlib's description of a tree, which lists a node, then its left side, then its right.
 _DESCRIBED_NODE = re.compile(r"If \(feature (?P<input>\d+) <= (?P<threshold>\S+)\)|Predict:")
+_DRAWS_LOCK = threading.Lock()
 
 
 def splits_of(forest: RandomForestRegressionModel, inputs: tuple[str, ...], tree_numbers: range) -> TreeEnsemble:
@@ -24,6 +30,35 @@ def splits_of(forest: RandomForestRegressionModel, inputs: tuple[str, ...], tree
     return TreeEnsemble.from_nodes(inputs, pd.DataFrame(nodes).assign(missing_left=True, leaf_value=0.0, cover=1.0))
 
 
+def input_draws(spark: SparkSession, n_inputs: int, n_drawn: int, seed: int) -> Iterator[list[int]]:
+    """The positions of the inputs that an MLlib forest considers, node after node. Fits with one seed share them."""
+    for number in count():
+        with _DRAWS_LOCK:
+            made, coming = _draws_so_far(spark, n_inputs, n_drawn, seed)
+            while len(made) <= number:
+                made.append(next(coming))
+        yield made[number]
+
+
+@lru_cache
+def visiting_order(spark: SparkSession, trees: tuple[int, ...]) -> tuple[int, ...]:
+    """The order in which MLlib queues the nodes of these trees for their draws, which is that of a Scala map."""
+    by_tree = spark._jvm.scala.collection.mutable.HashMap()
+    for tree in trees:
+        by_tree.update(tree, tree)
+    return tuple(json.loads(by_tree.toMap(None).keys().mkString("[", ",", "]")))
+
+
+@lru_cache
+def _draws_so_far(spark: SparkSession, n_inputs: int, n_drawn: int, seed: int) -> tuple[list, Iterator[list[int]]]:
+    jvm = spark._jvm
+    seeds, positions = jvm.java.util.Random(seed), jvm.PythonUtils.toSeq(list(range(n_inputs)))
+    sample = jvm.org.apache.spark.util.random.SamplingUtils.reservoirSampleAndCount
+    of_ints, as_text = jvm.scala.reflect.ClassTag.Int(), jvm.java.util.Arrays.toString
+    samples = (sample(positions.iterator(), n_drawn, seeds.nextLong(), of_ints) for _ in count())
+    return [], (json.loads(as_text(drawn._1())) for drawn in samples)
+
+
 def _subtree(described: Iterator[re.Match], inputs: tuple[str, ...], node_no: int = 0) -> Iterator[dict]:
     found = next(described)
     if found["input"] is None:

@@ -5,10 +5,10 @@ takes out of a later leaf's residual follows from the weight that the two leaves
 those shared weights settles a whole run of trees: exactly for squared error, and to second order for log loss.
 
 The functions work on *cells*: rows of model inputs that stand for ``weight`` customers with a mean ``label``, and
-that carry the model's ``output`` so far.
+that carry the model's ``output`` so far. They may be packed (see ``blocks``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,25 +19,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repeatlens.models.ensemble import TreeEnsemble
+from repeatlens.models.blocks import Block, is_packed, map_blocks, unpack
+from repeatlens.models.ensemble import Leaves, TreeEnsemble
 from repeatlens.models.scoring import as_list_array, input_columns, model_output, row_blocks
 from repeatlens.schemas import DOUBLE, LONG, declare
 
 # A scan returns one total per pair of leaves, so this bounds its result at about 8 MB.
 MAX_LEAVES_PER_SCAN = 1024
 _ROWS_PER_BLOCK = 2048
-_TREE_TOTALS = declare(tree=LONG, totals=T.ArrayType(DOUBLE))
+_FEWEST_ROWS_TO_MERGE = 5_000
+PARTIAL_TOTALS = declare(part=LONG, totals=T.ArrayType(DOUBLE))
 
 
 class Loss(NamedTuple):
-    """SQL for a customer's negative first derivative and second derivative of the loss."""
+    """SQL for a customer's negative first derivative and second derivative of the loss, and the same for arrays."""
 
     residual: str
     curvature: str
+    of_arrays: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-SQUARED_ERROR = Loss("label - output", "1D")
-LOG_LOSS = Loss("label - 1 / (1 + exp(-output))", "greatest(1 / (2 + 2 * cosh(output)), 1e-9)")
+SQUARED_ERROR = Loss("label - output", "1D", lambda label, output: (label - output, np.ones_like(output)))
+LOG_LOSS = Loss(
+    "label - 1 / (1 + exp(-output))",
+    "greatest(1 / (2 + 2 * cosh(output)), 1e-9)",
+    lambda label, output: (label - 1 / (1 + np.exp(-output)), np.maximum(1 / (2 + 2 * np.cosh(output)), 1e-9)),
+)
 
 
 class LeafFit(NamedTuple):
@@ -62,7 +69,21 @@ def fit_leaf_values(
 
 def add_output(cells: DataFrame, trees: TreeEnsemble) -> DataFrame:
     """The cells with these trees added to their ``output``."""
-    return cells.withColumn("output", F.col("output") + model_output(cells, trees))
+    if not is_packed(cells):
+        return cells.withColumn("output", F.col("output") + model_output(cells, trees))
+    leaves = trees.leaves
+
+    def add(block: Block) -> Block:
+        return block._replace(output=block.output + leaves.values_of(leaves.reached(block.bins.T)).sum(axis=1))
+
+    return map_blocks(cells, add)
+
+
+def summed_totals(by_task: DataFrame) -> np.ndarray:
+    """Add up the ``PARTIAL_TOTALS`` of all tasks, and lay the sums end to end in the order of their parts."""
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("totals"))))
+    by_part = by_task.groupBy("part").agg(summed.alias("totals")).toArrow().sort_by("part")
+    return by_part["totals"].combine_chunks().flatten().to_numpy().copy()
 
 
 def _scan(cells: DataFrame, trees: TreeEnsemble, loss: Loss) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,10 +95,16 @@ def _scan(cells: DataFrame, trees: TreeEnsemble, loss: Loss) -> tuple[np.ndarray
     # Each leaf has a total for every other leaf, followed by its residual and its weight.
     width = n_leaves + 2
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tally(_as_matrix(block, loss) for block in unpack(batches))
+
+    def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tally(rows for batch in batches for rows in row_blocks(batch.columns, 2 * _FEWEST_ROWS_TO_MERGE))
+
+    def tally(matrices: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_trees, n_slots, width))
-        for block in (block for batch in batches for block in row_blocks(batch.columns, _ROWS_PER_BLOCK)):
-            slots = np.ascontiguousarray(leaves.reached(block[:, 3:]).T, np.intp)
+        for block, reached in (found for rows in matrices for found in _with_slots(rows, leaves)):
+            slots = np.ascontiguousarray(reached.T, np.intp)
             leaf_numbers = slots + n_slots * np.arange(n_trees)[:, None]
             curvature = np.tile(block[:, 0], n_trees)
             for tree, own in enumerate(slots):
@@ -85,12 +112,33 @@ def _scan(cells: DataFrame, trees: TreeEnsemble, loss: Loss) -> tuple[np.ndarray
                 totals[tree] += np.bincount(pairs, curvature[: len(pairs)], n_slots * width).reshape(n_slots, width)
                 totals[tree, :, -2] += np.bincount(own, block[:, 1], n_slots)
                 totals[tree, :, -1] += np.bincount(own, block[:, 2], n_slots)
-        yield pa.record_batch([np.arange(n_trees), as_list_array(totals.reshape(n_trees, -1))], _TREE_TOTALS.names)
-
-    per_customer = {"curvature": loss.curvature, "residual": loss.residual, "weight": "1D"}
-    amounts = (F.expr(f"weight * ({amount}) AS {name}") for name, amount in per_customer.items())
-    by_task = cells.select(*amounts, *input_columns(cells, trees)).mapInArrow(tally, _TREE_TOTALS)
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("totals"))))
-    by_tree = by_task.groupBy("tree").agg(summed.alias("totals")).toArrow().sort_by("tree")
-    totals = by_tree["totals"].combine_chunks().flatten().to_numpy().reshape(n_trees, n_slots, width).copy()
+        yield pa.record_batch([np.arange(n_trees), as_list_array(totals.reshape(n_trees, -1))], PARTIAL_TOTALS.names)
+
+    if is_packed(cells):
+        by_task = cells.mapInArrow(from_blocks, PARTIAL_TOTALS)
+    else:
+        per_customer = {"curvature": loss.curvature, "residual": loss.residual, "weight": "1D"}
+        amounts = (F.expr(f"weight * ({amount}) AS {name}") for name, amount in per_customer.items())
+        by_task = cells.select(*amounts, *input_columns(cells, trees)).mapInArrow(from_rows, PARTIAL_TOTALS)
+    totals = summed_totals(by_task).reshape(n_trees, n_slots, width)
     return totals[..., :n_leaves].reshape(n_trees, n_slots, n_trees, n_slots), totals[..., -2], totals[..., -1]
+
+
+def _as_matrix(block: Block, loss: Loss) -> np.ndarray:
+    """For each cell its three amounts, which are curvature, residual and weight, and then its inputs."""
+    residual, curvature = loss.of_arrays(block.label, block.output)
+    return np.array([block.weight * curvature, block.weight * residual, block.weight, *block.bins]).T
+
+
+def _with_slots(rows: np.ndarray, leaves: Leaves) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of amounts and of the slots they reach. Among many cells, those that share all leaves are merged first."""
+    amounts, slots = rows[:, :3], leaves.reached(rows[:, 3:])
+    if len(rows) >= _FEWEST_ROWS_TO_MERGE:
+        n_trees = slots.shape[1]
+        alike = pa.Array.from_buffers(pa.binary(n_trees), len(rows), [None, pa.py_buffer(slots.tobytes())])
+        alike = alike.dictionary_encode()
+        groups, n_groups = alike.indices.to_numpy(), len(alike.dictionary)
+        amounts = np.column_stack([np.bincount(groups, amount) for amount in amounts.T])
+        slots = np.frombuffer(alike.dictionary.buffers()[1], np.uint8, n_groups * n_trees).reshape(-1, n_trees)
+    for start in range(0, len(slots), _ROWS_PER_BLOCK):
+        yield amounts[start : start + _ROWS_PER_BLOCK], slots[start : start + _ROWS_PER_BLOCK]

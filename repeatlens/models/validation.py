@@ -16,6 +16,7 @@ from repeatlens.operators.bounded import collect_bounded, small_frame
 from repeatlens.operators.metrics import ranking_metrics
 from repeatlens.operators.splits import stratified_folds
 from repeatlens.schemas import BOOLEAN, DOUBLE, INT, LONG, declare
+from repeatlens.sources.scratch import materialize
 
 FOLDS = 5
 PATIENCE = 20
@@ -31,7 +32,7 @@ def out_of_fold_scores(
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Add ``fold`` and a probability from the classifier that was fitted on the other folds. Folds run side by side."""
-    dealt = stratified_folds(rows, label, folds, seed=settings.seed)
+    dealt = materialize(stratified_folds(rows, label, folds, seed=settings.seed))
 
     def score_fold(fold: int) -> DataFrame:
         model = fit_classifier(dealt.where(F.col("fold") != fold), inputs, label, settings)

@@ -197,6 +197,20 @@ def test_a_model_of_many_cells_is_the_same_at_any_parallelism(spark, configure,
     assert_same_rows(*(model.nodes.itertuples() for model in models))
 
 
+@pytest.mark.parametrize(
+    ("fit", "target"), [(boosting.fit_classifier, "label"), (boosting.fit_log_regressor, "spend")]
+)
+def test_a_large_table_gets_mllibs_trees_without_a_count_per_tree(spark, monkeypatch, fit, target):
+    inputs = [f"nullif(double(pmod(xxhash64(id, '{name}'), 50)), 7) AS {name}" for name in INPUTS]
+    spend = "coalesce(a, 60) + coalesce(b * c, 0) / 50 + pmod(hash(id), 200) AS spend"
+    rows = spark.range(90_000).selectExpr(*inputs, spend, "int(spend > 150) AS label")
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "RandomForestRegressor", None)
+        shared = fit(rows, INPUTS, target, SHORT)
+    monkeypatch.setattr(boosting, "FEWEST_CELLS_TO_SHARE", math.inf)
+    assert_same_rows(shared.nodes.itertuples(), fit(rows, INPUTS, target, SHORT).nodes.itertuples())
+
+
 def test_a_step_too_large_to_honour_is_refused():
     with pytest.raises(ValueError, match="trees_per_step can be at most 16"):
         BoostingSettings(depth=6)
