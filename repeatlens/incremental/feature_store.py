@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repeatlens.operators.features import MASTER_COLUMNS, TOTAL_AGGREGATES, features_from_totals
+from repeatlens.operators.sieve import sift
 from repeatlens.schemas import CLEAN_ORDERS, CUSTOMER, CUSTOMER_FEATURES, CUSTOMER_TOTALS, LONG, STRING, declare
 from repeatlens.sources import files
 from repeatlens.sources.batch_tables import BatchTable
 from repeatlens.sources.bucketed import BucketedTable, KeyedTable, with_keys_of
-from repeatlens.sources.scratch import materialize
+from repeatlens.sources.scratch import ID_CODEC, materialize
 
 # Amounts count once per order row. Frequency counts once per order id, which several differing rows may share.
 _ORDER_ROW = (CUSTOMER, *CLEAN_ORDERS.names)
@@ -18,7 +19,7 @@ _ORDER = (CUSTOMER, "order_id")
 # All that a merge reads of the master table.
 MERGED_COLUMNS = tuple(dict.fromkeys((*_ORDER_ROW, *MASTER_COLUMNS)))
 
-_LEDGER = declare(*CLEAN_ORDERS, *(field for field in CUSTOMER_TOTALS if field.name != "frequency"))
+_LEDGER = declare(*CLEAN_ORDERS, CUSTOMER_TOTALS[CUSTOMER])
 _TOTALS = declare(*CUSTOMER_TOTALS, first_merge=LONG, last_merge=LONG)
 _PUBLISHED = declare(*CUSTOMER_FEATURES, merge_action=STRING)
 # How two partial totals combine; every column not listed is added up.
@@ -41,19 +42,16 @@ class FeatureStore:
     def merge(self, master_rows: DataFrame) -> bool:
         """Count the orders not counted before, and say whether there were any.
 
-        ``master_rows`` should be stored, and those of one order row must come together. The totals are written last:
+        ``master_rows`` are scanned once, and those of one order row must come together. The totals are written last:
         until they are whole, readers see the store as it was, and the next merge writes over what this one left.
         """
         number = self._totals.next_batch()
-        earlier = self._ledger.read(keys=master_rows, before=number)
-        counted = materialize(with_keys_of(earlier, master_rows, "order_id")) if number else earlier
-        entries = master_rows.groupBy(*_ORDER_ROW).agg(*map(F.expr, TOTAL_AGGREGATES))
-        fresh = materialize(self._ledger.batches.typed(_not_among(entries, counted, _ORDER_ROW)))
+        entries = materialize(master_rows.groupBy(*_ORDER_ROW).agg(*map(F.expr, TOTAL_AGGREGATES)), codec=ID_CODEC)
+        fresh, new_orders = self._uncounted(entries, number) if number else (entries, _orders_of(entries))
         if fresh.isEmpty():
             return False
         self._ledger.write(number, fresh)
 
-        new_orders = _not_among(fresh.where("order_id IS NOT NULL").select(*_ORDER).distinct(), counted, _ORDER)
         additions = (
             fresh.withColumn("frequency", F.lit(0))
             .unionByName(new_orders.withColumn("frequency", F.lit(1)), allowMissingColumns=True)
@@ -83,6 +81,20 @@ class FeatureStore:
         whole = next(filter(self._published.has_batch, reversed(self._published.batches())), None)
         return self._published.read([] if whole is None else [whole])
 
+    def _uncounted(self, entries: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """Those of the stored ``entries`` that no merge before ``number`` has counted, and likewise their orders."""
+        earlier = self._ledger.read(keys=entries, before=number)
+        counted = materialize(with_keys_of(earlier, entries, "order_id"), codec=ID_CODEC)
+        # Most orders are seen for the first time, and need no shuffle to be compared with the ledger.
+        doubtful, unseen = sift(entries, counted, "order_id")
+        cleared = materialize(_not_among(doubtful, counted, _ORDER_ROW), codec=ID_CODEC)
+        new_orders = _orders_of(unseen).unionByName(_not_among(_orders_of(cleared), counted, _ORDER))
+        return unseen.unionByName(cleared), new_orders
+
+
+def _orders_of(entries: DataFrame) -> DataFrame:
+    return entries.where("order_id IS NOT NULL").select(*_ORDER).distinct()
+
 
 def _not_among(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys do not occur in ``known``, nulls alike. No key is hot if none repeats in ``rows``."""

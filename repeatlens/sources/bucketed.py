@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repeatlens.operators.bounded import small_frame
+from repeatlens.operators.sieve import sift
 from repeatlens.schemas import BOOLEAN, LONG, declare
 from repeatlens.sources import files
 from repeatlens.sources.batch_tables import BatchTable
-from repeatlens.sources.scratch import materialize, scratch_scope
+from repeatlens.sources.scratch import ID_CODEC, materialize, scratch_scope
 from repeatlens.sources.stages import write_stage
 
 BUCKETS_SETTING = "spark.repeatlens.store.buckets"
@@ -28,16 +29,22 @@ class LookupTable:
     """A table at rest, stored once in scratch space in buckets of about ``ROWS_PER_BUCKET``, each sorted by key."""
 
     def __init__(self, table: DataFrame, key: str):
-        stored = materialize(table)
+        stored = materialize(table, codec=ID_CODEC)
         self._key, self._n_buckets = key, max(1, math.ceil(stored.count() / ROWS_PER_BUCKET))
-        self._rows = materialize(_by_bucket(stored, key, self._n_buckets), partition_by=[_BUCKET])
+        self._rows = materialize(_by_bucket(stored, key, self._n_buckets), partition_by=[_BUCKET], codec=ID_CODEC)
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """Every row whose key equals one in the stored ``batch``, and possibly others from the same buckets."""
-        rows = self._rows.where(F.col(_BUCKET).isin(_touched(batch, self._key, self._n_buckets))).drop(_BUCKET)
-        # A few keys go to the scan as well, which then skips to them within the sorted files.
-        keys = [row[0] for row in batch.select(self._key).distinct().take(MAX_PUSHED_KEYS + 1)]
-        return rows.where(F.col(self._key).isin(keys)) if len(keys) <= MAX_PUSHED_KEYS else rows
+        """Every row whose key equals one in the stored ``batch``, and possibly a few others."""
+        buckets = F.collect_set(_bucket(self._key, self._n_buckets))
+        touched, estimated_keys = batch.agg(buckets, F.approx_count_distinct(self._key)).first()
+        rows = self._rows.where(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
+        if estimated_keys <= 2 * MAX_PUSHED_KEYS:
+            # A few keys go to the scan as well, which then skips to them within the sorted files.
+            keys = [row[0] for row in batch.select(self._key).distinct().take(MAX_PUSHED_KEYS + 1)]
+            if len(keys) <= MAX_PUSHED_KEYS:
+                return rows.where(F.col(self._key).isin(keys))
+        # Many keys touch every bucket, and the join that follows would shuffle the whole table for each batch.
+        return sift(rows, batch, self._key)[0]
 
 
 class BucketedTable:
@@ -63,23 +70,28 @@ class BucketedTable:
         return self._read(segments, _touched(keys, self._key, len(segments)))
 
     def write(self, number: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Write the newest batch in place of any with its number. ``compact`` may thin out a whole bucket's rows."""
+        """Write the newest batch in place of any with its number. ``compact`` may thin out a whole bucket's rows.
+
+        ``rows`` are scanned more than once, so they must be stored.
+        """
         segments = self._segments(number)
         self._expire(segments, number)
         with scratch_scope(self._spark):
-            rows = materialize(self.batches.typed(rows))
+            rows = self.batches.typed(rows)
             touched = _touched(rows, self._key, len(segments))
             full = {bucket for bucket in touched if len(segments[bucket]) >= SEGMENTS_PER_BUCKET}
             if full:
                 is_full = _bucket(self._key, len(segments)).isin(full)
                 merged = self._read(segments, full).unionByName(rows.where(is_full))
-                rows = materialize(rows.where(~is_full).unionByName(compact(merged) if compact else merged))
+                rows = rows.where(~is_full).unionByName(compact(merged) if compact else merged)
+                rows = materialize(rows, codec=ID_CODEC)
                 touched = _touched(rows, self._key, len(segments))
             after = [[] if bucket in full else list(numbers) for bucket, numbers in enumerate(segments)]
             for bucket in touched:
                 after[bucket].append(number)
             files.write_json(self._spark, self._listing(number), after)
-            write_stage(_by_bucket(rows, self._key, len(segments)), self.batches.path(number), partition_by=_BUCKET)
+            rows = _by_bucket(rows, self._key, len(segments))
+            write_stage(rows, self.batches.path(number), partition_by=_BUCKET, codec=ID_CODEC)
         self._written |= {(number, bucket) for bucket in touched}
 
     def _segments(self, before: float) -> Segments:
@@ -134,7 +146,9 @@ class KeyedTable:
             removals = deleted.select(self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if not self._changes.batches.has_batch(number):
-            self._changes.write(number, changes.withColumn("_batch", F.lit(number)), self._newest)
+            with scratch_scope(rows.sparkSession):
+                changes = self._changes.batches.typed(changes.withColumn("_batch", F.lit(number)))
+                self._changes.write(number, materialize(changes, codec=ID_CODEC), self._newest)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in ``keys``; there, null is a key like any other."""
@@ -149,9 +163,9 @@ class KeyedTable:
 
 
 def with_keys_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``keys``, null included."""
+    """The ``rows`` whose key occurs in the stored table ``keys``, null included. Few others are shuffled."""
     wanted = keys.select(F.col(key).alias("_wanted")).distinct()
-    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    return sift(rows, keys, key)[0].join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def _bucket(key: str, n_buckets: int) -> Column:

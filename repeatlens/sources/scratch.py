@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from repeatlens.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# For tables that consist mostly of ids, which Snappy, the default, hardly shrinks.
+ID_CODEC = "zstd"
 _SCOPE_PROPERTY = "repeatlens.scratch.scope"
 _SETUP_LOCK = threading.Lock()
 
@@ -48,7 +50,9 @@ def step_folder(spark: SparkSession) -> str:
     return files.child(scope, uuid.uuid4().hex)
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    frame: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
     """Compute ``frame`` once for several readers, and cut its lineage.
 
     The rows go to a Parquet table in the shared folder, so they survive the loss of any executor and each reader
@@ -58,7 +62,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_b
     """
     spark = spark or frame.sparkSession
     path = step_folder(spark)
-    frame.write.parquet(path, "errorifexists", list(partition_by) or None)
+    frame.write.parquet(path, "errorifexists", list(partition_by) or None, codec)
     return spark.read.schema(frame.schema).parquet(path)
 
 

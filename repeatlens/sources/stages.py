@@ -32,7 +32,9 @@ class UnfinishedOutputError(RuntimeError):
     """An output is absent, or the job that was writing it stopped halfway."""
 
 
-def write_stage(frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
+def write_stage(
+    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None, codec: str | None = None
+) -> None:
     """Write ``frame`` to ``path`` in place of an earlier output. CSV gets a header, and empty text becomes null.
 
     A path that holds anything other than Spark's own output files is refused, so a mistyped one costs no data.
@@ -40,7 +42,8 @@ def write_stage(frame: DataFrame, path: str, file_format: str = "parquet", parti
     for name in files.list_names(frame.sparkSession, path):
         if not (_OWN_NAME.fullmatch(name) or (partition_by and name.startswith(f"{partition_by}="))):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
-    frame.write.save(path, file_format, "overwrite", partition_by, **_WRITE_OPTIONS[file_format], **_COMMIT_OPTIONS)
+    options = _WRITE_OPTIONS[file_format] | _COMMIT_OPTIONS | ({"compression": codec} if codec else {})
+    frame.write.save(path, file_format, "overwrite", partition_by, **options)
 
 
 def read_stage(spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repeatlens.schemas import INPUT_TABLES
 from repeatlens.sources import files
-from repeatlens.sources.scratch import materialize, scratch_scope
+from repeatlens.sources.scratch import ID_CODEC, materialize, scratch_scope
 
 # No row is ever too late, so there are no watermarks and state grows with the keys seen. It has to live on disk.
 _STATE_SETTINGS = {
@@ -72,7 +72,7 @@ class StreamJob(ABC):
         # Every use of ``batch`` would run the stateful operators again, and Spark's cache misses in self-joins.
         # A stored copy also lets the job's own session plan the rest, with the adaptive execution that streams lack.
         with scratch_scope(self.spark):
-            self.write_batch(materialize(batch, self.spark), number)
+            self.write_batch(materialize(batch, self.spark, codec=ID_CODEC), number)
 
 
 @contextmanager

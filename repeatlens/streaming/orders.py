@@ -9,7 +9,6 @@ from repeatlens.operators.orders import StoredDetails, order_totals, reconcile
 from repeatlens.schemas import CUSTOMER_FEATURES, MASTER_ORDERS, ORDER_TOTALS
 from repeatlens.sources.batch_tables import BatchTable
 from repeatlens.sources.bucketed import KeyedTable
-from repeatlens.sources.scratch import materialize
 from repeatlens.streaming.base import StreamJob
 
 
@@ -72,7 +71,7 @@ class CustomerFeatureStream(StreamJob):
         return dated_orders(delivered_orders(raw_orders))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        self._store.merge(materialize(self._details.attach_to_batch(batch).select(*MERGED_COLUMNS)))
+        self._store.merge(self._details.attach_to_batch(batch).select(*MERGED_COLUMNS))
 
     def read(self) -> DataFrame:
         """The features as of the latest batch."""

@@ -4,14 +4,16 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from repeatlens.incremental.audience import Audience
 from repeatlens.incremental.feature_store import FeatureStore
+from repeatlens.operators import sieve
 from repeatlens.operators.bounded import small_frame
 from repeatlens.plans.cleaning.queries import master_orders
 from repeatlens.plans.retention.queries import merge_at_risk_segment, segment_outcomes
-from repeatlens.schemas import AUDIENCE, LONG, STRING, declare
+from repeatlens.schemas import AUDIENCE, LONG, ORDER_DATES, STRING, declare
 from repeatlens.sources import bucketed
 from repeatlens.sources.batch_tables import BatchTable
 from repeatlens.sources.bucketed import BucketedTable, KeyedTable, LookupTable
@@ -68,6 +70,42 @@ def test_a_small_batch_reads_few_files_of_a_table_at_rest(spark, monkeypatch):
     assert 1 <= scan.metrics().apply("numFiles").value() <= 3 < len(found.inputFiles())
 
 
+def test_a_batch_that_touches_every_bucket_gets_few_rows_besides_its_own(spark):
+    table = LookupTable(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"), "key")
+    found = table.near(spark.range(0, 50_000, 10).selectExpr("string(id) AS key"))
+    assert found.where("value % 10 = 0").count() == 5_000
+    assert found.count() < 7_000
+
+
+@pytest.mark.parametrize("words", [1, 20, sieve.MAX_WORDS])
+def test_a_sieve_of_any_size_loses_no_row_and_clears_no_partner(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = spark.range(2_000).selectExpr("nullif(id % 1000, 0) AS key")
+    doubtful, cleared = sieve.sift(rows, spark.range(600).selectExpr("int(nullif(id % 300, 0)) AS key"), "key")
+    assert_same_rows(doubtful.union(cleared), rows)
+    assert cleared.where("key IS NULL OR key < 300").isEmpty()
+
+
+def test_a_merge_makes_one_scratch_copy_of_its_orders(spark, tmp_path, monkeypatch):
+    def orders(first, end):
+        ids = ("string(id) AS order_id", "string(id) AS customer_id", "string(id % 10) AS customer_unique_id")
+        dates = (f"TIMESTAMP_NTZ '2024-01-01' AS {name}" for name in ORDER_DATES)
+        amounts = ("2.50 AS payment_value", "4D AS review_score", "1L AS n_items", "0.50 AS total_freight")
+        return spark.range(first, end).selectExpr(*ids, "'delivered' AS order_status", *dates, *amounts)
+
+    store, copied, write = FeatureStore(spark, str(tmp_path)), [], DataFrameWriter.parquet
+
+    def counting(writer, path, *arguments):
+        write(writer, path, *arguments)
+        copied.append(spark.read.parquet(path).count())
+
+    store.merge(orders(0, 2_000))
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert store.merge(orders(1_950, 4_000))
+    assert sum(copied) < 2_500
+    assert_same_rows(store.features().select("frequency", "monetary"), [(400, 1_000.0)] * 10)
+
+
 def test_overlapping_repeated_and_interrupted_merges_end_at_the_rebuilt_features(
     spark, messy_shop, tmp_path, monkeypatch
 ):
